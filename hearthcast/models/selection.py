@@ -17,7 +17,7 @@ from hearthcast.operators.training import TrainingTable
 from hearthcast.schema import PREDICTION, PRICE, RESPONSE, SERIES, YEAR
 from hearthcast.session import side_by_side
 
-type Model = LinearModel | TreeEnsemble
+Model = LinearModel | TreeEnsemble
 
 LINEAR, FOREST, BOOSTING = "linear", "random_forest", "adaboost"
 MODEL_NAMES = (LINEAR, FOREST, BOOSTING)
@@ -67,13 +67,17 @@ def score_models(models: Mapping[str, Model], table: TrainingTable) -> DataFrame
     return reduce(DataFrame.unionByName, [scores(name, model) for name, model in models.items()])
 
 
+def compare_models(table: TrainingTable) -> DataFrame:
+    """Fit all models on the training years and score them on the held-out one."""
+    return score_models(fit_models(table.train(), table.features), table)
+
+
 def refit_best(table: TrainingTable) -> tuple[str, Model, dict[str, float | None]]:
     """Choose the model with the least held-out RMSE and refit it with the held-out year included.
 
     Returns its name, the refitted model and every model's RMSE. Ties go to the simpler model.
     """
-    scores = score_models(fit_models(table.train(), table.features), table)
-    errors = dict(scores.select("model", "rmse").collect())
+    errors = dict(compare_models(table).select("model", "rmse").collect())
     best = min((name for name in MODEL_NAMES if errors[name] is not None), key=errors.get, default=LINEAR)
     seen = table.examples().where(F.col(YEAR) <= table.settings.test_year)
     return best, fit_model(seen, table.features, best), errors

@@ -29,10 +29,6 @@ def _predictions(table: TrainingTable, name: str) -> DataFrame:
     return _fit(table, name).predict(table.in_years(TEST_YEAR, SCORE_YEAR)).select(*KEY, SPLIT, RESPONSE, PREDICTION)
 
 
-def _comparison(table: TrainingTable) -> DataFrame:
-    return selection.score_models(selection.fit_models(table.train(), table.features), table)
-
-
 def _no_change_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.price_pairs(series.distinct_rows(read_table(spark, data_dir, "housing_prices").select(*KEY, PRICE)))
 
@@ -102,12 +98,12 @@ def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and R2 of all three models on the held-out year."""
-    return _comparison(load_training_table(spark, data_dir))
+    return selection.compare_models(load_training_table(spark, data_dir))
 
 
 def model_comparison_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same comparison after labelling and filling down the whole table."""
-    return _comparison(load_training_table(spark, data_dir, COMPAT_SETTINGS))
+    return selection.compare_models(load_training_table(spark, data_dir, COMPAT_SETTINGS))
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def keep_series_coverage(
         before, after = of_revised_series(panel.read(PUBLISHED), batch), of_revised_series(panel.read(), batch)
         return coverage_changes(before, after, min_prices)
 
-    return publish(revisions, table, f"{folder}/checkpoint", recount, interval)
+    return publish(revisions, table, f"{folder}/checkpoint", recount, interval, cache_batch=True)
 
 
 def prepare_scoring(
@@ -101,4 +101,4 @@ def score_revisions(
 
     fresh = revisions.where(F.col(YEAR) == settings.score_year).dropDuplicates(["revision_id"])
     table = VersionedTable(spark, f"{folder}/table", _FORECAST_COLUMNS)
-    return publish(fresh, table, f"{folder}/checkpoint", forecasts, interval)
+    return publish(fresh, table, f"{folder}/checkpoint", forecasts, interval, cache_batch=True)

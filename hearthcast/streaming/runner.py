@@ -78,12 +78,14 @@ def publish(
     checkpoint: str,
     to_rows: Callable[[DataFrame, int], DataFrame],
     interval: str | None = None,
+    cache_batch: bool = False,
 ) -> StreamJob:
     """Start committing ``to_rows(batch, version)`` to the table; batch n becomes version n + 1.
 
     After a stop Spark delivers its last batch again under the same number, and the table takes
     each number once, so no row is lost or doubled. With an ``interval`` such as "5 minutes" the
-    stream keeps running. Without one it ends when it has caught up.
+    stream keeps running. Without one it ends when it has caught up. Set ``cache_batch`` if
+    ``to_rows`` reads the batch more than once.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -92,7 +94,8 @@ def publish(
             # The rows are in the table, but stateful operators save their state only when read.
             batch.write.format("noop").mode("append").save()
             return
-        batch.persist()
+        if cache_batch:
+            batch.persist()
         try:
             table.commit(to_rows(batch, version), version)
         finally:

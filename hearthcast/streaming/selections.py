@@ -30,4 +30,5 @@ def answer_selections(
         return selected_ranges(batch, ranges.join(batch.select(AREA).distinct(), AREA, "left_semi"))
 
     table = VersionedTable(panel.sparkSession, f"{folder}/table", _COLUMNS)
-    return publish(selections.dropDuplicates(["selection_id"]), table, f"{folder}/checkpoint", answers, interval)
+    fresh = selections.dropDuplicates(["selection_id"])
+    return publish(fresh, table, f"{folder}/checkpoint", answers, interval, cache_batch=True)

@@ -1,5 +1,8 @@
 """Building small tables, and comparing results."""
 
+import contextlib
+import csv
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -9,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthcast.sources.tables import TABLES
 
@@ -92,3 +96,24 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert _types(actual) == _types(expected)
     assert_rows(actual, expected)
+
+
+def read_text_rows(folder: Path, separator: str = ",") -> list[dict[str, str]]:
+    """Read a folder of delimited files in name order, with a parser that is not Spark's."""
+    rows = []
+    for path in sorted(folder.glob("part-*")):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file, delimiter=separator)
+    return rows
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def partition_sizes(result: DataFrame) -> list[int]:
+    """The number of rows in each partition that has any."""
+    return [size for _, size in result.select(F.spark_partition_id().alias("at")).groupBy("at").count().collect()]

@@ -1,0 +1,231 @@
+"""Delimited files and raw deliveries. All file contents, faulty ones included, are made up for the tests."""
+
+import csv
+import io
+import math
+
+import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from hearthcast.functions.fields import split_fields
+from hearthcast.jobs.quality import ingest, validate_panel
+from hearthcast.schema import PRICE_COLUMNS, SchemaError
+from hearthcast.sources import deliveries, text_files
+from hearthcast.sources.tables import TABLES
+from tests.odd_tables import AWKWARD_NAMES, INDICATOR_FILES, POPULATION_FILES, PRICE_FILES, as_lines
+from tests.support import FLATS, assert_rows, frame, read_text_rows, rows_of
+
+HEADER = "area;information;year;price_per_square_meter;observations"
+
+tricky_text = st.text(st.sampled_from("a;,\"'\\ #\t\r\n\u00e4\u2028\ufeff\U0001f3e0"), max_size=6)
+few_large_examples = settings(max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+
+
+@pytest.fixture
+def file_with(tmp_path):
+    def write(content: str, name: str = "input.csv") -> str:
+        (tmp_path / name).write_bytes(content.encode())
+        return str(tmp_path / name)
+
+    return write
+
+
+@pytest.fixture(params=["whole", "split"])
+def any_file_size(request, monkeypatch, configure):
+    if request.param == "split":
+        monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", 0)
+        configure({"spark.sql.files.maxPartitionBytes": "100"})
+
+
+@few_large_examples
+@given(st.lists(st.tuples(tricky_text, tricky_text, st.integers(0, 9999), st.floats(allow_infinity=False), st.none()), min_size=150))
+def test_any_text_and_number_survives_a_round_trip(spark, tmp_path_factory, rows):
+    folder = str(tmp_path_factory.mktemp("round_trip") / "prices")
+    text_files.write_text(frame(spark, rows, PRICE_COLUMNS), folder)
+    expected = [(*key, None if math.isnan(price) else price, sales) for *key, price, sales in rows]
+    assert_rows(text_files.read_prices(spark, folder), expected, tolerance=0)
+
+
+@few_large_examples
+@given(st.lists(st.lists(tricky_text, min_size=2, max_size=4), min_size=150), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+def test_fields_are_split_as_a_standard_writer_joined_them(spark, records, quoting):
+    def line(fields: list[str]) -> str:
+        csv.writer(text := io.StringIO(), delimiter=";", quoting=quoting).writerow(fields)
+        return text.getvalue().removesuffix("\r\n")
+
+    lines = frame(spark, enumerate(map(line, records)), {"number": "int", "line": "string"})
+    assert_rows(lines.select("number", split_fields(F.col("line"))), enumerate(records))
+
+
+def test_a_very_long_line_is_parsed_whole(spark):
+    lines = frame(spark, [('"' + 'x""' * 100_000 + '";' + ";" * 100_000,)], {"line": "string"})
+    assert rows_of(lines.select(split_fields(F.col("line")))) == [(['x"' * 100_000, *[""] * 100_001],)]
+
+
+def test_columns_are_found_by_name_in_a_spreadsheet_export(spark, file_with, any_file_size):
+    content = (
+        '\ufeff"year";remark;area;observations;information;price_per_square_meter\r\n'
+        '2010;x;"a;b";NA;flats;1.5\r\n'
+        '"2011";"";"NA";"";"flats";"NaN"\r\n'
+        "2012;;c;3;flats;\r\n"
+    )
+    expected = [("a;b", "flats", 2010, 1.5, None), ("NA", "flats", 2011, None, None), ("c", "flats", 2012, None, 3.0)]
+    assert_rows(text_files.read_prices(spark, file_with(content)), expected)
+
+
+@pytest.mark.parametrize(("name", "is_split"), [("one line", True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, file_with, monkeypatch, configure, name, is_split):
+    monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", 100)
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    path = file_with("\n".join([HEADER, *[f'"{name}";flats;{year};1;2' for year in range(40)]]))
+
+    prices = text_files.read_prices(spark, path)
+
+    assert (prices.rdd.getNumPartitions() > 1) == is_split
+    assert_rows(prices, [(name, "flats", year, 1.0, 2.0) for year in range(40)])
+
+
+def test_years_come_from_the_header(spark, file_with):
+    wide = text_files.read_statistics(spark, file_with("2020;area;1999;information\n1;a;2;jobs\n"))
+    assert wide.columns == ["information", "area", "y1999", "y2020"]
+    assert_rows(wide, [("jobs", "a", 2.0, 1.0)])
+
+
+@pytest.mark.parametrize(
+    ("read", "content", "message"),
+    [
+        (text_files.read_prices, "area;information;year;observations\n", "price_per_square_meter"),
+        (text_files.read_prices, f"{HEADER};area\n", "more than once"),
+        (text_files.read_prices, "", "empty"),
+        (text_files.read_statistics, "information;area;2008;2009*\n", r"not integers: \['2009\*'\]"),
+        (text_files.read_statistics, "information,area,2008\n", "lacks the columns"),
+    ],
+)
+def test_a_faulty_header_fails_clearly(spark, file_with, read, content, message):
+    with pytest.raises(SchemaError, match=message):
+        read(spark, file_with(content))
+
+
+@pytest.mark.parametrize(
+    ("content", "message"),
+    [
+        (f"{HEADER}\na;flats;2010;1,5;2\n", "MALFORMED_RECORD"),
+        ("area;information;year;observations;price_per_square_meter\na;flats;2010;1;2\n", "header does not conform"),
+    ],
+)
+def test_a_bad_value_or_a_file_with_another_header_is_never_misread(spark, tmp_path, file_with, any_file_size, content, message):
+    file_with(f"{HEADER}\nthe longer file;flats;2010;1;2\n", "first.csv")
+    file_with(content, "second.csv")
+    with pytest.raises(Exception, match=message):
+        text_files.read_prices(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize(("heading", "index"), [(",", "7,"), ("", "")])
+def test_a_prediction_file_reads_the_same_with_or_without_its_index(spark, file_with, any_file_size, heading, index):
+    path = file_with(f"{heading}{HEADER.replace(';', ',')},tax.rate\n{index}a,flats,2017,1.5,,0.2\n")
+    assert_rows(text_files.read_predictions(spark, path), [("a", "flats", 2017, 1.5, None, 0.2)])
+
+
+def test_a_release_is_sorted_through_its_files_and_replaces_the_last(spark, tmp_path, as_if_large):
+    rows = [(name, FLATS, year, 1.0, None) for year in (2011, 2010) for name in AWKWARD_NAMES]
+    text_files.write_predictions(frame(spark, [("earlier", FLATS, 2000, 1.0, 1.0)], PRICE_COLUMNS), str(tmp_path))
+    text_files.write_predictions(frame(spark, rows, PRICE_COLUMNS), str(tmp_path))
+
+    assert len(list(tmp_path.glob("part-*"))) > 1
+    expected = [[name, kind, str(year), "1.0", ""] for name, kind, year, *_ in sorted(rows)]
+    assert [list(row.values()) for row in read_text_rows(tmp_path)] == expected
+
+    (tmp_path / "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="not written to its end"):
+        text_files.read_predictions(spark, str(tmp_path))
+
+
+def test_publishing_never_replaces_what_spark_did_not_write(spark, tmp_path, file_with):
+    notes = file_with("keep me", "notes.txt")
+    for target in (str(tmp_path), notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            text_files.write_predictions(frame(spark, [], PRICE_COLUMNS), target)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_lines_of_split_files_keep_their_numbers(spark, tmp_path, file_with, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "150"})
+    files = {"a.csv": PRICE_FILES["plain"], "b.csv": POPULATION_FILES["plain"]}
+    for name, lines in files.items():
+        file_with("\n".join(lines) + "\n", name)
+
+    lines = deliveries.read_lines(spark, str(tmp_path)).withColumn("file_name", F.substring_index("file_name", "/", -1))
+
+    assert_rows(lines, [row for row in as_lines(files) if row[0] in files])
+
+
+def ingested(spark, check, files, folder) -> tuple[list, dict]:
+    """The accepted rows, and the quarantined line numbers by file and reason."""
+    tables = ingest(check(frame(spark, as_lines(files), TABLES["price_lines"])), str(folder))
+    refused = {}
+    for name, number, _, reason in sorted(rows_of(tables.quarantine)):
+        refused.setdefault((name, reason), []).append(number)
+    return sorted(rows_of(tables.accepted)), refused
+
+
+def test_each_price_line_is_accepted_or_quarantined_for_its_first_fault(spark, tmp_path):
+    accepted, refused = ingested(spark, deliveries.check_prices, PRICE_FILES, tmp_path)
+    assert accepted == [
+        ("plain", 2, "a", "flats", 2010, 1.5, 2.0),
+        ("plain", 3, "a", "flats", 2010, 1.5, 2.0),
+        ("plain", 4, 'x;"y"', "flats", 2011, -3.0, None),
+        ("plain", 5, " a ", "flats", 999, None, None),
+        ("reordered", 2, "b", "houses", 2012, 5.25, 4.0),
+    ]
+    assert refused == {
+        ("column_missing", "bad_header"): [2],
+        ("column_twice", "bad_header"): [2],
+        ("headless", "bad_header"): [2],
+        ("plain", "bad_shape"): [8, 10, 11, 12, 13, 14],
+        ("plain", "missing_key"): [15, 16],
+        ("plain", "bad_year"): [9, 17, 18],
+        ("plain", "bad_number"): [19, 20, 21, 22, 23],
+    }
+
+
+def test_statistics_files_may_have_any_years(spark, tmp_path):
+    accepted, refused = ingested(spark, deliveries.check_indicators, INDICATOR_FILES, tmp_path)
+    assert [row[2:] for row in accepted] == [
+        ("jobs", "a", 2008, 1.0),
+        ("jobs", "a", 2009, -2.5),
+        ("jobs", "2008", 2009, 0.0),
+        ("births", "a;b", 2016, 2.0),
+        ("births", "a;b", 2017, 1.0),
+    ]
+    assert refused == {
+        **{(name, "bad_header"): [2] for name in ("headless", "not_a_year", "year_twice")},
+        ("plain", "bad_number"): [4],
+        ("plain", "missing_key"): [5],
+        ("plain", "bad_shape"): [6],
+    }
+
+
+def test_land_areas_are_repaired_and_flagged(spark, tmp_path):
+    accepted, refused = ingested(spark, deliveries.check_population, POPULATION_FILES, tmp_path)
+    assert [row[3:] for row in accepted] == [
+        ("1 A", 10.0, 50, 5.0, False),
+        ("2 B", 2.5, 50, 20.0, True),
+        ("3 C", 31.25, 125, 4.0, True),
+        ("4 D", 0.0, 50, None, False),
+        ("5 E", None, None, None, False),
+    ]
+    assert refused["plain", "bad_number"] == [7, 8, 9, 10]
+
+
+def test_validation_counts_the_breaches_of_each_rule(spark, tmp_path):
+    rows = [
+        *[("a", FLATS, 2010, 1.0, 1.0)] * 2,
+        ("a", FLATS, 2012, 0.0, None),
+        ("b", "tents", 2016, None, None),
+        ("b", "tents", 2017, 1.0, 1.0),
+    ]
+    counts = validate_panel(frame(spark, rows, PRICE_COLUMNS), f"{tmp_path}/breaches").counts
+    once = ["ends_early", "nonpositive_price", "price_without_sales", "repeated_row", "year_gap", "year_out_of_range"]
+    assert counts == {"unknown_type": 2, **dict.fromkeys(once, 1)}
