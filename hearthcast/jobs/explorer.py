@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 
 from hearthcast.jobs.forecast import publish_forecast
 from hearthcast.operators import explorer
-from hearthcast.schema import AREA, INFORMATION, YEAR
+from hearthcast.schema import AREA, INFORMATION, KEY, MEASURES, YEAR
 from hearthcast.session import shuffle_partitions, side_by_side
 from hearthcast.settings import DEFAULT_SETTINGS, FORECAST_YEAR, ForecastSettings
 from hearthcast.sources.text_files import read_predictions
-from hearthcast.storage import is_complete, write_table
+from hearthcast.storage import is_complete, materialize, write_table
 
 log = logging.getLogger(__name__)
 
 _BUCKET_COLUMNS = ("n_buckets", "bucket")
 
 
+def _parsed_once(spark: SparkSession, prediction_path: str) -> DataFrame:
+    """The prediction file's prices and sale counts, stored so that several passes parse the text once."""
+    return materialize(read_predictions(spark, prediction_path).select(*KEY, *MEASURES))
+
+
 def _write_by_area(rows: DataFrame, folder: str, order: Sequence[str]) -> DataFrame:
     """Store rows in folders by a hash of their area. A folder per area would mean millions of tiny files."""
     n_buckets = shuffle_partitions(rows.sparkSession)
@@ -37,7 +42,7 @@ def publish_charts(
     spark: SparkSession, prediction_path: str, output_path: str, forecast_year: int = FORECAST_YEAR
 ) -> DataFrame:
     """Replace the tables ``charts`` and ``areas`` under the output path, and return the charts."""
-    panel = read_predictions(spark, prediction_path)
+    panel = _parsed_once(spark, prediction_path)
 
     def charts() -> DataFrame:
         points = explorer.chart_points(panel, forecast_year)
@@ -60,8 +65,10 @@ def publish_series_store(
 
     With ``compat`` it is the full grid of ``explorer.series_grid``.
     """
-    build = explorer.series_grid if compat else explorer.series_store
-    store = build(read_predictions(spark, prediction_path), forecast_year)
+    if compat:
+        store = explorer.series_grid(_parsed_once(spark, prediction_path), forecast_year)
+    else:
+        store = explorer.series_store(read_predictions(spark, prediction_path), forecast_year)
     return write_table(store.orderBy(AREA, "series", YEAR), store_path, replace=True)
 
 

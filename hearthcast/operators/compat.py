@@ -19,11 +19,17 @@ def sort_panel(panel: DataFrame) -> SortedTable:
     return SortedTable.of(panel, [*KEY, *(name for name in MEASURES if name in panel.columns)])
 
 
+def _shift_up(panel: SortedTable, score_year: int) -> SortedTable:
+    return panel.shift_up(RESPONSE).with_column(RESPONSE, F.when(F.col(YEAR) != score_year, F.col(RESPONSE)))
+
+
 def label_next_row(panel: SortedTable, score_year: int = SCORE_YEAR) -> SortedTable:
     """Add ``response``: the price on the next row, whatever its series. It is withheld in ``score_year``."""
-    return panel.with_next(PRICE, RESPONSE).with_column(RESPONSE, F.when(F.col(YEAR) != score_year, F.col(RESPONSE)))
+    return _shift_up(panel.with_column(RESPONSE, F.col(PRICE)), score_year)
 
 
 def label_and_fill(panel: DataFrame, columns: Sequence[str], score_year: int = SCORE_YEAR) -> DataFrame:
     """Label with the next row's unfilled price, then fill the columns and the label down the table."""
-    return label_next_row(sort_panel(panel), score_year).fill_down([*columns, RESPONSE]).rows
+    figures_filled = sort_panel(panel).with_column(RESPONSE, F.col(PRICE)).fill_down(columns)
+    # The label is filled separately so that its block summaries shuffle one column rather than all.
+    return _shift_up(figures_filled, score_year).fill_down([RESPONSE]).rows

@@ -183,8 +183,10 @@ def sorted_areas(panel: DataFrame) -> DataFrame:
     return number_rows(panel.select(AREA).distinct(), [AREA], "ordinal")
 
 
-def _distinct_selections(selections: DataFrame, *columns: str) -> DataFrame:
-    return selections.where(F.col(AREA).isNotNull()).select("selection_id", AREA, *columns).distinct()
+def _answer_by_area(selections: DataFrame, yearly: DataFrame) -> DataFrame:
+    """Join each distinct selection to its area's rows. The explorer's default area is a hot key."""
+    asked = selections.where(F.col(AREA).isNotNull()).select("selection_id", AREA, "house_type")
+    return lookup_join(asked.distinct(), yearly, [AREA], probe=asked)
 
 
 def selected_series(selections: DataFrame, panel: DataFrame, forecast_year: int = FORECAST_YEAR) -> DataFrame:
@@ -192,8 +194,8 @@ def selected_series(selections: DataFrame, panel: DataFrame, forecast_year: int
 
     Columns of a type that was not chosen are null. An unknown area or choice gives no rows.
     """
-    valid = _distinct_selections(selections.where(F.col("house_type").isin(*CHOICES)), "house_type")
-    answers = lookup_join(valid, dwelling_matrix(panel, forecast_year), [AREA])
+    valid = selections.where(F.col("house_type").isin(*CHOICES))
+    answers = _answer_by_area(valid, dwelling_matrix(panel, forecast_year))
     has_chosen_row, values = F.lit(False), []
     for kind in DWELLING_TYPES:
         chosen = F.col("house_type").isin(kind, BOTH_TYPES)
@@ -204,8 +206,7 @@ def selected_series(selections: DataFrame, panel: DataFrame, forecast_year: int
 
 def selected_family_series(selections: DataFrame, panel: DataFrame) -> DataFrame:
     """Answer each selection with its area's yearly family figures."""
-    answers = lookup_join(_distinct_selections(selections), family_matrix(panel), [AREA])
-    return answers.select("selection_id", AREA, YEAR, *FAMILY_FIGURES)
+    return _answer_by_area(selections, family_matrix(panel)).select("selection_id", AREA, YEAR, *FAMILY_FIGURES)
 
 
 def selected_ranges(selections: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.columns import quoted, with_expressions
-from hearthcast.operators.skew import COPIES
+from hearthcast.operators.skew import COPIES, with_row_ids
 from hearthcast.session import shuffle_partitions
 from hearthcast.storage import materialize
 
@@ -26,7 +26,7 @@ POSITION = "_position"
 
 def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows, letting a long run of equal ones spread over neighbouring partitions."""
-    return rows.withColumn("_tie", F.spark_partition_id()).orderBy(*map(quoted, order), "_tie").drop("_tie")
+    return with_row_ids(rows, "_tie").orderBy(*map(quoted, order), "_tie").drop("_tie")
 
 
 def number_runs(rows: DataFrame, run: Sequence[str], name: str, start: int = 0, within: str | None = None) -> DataFrame:
@@ -117,16 +117,16 @@ class SortedTable:
         """Add or replace a column that depends on nothing but its own row."""
         return type(self)(self.blocks.withColumn(name, value), self.gathered)
 
-    def with_next(self, column: str, name: str) -> Self:
-        """Add the value that ``column`` has on the very next row; null on the table's last row."""
+    def shift_up(self, column: str) -> Self:
+        """Replace the column by its value on the very next row, which is null after the last."""
         block = Window.partitionBy(BLOCK).orderBy(POSITION)
         ends_block = F.lead(POSITION).over(block).isNull()
         following = F.when(ends_block, F.col("_next")).otherwise(F.lead(quoted(column)).over(block))
         blocks = self._with_edges({"_next": f"min_by({quoted(column)}, {POSITION})"}, _from_next_block)
-        blocks = blocks.withColumn(name, following).drop("_next")
+        blocks = blocks.withColumn("_next", following)
         if COPIES in blocks.columns:
-            blocks = _split_off_last_copy(blocks, column, name)
-        return type(self)(blocks, gathered=True)
+            blocks = _split_off_last_copy(blocks, column, "_next")
+        return type(self)(blocks.withColumn(column, F.col("_next")).drop("_next"), gathered=True)
 
     def fill_down(self, columns: Sequence[str]) -> Self:
         """Give each null the nearest earlier value of its column, however far up the table."""

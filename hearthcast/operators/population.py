@@ -73,5 +73,6 @@ def attach_density(prices: DataFrame, population: DataFrame) -> DataFrame:
         .withColumn("density", F.col("population") / F.col("land_area"))
     )
     # All areas without a code share the null key, which is salted like any other hot one.
-    coded = prices.select(*KEY, PRICE).distinct().withColumn("code", area_code(AREA))
-    return lookup_join(coded, totals, ["code", YEAR], "left").select(*KEY, PRICE, "population", "land_area", "density")
+    coded = prices.select(*KEY, PRICE, area_code(AREA).alias("code"))
+    joined = lookup_join(coded.distinct(), totals, ["code", YEAR], "left", probe=coded)
+    return joined.select(*KEY, PRICE, "population", "land_area", "density")

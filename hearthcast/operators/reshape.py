@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.functions.columns import quoted, with_expressions
+from hearthcast.functions.columns import quoted
 from hearthcast.operators.skew import collect_vocabulary
-from hearthcast.schema import AREA, INFORMATION, YEAR, SchemaError
+from hearthcast.schema import AREA, INFORMATION, RESERVED_NAMES, YEAR, SchemaError
 
 
 def year_columns(wide: DataFrame) -> dict[int, str]:
@@ -40,31 +40,35 @@ def unpivot_years(wide: DataFrame) -> DataFrame:
 
 
 def _area_profiles(wide: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per area, holding for each indicator an array of its yearly totals.
+    """One row per area. Its array ``_yearly`` holds, for each year, a struct of the indicators' totals.
 
     The years stay side by side through both shuffles, which move a ninth of the rows that
     unpivoting first would. A city's many rows add up before the first, so the second gathers
     at most one entry per name for an area.
     """
-    totals = F.array(*[F.sum(column) for column in year_columns(wide).values()])
-    per_indicator = wide.where(F.col(INFORMATION).isin(*names)).groupBy(AREA, INFORMATION).agg(totals.alias("totals"))
-    entry = F.struct(F.array_position(F.lit(list(names)), F.col(INFORMATION)), "totals")
-    per_area = per_indicator.groupBy(AREA).agg(F.map_from_entries(F.collect_list(entry)).alias("profile"))
-    return per_area.selectExpr(AREA, *[f"profile[{at}] AS {quoted(name)}" for at, name in enumerate(names, start=1)])
+    if not names:
+        raise SchemaError("there is no indicator to work with")
+    totals = F.expr(f"array({', '.join(f'sum({column})' for column in year_columns(wide).values())}) AS totals")
+    per_indicator = wide.where(F.col(INFORMATION).isin(*names)).groupBy(AREA, INFORMATION).agg(totals)
+    entries = F.collect_list(F.struct(INFORMATION, "totals"))
+    per_area = per_indicator.repartition(AREA).groupBy(AREA).agg(F.map_from_entries(entries).alias("by_name"))
+    in_order = F.transform(F.lit(list(names)), lambda name: F.coalesce(F.col("by_name")[name], F.array()))
+    columns = ", ".join(f"get(totals, {at})" for at in range(len(names)))
+    return per_area.select(AREA, in_order.alias("totals")).selectExpr(AREA, f"arrays_zip({columns}) AS _yearly")
 
 
-def _pick_year(rows: DataFrame, years: Sequence[int], names: Sequence[str]) -> DataFrame:
-    """Narrow each array of yearly totals to the row's year, and drop rows that are left with none."""
-    indexed = rows.withColumn("_year_at", F.array_position(F.lit(list(years)), F.col(YEAR)).cast("int") - 1)
-    picked = with_expressions(indexed, {name: f"get({quoted(name)}, _year_at)" for name in names})
-    return picked.drop("_year_at").where(f"coalesce({', '.join([*map(quoted, names), 'NULL'])}) IS NOT NULL")
+def _unpack(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn the struct ``_totals`` into columns, and drop the rows in which all of them are null."""
+    others = [name for name in rows.columns if name != "_totals"]
+    unpacked = rows.select(*map(quoted, others), "_totals.*").toDF(*others, *names)
+    return unpacked.where(f"coalesce({', '.join(map(quoted, names))}) IS NOT NULL")
 
 
 def pivot_indicators(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per area and year that has a value, with one column of totals per named indicator."""
-    years = list(year_columns(wide))
-    yearly = _area_profiles(wide, names).select(AREA, F.explode(F.lit(years)).alias(YEAR), *map(quoted, names))
-    return _pick_year(yearly, years, names)
+    years = F.lit(list(year_columns(wide)))
+    yearly = _area_profiles(wide, names).select(AREA, F.posexplode("_yearly").alias(YEAR, "_totals"))
+    return _unpack(yearly.withColumn(YEAR, F.get(years, YEAR)), names)
 
 
 def attach_indicators(panel: DataFrame, wide: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -73,8 +77,12 @@ def attach_indicators(panel: DataFrame, wide: DataFrame, names: Sequence[str]) -
     The panel must be free of repeated rows, so that no area is large. The join is on the area
     alone, and its wide result stays partitioned by area for the windows that follow.
     """
-    folded = [name.lower() for name in (*panel.columns, *names)]
+    folded = [name.lower() for name in (*panel.columns, *RESERVED_NAMES, *names)]
     clashing = [name for name in names if folded.count(name.lower()) > 1]
     if clashing:
         raise SchemaError(f"the indicators {clashing} would share a name with another column")
-    return _pick_year(panel.join(_area_profiles(wide, names), AREA), list(year_columns(wide)), names)
+    year_at = F.array_position(F.lit(list(year_columns(wide))), F.col(YEAR)).cast("int") - 1
+    # As a generator the lookup runs once per row. As a column it would be inlined for every indicator.
+    totals = F.explode(F.array(F.get("_yearly", year_at))).alias("_totals")
+    joined = panel.join(_area_profiles(wide, names), AREA)
+    return _unpack(joined.select(*map(quoted, panel.columns), totals), names)

@@ -55,6 +55,16 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     return rows.withColumn(COPIES, F.explode(F.array_repeat(F.lit(1), F.col(COPIES).cast("int")))).drop(COPIES)
 
 
+def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Tell even identical rows apart by consecutive ids that are safe to shuffle on.
+
+    Rows may reach a retried task in another order. Sorting them first makes it hand out the same
+    ids, so that no row is lost or doubled when only a part of the shuffle is redone.
+    """
+    in_order = rows.sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns)))
+    return in_order.withColumn(name, F.monotonically_increasing_id())
+
+
 def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Estimate from a sample into how many pieces to cut each hot key. This shapes only the plan.
 
@@ -71,14 +81,17 @@ def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     return {key: n for key, n in salts.items() if n > 1}
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
     """Join rows, in which a key may be very frequent, to a table with few rows per key.
 
     Rows of a hot key are salted and only that key's lookup rows are replicated. ``how`` may be
     inner, left, left_semi or left_anti. The key columns must have the same types on both sides.
+    Hot keys are looked for in ``probe`` if given: a table with the rows' keys that is cheaper to read.
     """
     key_hash = F.xxhash64(*keys)
-    salts = _salts_of_hot_keys(rows, key_hash)
+    salts = _salts_of_hot_keys(rows if probe is None else probe, key_hash)
     if not salts:
         return rows.join(lookup, list(keys), how)
 
@@ -90,7 +103,6 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         marked = side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key")
 
-    # The input partition tells identical rows apart and, unlike a random number, survives a retry.
-    row_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns), F.spark_partition_id()), n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    return salted(rows, row_salt).join(salted(lookup, every_salt), [*keys, "_salt"], how).drop("_salt")
+    spread = salted(with_row_ids(rows, "_row"), F.pmod("_row", n_salts)).drop("_row")
+    replicated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(replicated, [*keys, "_salt"], how).drop("_salt")

@@ -16,8 +16,8 @@ from hearthcast.operators.reshape import unpivot_years, year_columns
 from hearthcast.operators.series import label_next_year
 from hearthcast.schema import AREA, FAMILY_COUNT, FAMILY_SIZE, INFORMATION, NATIONAL_AREA, PRICE, RESPONSE, SALES, YEAR
 
-# Quantile sketches miss the true rank by at most 0.1%.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is exact up to as many values, and beyond that misses a rank by about 0.1%.
+QUANTILE_SKETCH_SIZE = 2000
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -67,18 +67,18 @@ def weighted_median(rows: DataFrame, groups: Sequence[str], value: str, weight:
     return running.groupBy(*groups, BLOCK, "total_weight").agg(median.alias("median")).drop(BLOCK)
 
 
-def _quantile_sketch(column: str, percents: Sequence[int]) -> Column:
-    return F.percentile_approx(column, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+def _quantile_sketch(column: str) -> Column:
+    return F.kll_sketch_agg_double(column, QUANTILE_SKETCH_SIZE)
 
 
 def _quantile_columns(sketch: str, percents: Sequence[int]) -> list[Column]:
-    return [F.col(sketch)[at].alias(f"p{percent:02d}") for at, percent in enumerate(percents)]
+    return [F.kll_sketch_get_quantile_double(sketch, F.lit(each / 100)).alias(f"p{each:02d}") for each in percents]
 
 
 def price_quantiles(panel: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """Approximate price bands across areas, per dwelling type and year."""
     priced = panel.where(F.col(PRICE).isNotNull()).groupBy(INFORMATION, YEAR)
-    bands = priced.agg(F.count("*").alias("n_prices"), _quantile_sketch(PRICE, percents).alias("bands"))
+    bands = priced.agg(F.count("*").alias("n_prices"), _quantile_sketch(PRICE).alias("bands"))
     return bands.select(INFORMATION, YEAR, "n_prices", *_quantile_columns("bands", percents))
 
 
@@ -95,7 +95,7 @@ def indicator_profile(wide: DataFrame, percents: Sequence[int] = (5, 50, 95)) ->
             F.min(cells).alias("min_value"),
             F.max(cells).alias("max_value"),
             F.hll_sketch_estimate(F.hll_sketch_agg(reporting, SKETCH_BITS)).alias("approx_areas"),
-            _quantile_sketch(cells, percents).alias("bands"),
+            _quantile_sketch(cells).alias("bands"),
         ).alias(cells)
 
     hashed = wide.withColumn("_area_hash", F.xxhash64(AREA))

@@ -1,6 +1,5 @@
 """From prices and statistics to the table that models are fitted on."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -11,7 +10,7 @@ from hearthcast.functions.columns import nan_to_null, quoted
 from hearthcast.operators import compat, series
 from hearthcast.operators.reshape import attach_indicators, indicator_names
 from hearthcast.operators.skew import COPIES, count_copies
-from hearthcast.schema import AREA, KEY, MEASURES, RESPONSE, SPLIT, YEAR
+from hearthcast.schema import AREA, COMPLETE, KEY, MEASURES, RESPONSE, YEAR
 from hearthcast.settings import DEFAULT_SETTINGS, ForecastSettings
 from hearthcast.storage import materialize
 
@@ -59,24 +58,21 @@ class TrainingTable:
         else:
             filled = series.fill_forward(series.label_next_year(history), figures)
         rows = series.split_by_year(filled, settings.test_year, settings.score_year)
-        return cls(rows.withColumn("complete", F.expr(_none_is_null(figures))), figures, settings)
+        complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in figures)
+        return cls(rows.withColumn(COMPLETE, F.expr(complete)), figures, settings)
 
-    def stored(self) -> Self:
-        """The same table, computed once, for work that reads it several times."""
-        return replace(self, rows=materialize(self.rows))
+    def stored(self, with_history: bool = False) -> Self:
+        """The table computed once, for work that reads it several times. ``unfilled`` needs ``with_history``."""
+        return replace(self, rows=materialize(self.rows if with_history else self.filled()))
 
     @property
     def features(self) -> tuple[str, ...]:
         """The numeric features. Area and dwelling type are the categorical ones."""
         return (YEAR, *self.figures)
 
-    @property
-    def _copies(self) -> list[str]:
-        return [COPIES] if COPIES in self.rows.columns else []
-
     def filled(self) -> DataFrame:
         """The rows without their record of what was filled."""
-        return self.rows.select(*KEY, *map(quoted, self.figures), RESPONSE, SPLIT, "complete", *self._copies)
+        return self.rows.drop(_WAS_MISSING)
 
     def unfilled(self) -> DataFrame:
         """The history as it was published, gaps included."""
@@ -84,7 +80,7 @@ class TrainingTable:
             f"IF({_WAS_MISSING}.figure_{number}, NULL, {quoted(name)}) AS {quoted(name)}"
             for number, name in enumerate(self.figures)
         ]
-        return self.rows.selectExpr(*KEY, *published, *self._copies)
+        return self.rows.selectExpr(*KEY, *published, *([COPIES] if self.settings.compat else []))
 
     def in_years(self, *years: int) -> DataFrame:
         """All filled rows of the given years."""
@@ -92,7 +88,7 @@ class TrainingTable:
 
     def examples(self) -> DataFrame:
         """The rows that a model can learn from or be scored on: complete and labelled."""
-        return self.filled().where(F.col("complete") & F.col(RESPONSE).isNotNull())
+        return self.filled().where(F.col(COMPLETE) & F.col(RESPONSE).isNotNull())
 
     def train(self) -> DataFrame:
         """The examples before the held-out year."""
@@ -105,7 +101,3 @@ class TrainingTable:
     def latest(self) -> DataFrame:
         """The rows to forecast from."""
         return self.in_years(self.settings.score_year)
-
-
-def _none_is_null(columns: Sequence[str]) -> str:
-    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)

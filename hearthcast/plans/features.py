@@ -11,11 +11,11 @@ from hearthcast.sources.tables import read_table
 
 
 def load_training_table(
-    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS, with_history: bool = False
 ) -> TrainingTable:
     """Build and store the training table of a data folder."""
     prices, statistics = read_table(spark, data_dir, "housing_prices"), read_table(spark, data_dir, "area_indicators")
-    return TrainingTable.build(prices, statistics, settings).stored()
+    return TrainingTable.build(prices, statistics, settings).stored(with_history)
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hearthcast.operators.revisions import release_periods
 from hearthcast.sources.tables import read_table
 from hearthcast.storage import output_folder
 from hearthcast.streaming import revisions
-from hearthcast.streaming.indicators import keep_indicator_totals
+from hearthcast.streaming.indicators import keep_indicator_totals, totals_by_year
 from hearthcast.streaming.runner import REPLAY_BATCHES, replay
 from hearthcast.streaming.selections import answer_selections
 
@@ -61,7 +61,7 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str, output: str | No
 def stream_indicator_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each area's yearly indicator totals, after streaming all statistics rows."""
     folder = output_folder(spark, output, "indicator-totals")
-    return keep_indicator_totals(replay(spark, data_dir, "area_indicators", folder), folder).result()
+    return totals_by_year(keep_indicator_totals(replay(spark, data_dir, "area_indicators", folder), folder).result())
 
 
 def stream_selection_ranges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

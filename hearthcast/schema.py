@@ -14,6 +14,10 @@ SALES = "observations"
 RESPONSE = "response"
 PREDICTION = "prediction"
 SPLIT = "split"
+COMPLETE = "complete"
+
+# The columns that modelling adds, whose names an indicator therefore cannot have.
+RESERVED_NAMES = (RESPONSE, PREDICTION, SPLIT, COMPLETE)
 
 SERIES = (AREA, INFORMATION)
 KEY = (AREA, INFORMATION, YEAR)

@@ -51,8 +51,8 @@ class VersionedTable:
     def _scan(self, *versions: _Version) -> DataFrame:
         return self.spark.read.schema(ddl(self.columns)).parquet(*[version.folder for version in versions])
 
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.join(newer, list(self.key), "left_anti").unionByName(newer).select(*map(quoted, self.columns))
+    def _without(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+        return rows.join(replaced, list(self.key), "left_anti").select(*map(quoted, self.columns))
 
     def _latest_changes(self, versions: list[_Version]) -> DataFrame:
         if len(versions) == 1:
@@ -72,7 +72,9 @@ class VersionedTable:
             return self._scan(*versions)
         last_full = max(at for at, version in enumerate(versions) if version.is_full)
         base, *changes = versions[last_full:]
-        return self._overlay(self._scan(base), self._latest_changes(changes)) if changes else self._scan(base)
+        if not changes:
+            return self._scan(base)
+        return self._without(self._scan(base), self._scan(*changes)).unionByName(self._latest_changes(changes))
 
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Upsert rows with distinct keys as the next version, or as ``number`` unless that exists."""
@@ -85,6 +87,6 @@ class VersionedTable:
         since_full = number - max((version.number for version in versions if version.is_full), default=0)
         in_full = bool(self.key) and (not versions or since_full >= self.compact_every)
         if in_full and versions:
-            rows = self._overlay(self.read(), rows)
+            rows = self._without(self.read(), rows).unionByName(rows)
         folder = f"{self.folder}/v{number:010d}-{'full' if in_full else 'changes'}-{uuid.uuid4().hex}"
         storage.writer(rows, folder).parquet(folder)

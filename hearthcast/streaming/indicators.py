@@ -8,22 +8,26 @@ from hearthcast.schema import AREA, INFORMATION, YEAR
 from hearthcast.sources.versioned import VersionedTable
 from hearthcast.streaming.runner import StreamJob, publish
 
-_COLUMNS = {INFORMATION: "string", AREA: "string", YEAR: "int", "total": "double", "n_cells": "bigint"}
-
 
 def keep_indicator_totals(wide: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep each area's yearly total of every indicator as its district and block rows arrive.
 
-    The state has one entry per indicator and area with all years side by side. Only the entries
-    that a batch changes are unpivoted and written.
+    State and table have one row per indicator and area, with a total such as ``y2008`` and its
+    number of cells ``n_y2008`` for each year. So the table is itself a statistics table that a
+    forecast can read. Only the rows that a batch changes are written.
     """
-    yearly = [
-        F.struct(F.sum(cells).alias("total"), F.count(cells).alias("n_cells")).alias(cells)
-        for cells in year_columns(wide).values()
-    ]
+    years = year_columns(wide).values()
+    sums, counts = [F.sum(name).alias(name) for name in years], [F.count(name).alias(f"n_{name}") for name in years]
+    totals = wide.groupBy(INFORMATION, AREA).agg(*sums, *counts)
+    table = VersionedTable(wide.sparkSession, f"{folder}/table", dict(totals.dtypes), (INFORMATION, AREA))
+    return publish(totals, table, f"{folder}/checkpoint", lambda changed, _: changed, interval)
 
-    def per_year(changed: DataFrame, _: int) -> DataFrame:
-        return unpivot_years(changed).select(INFORMATION, AREA, YEAR, "value.*").where(F.col("n_cells") > 0)
 
-    table = VersionedTable(wide.sparkSession, f"{folder}/table", _COLUMNS, (INFORMATION, AREA, YEAR))
-    return publish(wide.groupBy(INFORMATION, AREA).agg(*yearly), table, f"{folder}/checkpoint", per_year, interval)
+def totals_by_year(totals: DataFrame) -> DataFrame:
+    """The table of ``keep_indicator_totals`` as one row per indicator, area and year that has a cell."""
+    yearly = [
+        F.struct(F.col(name).alias("total"), F.col(f"n_{name}").alias("n_cells")).alias(name)
+        for name in year_columns(totals).values()
+    ]
+    rows = unpivot_years(totals.select(INFORMATION, AREA, *yearly))
+    return rows.select(INFORMATION, AREA, YEAR, "value.*").where(F.col("n_cells") > 0)

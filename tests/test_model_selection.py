@@ -96,7 +96,7 @@ def test_a_tie_goes_to_the_linear_model_which_is_refitted_with_the_held_out_year
     assert_rows(model.predict(stored.latest()).select(*columns), records(wanted, columns), tolerance=1e-7)
 
 
-def test_without_training_rows_everything_is_null(spark, tmp_path):
+def test_without_training_rows_scores_are_null_and_the_linear_model_is_chosen(spark, tmp_path):
     tables = odd_tables()
     tables["area_indicators"] = [(name, area, *[None] * 7, 1.0, 2.0) for name, area, *_ in tables["area_indicators"]]
     table = load_training_table(spark, write_tables(tmp_path, **tables))
@@ -107,4 +107,6 @@ def test_without_training_rows_everything_is_null(spark, tmp_path):
     assert_rows(selection.backtest(table, [2014, 2015]), [(2014, 0, 0, *[None] * 3), (2015, 0, n_test, *[None] * 3)])
     assert_rows(selection.search_forest_depth(table, [2, 5]), [(2, 0, 0, None, False), (5, 0, 0, None, False)])
     name, model, _ = selection.refit_best(table)
-    assert name == "linear" and rows_of(model.predict(table.latest()).select("prediction").distinct()) == [(None,)]
+    assert name == "linear"
+    # The refit does have rows: those of the held-out year.
+    assert_rows(model.predict(table.latest()).where("complete <> (prediction IS NOT NULL)"), [])

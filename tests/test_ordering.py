@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthcast.operators import encoding, summaries
 from hearthcast.operators.ordering import BLOCK, SortedTable, number_rows
@@ -31,7 +32,7 @@ def test_next_row_and_fill_cross_blocks_that_hold_no_value(spark, share_known):
 
     shuffled = frame(spark, draw.sample(rows, len(rows)), {"key": "int", "a.value": "double"})
     table = SortedTable.of(count_copies(shuffled), ["key"])
-    result = table.with_next("a.value", "next").fill_down(["a.value", "next"]).rows
+    result = table.with_column("next", F.col("`a.value`")).shift_up("next").fill_down(["a.value", "next"]).rows
 
     assert table.blocks.select(BLOCK).distinct().count() > 10
     assert plan_of(result).count("Exchange") - plan_of(result).count("BroadcastExchange") == 1

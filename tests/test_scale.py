@@ -25,8 +25,8 @@ def large(as_if_large, configure):
 
 @pytest.fixture
 def skewed(spark):
-    """Rows of which a third are copies of one."""
-    return spark.range(0, N_ROWS, numPartitions=16).selectExpr("IF(id % 3 = 0, 0L, id) AS key")
+    """Rows of which a third are copies of one, all in the same input partition."""
+    return spark.range(0, N_ROWS, numPartitions=3).selectExpr(f"IF(id < {N_ROWS / 3}, 0L, id) AS key")
 
 
 def shuffles(result) -> list[str]:
