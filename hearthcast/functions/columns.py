@@ -5,9 +5,10 @@ Wide projections are written as SQL text, which reaches the JVM in one call per
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hearthcast.schema import SchemaError
+from hearthcast.schema import INFORMATION, SchemaError
 
 
 def quoted(name: str) -> str:
@@ -32,6 +33,12 @@ def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFra
     return rows.selectExpr(*columns.values())
 
 
+def per_dwelling_type(values: Mapping[str, float]) -> Column:
+    """The value of each row's dwelling type, or null. A join on so few keys would be badly skewed."""
+    names, numbers = F.lit(list(values)).cast("array<string>"), F.lit(list(values.values())).cast("array<double>")
+    return F.map_from_arrays(names, numbers)[F.col(INFORMATION)]
+
+
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Make null the only missing value, since Spark counts, sums and fills with NaN as a number."""
     doubles = [name for name, kind in rows.dtypes if kind == "double"]

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.functions.columns import per_dwelling_type
 from hearthcast.operators.skew import collect_vocabulary
 from hearthcast.schema import AREA, INFORMATION
 
@@ -33,9 +34,7 @@ def small_terms(terms: DataFrame, kind: str) -> dict[str, float]:
 
 def type_effect(effects: dict[str, float]) -> Column:
     """The effect of each row's dwelling type; 0 for a type that has none."""
-    names = F.lit(list(effects)).cast("array<string>")
-    values = F.lit(list(effects.values())).cast("array<double>")
-    return F.coalesce(F.map_from_arrays(names, values)[F.col(INFORMATION)], F.lit(0.0))
+    return F.coalesce(per_dwelling_type(effects), F.lit(0.0))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Fitting the models by name, and judging them on years they have not seen."""
+"""Fitting the models by name, and scoring them on years they have not seen."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce

@@ -91,7 +91,8 @@ def best_splits(per_feature: Iterable[np.ndarray], n_slots: int) -> np.ndarray:
         n_left, sum_left = count[cut, won], total[cut, won]
         # Cut in the middle of the empty bins between the two sides.
         empty_bins = (count[:, won] == n_left).sum(axis=0) - 1
-        parent["feature"][won], parent["threshold"][won], parent["gain"][won] = feature, cut + empty_bins // 2, gain[won]
+        parent["feature"][won], parent["threshold"][won] = feature, cut + empty_bins // 2
+        parent["gain"][won] = gain[won]
         for child, rows, labels in ((left, n_left, sum_left), (right, n[won] - n_left, whole[won] - sum_left)):
             child["n_rows"][won], child["prediction"][won] = rows, labels / rows
     return families

@@ -36,7 +36,7 @@ def _as_clock_time(number: Column) -> Column:
 
 
 def audit_ratios(population: DataFrame) -> DataFrame:
-    """Judge each row: is the stored ratio right, or did it or the land area become a clock time?"""
+    """Classify each row: is the stored ratio right, or did it or the land area become a clock time?"""
     stored, computed = F.col(RATIO), density()
     implied_land_area = F.try_divide("population", RATIO)
     verdict = (

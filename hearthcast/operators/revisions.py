@@ -57,8 +57,8 @@ def of_revised_series(panel: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def label_and_fill(panel: DataFrame) -> DataFrame:
     """Add what later rows depend on: next year's price, and the last known price and sale count."""
-    copied = series.label_next_year(panel).withColumns({"filled_price": F.col(PRICE), "filled_observations": F.col(SALES)})
-    return series.fill_forward(copied, ["filled_price", "filled_observations"])
+    to_fill = {"filled_price": F.col(PRICE), "filled_observations": F.col(SALES)}
+    return series.fill_forward(series.label_next_year(panel).withColumns(to_fill), list(to_fill))
 
 
 def refreshed_rows(labelled: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -35,10 +35,26 @@ def national_rollup(panel: DataFrame, label: str = NATIONAL_AREA) -> DataFrame:
     return totals.select(YEAR, F.lit(label).alias(AREA), INFORMATION, *figures, "n_priced")
 
 
-def weighted_median(rows: DataFrame, groups: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Per group, ``total_weight`` and as ``median`` the least value that reaches half of it.
+def price_index(panel: DataFrame) -> DataFrame:
+    """A chained national price index per dwelling type, which stands at 100 before its first year.
 
-    The distinct values are sorted into blocks. The blocks' totals show in which block the half is
+    The national mean moves whenever cheap or dear areas drop in and out. Here a year's ``growth``
+    compares only the ``n_series`` that have a positive price in both it and the year before,
+    weighted by the earlier year's sales. A year without such series counts as no change.
+    """
+    pairs = label_next_year(panel).where((F.col(PRICE) > 0) & (F.col(RESPONSE) > 0) & (F.col(SALES) > 0))
+    ratio = F.sum(F.col(RESPONSE) * F.col(SALES)) / F.sum(F.col(PRICE) * F.col(SALES))
+    links = pairs.groupBy(INFORMATION, (F.col(YEAR) + 1).alias(YEAR)).agg(
+        F.count("*").alias("n_series"), (ratio - 1).alias("growth")
+    )
+    chained = F.product(F.col("growth") + 1).over(Window.partitionBy(INFORMATION).orderBy(YEAR))
+    return links.withColumn("price_index", 100 * chained)
+
+
+def weighted_quantile(rows: DataFrame, groups: Sequence[str], value: str, weight: str, share: float) -> DataFrame:
+    """Per group, ``total_weight`` and as ``quantile`` the least value that reaches the share of it.
+
+    The distinct values are sorted into blocks. The blocks' totals show in which block the share is
     reached, and only that block is summed row by row.
     """
     usable = rows.where(F.col(value).isNotNull() & (F.col(weight) > 0))
@@ -47,24 +63,24 @@ def weighted_median(rows: DataFrame, groups: Sequence[str], value: str, weight:
 
     group = Window.partitionBy(*groups)
     earlier_blocks = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    half = F.col("total_weight") / 2
-    middle_blocks = (
+    target = F.col("total_weight") * share
+    deciding_blocks = (
         blocks.groupBy(*groups, BLOCK)
         .agg(F.sum("weight").alias("weight"))
         .withColumn("before", F.coalesce(F.sum("weight").over(earlier_blocks), F.lit(0.0)))
         .withColumn("total_weight", F.sum("weight").over(group))
-        .where(F.col("before") < half)
+        .where(F.col("before") < target)
         .groupBy(*groups, "total_weight")
         .agg(F.max(BLOCK).alias(BLOCK), F.max("before").alias("before"))
     )
 
     so_far = Window.partitionBy(*groups, BLOCK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
-    running = blocks.join(middle_blocks, [*groups, BLOCK]).withColumn(
-        "reached", F.col("before") + F.sum("weight").over(so_far) >= half
+    running = blocks.join(deciding_blocks, [*groups, BLOCK]).withColumn(
+        "reached", F.col("before") + F.sum("weight").over(so_far) >= target
     )
-    # Summing in another order may leave the block's last row a rounding error short of the half.
-    median = F.coalesce(F.min(F.when(F.col("reached"), F.col(value))), F.max(value))
-    return running.groupBy(*groups, BLOCK, "total_weight").agg(median.alias("median")).drop(BLOCK)
+    # Summing in another order may leave the block's last row a rounding error short of the target.
+    quantile = F.coalesce(F.min(F.when(F.col("reached"), F.col(value))), F.max(value))
+    return running.groupBy(*groups, BLOCK, "total_weight").agg(quantile.alias("quantile")).drop(BLOCK)
 
 
 def _quantile_sketch(column: str) -> Column:

@@ -3,7 +3,7 @@
 from hearthcast.plans import shared_sql as sql
 from hearthcast.plans.panel_sql import FORWARD_FILL, NEXT_PERIOD_LABEL, PIVOT_INDICATORS
 from hearthcast.plans.shared_sql import DISTINCT_PRICES, POPULATION, PRICES, SERIES_ORDER
-from hearthcast.schema import DWELLING_TYPES
+from hearthcast.schema import DWELLING_TYPES, PRICE, RESPONSE
 
 PANEL_VALIDATION = f"""
     SELECT * FROM (
@@ -58,7 +58,7 @@ INDICATOR_COVERAGE = f"""
                 WHERE indicator = grid.indicator AND year = grid.year) AS n_covered
         FROM grid)"""
 
-_COMPAT_FILLED = sql.filled(sql.with_next_row_price(DISTINCT_PRICES), ("price_per_square_meter", "response"), "ORDER BY place")
+_COMPAT_FILLED = sql.filled(sql.with_next_row_price(DISTINCT_PRICES), (PRICE, RESPONSE), "ORDER BY place")
 
 LEAKAGE_AUDIT = f"""
     SELECT area, information, year, labelled.response, compat.response AS compat_response,

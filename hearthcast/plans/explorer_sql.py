@@ -26,11 +26,14 @@ def _named_series(totals: str) -> str:
 
 
 def _side_by_side(*charts: str) -> str:
-    return each(", ".join(f"sum({chart}) FILTER (information = '{{0}}') AS {{0}}_{chart}" for chart in charts), DWELLING_TYPES)
+    of_one_type = ", ".join(f"sum({chart}) FILTER (information = '{{0}}') AS {{0}}_{chart}" for chart in charts)
+    return each(of_one_type, DWELLING_TYPES)
 
 
 def _matrix(chart: str) -> str:
-    return f"SELECT area, year, {_side_by_side(chart)} FROM {_TOTALS} WHERE information IN {DWELLING_TYPES} GROUP BY ALL"
+    return f"""
+        SELECT area, year, {_side_by_side(chart)}
+        FROM {_TOTALS} WHERE information IN {DWELLING_TYPES} GROUP BY area, year"""
 
 
 _RANGES = f"""(

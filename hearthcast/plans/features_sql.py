@@ -19,7 +19,8 @@ _BLOCK_SIZES = "max(area_code) OVER () + 1 AS n_areas, max(information_code) OVE
 LABEL_ENCODE = f"SELECT area, information, year, {_CODES} FROM housing_prices"
 
 ONE_HOT_ENCODE = f"""
-    SELECT area, information, year, n_areas + n_types AS n_features, [area_code, n_areas + information_code] AS positions
+    SELECT area, information, year, n_areas + n_types AS n_features,
+        [area_code, n_areas + information_code] AS positions
     FROM (SELECT *, {_BLOCK_SIZES} FROM ({LABEL_ENCODE}))"""
 
 ORDERED_CATEGORIES = """

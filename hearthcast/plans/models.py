@@ -1,4 +1,4 @@
-"""Fitting, applying and judging the price models."""
+"""Fitting, applying and scoring the price models."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

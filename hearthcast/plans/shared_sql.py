@@ -45,7 +45,8 @@ def history(prices: str, name: str, indicators: Sequence[str]) -> str:
 def with_next_price(rows: str) -> str:
     """Distinct panel rows with their series' price of exactly one year later."""
     return f"""(
-        SELECT *, max(price_per_square_meter) OVER ({SERIES_ORDER} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING) AS response
+        SELECT *,
+            max(price_per_square_meter) OVER ({SERIES_ORDER} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING) AS response
         FROM {rows})"""
 
 
@@ -58,7 +59,8 @@ def with_next_row_price(rows: str) -> str:
 
 def filled(rows: str, columns: Sequence[str], window: str) -> str:
     """Rows whose nulls take the column's last value in the window."""
-    return f"(SELECT * REPLACE ({each(f'last_value({{0}} IGNORE NULLS) OVER ({window}) AS {{0}}', columns)}) FROM {rows})"
+    last_values = each(f"last_value({{0}} IGNORE NULLS) OVER ({window}) AS {{0}}", columns)
+    return f"(SELECT * REPLACE ({last_values}) FROM {rows})"
 
 
 def area_code(key: str) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthcast.operators import summaries
+from hearthcast.operators.series import distinct_rows
 from hearthcast.operators.training import build_history
 from hearthcast.plans.panel import enrich_panel
 from hearthcast.schema import FAMILY_FIGURES, INDICATORS, INFORMATION, KEY, PRICE, SALES, YEAR
@@ -17,11 +18,16 @@ def national_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.national_rollup(history).drop("n_priced")
 
 
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A national price index per dwelling type that areas dropping in and out do not distort."""
+    return summaries.price_index(distinct_rows(read_table(spark, data_dir, "housing_prices")))
+
+
 def weighted_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact sales-weighted median price per dwelling type and year."""
     prices = read_table(spark, data_dir, "housing_prices").distinct()
-    medians = summaries.weighted_median(prices, [INFORMATION, YEAR], value=PRICE, weight=SALES)
-    return medians.withColumnRenamed("median", "median_price")
+    medians = summaries.weighted_quantile(prices, [INFORMATION, YEAR], value=PRICE, weight=SALES, share=0.5)
+    return medians.withColumnRenamed("quantile", "median_price")
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ INCREMENTAL_LABEL_REFRESH = f"""
     SELECT area, information, year, if(existed, 'update', 'insert') AS change_type,
         response, filled_price, filled_observations
     FROM ({_derived(f"({PRICE_UPSERT})")} EXCEPT {_derived(DISTINCT_PRICES)})
-    LEFT JOIN (SELECT area, information, year, true AS existed FROM {DISTINCT_PRICES}) USING (area, information, year)"""
+    LEFT JOIN (SELECT area, information, year, true AS existed FROM {DISTINCT_PRICES})
+        USING (area, information, year)"""
 
 STREAM_NATIONAL_ROLLUP = f"""
     SELECT year, '{NATIONAL_AREA}' AS area, information, count(price_per_square_meter) AS n_priced,

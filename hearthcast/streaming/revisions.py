@@ -38,7 +38,9 @@ def keep_latest_prices(revisions: DataFrame, folder: str, interval: str | None =
     return publish(current, table, f"{folder}/checkpoint", lambda changed, _: changed, interval)
 
 
-def keep_national_rollup(revisions: DataFrame, prices: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
+def keep_national_rollup(
+    revisions: DataFrame, prices: DataFrame, folder: str, interval: str | None = None
+) -> StreamJob:
     """Keep national mean prices and sale totals current.
 
     The totals are summed anew from the merged panel. That takes the same scan that finding the

@@ -25,7 +25,8 @@ AWKWARD_NAMES = [
     FLATS,
 ]
 
-AREAS = [*AWKWARD_NAMES, "7_Seven", "007_Seven", "10_Ten", "10 Ten", "Ten", "11_Ten", "12_", *[f"2{n}_Plain" for n in range(12)]]
+SPELLINGS = ["7_Seven", "007_Seven", "10_Ten", "10 Ten", "Ten", "11_Ten", "12_"]
+AREAS = [*AWKWARD_NAMES, *SPELLINGS, *[f"2{number}_Plain" for number in range(12)]]
 TYPES = [FLATS, HOUSES, "terraced_houses"]
 
 PRICE_FILES = {
@@ -47,21 +48,32 @@ PRICE_FILES = {
         '"";flats;20x0;x;1',
         "a;;2010;1;1",
         "a;flats;2014*;x;1",
-        "a;flats;٢٠١٠;1;1",
+        "a;flats;\u0662\u0660\u0661\u0660;1;1",
         "a;flats;2010;1,5;1",
         "a;flats;2010;1e3;1",
         "a;flats;2010;.5;1",
         "a;flats;2010;1;nan",
         "a;flats;2010;1;1\r\r",
     ],
-    "reordered": ['\ufeff"year";note;observations;area;note;price_per_square_meter;information\r', "2012;;4;b;x;5.25;houses"],
+    "reordered": [
+        '\ufeff"year";note;observations;area;note;price_per_square_meter;information\r',
+        "2012;;4;b;x;5.25;houses",
+    ],
     "column_missing": ["area;information;year;price_per_square_meter", "a;flats;2010;1", ""],
     "column_twice": ["area;area;information;year;price_per_square_meter;observations", "a;a;flats;2010;1;1"],
     "header_only": ["area;information;year;price_per_square_meter;observations"],
 }
 
 INDICATOR_FILES = {
-    "plain": ["information;area;2008;2009", "jobs;a;1;-2.5", "jobs;a;NA;", "jobs;b;1;..", ";a;1;2", "jobs;a;1", "jobs;2008;;0"],
+    "plain": [
+        "information;area;2008;2009",
+        "jobs;a;1;-2.5",
+        "jobs;a;NA;",
+        "jobs;b;1;..",
+        ";a;1;2",
+        "jobs;a;1",
+        "jobs;2008;;0",
+    ],
     "reordered": ['\ufeff2017;"area";2016;information\r', '1;"a;b";2;births\r'],
     "year_twice": ["information;area;2008;2008", "jobs;a;1;2"],
     "not_a_year": ["information;area;2008;total", "jobs;a;1;2"],
@@ -120,7 +132,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
             for name in [*names, "unlisted"]:
                 for _ in range(draw.choice([1, 1, 1, 3])):
                     cells = [gappy(draw.randrange(-4, 400) / 4, 0.05 if at else 0.003) for at in range(9)]
-                    rows.append((name, area, *[None if at == silent and name != "unlisted" else cell for at, cell in enumerate(cells)]))
+                    if silent < len(cells) and name != "unlisted":
+                        cells[silent] = None
+                    rows.append((name, area, *cells))
         return rows
 
     def population(year: int, county: str) -> tuple:
@@ -130,6 +144,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     def moment() -> datetime:
         return start + timedelta(weeks=draw.randrange(6))
 
+    def revised_key() -> tuple:
+        return draw.choice([*AREAS[:9], "new"]), draw.choice(TYPES), draw.randrange(2013, 2018)
+
     counties = ["7 Seven", "10 Ten", "10 Ten East", "11_Ten", "ALL AREAS", "ALL AREAS", *AWKWARD_NAMES]
     explored = panel(range(2011, 2018))
     choices = [FLATS, HOUSES, "both", "both", "Both", "terraced_houses", "", None]
@@ -145,10 +162,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "explorer_selections": [
             (number, moment(), draw.choice([*AREAS, None, "nowhere"]), draw.choice(choices)) for number in range(150)
         ],
-        "price_revisions": [
-            (number, moment(), draw.choice([*AREAS[:9], "new"]), draw.choice(TYPES), draw.randrange(2013, 2018), *measures(0.4))
-            for number in range(300)
-        ],
+        "price_revisions": [(number, moment(), *revised_key(), *measures(0.4)) for number in range(300)],
     }
     for rows in tables.values():
         rows += rows[::7] + rows[20:21] * 40

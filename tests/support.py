@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,10 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], columns: dict[str, str]
     return spark.createDataFrame(to_arrow(rows, columns))
 
 
+def as_spark(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+
+
 def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -67,7 +72,7 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if isinstance(value, (str, int))]
-    rounded = ["" if value is None else f"{value + 0.0:.7g}" for value in row if value is None or isinstance(value, float)]
+    rounded = [f"{value + 0.0:.7g}" if isinstance(value, float) else "" for value in row]
     return exact, rounded
 
 

@@ -1,5 +1,6 @@
 """The command line, from source files to charts, on prices that rise by exactly 40 a year."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -18,13 +19,16 @@ def price(area: str, kind: str, year: int) -> int:
 
 @pytest.fixture
 def sources(spark, tmp_path: Path) -> list[str]:
-    prices = [f"{a};{kind};{year};{price(a, kind, year)};5" for a in AREAS for kind in (FLATS, HOUSES) for year in YEARS]
-    (tmp_path / "prices.csv").write_text("\n".join(["area;information;year;price_per_square_meter;observations", *prices]))
+    prices = [
+        ["area", "information", "year", "price_per_square_meter", "observations"],
+        *[[*key, price(*key), 5] for key in product(AREAS, (FLATS, HOUSES), YEARS)],
+    ]
     statistics = [
         ["information", "area", *YEARS],
         *[["Tax rate, % (est.)", area, *[number * year % 7 for year in YEARS]] for number, area in enumerate(AREAS)],
     ]
-    (tmp_path / "statistics.csv").write_text("\n".join(";".join(map(str, row)) for row in statistics))
+    for name, rows in (("prices.csv", prices), ("statistics.csv", statistics)):
+        (tmp_path / name).write_text("\n".join(";".join(map(str, row)) for row in rows))
     return ["--prices", f"{tmp_path}/prices.csv", "--statistics", f"{tmp_path}/statistics.csv"]
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -10,7 +11,7 @@ from hearthcast.plans import features_sql, forecasts, models, shared_sql, update
 from hearthcast.schema import FAMILY_FIGURES, INDICATORS, KEY, MEASURES, NATIONAL_AREA, PRICE, SALES, SERIES
 from hearthcast.sources.text_files import read_predictions
 from tests.brute_force import DenseLeastSquares, records, scores
-from tests.support import assert_rows, read_text_rows, rows_of, run_sql
+from tests.support import as_spark, assert_rows, read_text_rows, rows_of, run_sql
 
 
 @dataclass
@@ -81,7 +82,8 @@ def test_compat_forecast_counts_repeats_and_scores_all_models(spark, odd, as_if_
     reported = {row[0]: row[1:] for row in rows_of(spark.read.parquet(f"{tmp_path}/scores"))}
     test = expected.predicted("year == 2015").dropna()
     counts = len(expected.examples("year < 2015")), len(test)
-    assert {name: row[:2] for name, row in reported.items()} == dict.fromkeys(["linear", "random_forest", "adaboost"], counts)
+    assert set(reported) == {"linear", "random_forest", "adaboost"}
+    assert {row[:2] for row in reported.values()} == {counts}
     assert reported["linear"][2:] == pytest.approx(scores(test.response, test.prediction))
 
 
@@ -103,7 +105,7 @@ def test_saved_model_has_centred_effects_and_scores_without_refitting(spark, odd
     assert_rows(models.linear_fit(spark, odd, f"{tmp_path}/model"), terms, tolerance=1e-6)
 
     rows = expected.predicted("year == 2015").dropna()
-    predicted = LinearModel.load(spark, f"{tmp_path}/model").predict(spark.createDataFrame(rows.drop(columns="prediction")))
+    predicted = LinearModel.load(spark, f"{tmp_path}/model").predict(as_spark(spark, rows.drop(columns="prediction")))
     assert_frame(predicted.select(*KEY, "prediction"), rows)
 
 
@@ -159,6 +161,29 @@ def test_forecast_vs_actual(spark, sample):
     assert_rows(forecasts.forecast_vs_actual(spark, sample), wanted, tolerance=1e-7)
 
 
+def test_intervals_hold_nine_in_ten_held_out_prices(spark, odd, expected):
+    test = expected.predicted("year == 2015").dropna().eval("miss = abs(response - prediction)")
+    margins = test.groupby("information").miss.agg(lambda misses: np.quantile(misses, 0.9, method="inverted_cdf"))
+    rows = expected.forecast().dropna(subset=PRICE)
+    price, margin = rows[PRICE], rows.information.map(margins)
+    wanted = rows.assign(forecast_price=price, price_low=price - margin, price_high=price + margin)
+    assert_frame(forecasts.forecast_intervals(spark, odd), wanted)
+
+
+def test_fallback_covers_the_series_that_the_model_cannot(spark, odd, expected):
+    known = run_sql(f"FROM {shared_sql.PRICES} WHERE year <= 2016", odd).to_pandas().dropna(subset=PRICE)
+    latest = known.sort_values("year").drop_duplicates(list(SERIES), keep="last")
+    rows = latest.merge(expected.predicted("year == 2016")[[*SERIES, "prediction"]], how="left")
+    wanted = rows.assign(
+        year=2017,
+        priced_year=rows.year,
+        forecast_price=rows.prediction.fillna(rows[PRICE]),
+        method=np.where(rows.prediction.isna(), "no_change", "model"),
+    )
+    assert wanted.method.nunique() == 2
+    assert_frame(forecasts.forecast_with_fallback(spark, odd), wanted)
+
+
 def test_baseline_forecast(spark, odd):
     history = run_sql(f"FROM {shared_sql.covered(shared_sql.DISTINCT_PRICES)}", odd).to_pandas().sort_values("year")
     known = history.assign(**{PRICE: history.groupby(list(SERIES))[PRICE].ffill()}).query("year == 2016")
@@ -193,7 +218,13 @@ def test_streamed_revisions_are_scored_once_without_refitting(spark, odd, expect
 
 @pytest.mark.parametrize(
     "query",
-    [models.linear_fit, models.adaboost_fit, models.random_forest_fit, forecasts.forecast_table_compat, forecasts.multi_year_forecast],
+    [
+        models.linear_fit,
+        models.adaboost_fit,
+        models.random_forest_fit,
+        forecasts.forecast_table_compat,
+        forecasts.multi_year_forecast,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty, query):
     assert_rows(query(spark, empty), [])

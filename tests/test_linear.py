@@ -2,14 +2,13 @@
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 
 from hearthcast.models.linear import fit_linear
 from hearthcast.operators.skew import COPIES
 from hearthcast.schema import KEY
 from tests.brute_force import DenseLeastSquares, records
-from tests.support import assert_rows
+from tests.support import as_spark, assert_rows
 
 
 @pytest.fixture
@@ -22,10 +21,6 @@ def rows() -> pd.DataFrame:
     return rows.assign(response=3 * rows.x + 40 * rows.year + 50 * rows.level + 300 * (rows.information == "b") + noise)
 
 
-def as_spark(spark, rows: pd.DataFrame):
-    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
-
-
 def assert_predicts_like(spark, model, dense: DenseLeastSquares, rows: pd.DataFrame) -> None:
     predicted = model.predict(as_spark(spark, rows)).select(*KEY, "prediction")
     assert_rows(predicted, records(rows.assign(prediction=dense.predict), predicted.columns), tolerance=1e-8)

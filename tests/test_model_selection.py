@@ -1,4 +1,4 @@
-"""The ensembles at their full settings, judged by their accuracy on held-out rows."""
+"""The ensembles at their full settings, checked by their accuracy on held-out rows."""
 
 import pytest
 
@@ -32,7 +32,8 @@ def test_ensembles_beat_the_training_mean(spark, sample, table, query, limit):
 def test_held_out_responses_do_not_reach_the_forest(spark, odd, tmp_path):
     tables = odd_tables()
     tables["housing_prices"] = [
-        (*key, price * 3 if price and key[2] == 2016 else price, sales) for *key, price, sales in tables["housing_prices"]
+        (area, kind, year, price * 3 if price and year == 2016 else price, sales)
+        for area, kind, year, price, sales in tables["housing_prices"]
     ]
     assert_rows(models.random_forest_fit(spark, write_tables(tmp_path, **tables)), models.random_forest_fit(spark, odd))
 
@@ -56,7 +57,8 @@ def test_model_comparison(spark, sample, query, statement, least_r2):
     reported = {name: rest for name, *rest in rows_of(query(spark, sample))}
 
     assert set(reported) == set(selection.MODEL_NAMES)
-    assert reported["linear"][2:] == pytest.approx(scores(test.response, DenseLeastSquares(train, FEATURES).predict(test)))
+    dense = DenseLeastSquares(train, FEATURES)
+    assert reported["linear"][2:] == pytest.approx(scores(test.response, dense.predict(test)))
     for n_train, n_test, rmse, r2, _ in reported.values():
         assert (n_train, n_test) == (len(train), len(test))
         assert least_r2 <= r2 == pytest.approx(1 - rmse**2 / test.response.var(ddof=0))
@@ -103,7 +105,8 @@ def test_without_training_rows_scores_are_null_and_the_linear_model_is_chosen(sp
     n_test = table.test().count()
     assert n_test
 
-    assert_rows(selection.compare_models(table), [(name, 0, n_test, None, None, None) for name in selection.MODEL_NAMES])
+    unscored = [(name, 0, n_test, None, None, None) for name in selection.MODEL_NAMES]
+    assert_rows(selection.compare_models(table), unscored)
     assert_rows(selection.backtest(table, [2014, 2015]), [(2014, 0, 0, *[None] * 3), (2015, 0, n_test, *[None] * 3)])
     assert_rows(selection.search_forest_depth(table, [2, 5]), [(2, 0, 0, None, False), (5, 0, 0, None, False)])
     name, model, _ = selection.refit_best(table)

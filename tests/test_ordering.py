@@ -74,7 +74,7 @@ def test_weighted_median_of_a_group_that_spans_blocks(spark):
     ignored = [("single", None, 5.0), ("single", 3.0, 0.0), ("weightless", 3.0, None)]
     rows = [(name, *pair) for name, pairs in groups.items() for pair in pairs] + ignored
     table = frame(spark, rows, {"group": "string", "x": "double", "w": "double"})
-    assert_rows(summaries.weighted_median(table, ["group"], "x", "w"), expected)
+    assert_rows(summaries.weighted_quantile(table, ["group"], "x", "w", 0.5), expected)
 
 
 def assert_quantiles(values: list[float], found: dict[float, float]) -> None:
@@ -105,7 +105,8 @@ def test_indicator_profile_is_exact_or_near(spark, data_dir):
     cells = shared_sql.cells("area_indicators")
     statement = f"SELECT information, year, list(value), count(DISTINCT area) FROM {cells} GROUP BY ALL"
     groups = {(name, year): rest for name, year, *rest in rows_of(run_sql(statement, data_dir))}
-    for name, year, n_cells, least, greatest, approx_areas, *bands in rows_of(approx_indicator_profile(spark, data_dir)):
+    profile = rows_of(approx_indicator_profile(spark, data_dir))
+    for name, year, n_cells, least, greatest, approx_areas, *bands in profile:
         values, n_areas = groups.pop((name, year))
         assert (n_cells, least, greatest) == (len(values), min(values), max(values))
         assert approx_areas == pytest.approx(n_areas, rel=0.05, abs=2)

@@ -3,10 +3,9 @@
 import csv
 import io
 import math
+from itertools import cycle, product
 
 import pytest
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hearthcast.functions.fields import split_fields
@@ -19,8 +18,10 @@ from tests.support import FLATS, assert_rows, frame, read_text_rows, rows_of
 
 HEADER = "area;information;year;price_per_square_meter;observations"
 
-tricky_text = st.text(st.sampled_from("a;,\"'\\ #\t\r\n\u00e4\u2028\ufeff\U0001f3e0"), max_size=6)
-few_large_examples = settings(max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+# Every text of up to three characters that a parser might trip over.
+TRICKY_CHARACTERS = "a;,\"'\\ #\0\t\r\n\u00e4\u2028\ufeff\U0001f3e0"
+TRICKY_TEXTS = ["".join(text) for length in range(4) for text in product(TRICKY_CHARACTERS, repeat=length)]
+TRICKY_PAIRS = list(zip(TRICKY_TEXTS, reversed(TRICKY_TEXTS)))
 
 
 @pytest.fixture
@@ -39,24 +40,24 @@ def any_file_size(request, monkeypatch, configure):
         configure({"spark.sql.files.maxPartitionBytes": "100"})
 
 
-@few_large_examples
-@given(st.lists(st.tuples(tricky_text, tricky_text, st.integers(0, 9999), st.floats(allow_infinity=False), st.none()), min_size=150))
-def test_any_text_and_number_survives_a_round_trip(spark, tmp_path_factory, rows):
-    folder = str(tmp_path_factory.mktemp("round_trip") / "prices")
-    text_files.write_text(frame(spark, rows, PRICE_COLUMNS), folder)
-    expected = [(*key, None if math.isnan(price) else price, sales) for *key, price, sales in rows]
-    assert_rows(text_files.read_prices(spark, folder), expected, tolerance=0)
+@pytest.mark.parametrize("left_out", ["", "\r\n"], ids=["read whole", "read by line"])
+def test_any_text_and_number_survives_a_round_trip(spark, tmp_path, monkeypatch, left_out):
+    monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", 0)
+    pairs = [pair for pair in TRICKY_PAIRS if set(left_out).isdisjoint("".join(pair))]
+    numbers = cycle([0.1 + 0.2, -1e-300, 5e-324, 1.7976931348623157e308, 123456789.0, 1 / 3, None])
+    rows = [(*texts, 2010, price) for texts, price in zip(pairs, numbers)]
+    text_files.write_text(frame(spark, [(*row, math.nan) for row in rows], PRICE_COLUMNS), f"{tmp_path}/prices")
+    assert_rows(text_files.read_prices(spark, f"{tmp_path}/prices"), [(*row, None) for row in rows], tolerance=0)
 
 
-@few_large_examples
-@given(st.lists(st.lists(tricky_text, min_size=2, max_size=4), min_size=150), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
-def test_fields_are_split_as_a_standard_writer_joined_them(spark, records, quoting):
-    def line(fields: list[str]) -> str:
+@pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+def test_fields_are_split_as_a_standard_writer_joined_them(spark, quoting):
+    def line(fields: tuple[str, ...]) -> str:
         csv.writer(text := io.StringIO(), delimiter=";", quoting=quoting).writerow(fields)
         return text.getvalue().removesuffix("\r\n")
 
-    lines = frame(spark, enumerate(map(line, records)), {"number": "int", "line": "string"})
-    assert_rows(lines.select("number", split_fields(F.col("line"))), enumerate(records))
+    lines = frame(spark, enumerate(map(line, TRICKY_PAIRS)), {"number": "int", "line": "string"})
+    assert_rows(lines.select("number", split_fields(F.col("line"))), enumerate(TRICKY_PAIRS))
 
 
 def test_a_very_long_line_is_parsed_whole(spark):
@@ -115,7 +116,7 @@ def test_a_faulty_header_fails_clearly(spark, file_with, read, content, message)
         ("area;information;year;observations;price_per_square_meter\na;flats;2010;1;2\n", "header does not conform"),
     ],
 )
-def test_a_bad_value_or_a_file_with_another_header_is_never_misread(spark, tmp_path, file_with, any_file_size, content, message):
+def test_a_bad_value_or_another_header_is_never_misread(spark, tmp_path, file_with, any_file_size, content, message):
     file_with(f"{HEADER}\nthe longer file;flats;2010;1;2\n", "first.csv")
     file_with(content, "second.csv")
     with pytest.raises(Exception, match=message):

@@ -82,7 +82,8 @@ def test_row_counts_of_each_step(prices, statistics, history):
 @pytest.mark.parametrize("compat", [False, True])
 def test_labels_and_fills(prices, statistics, history, compat):
     table = TrainingTable.build(prices, statistics, ForecastSettings(indicators=FAMILY_FIGURES, compat=compat))
-    assert_rows(table.filled().select(*KEY, RESPONSE, PRICE), [row[:3] + row[5:] if compat else row[:5] for row in LABELLED])
+    expected = [row[:3] + row[5:] if compat else row[:5] for row in LABELLED]
+    assert_rows(table.filled().select(*KEY, RESPONSE, PRICE), expected)
     assert_rows(table.unfilled().select(*history.columns), history)
 
 
@@ -116,7 +117,11 @@ def test_axis_margin_comes_from_the_most_variable_series(history):
 
 @pytest.mark.parametrize(
     "step",
-    [series.drop_sparse_series, lambda rows: series.fill_forward(rows, MEASURES), lambda rows: series.fill_backward(rows, MEASURES)],
+    [
+        series.drop_sparse_series,
+        lambda rows: series.fill_forward(rows, MEASURES),
+        lambda rows: series.fill_backward(rows, MEASURES),
+    ],
     ids=["clean", "fill forward", "fill backward"],
 )
 def test_doing_it_again_changes_nothing(prices, step):
