@@ -89,10 +89,10 @@ def fit_boosting(
     """Boost for ``n_rounds``, or until a tree is perfect or too poor. A poor tree stays only if it is the first."""
     trees, losses = [empty_trees(0, max_depth)], []
     rounding_error = NOISE * max(map(abs, rows.labels))
-    blocks, cached = rows.blocks, []
+    grown, blocks, cached = empty_trees(1, max_depth), rows.blocks, []
     try:
         while rows.n_rows and len(losses) < n_rounds:
-            grown = replace(rows, blocks=blocks).grow([(seed, len(losses))], max_depth, branch_rows=0)
+            grown = replace(rows, blocks=blocks).regrow(grown, (seed, len(losses)))
             while len(cached) > 1:
                 cached.pop(0).unpersist()
 

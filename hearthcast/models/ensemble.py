@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.columns import quoted
 from hearthcast.models.effects import AREA_EFFECT, TYPE_EFFECT, CategoryEffects
-from hearthcast.models.tree_arrays import NODE, empty_trees, predict, weighted_median
+from hearthcast.models.tree_arrays import NODE, depth_limit, empty_trees, predict, pruned, weighted_median
 from hearthcast.schema import AREA, INFORMATION, PREDICTION
 from hearthcast.storage import write_table
 
@@ -54,16 +54,9 @@ class TreeEnsemble:
     def _names(self) -> pa.Array:
         return pa.array([*self.features, AREA, INFORMATION])
 
-    @property
-    def max_depth(self) -> int:
-        """The depth limit of the trees."""
-        return self.trees.shape[1].bit_length() - 2
-
     def pruned(self, max_depth: int) -> Self:
         """The model that a lower depth limit would have given, since splits do not look ahead."""
-        trees = self.trees[:, : 2 ** (max_depth + 1)].copy()
-        trees["gain"][:, 2**max_depth :] = 0
-        return replace(self, trees=trees)
+        return replace(self, trees=pruned(self.trees, max_depth))
 
     def formula(self) -> Column:
         """The prediction for rows that have their effects attached; null if a feature is."""
@@ -119,7 +112,7 @@ class TreeEnsemble:
         write_table(self.effects.terms(), f"{folder}/effects")
         nodes = write_table(self.nodes(), f"{folder}/nodes")
         # Written last and read first, so that a save that was cut short cannot be loaded.
-        layout = [[self.features], [len(self.trees)], [self.max_depth], [self.weights]]
+        layout = [[self.features], [len(self.trees)], [depth_limit(self.trees)], [self.weights]]
         write_table(self._spark.createDataFrame(pa.table(layout, schema=_LAYOUT)), f"{folder}/layout")
         return nodes
 

@@ -40,11 +40,30 @@ def resample(block: Block, seed: Sequence[int]) -> Block:
     return take(block._replace(weights=counts.astype(float)), np.flatnonzero(counts))
 
 
+def depth_limit(trees: np.ndarray) -> int:
+    """The depth that the trees have room for."""
+    return trees.shape[1].bit_length() - 2
+
+
 def empty_trees(n_trees: int, max_depth: int) -> np.ndarray:
     """Room for full trees."""
     return np.zeros((n_trees, 2 ** (max_depth + 1)), NODE)
 
 
+def pruned(trees: np.ndarray, max_depth: int) -> np.ndarray:
+    """The upper levels of trees, which are the trees that a lower depth limit would have given."""
+    tops = trees[:, : 2 ** (max_depth + 1)].copy()
+    for field in ("feature", "threshold", "gain"):
+        tops[field][:, 2**max_depth :] = 0
+    return tops
+
+
+def same_splits(trees: np.ndarray, others: np.ndarray) -> bool:
+    """Whether both send every row the same way."""
+    rule = ["feature", "threshold"]
+    return np.array_equal(trees["gain"] > 0, others["gain"] > 0) and np.array_equal(trees[rule], others[rule])
+
+
 def descend(tree: np.ndarray, values: np.ndarray, nodes: np.ndarray | None = None) -> np.ndarray:
     """The leaf that each row reaches, starting from the root or from the given nodes."""
     rows = np.arange(values.shape[1])
@@ -98,9 +117,16 @@ def best_splits(per_feature: Iterable[np.ndarray], n_slots: int) -> np.ndarray:
     return families
 
 
+def split_totals(totals: np.ndarray, widths: Sequence[int]) -> np.ndarray:
+    """``best_splits`` for histograms whose features lie end to end in one array."""
+    return best_splits(np.split(totals, np.cumsum(widths)[:-1], axis=1), totals.shape[-1])
+
+
 def record(tree: np.ndarray, nodes: np.ndarray, families: np.ndarray) -> None:
-    """Enter the result of ``best_splits`` into a tree."""
-    tree[nodes], tree[2 * nodes], tree[2 * nodes + 1] = families.T
+    """Enter the result of ``best_splits`` into a tree. A node's own entry overrides its entry as a child."""
+    parents, left, right = families.T
+    tree[2 * nodes], tree[2 * nodes + 1] = left, right
+    tree[nodes] = parents
 
 
 def grow_branch(block: Block, root: int, max_depth: int, widths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:

@@ -11,9 +11,10 @@ cache is an RDD because its items are arrays that hundreds of short jobs read wi
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 from operator import add
 
@@ -27,17 +28,21 @@ from hearthcast.models.effects import AREA_EFFECT, CategoryEffects
 from hearthcast.models.ensemble import TreeEnsemble, feature_array
 from hearthcast.models.tree_arrays import (
     Block,
-    best_splits,
+    depth_limit,
     descend,
     empty_trees,
     grow_branch,
     histograms,
+    pruned,
     record,
     resample,
+    same_splits,
+    split_totals,
     take,
 )
 from hearthcast.operators.skew import COPIES, collect_vocabulary, copies
 from hearthcast.schema import AREA, INFORMATION, KEY, PRICE, RESPONSE
+from hearthcast.session import shuffle_partitions
 from hearthcast.storage import materialize
 
 # This year's price carries most of the signal, so it gets the finest bins that fit a byte.
@@ -52,14 +57,24 @@ BRANCH_ROWS = 50_000
 
 # Trees are stored as full heaps, so their size doubles with each level.
 DEPTH_LIMIT = 16
+# Regrowing holds the histograms of all levels at once.
+REGROW_DEPTH_LIMIT = 10
 
-_PARTITION_ROWS = range(25_000, 2_000_000)
+_LEAST_ROWS_PER_PARTITION = 25_000
+_BRANCH_ROWS_PER_TASK = 2_000_000
 _BATCHES_PER_BLOCK = 16
 # The most histogram memory that one task holds, and the most that is added up without a shuffle.
 _TASK_HISTOGRAM_BYTES = 128 << 20
 _DIRECT_HISTOGRAM_BYTES = 16 << 20
 _NODES_PER_MESSAGE = 16
 
+Seed = tuple[int, ...]
+
+
+def _check_depth(max_depth: int, limit: int) -> None:
+    if not 1 <= max_depth <= limit:
+        raise ValueError(f"the depth must be from 1 to {limit}, not {max_depth}")
+
 
 @dataclass(frozen=True)
 class BinnedRows:
@@ -84,13 +99,12 @@ class BinnedRows:
         """Each feature's number of bins."""
         return [len(edges) + 1 for edges in self.edges]
 
-    def grow(self, seeds: Sequence[tuple[int, ...]], max_depth: int, branch_rows: int = BRANCH_ROWS) -> np.ndarray:
+    def grow(self, seeds: Sequence[Seed], max_depth: int, branch_rows: int = BRANCH_ROWS) -> np.ndarray:
         """Grow one tree per seed, each on its own resample by weight. Thresholds are bin numbers.
 
         A resample is a function of its seed and block, so every pass and every retry sees the same.
         """
-        if not 1 <= max_depth <= DEPTH_LIMIT:
-            raise ValueError(f"the depth must be from 1 to {DEPTH_LIMIT}, not {max_depth}")
+        _check_depth(max_depth, DEPTH_LIMIT)
         trees = empty_trees(len(seeds) if self.n_rows else 0, max_depth)
         is_branch = np.zeros(trees.shape, bool)
         for depth in range(max_depth):
@@ -99,14 +113,37 @@ class BinnedRows:
             is_large = sizes > max(branch_rows, 1)
             is_branch[:, level] = (sizes > 1) & ~is_large
             large = {number: level[chosen] for number, chosen in enumerate(is_large) if chosen.any()}
-            widest = max(map(len, large.values()), default=1)
-            for group in batched(large.items(), max(1, _TASK_HISTOGRAM_BYTES // self._histogram_bytes(widest))):
-                self._split_level(trees[:, : 2 ** (depth + 2)], dict(group), seeds)
+            self._split_nodes(trees[:, : 2 ** (depth + 2)], large, seeds)
         if is_branch.any():
-            self._finish_branches(trees, is_branch, seeds, max_depth)
+            self._finish_branches(trees, is_branch, seeds)
+        return self._within_labels(trees)
 
+    def regrow(self, guess: np.ndarray, seed: Seed) -> np.ndarray:
+        """The one shallow tree that ``grow`` gives for a seed, in fewer passes if it resembles a guess.
+
+        Rows are sent down the guessed splits and counted for all levels at once. If the counts
+        confirm the upper splits, the tree is complete. If not, at least one more level is settled
+        and the rest is a better guess. The more rows there are, the less resamples differ, so on
+        large data a single pass is the rule.
+        """
+        max_depth = depth_limit(guess)
+        _check_depth(max_depth, REGROW_DEPTH_LIMIT)
+        trees, inner = guess.copy(), np.arange(2**max_depth)
+        for settled in range(max_depth):
+            upper = pruned(trees, max_depth - 1)
+            parts = self._count(upper, {0: inner}, [seed], finish=lambda total: total)
+            totals = np.concatenate([parts[key] for key in sorted(parts)], axis=-1)
+            for node in inner[:1:-1]:
+                totals[..., node // 2] += totals[..., node]
+            unsettled = inner[2**settled :]
+            record(trees[0], unsettled, split_totals(totals[..., unsettled], self.widths))
+            if same_splits(upper, pruned(trees, max_depth - 1)):
+                break
+        return self._within_labels(trees)
+
+    def _within_labels(self, trees: np.ndarray) -> np.ndarray:
+        """Give the mean to a tree whose resample was empty, and undo rounding beyond the extreme labels."""
         least, mean, greatest = self.labels
-        # With very few rows a resample can be empty.
         trees["prediction"][trees["n_rows"][:, 1] == 0, 1] = mean
         trees["prediction"] = trees["prediction"].clip(least, greatest)
         return trees
@@ -114,8 +151,21 @@ class BinnedRows:
     def _histogram_bytes(self, n_nodes: int) -> int:
         return n_nodes * sum(self.widths) * 2 * 8
 
-    def _split_level(self, trees: np.ndarray, open_nodes: dict[int, np.ndarray], seeds: Sequence[tuple]) -> None:
-        """Split the given nodes of the given trees, with one pass over the rows."""
+    def _split_nodes(self, trees: np.ndarray, open_nodes: dict[int, np.ndarray], seeds: Sequence[Seed]) -> None:
+        """Split the given nodes of each tree, in one pass over the rows if their histograms fit a task."""
+        widest = max(map(len, open_nodes.values()), default=1)
+        for group in batched(open_nodes.items(), max(1, _TASK_HISTOGRAM_BYTES // self._histogram_bytes(widest))):
+            chosen = self._count(trees, dict(group), seeds, finish=partial(split_totals, widths=self.widths))
+            for (number, first), families in chosen.items():
+                record(trees[number], open_nodes[number][first : first + _NODES_PER_MESSAGE], families)
+
+    def _count(
+        self, trees: np.ndarray, open_nodes: dict[int, np.ndarray], seeds: Sequence[Seed], finish: Callable
+    ) -> dict[tuple[int, int], np.ndarray]:
+        """Sum the histograms of the rows that end in the given nodes, and apply ``finish`` to the sums.
+
+        Nodes travel in small groups, keyed by their tree and their place among its open nodes.
+        """
         widths = self.widths
 
         def count(blocks: Iterable[tuple]) -> Iterator[tuple]:
@@ -131,24 +181,15 @@ class BinnedRows:
                 for first in range(0, total.shape[-1], _NODES_PER_MESSAGE):
                     yield (number, first), total[..., first : first + _NODES_PER_MESSAGE]
 
-        def choose(total: np.ndarray) -> np.ndarray:
-            return best_splits(np.split(total, np.cumsum(widths)[:-1], axis=1), total.shape[-1])
-
         partial_sums = self.blocks.mapPartitions(count)
         n_bytes = self._histogram_bytes(sum(map(len, open_nodes.values()))) * self.blocks.getNumPartitions()
-        if n_bytes <= _DIRECT_HISTOGRAM_BYTES:
-            sums = {}
-            for key, total in partial_sums.collect():
-                sums[key] = sums.get(key, 0) + total
-            chosen = [(key, choose(total)) for key, total in sums.items()]
-        else:
-            chosen = partial_sums.reduceByKey(add).mapValues(choose).collect()
-        for (number, first), families in chosen:
-            record(trees[number], open_nodes[number][first : first + _NODES_PER_MESSAGE], families)
-
-    def _finish_branches(self, trees: np.ndarray, is_branch: np.ndarray, seeds: Sequence[tuple], depth: int) -> None:
+        if n_bytes > _DIRECT_HISTOGRAM_BYTES:
+            return partial_sums.reduceByKey(add).mapValues(finish).collectAsMap()
+        return {key: finish(total) for key, total in partial_sums.reduceByKeyLocally(add).items()}
+
+    def _finish_branches(self, trees: np.ndarray, is_branch: np.ndarray, seeds: Sequence[Seed]) -> None:
         """Shuffle the rows of each marked node to one task, and graft on the branch that it grows."""
-        widths = self.widths
+        widths, max_depth = self.widths, depth_limit(trees)
         n_grown = trees["n_rows"].any(axis=0).nonzero()[0].max() + 1
         tops, roots = trees[:, :n_grown], is_branch[:, :n_grown]
 
@@ -167,9 +208,9 @@ class BinnedRows:
             (number, node), pieces = branch
             in_order = [parts for _, parts in sorted(pieces, key=lambda piece: piece[0])]
             rows = Block(*(np.concatenate(part, axis=-1) for part in zip(*in_order)))
-            return number, *grow_branch(rows, node, depth, widths)
+            return number, *grow_branch(rows, node, max_depth, widths)
 
-        by_volume = math.ceil(trees["n_rows"][is_branch].sum() / _PARTITION_ROWS.stop)
+        by_volume = math.ceil(trees["n_rows"][is_branch].sum() / _BRANCH_ROWS_PER_TASK)
         n_tasks = min(max(by_volume, self.blocks.context.defaultParallelism), int(is_branch.sum()))
         for number, places, nodes in self.blocks.flatMap(route).groupByKey(n_tasks).map(finish).collect():
             trees[number, places] = nodes
@@ -235,8 +276,7 @@ def binned_rows(examples: DataFrame, features: Sequence[str]) -> Iterator[Binned
         types={each[INFORMATION]: each.total / each.n - mean for each in types},
     )
 
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(2, min(math.ceil(n_rows / _PARTITION_ROWS.start), cores), n_rows // _PARTITION_ROWS.stop)
+    n_partitions = max(2, min(math.ceil(n_rows / _LEAST_ROWS_PER_PARTITION), shuffle_partitions(rows.sparkSession)))
     edges = _bin_edges(effects.attach(rows).withColumn("values", feature_array(features)), features)
     spread = effects.attach(rows.repartition(n_partitions, AREA)).withColumn("values", feature_array(features))
     blocks = _to_blocks(spread, edges).persist(StorageLevel.MEMORY_AND_DISK)

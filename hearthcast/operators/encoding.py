@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.columns import quoted
 from hearthcast.operators.ordering import number_rows
-from hearthcast.operators.skew import lookup_join
+from hearthcast.operators.skew import BROADCAST_BYTES, lookup_join
 from hearthcast.schema import SchemaError
 
-# A column's codes are broadcast up to this measured size, and joined by shuffle beyond it.
-BROADCAST_BYTES = 8 << 20
+# The room that a row of codes takes beside its text.
 _BYTES_PER_CODE = 32
 
 

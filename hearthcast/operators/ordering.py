@@ -3,7 +3,7 @@
 The table is range-partitioned into consecutive blocks and stored, which pins every row to its
 block. Each block is then worked on alone, and learns what it needs about its neighbours from a
 summary with one row per block. That summary is bounded by the number of partitions, not by the
-data, so it is fetched and broadcast.
+data, so it can be fetched.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.columns import quoted, with_expressions
-from hearthcast.operators.skew import COPIES, with_row_ids
+from hearthcast.operators.skew import COPIES, join_summary, with_row_ids
 from hearthcast.session import shuffle_partitions
 from hearthcast.storage import materialize
 
@@ -47,7 +47,7 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str, start: int = 0,
         next_number[group] = number + summary["size"]
 
     by_run = runs.select(list(run)).append_column("_shift", pa.array(shifts, pa.int64()))
-    shifted = stored.join(F.broadcast(rows.sparkSession.createDataFrame(by_run)), list(run))
+    shifted = join_summary(stored, by_run, run)
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")
 
 
@@ -111,7 +111,7 @@ class SortedTable:
         received = pa.table({BLOCK: own[BLOCK], **{name: hand_over(own[name].combine_chunks()) for name in edges}})
         # Hashing the block numbers instead would pile several blocks onto one task.
         blocks = self.blocks if self.gathered else self.blocks.repartitionById(shuffle_partitions(spark), BLOCK)
-        return blocks.join(F.broadcast(spark.createDataFrame(received)), BLOCK)
+        return join_summary(blocks, received, [BLOCK])
 
     def with_column(self, name: str, value: Column) -> Self:
         """Add or replace a column that depends on nothing but its own row."""

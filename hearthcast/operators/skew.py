@@ -19,9 +19,18 @@ ROWS_PER_PIECE = 10_000
 # Years, dwelling types and indicator names become columns or literals, so their number is checked.
 MAX_VOCABULARY = 2_000
 
+# A table is broadcast up to this measured size, and joined by shuffle beyond it.
+BROADCAST_BYTES = 8 << 20
+
 _PROBE_FRACTION = 0.01
 
 
+def join_summary(rows: DataFrame, summary: pa.Table, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a local table, such as one with an entry per partition."""
+    side = rows.sparkSession.createDataFrame(summary)
+    return rows.join(F.broadcast(side) if summary.nbytes <= BROADCAST_BYTES else side, list(keys), how)
+
+
 def collect_vocabulary(rows: DataFrame, what: str) -> list[Row]:
     """Fetch a summary that has one row per year, dwelling type or indicator, or fail if it is large."""
     found = rows.orderBy(quoted(rows.columns[0])).take(MAX_VOCABULARY + 1)
@@ -95,12 +104,11 @@ def lookup_join(
     if not salts:
         return rows.join(lookup, list(keys), how)
 
-    # At most one row per shuffle partition, so it is safe to broadcast.
-    hot = rows.sparkSession.createDataFrame(pa.table({"_key": list(salts), "_salt": list(salts.values())}))
+    hot = pa.table({"_key": list(salts), "_salt": list(salts.values())})
     n_salts = F.coalesce(F.col("_salt"), F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
+        marked = join_summary(side.withColumn("_key", key_hash), hot, ["_key"], "left")
         return marked.withColumn("_salt", salt).drop("_key")
 
     spread = salted(with_row_ids(rows, "_row"), F.pmod("_row", n_salts)).drop("_row")

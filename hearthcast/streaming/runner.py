@@ -38,8 +38,9 @@ class StreamJob(NamedTuple):
 
 def watch(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the declared columns of the named table."""
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
-    return nan_to_null(reader.parquet(folder))
+    # By default Spark skips a file that arrives with a time stamp more than a week old.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return nan_to_null(reader.schema(ddl(TABLES[name])).parquet(folder))
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from hearthcast import build_session
 from tests.odd_tables import odd_tables
-from tests.support import sample_dir, write_tables
+from tests.support import AS_IF_LARGE, sample_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +17,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", config)
+    session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -39,8 +39,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Plan small tables like large ones: no broadcast by size, and no merging of partitions."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,8 @@ import csv
 import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,9 @@ from hearthcast.sources.tables import TABLES
 
 FLATS, HOUSES = "block_of_flats", "single_family_houses"
 
+# Settings that plan small tables like large ones: no broadcast by size, and no merging of partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -54,6 +58,24 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+@contextlib.contextmanager
+def running_ahead(spark: SparkSession, data_dir: str, queries: Iterable[Callable]) -> Iterator[Callable]:
+    """Start queries side by side and yield a function that waits for one's result.
+
+    On small tables a query mostly waits for planning and scheduling, so this saves much time.
+    """
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    started = {query: pool.submit(run, query) for query in queries}
+    try:
+        yield lambda query: run(query) if started[query].cancel() else started[query].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a data folder."""
     with duckdb.connect() as connection:
@@ -96,9 +118,10 @@ def _types(table: pa.Table) -> list[tuple]:
     return [(field.name, getattr(field.type, "value_type", None) or field.type) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """Assert that a result has the columns, types and rows that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(statement, data_dir)
     assert _types(actual) == _types(expected)
     assert_rows(actual, expected)
 

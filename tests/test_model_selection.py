@@ -1,5 +1,6 @@
 """The ensembles at their full settings, checked by their accuracy on held-out rows."""
 
+import numpy as np
 import pytest
 
 from hearthcast.models import selection
@@ -8,7 +9,7 @@ from hearthcast.plans.features import load_training_table
 from hearthcast.schema import INDICATORS, KEY, PRICE, SERIES
 from tests.brute_force import DenseLeastSquares, records, scores
 from tests.odd_tables import odd_tables
-from tests.support import assert_rows, rows_of, run_sql, write_tables
+from tests.support import assert_rows, rows_of, run_sql, running_ahead, write_tables
 
 FEATURES = ["year", PRICE, "observations", *INDICATORS]
 
@@ -18,9 +19,25 @@ def table(sample):
     return run_sql(features_sql.TRAINING_TABLE, sample).to_pandas()
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, sample):
+    queries = [
+        models.adaboost_predict,
+        models.adaboost_fit,
+        models.model_comparison,
+        models.model_comparison_compat,
+        forecasts.best_model_forecast,
+        models.forest_depth_search,
+        models.forest_feature_importance,
+        models.random_forest_predict,
+    ]
+    with running_ahead(spark, sample, queries) as result_of:
+        yield result_of
+
+
 @pytest.mark.parametrize(("query", "limit"), [(models.random_forest_predict, 0.35), (models.adaboost_predict, 0.45)])
-def test_ensembles_beat_the_training_mean(spark, sample, table, query, limit):
-    predicted = query(spark, sample).toArrow().to_pandas().merge(table[[*KEY, "complete"]])
+def test_ensembles_beat_the_training_mean(result_of, table, query, limit):
+    predicted = result_of(query).to_pandas().merge(table[[*KEY, "complete"]])
     labels, test = table.dropna().query("year < 2015").response, predicted.dropna()
 
     assert len(predicted) == (table.year >= 2015).sum()
@@ -29,6 +46,14 @@ def test_ensembles_beat_the_training_mean(spark, sample, table, query, limit):
     assert abs(test.prediction - test.response).mean() <= limit * abs(labels.mean() - test.response).mean()
 
 
+def test_boosting_keeps_all_its_trees(result_of, table):
+    report = result_of(models.adaboost_fit).to_pandas()
+    assert sorted(report.round_no) == list(range(1, 51))
+    assert set(report.n_train) == {len(table.dropna().query("year < 2015"))}
+    assert report.avg_loss.max() < 0.3 and report.avg_loss.nunique() > 1
+    assert list(report.tree_weight) == pytest.approx(list(0.001 * np.log(1 / report.avg_loss - 1)))
+
+
 def test_held_out_responses_do_not_reach_the_forest(spark, odd, tmp_path):
     tables = odd_tables()
     tables["housing_prices"] = [
@@ -38,8 +63,8 @@ def test_held_out_responses_do_not_reach_the_forest(spark, odd, tmp_path):
     assert_rows(models.random_forest_fit(spark, write_tables(tmp_path, **tables)), models.random_forest_fit(spark, odd))
 
 
-def test_feature_importance_ranks_every_feature_and_the_price_first(spark, sample):
-    ranked = [feature for _, feature, _, _ in sorted(rows_of(models.forest_feature_importance(spark, sample)))]
+def test_feature_importance_ranks_every_feature_and_the_price_first(result_of):
+    ranked = [feature for _, feature, _, _ in sorted(rows_of(result_of(models.forest_feature_importance)))]
     assert ranked[0] == PRICE and sorted(ranked) == sorted([*FEATURES, *SERIES])
 
 
@@ -50,11 +75,11 @@ def test_feature_importance_ranks_every_feature_and_the_price_first(spark, sampl
         pytest.param(models.model_comparison_compat, features_sql.TRAINING_TABLE_COMPAT, 0.5, id="compat"),
     ],
 )
-def test_model_comparison(spark, sample, query, statement, least_r2):
+def test_model_comparison(result_of, sample, query, statement, least_r2):
     examples = run_sql(statement, sample).to_pandas().dropna()
     train, test = examples.query("year < 2015"), examples.query("year == 2015")
 
-    reported = {name: rest for name, *rest in rows_of(query(spark, sample))}
+    reported = {name: rest for name, *rest in rows_of(result_of(query))}
 
     assert set(reported) == set(selection.MODEL_NAMES)
     dense = DenseLeastSquares(train, FEATURES)
@@ -64,10 +89,10 @@ def test_model_comparison(spark, sample, query, statement, least_r2):
         assert least_r2 <= r2 == pytest.approx(1 - rmse**2 / test.response.var(ddof=0))
 
 
-def test_depth_search_uses_only_years_before_the_held_out_one(spark, sample, table):
+def test_depth_search_uses_only_years_before_the_held_out_one(result_of, table):
     train, valid = table.dropna().query("year < 2014"), table.dropna().query("year == 2014")
 
-    found = models.forest_depth_search(spark, sample).toArrow().to_pandas().set_index("max_depth").sort_index()
+    found = result_of(models.forest_depth_search).to_pandas().set_index("max_depth").sort_index()
 
     assert list(found.index) == [2, 5, 8, 11, 14]
     assert set(zip(found.n_train, found.n_valid)) == {(len(train), len(valid))}
@@ -75,8 +100,8 @@ def test_depth_search_uses_only_years_before_the_held_out_one(spark, sample, tab
     assert list(found.index[found.is_best]) == [found.rmse.idxmin()] != [2]
 
 
-def test_best_model_forecast_names_the_least_error(spark, sample, table):
-    found = forecasts.best_model_forecast(spark, sample).toArrow().to_pandas().merge(table.query("year == 2016"))
+def test_best_model_forecast_names_the_least_error(result_of, table):
+    found = result_of(forecasts.best_model_forecast).to_pandas().merge(table.query("year == 2016"))
     errors = found[["linear_rmse", "forest_rmse", "adaboost_rmse"]].drop_duplicates().to_numpy()
 
     assert len(found) == (table.year == 2016).sum() and len(errors) == 1

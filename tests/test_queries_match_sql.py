@@ -2,38 +2,44 @@
 
 import importlib
 import pkgutil
+from collections.abc import Callable
 
 import pytest
 
 from hearthcast import plans
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, running_ahead
 
 
-def _queries_with_sql() -> list:
-    cases = []
+def _statements() -> dict[Callable, str]:
+    """Each query that has a constant of the same name in the SQL module beside it, with that SQL."""
+    found = {}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
             queries = vars(importlib.import_module(module.name.removesuffix("_sql")))
             for name, statement in vars(importlib.import_module(module.name)).items():
-                query = queries.get(name.lower())
-                if isinstance(statement, str) and callable(query) and query.__module__ == queries["__name__"]:
-                    cases.append(pytest.param(query, statement, id=name.lower()))
-    return cases
+                if isinstance(statement, str) and callable(queries.get(name.lower())):
+                    found[queries[name.lower()]] = statement
+    return found
 
 
-each_query = pytest.mark.parametrize(("query", "statement"), _queries_with_sql())
+STATEMENTS = _statements()
 
 
-@each_query
-def test_on_sample_tables(spark, sample, query, statement):
-    assert_matches_sql(query(spark, sample), statement, sample)
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
-@each_query
-def test_on_odd_tables_with_large_scale_plans(spark, odd, as_if_large, query, statement):
-    assert_matches_sql(query(spark, odd), statement, odd)
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir, odd):
+    session = spark.newSession()
+    if data_dir == odd:
+        for key, value in AS_IF_LARGE.items():
+            session.conf.set(key, value)
+    with running_ahead(session, data_dir, STATEMENTS) as result_of:
+        yield result_of
 
 
-@each_query
-def test_on_empty_tables(spark, empty, query, statement):
-    assert_matches_sql(query(spark, empty), statement, empty)
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_sql(query, data_dir, result_of):
+    assert_matches_sql(result_of(query), STATEMENTS[query], data_dir)
