@@ -4,6 +4,7 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthcast.operators.audits import find_breaches
 from hearthcast.settings import FIRST_YEAR, SCORE_YEAR
@@ -29,7 +30,7 @@ class Validated(NamedTuple):
 
 def ingest(checked: DataFrame, output_path: str) -> Ingested:
     """Write checked lines as the new tables ``accepted`` and ``quarantine``, parsing each line once."""
-    checked.persist()
+    checked = checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).persist()
     try:
         return Ingested(
             write_table(deliveries.accepted(checked), f"{output_path}/accepted"),

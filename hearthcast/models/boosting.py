@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hearthcast.models.ensemble import TreeEnsemble
 from hearthcast.models.tree_arrays import NOISE, empty_trees, predict
 from hearthcast.models.tree_growth import BinnedRows
-from hearthcast.storage import materialize
+from hearthcast.storage import checkpoint, materialize
 
 N_ROUNDS = 50
 LEARNING_RATE = 0.001
@@ -54,7 +54,7 @@ class BoostingRun:
             "beta": pa.array(map(_beta, self.losses), pa.float64()),
             "tree_weight": pa.array(self.model.weights, pa.float64()),
         }
-        return self.model.effects.areas.sparkSession.createDataFrame(pa.table(table))
+        return self.model.effects.spark.createDataFrame(pa.table(table))
 
 
 def _measure(blocks: RDD, tree: np.ndarray) -> tuple[float, float, float]:
@@ -101,7 +101,7 @@ def fit_boosting(
             if avg_loss < MAX_LOSS or not losses:
                 trees.append(grown)
                 losses.append(avg_loss)
-            if not 0 < avg_loss < MAX_LOSS:
+            if not 0 < avg_loss < MAX_LOSS or len(losses) == n_rounds:
                 break
 
             # Only the weights' ratios enter the loss. Their sum is the size of the next resample, and
@@ -111,7 +111,7 @@ def fit_boosting(
             blocks = _reweight(blocks, grown[0], greatest, shrink, scale)
             cached.append(blocks)
             if len(losses) % _ROUNDS_PER_CHECKPOINT == 0:
-                blocks.checkpoint()
+                checkpoint(rows.effects.spark, blocks)
     finally:
         for weighted in cached:
             weighted.unpersist()

@@ -49,6 +49,11 @@ class CategoryEffects:
     areas: DataFrame
     types: dict[str, float]
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the effects, and so their model, belong to."""
+        return self.areas.sparkSession
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add both effects to panel rows."""
         effects = {AREA_EFFECT: F.coalesce(AREA_EFFECT, F.lit(0.0)), TYPE_EFFECT: type_effect(self.types)}
@@ -57,7 +62,7 @@ class CategoryEffects:
     def terms(self) -> DataFrame:
         """The effects as a table of ``kind``, ``term`` and ``coefficient``."""
         areas = self.areas.selectExpr(f"'{AREA}' AS kind", f"{AREA} AS term", f"{AREA_EFFECT} AS coefficient")
-        return areas.unionByName(terms_table(areas.sparkSession, {INFORMATION: self.types}))
+        return areas.unionByName(terms_table(self.spark, {INFORMATION: self.types}))
 
     @classmethod
     def from_terms(cls, terms: DataFrame) -> Self:

@@ -46,10 +46,6 @@ class TreeEnsemble:
     trees: np.ndarray
     weights: Sequence[float] | None = None
 
-    @property
-    def _spark(self) -> SparkSession:
-        return self.effects.areas.sparkSession
-
     @property
     def _names(self) -> pa.Array:
         return pa.array([*self.features, AREA, INFORMATION])
@@ -62,7 +58,7 @@ class TreeEnsemble:
         """The prediction for rows that have their effects attached; null if a feature is."""
         if not len(self.trees):
             return F.lit(None).cast("double")
-        trees = self._spark.sparkContext.broadcast(self.trees)
+        trees = self.effects.spark.sparkContext.broadcast(self.trees)
         weights = None if self.weights is None else np.array(self.weights)
 
         @F.arrow_udf("double")
@@ -93,7 +89,7 @@ class TreeEnsemble:
             "threshold": pa.array(nodes["threshold"].copy(), mask=is_leaf),
             **{name: nodes[name].copy() for name in ("n_rows", "prediction", "gain")},
         }
-        return self._spark.createDataFrame(pa.table(table))
+        return self.effects.spark.createDataFrame(pa.table(table))
 
     def importances(self) -> DataFrame:
         """The features ranked by their share of the squared error removed, averaged over the trees."""
@@ -105,7 +101,8 @@ class TreeEnsemble:
             uses += np.bincount(nodes["feature"], minlength=n_features)
         table = pa.table({"feature": self._names, "importance": shares, "n_splits": uses})
         ranked = table.sort_by([("importance", "descending"), ("feature", "ascending")])
-        return self._spark.createDataFrame(ranked.add_column(0, "rank", [np.arange(1, n_features + 1, dtype=np.int32)]))
+        ranks = pa.array(range(1, n_features + 1), pa.int32())
+        return self.effects.spark.createDataFrame(ranked.add_column(0, "rank", ranks))
 
     def save(self, folder: str) -> DataFrame:
         """Store the model as Parquet tables in a new folder, and return the table of its nodes."""
@@ -113,7 +110,7 @@ class TreeEnsemble:
         nodes = write_table(self.nodes(), f"{folder}/nodes")
         # Written last and read first, so that a save that was cut short cannot be loaded.
         layout = [[self.features], [len(self.trees)], [depth_limit(self.trees)], [self.weights]]
-        write_table(self._spark.createDataFrame(pa.table(layout, schema=_LAYOUT)), f"{folder}/layout")
+        write_table(self.effects.spark.createDataFrame(pa.table(layout, schema=_LAYOUT)), f"{folder}/layout")
         return nodes
 
     @classmethod

@@ -74,7 +74,7 @@ class LinearModel:
     def terms(self) -> DataFrame:
         """All coefficients as a table of ``kind``, ``term`` and ``coefficient``."""
         intercept = {} if self.intercept is None else {"intercept": self.intercept}
-        common = terms_table(self.effects.areas.sparkSession, {"intercept": intercept, "slope": self.slopes})
+        common = terms_table(self.effects.spark, {"intercept": intercept, "slope": self.slopes})
         return common.unionByName(self.effects.terms())
 
     def save(self, folder: str) -> DataFrame:

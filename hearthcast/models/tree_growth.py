@@ -49,7 +49,7 @@ from hearthcast.storage import materialize
 PRICE_BINS = 255
 OTHER_BINS = 32
 
-# The edges of the bins are quantiles of this many rows. All rows are binned and trained on.
+# The edges of the bins are quantiles of about this many rows. All rows are binned and trained on.
 EDGE_SAMPLE_ROWS = 8_192
 
 # A node with at most this many rows is finished by one task.
@@ -224,9 +224,10 @@ class BinnedRows:
         return TreeEnsemble(self.features, self.effects, trees, weights)
 
 
-def _bin_edges(rows: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
+def _bin_edges(rows: DataFrame, n_rows: int, features: Sequence[str]) -> list[np.ndarray]:
     """Quantiles of a sample that is chosen by key, so that they do not depend on the input's order."""
-    sample = rows.orderBy(F.xxhash64(*KEY)).select("values").limit(EDGE_SAMPLE_ROWS).toArrow()
+    draw = F.xxhash64(*KEY) / 2.0**64 + 0.5
+    sample = rows.where(draw * n_rows < EDGE_SAMPLE_ROWS).select("values").toArrow()
     names = (*features, AREA, INFORMATION)
     columns = sample["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(names)).T
     edges = []
@@ -266,9 +267,15 @@ def binned_rows(examples: DataFrame, features: Sequence[str]) -> Iterator[Binned
     """
     rows = examples.withColumn(COPIES, copies(examples))
     count, total = F.sum(COPIES), F.sum(F.col(COPIES) * F.col(RESPONSE))
-    summary = count.alias("n"), total.alias("total"), F.min(RESPONSE).alias("low"), F.max(RESPONSE).alias("high")
-    types = collect_vocabulary(rows.groupBy(INFORMATION).agg(*summary), "dwelling types")
-    n_rows = sum(each.n for each in types)
+    per_type = rows.groupBy(INFORMATION).agg(
+        F.count("*").alias("n_distinct"),
+        count.alias("n"),
+        total.alias("total"),
+        F.min(RESPONSE).alias("low"),
+        F.max(RESPONSE).alias("high"),
+    )
+    types = collect_vocabulary(per_type, "dwelling types")
+    n_distinct, n_rows = sum(each.n_distinct for each in types), sum(each.n for each in types)
     mean = math.fsum(each.total for each in types) / max(n_rows, 1)
     labels = min((each.low for each in types), default=mean), mean, max((each.high for each in types), default=mean)
     effects = CategoryEffects(
@@ -276,9 +283,12 @@ def binned_rows(examples: DataFrame, features: Sequence[str]) -> Iterator[Binned
         types={each[INFORMATION]: each.total / each.n - mean for each in types},
     )
 
-    n_partitions = max(2, min(math.ceil(n_rows / _LEAST_ROWS_PER_PARTITION), shuffle_partitions(rows.sparkSession)))
-    edges = _bin_edges(effects.attach(rows).withColumn("values", feature_array(features)), features)
-    spread = effects.attach(rows.repartition(n_partitions, AREA)).withColumn("values", feature_array(features))
+    def with_values(rows: DataFrame) -> DataFrame:
+        return effects.attach(rows).withColumn("values", feature_array(features))
+
+    edges = _bin_edges(with_values(rows), n_distinct, features)
+    n_partitions = min(math.ceil(n_distinct / _LEAST_ROWS_PER_PARTITION), shuffle_partitions(rows.sparkSession))
+    spread = with_values(rows.repartition(max(n_partitions, 2), AREA))
     blocks = _to_blocks(spread, edges).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield BinnedRows(blocks, tuple(features), effects, edges, n_rows, labels)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.columns import quoted
 from hearthcast.operators.ordering import number_rows
-from hearthcast.operators.skew import BROADCAST_BYTES, lookup_join
+from hearthcast.operators.skew import sized_lookup_join
 from hearthcast.schema import SchemaError
 
 # The room that a row of codes takes beside its text.
@@ -69,10 +69,7 @@ class Vocabulary:
         for column_no, name in enumerate(self.sizes):
             codes = self.codes.where(F.col("column_no") == column_no)
             codes = codes.select(F.col("category").alias(name), F.col("code").alias(f"{name}_code"))
-            if self.n_bytes[name] <= BROADCAST_BYTES:
-                encoded = encoded.join(F.broadcast(codes), name, "left")
-            else:
-                encoded = lookup_join(encoded, codes, [name], "left")
+            encoded = sized_lookup_join(encoded, codes, [name], self.n_bytes[name])
         return encoded.select(*map(quoted, rows.columns), *[quoted(f"{name}_code") for name in self.sizes])
 
     def one_hot_encode(self, rows: DataFrame, first_position: int = 0) -> DataFrame:

@@ -20,7 +20,7 @@ ROWS_PER_PIECE = 10_000
 MAX_VOCABULARY = 2_000
 
 # A table is broadcast up to this measured size, and joined by shuffle beyond it.
-BROADCAST_BYTES = 8 << 20
+BROADCAST_BYTES = 32 << 20
 
 _PROBE_FRACTION = 0.01
 
@@ -82,12 +82,9 @@ def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """
     partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select(key_hash.alias("key")).sample(_PROBE_FRACTION, seed=0)
-    largest = sample.groupBy("key").count().orderBy(F.desc("count")).take(partitions)
-    salts = {
-        key: math.ceil(min(partitions / rank, sampled / _PROBE_FRACTION / ROWS_PER_PIECE))
-        for rank, (key, sampled) in enumerate(largest, start=1)
-    }
-    return {key: n for key, n in salts.items() if n > 1}
+    sizes = sample.groupBy("key").agg((F.count("*") / _PROBE_FRACTION / ROWS_PER_PIECE).alias("pieces"))
+    largest = sizes.where(F.col("pieces") > 1).orderBy(F.desc("pieces")).take(partitions)
+    return {key: math.ceil(min(pieces, partitions / rank)) for rank, (key, pieces) in enumerate(largest, start=1)}
 
 
 def lookup_join(
@@ -114,3 +111,10 @@ def lookup_join(
     spread = salted(with_row_ids(rows, "_row"), F.pmod("_row", n_salts)).drop("_row")
     replicated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def sized_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], n_bytes: int) -> DataFrame:
+    """Left-join a lookup table of measured size: by broadcast if that allows it, else as ``lookup_join``."""
+    if n_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    return lookup_join(rows, lookup, keys, "left")

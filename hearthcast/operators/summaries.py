@@ -15,6 +15,7 @@ from hearthcast.operators.ordering import BLOCK, POSITION, SortedTable
 from hearthcast.operators.reshape import unpivot_years, year_columns
 from hearthcast.operators.series import label_next_year
 from hearthcast.schema import AREA, FAMILY_COUNT, FAMILY_SIZE, INFORMATION, NATIONAL_AREA, PRICE, RESPONSE, SALES, YEAR
+from hearthcast.storage import materialize
 
 # A KLL sketch of this size is exact up to as many values, and beyond that misses a rank by about 0.1%.
 QUANTILE_SKETCH_SIZE = 2000
@@ -75,7 +76,8 @@ def weighted_quantile(rows: DataFrame, groups: Sequence[str], value: str, weight
     )
 
     so_far = Window.partitionBy(*groups, BLOCK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
-    running = blocks.join(deciding_blocks, [*groups, BLOCK]).withColumn(
+    # Once stored, the deciding blocks have a known size, and Spark need not shuffle all rows to find them.
+    running = blocks.join(materialize(deciding_blocks), [*groups, BLOCK]).withColumn(
         "reached", F.col("before") + F.sum("weight").over(so_far) >= target
     )
     # Summing in another order may leave the block's last row a rounding error short of the target.

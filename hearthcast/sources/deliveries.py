@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from hearthcast.functions.fields import is_figure, is_year, matches, split_fields, to_figure
 from hearthcast.operators.ordering import number_runs
 from hearthcast.operators.population import LAND_AREA, RATIO, recompute_density
-from hearthcast.operators.skew import lookup_join
+from hearthcast.operators.skew import sized_lookup_join
 from hearthcast.schema import AREA, INFORMATION, KEY, MEASURES, PRICE, SALES, YEAR
+from hearthcast.storage import materialize
 
 ORIGIN = ("file_name", "line_no")
 
+# The room that a file's layout takes beside its name and its years.
+_BYTES_PER_LAYOUT = 96
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as a delivery. Large files are split between tasks and still numbered."""
@@ -42,18 +46,22 @@ def _headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def _records(lines: DataFrame, headers: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The lines below the headers, with their ``header``, ``fields`` and required columns as text."""
+    """The lines below the headers, with their ``fields``, required columns as text and header's ``width``."""
+    places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in required])
+    layouts = materialize(headers.withColumns({"width": F.size("header"), "places": places}).drop("header"))
+    room = F.octet_length("file_name") + 4 * F.col("width") + _BYTES_PER_LAYOUT
+
     body = lines.where((F.col("line_no") != 1) & ~F.col("line").isin("", "\r"))
-    # There may be too many files to broadcast their headers, and one file may dwarf the rest.
-    records = lookup_join(body, headers, ["file_name"], "left").withColumn("fields", split_fields(_text()))
-    places = {name: F.array_position("header", name).cast("int") - 1 for name in required}
-    return records.withColumns({name: F.get("fields", place) for name, place in places.items()})
+    # Unless there are very many files, the lines are parsed where they lie and never shuffled.
+    records = sized_lookup_join(body, layouts, ["file_name"], layouts.agg(F.sum(room)).first()[0] or 0)
+    picked = {name: F.get("fields", F.col("places")[at]) for at, name in enumerate(required)}
+    return records.withColumn("fields", split_fields(_text())).withColumns(picked)
 
 
 def _reason(faults: Mapping[str, Column]) -> Column:
     """The first fault of a line: of its file's header, of its shape, then the given ones in order."""
-    same_shape = F.equal_null(F.array_size("fields"), F.array_size("header"))
-    reason = F.when(F.col("header").isNull(), "bad_header").when(~same_shape, "bad_shape")
+    same_shape = F.equal_null(F.array_size("fields"), "width")
+    reason = F.when(F.col("width").isNull(), "bad_header").when(~same_shape, "bad_shape")
     for name, applies in faults.items():
         reason = reason.when(applies, name)
     return reason.alias("reason")

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 log = logging.getLogger(__name__)
@@ -104,3 +105,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     and later steps read only the columns they need.
     """
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+def checkpoint(spark: SparkSession, cached: RDD) -> None:
+    """Cut a cached RDD's lineage with a checkpoint in the shared folder, kept until the application ends."""
+    shared_root(spark)
+    cached.checkpoint()
+    cached.count()
+    file_system, just_written = _hadoop(spark, cached.getCheckpointFile())
+    file_system.deleteOnExit(just_written)

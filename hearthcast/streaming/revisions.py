@@ -17,7 +17,7 @@ from hearthcast.operators.training import TrainingTable
 from hearthcast.schema import AREA, INFORMATION, KEY, MEASURES, PRICE, PRICE_COLUMNS, SALES, SERIES, YEAR
 from hearthcast.settings import DEFAULT_SETTINGS, MIN_PRICES, ForecastSettings
 from hearthcast.sources.versioned import VersionedTable
-from hearthcast.streaming.runner import StreamJob, publish
+from hearthcast.streaming.runner import StreamJob, first_deliveries, publish
 
 _SERIES_COLUMNS = {AREA: "string", INFORMATION: "string"}
 _LATEST_COLUMNS = {**PRICE_COLUMNS, "revision_id": "bigint", "n_revisions": "bigint"}
@@ -29,7 +29,7 @@ _FORECAST_COLUMNS = {"revision_id": "bigint", **_SERIES_COLUMNS, "forecast_price
 def keep_latest_prices(revisions: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep each revised key's winning figures and its number of distinct revisions."""
     current = (
-        revisions.dropDuplicates(["revision_id"])
+        first_deliveries(revisions, "revision_id")
         .groupBy(*KEY)
         .agg(winning_revision().alias("winner"), F.count("*").alias("n_revisions"))
         .select(*KEY, "winner.*", "n_revisions")
@@ -101,6 +101,6 @@ def score_revisions(
         revised = rows.withColumns({name: F.coalesce(f"_revised_{name}", name) for name in MEASURES})
         return revised.withColumn("forecast_price", formula)
 
-    fresh = revisions.where(F.col(YEAR) == settings.score_year).dropDuplicates(["revision_id"])
+    fresh = first_deliveries(revisions.where(F.col(YEAR) == settings.score_year), "revision_id")
     table = VersionedTable(spark, f"{folder}/table", _FORECAST_COLUMNS)
     return publish(fresh, table, f"{folder}/checkpoint", forecasts, interval, cache_batch=True)

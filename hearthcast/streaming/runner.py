@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,6 +62,20 @@ def replay(spark: SparkSession, data_dir: str, name: str, folder: str, n_batches
     return watch(spark, source, name, math.ceil(n_files / n_batches))
 
 
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop the rows whose numeric id has been seen before, in this or any earlier batch.
+
+    On a stream, ``dropDuplicates`` does not combine before its shuffle, so a row that is delivered
+    over and over would pile up in one task. Each task therefore thins out its own copies first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+
+
 @contextmanager
 def _state_outside_heap(spark: SparkSession) -> Iterator[None]:
     """Choose RocksDB for a stream that starts in this block, unless the session has its own choice."""

@@ -7,7 +7,7 @@ from hearthcast.schema import AREA
 from hearthcast.settings import FORECAST_YEAR
 from hearthcast.sources.versioned import VersionedTable
 from hearthcast.storage import materialize
-from hearthcast.streaming.runner import StreamJob, publish
+from hearthcast.streaming.runner import StreamJob, first_deliveries, publish
 
 _COLUMNS = {
     "selection_id": "bigint",
@@ -30,5 +30,5 @@ def answer_selections(
         return selected_ranges(batch, ranges.join(batch.select(AREA).distinct(), AREA, "left_semi"))
 
     table = VersionedTable(panel.sparkSession, f"{folder}/table", _COLUMNS)
-    fresh = selections.dropDuplicates(["selection_id"])
+    fresh = first_deliveries(selections, "selection_id")
     return publish(fresh, table, f"{folder}/checkpoint", answers, interval, cache_batch=True)

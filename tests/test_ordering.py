@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hearthcast.operators import encoding, summaries
+from hearthcast.operators import encoding, skew, summaries
 from hearthcast.operators.ordering import BLOCK, SortedTable, number_rows
 from hearthcast.operators.skew import count_copies, expand_copies
 from hearthcast.plans import shared_sql
@@ -46,9 +46,9 @@ def test_numbers_follow_code_points_and_restart_within_a_group(spark):
 
 
 def test_a_vocabulary_too_large_to_broadcast_is_joined_by_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "BROADCAST_BYTES", 100)
     columns = {"name": "string", "number": "int", "kind": "string"}
     vocabulary = encoding.Vocabulary.fit(frame(spark, [(name, 1, "k") for name in AWKWARD_NAMES], columns))
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
 
     encoded = vocabulary.one_hot_encode(frame(spark, [("NA", 1, "k"), ("unseen", 2, "k"), (None, 3, None)], columns))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.fields import split_fields
 from hearthcast.jobs.quality import ingest, validate_panel
+from hearthcast.operators import skew
 from hearthcast.schema import PRICE_COLUMNS, SchemaError
 from hearthcast.sources import deliveries, text_files
 from hearthcast.sources.tables import TABLES
@@ -171,7 +172,9 @@ def ingested(spark, check, files, folder) -> tuple[list, dict]:
     return sorted(rows_of(tables.accepted)), refused
 
 
-def test_each_price_line_is_accepted_or_quarantined_for_its_first_fault(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES], ids=["shuffled", "broadcast"])
+def test_each_price_line_is_accepted_or_quarantined_for_its_first_fault(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     accepted, refused = ingested(spark, deliveries.check_prices, PRICE_FILES, tmp_path)
     assert accepted == [
         ("plain", 2, "a", "flats", 2010, 1.5, 2.0),
