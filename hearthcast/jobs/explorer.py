@@ -12,7 +12,7 @@ from hearthcast.schema import AREA, INFORMATION, KEY, MEASURES, YEAR
 from hearthcast.session import shuffle_partitions, side_by_side
 from hearthcast.settings import DEFAULT_SETTINGS, FORECAST_YEAR, ForecastSettings
 from hearthcast.sources.text_files import read_predictions
-from hearthcast.storage import is_complete, materialize, write_table
+from hearthcast.storage import is_complete, materialize, new_edition, read_latest_edition, write_table
 
 log = logging.getLogger(__name__)
 
@@ -29,27 +29,33 @@ def _write_by_area(rows: DataFrame, folder: str, order: Sequence[str]) -> DataFr
     n_buckets = shuffle_partitions(rows.sparkSession)
     bucketed = rows.withColumns({"n_buckets": F.lit(n_buckets), "bucket": F.pmod(F.hash(AREA), n_buckets)})
     laid_out = bucketed.repartitionById(n_buckets, "bucket").sortWithinPartitions(*_BUCKET_COLUMNS, AREA, *order)
-    return write_table(laid_out, folder, replace=True, partition_by=_BUCKET_COLUMNS).drop(*_BUCKET_COLUMNS)
+    return write_table(laid_out, folder, partition_by=_BUCKET_COLUMNS).drop(*_BUCKET_COLUMNS)
 
 
 def fetch_charts(spark: SparkSession, output_path: str, area: str) -> DataFrame:
     """One area's chart points from the output of ``publish_charts``. Only its bucket is read."""
     in_bucket = F.col("bucket") == F.pmod(F.hash(F.lit(area)), F.col("n_buckets"))
-    return spark.read.parquet(f"{output_path}/charts").where(in_bucket & (F.col(AREA) == area)).drop(*_BUCKET_COLUMNS)
+    charts = read_latest_edition(spark, f"{output_path}/charts")
+    return charts.where(in_bucket & (F.col(AREA) == area)).drop(*_BUCKET_COLUMNS)
+
+
+def fetch_areas(spark: SparkSession, output_path: str) -> DataFrame:
+    """The list of areas from the output of ``publish_charts``."""
+    return read_latest_edition(spark, f"{output_path}/areas")
 
 
 def publish_charts(
     spark: SparkSession, prediction_path: str, output_path: str, forecast_year: int = FORECAST_YEAR
 ) -> DataFrame:
-    """Replace the tables ``charts`` and ``areas`` under the output path, and return the charts."""
+    """Write new editions of ``charts`` and ``areas`` under the output path, and return the charts."""
     panel = _parsed_once(spark, prediction_path)
 
     def charts() -> DataFrame:
         points = explorer.chart_points(panel, forecast_year)
-        return _write_by_area(points, f"{output_path}/charts", ["house_type", "chart", INFORMATION, YEAR])
+        return _write_by_area(points, new_edition(f"{output_path}/charts"), ["house_type", "chart", INFORMATION, YEAR])
 
     def areas() -> DataFrame:
-        return write_table(explorer.sorted_areas(panel).orderBy("ordinal"), f"{output_path}/areas", replace=True)
+        return write_table(explorer.sorted_areas(panel).orderBy("ordinal"), new_edition(f"{output_path}/areas"))
 
     return side_by_side(spark, charts, areas)[0]
 

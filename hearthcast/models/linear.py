@@ -84,7 +84,11 @@ class LinearModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a saved model."""
-        terms = spark.read.parquet(folder)
+        return cls.from_terms(spark.read.parquet(folder))
+
+    @classmethod
+    def from_terms(cls, terms: DataFrame) -> Self:
+        """The inverse of ``terms``."""
         intercept = small_terms(terms, "intercept").get("intercept")
         return cls(intercept, small_terms(terms, "slope"), CategoryEffects.from_terms(terms))
 

@@ -5,9 +5,9 @@ histograms for the open nodes, and the sums decide the splits. Once a node is sm
 shuffled to one task that finishes the branch, which is far cheaper than thousands of nearly empty
 histograms.
 
-Spark ML's tree learners have neither of these shortcuts: they bin the data again for every fit,
+Spark ML's tree learners are several times slower here: they bin the data again for every fit,
 which boosting would pay fifty times, and they shuffle dense histograms down to the last level. The
-cache is an RDD because its items are arrays that hundreds of short jobs read without any planning.
+cache is an RDD because its items are arrays that many short jobs read without any planning.
 """
 
 import math

@@ -3,6 +3,7 @@
 import logging
 import re
 import tempfile
+import time
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -80,6 +81,25 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return bool(glob(spark, f"{folder}/{SUCCESS_MARKER}"))
 
 
+def new_edition(folder: str) -> str:
+    """Where to write a table's next edition. Readers keep the last one until this is complete."""
+    return f"{folder}/edition-{time.time_ns()}"
+
+
+def latest_edition(spark: SparkSession, folder: str) -> str | None:
+    """The folder of a table's newest complete edition, if it has one."""
+    markers = glob(spark, f"{folder}/edition-*/{SUCCESS_MARKER}")
+    return max((marker.path.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers), default=None)
+
+
+def read_latest_edition(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a table's newest complete edition."""
+    edition = latest_edition(spark, folder)
+    if edition is None:
+        raise FileNotFoundError(f"{folder} has no complete edition")
+    return spark.read.parquet(edition)
+
+
 def writer(rows: DataFrame, folder: str, replace: bool = False) -> DataFrameWriter:
     """A writer that marks its folder as complete, and that replaces nothing but Spark output."""
     if replace:

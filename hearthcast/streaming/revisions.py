@@ -76,12 +76,12 @@ def prepare_scoring(
     prices: DataFrame, statistics: DataFrame, folder: str, settings: ForecastSettings = DEFAULT_SETTINGS
 ) -> None:
     """Save the linear model and the rows it forecasts from, unless an earlier run has saved both."""
-    if storage.is_complete(prices.sparkSession, f"{folder}/model"):
+    if storage.latest_edition(prices.sparkSession, f"{folder}/model"):
         return
     table = TrainingTable.build(prices, statistics, settings).stored()
     model = fit_linear(table.train(), table.features)
-    storage.write_table(model.effects.attach(table.latest()), f"{folder}/features", replace=True)
-    storage.write_table(model.terms(), f"{folder}/model", replace=True)
+    storage.write_table(model.effects.attach(table.latest()), storage.new_edition(f"{folder}/features"))
+    model.save(storage.new_edition(f"{folder}/model"))
 
 
 def score_revisions(
@@ -92,8 +92,8 @@ def score_revisions(
     A figure that the revision leaves out keeps its filled value.
     """
     spark = revisions.sparkSession
-    formula = LinearModel.load(spark, f"{folder}/model").formula()
-    features = spark.read.parquet(f"{folder}/features")
+    formula = LinearModel.from_terms(storage.read_latest_edition(spark, f"{folder}/model")).formula()
+    features = storage.read_latest_edition(spark, f"{folder}/features")
 
     def forecasts(batch: DataFrame, _: int) -> DataFrame:
         renamed = batch.select("revision_id", *SERIES, *[F.col(name).alias(f"_revised_{name}") for name in MEASURES])

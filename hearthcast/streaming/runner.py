@@ -54,10 +54,10 @@ def replay(spark: SparkSession, data_dir: str, name: str, folder: str, n_batches
     rows, source = read_table(spark, data_dir, name), table_path(data_dir, name)
     n_files = len(rows.inputFiles())
     if n_files < n_batches:
-        source = f"{folder}/inbox"
-        if not storage.is_complete(spark, source):
-            rows_per_file = math.ceil(rows.count() / n_batches)
-            storage.writer(rows, source, replace=True).option("maxRecordsPerFile", rows_per_file).parquet(source)
+        source = storage.latest_edition(spark, f"{folder}/inbox")
+        if source is None:
+            source, rows_per_file = storage.new_edition(f"{folder}/inbox"), math.ceil(rows.count() / n_batches)
+            storage.writer(rows, source).option("maxRecordsPerFile", rows_per_file).parquet(source)
         n_files = len(storage.glob(spark, f"{source}/part-*"))
     return watch(spark, source, name, math.ceil(n_files / n_batches))
 

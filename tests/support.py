@@ -32,6 +32,14 @@ _ARROW_TYPES = {
 }
 
 
+def large_scale_session(spark: SparkSession) -> SparkSession:
+    """A separate session with the settings ``AS_IF_LARGE``."""
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
+
+
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

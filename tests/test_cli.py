@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from hearthcast.cli import main
-from hearthcast.jobs.explorer import fetch_charts
+from hearthcast.jobs.explorer import fetch_areas, fetch_charts
+from hearthcast.storage import read_latest_edition
 from tests.support import FLATS, HOUSES, assert_rows, plan_of, read_text_rows
 
 AREAS = [f"{number:03d}_Place" for number in range(20)]
@@ -53,10 +54,10 @@ def test_release_lets_one_area_be_fetched_alone(spark, sources, tmp_path, capsys
     main(["charts", "--explorer", release, "--area", AREAS[3], "--house-type", FLATS])
 
     assert f"2021 {price(AREAS[3], FLATS, 2021)}.0 True" in " ".join(capsys.readouterr().out.split())
-    assert_rows(spark.read.parquet(f"{release}/areas"), [(area, ordinal) for ordinal, area in enumerate(AREAS)])
+    assert_rows(fetch_areas(spark, release), [(area, ordinal) for ordinal, area in enumerate(AREAS)])
     assert_rows(spark.read.parquet(f"{again}/series"), spark.read.parquet(f"{release}/series"))
     points = fetch_charts(spark, release, AREAS[7])
-    assert points.count() * len(AREAS) == spark.read.parquet(f"{release}/charts").count()
+    assert points.count() * len(AREAS) == read_latest_edition(spark, f"{release}/charts").count()
     assert "bucket" in plan_of(points).split("PartitionFilters: ")[1].split("]")[0]
 
 

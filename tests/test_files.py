@@ -1,16 +1,18 @@
-"""Delimited files and raw deliveries. All file contents, faulty ones included, are made up for the tests."""
+"""Reading and publishing files. All file contents, faulty ones included, are made up for the tests."""
 
 import csv
 import io
 import math
 from itertools import cycle, product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hearthcast.functions.fields import split_fields
 from hearthcast.jobs.quality import ingest, validate_panel
 from hearthcast.operators import skew
+from hearthcast.plans import explorer
 from hearthcast.schema import PRICE_COLUMNS, SchemaError
 from hearthcast.sources import deliveries, text_files
 from hearthcast.sources.tables import TABLES
@@ -144,6 +146,16 @@ def test_a_release_is_sorted_through_its_files_and_replaces_the_last(spark, tmp_
         text_files.read_predictions(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("query", [explorer.series_store, explorer.series_store_compat])
+def test_series_store_is_sorted_through_its_files_and_replaces_the_last(spark, odd, tmp_path, as_if_large, query):
+    spark.range(1).write.parquet(f"{tmp_path}/store")
+    store = query(spark, odd, f"{tmp_path}/store")
+
+    files = sorted(tmp_path.glob("store/part-*"))
+    keys = [row[:3] for file in files for row in rows_of(pq.read_table(file))]
+    assert len(files) > 1 and keys == sorted(row[:3] for row in rows_of(store))
+
+
 def test_publishing_never_replaces_what_spark_did_not_write(spark, tmp_path, file_with):
     notes = file_with("keep me", "notes.txt")
     for target in (str(tmp_path), notes):

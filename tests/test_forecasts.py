@@ -1,6 +1,7 @@
 """The queries built on the linear model, against a dense least-squares fit of the same rows."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,8 +11,9 @@ from hearthcast.models.linear import LinearModel
 from hearthcast.plans import features_sql, forecasts, models, shared_sql, updates, updates_sql
 from hearthcast.schema import FAMILY_FIGURES, INDICATORS, KEY, MEASURES, NATIONAL_AREA, PRICE, SALES, SERIES
 from hearthcast.sources.text_files import read_predictions
+from hearthcast.storage import read_latest_edition
 from tests.brute_force import DenseLeastSquares, records, scores
-from tests.support import as_spark, assert_rows, read_text_rows, rows_of, run_sql
+from tests.support import as_spark, assert_rows, large_scale_session, read_text_rows, rows_of, run_sql, running_ahead
 
 
 @dataclass
@@ -55,9 +57,39 @@ def expected(odd) -> Expected:
     return Expected.of(odd)
 
 
+@pytest.fixture(scope="module")
+def compat_forecast(tmp_path_factory) -> partial:
+    return partial(forecasts.forecast_table_compat, output=str(tmp_path_factory.mktemp("compat")))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def on_odd(spark, odd, compat_forecast):
+    queries = [
+        compat_forecast,
+        forecasts.family_forecast,
+        forecasts.forecast_rows,
+        models.linear_predict,
+        models.holdout_scores,
+        forecasts.multi_year_forecast,
+        forecasts.national_forecast,
+        forecasts.forecast_intervals,
+        forecasts.forecast_with_fallback,
+        forecasts.baseline_forecast,
+    ]
+    with running_ahead(large_scale_session(spark), odd, queries) as result_of:
+        yield result_of
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, sample):
+    queries = [models.worst_forecast_errors, models.rolling_backtest, forecasts.forecast_vs_actual]
+    with running_ahead(spark, sample, queries) as result_of:
+        yield result_of
+
+
 def assert_frame(result, wanted: pd.DataFrame) -> None:
     assert len(wanted)
-    assert_rows(result, records(wanted, result.columns), tolerance=1e-7)
+    assert_rows(result, records(wanted, result.schema.names), tolerance=1e-7)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
@@ -71,15 +103,16 @@ def test_forecast_is_published_sorted_with_its_scores(spark, request, tables, tm
     assert keys == sorted(keys)
     test = expected.predicted("year == 2015").dropna()
     reported = ("linear", len(expected.examples("year < 2015")), len(test), *scores(test.response, test.prediction))
-    assert_rows(spark.read.parquet(f"{tmp_path}/scores"), [reported], tolerance=1e-7)
+    assert_rows(read_latest_edition(spark, f"{tmp_path}/scores"), [reported], tolerance=1e-7)
 
 
-def test_compat_forecast_counts_repeats_and_scores_all_models(spark, odd, as_if_large, tmp_path):
+def test_compat_forecast_counts_repeats_and_scores_all_models(spark, odd, on_odd, compat_forecast):
     expected = Expected.of(odd, compat=True)
 
-    assert_frame(forecasts.forecast_table_compat(spark, odd, str(tmp_path)), expected.published())
+    assert_frame(on_odd(compat_forecast), expected.published())
 
-    reported = {row[0]: row[1:] for row in rows_of(spark.read.parquet(f"{tmp_path}/scores"))}
+    stored = read_latest_edition(spark, f"{compat_forecast.keywords['output']}/scores")
+    reported = {row[0]: row[1:] for row in rows_of(stored)}
     test = expected.predicted("year == 2015").dropna()
     counts = len(expected.examples("year < 2015")), len(test)
     assert set(reported) == {"linear", "random_forest", "adaboost"}
@@ -87,12 +120,12 @@ def test_compat_forecast_counts_repeats_and_scores_all_models(spark, odd, as_if_
     assert reported["linear"][2:] == pytest.approx(scores(test.response, test.prediction))
 
 
-def test_family_forecast(spark, odd):
-    assert_frame(forecasts.family_forecast(spark, odd), Expected.of(odd, "family_stats", FAMILY_FIGURES).published())
+def test_family_forecast(on_odd, odd):
+    assert_frame(on_odd(forecasts.family_forecast), Expected.of(odd, "family_stats", FAMILY_FIGURES).published())
 
 
-def test_forecast_rows(spark, odd, expected):
-    assert_frame(forecasts.forecast_rows(spark, odd), expected.forecast())
+def test_forecast_rows(on_odd, expected):
+    assert_frame(on_odd(forecasts.forecast_rows), expected.forecast())
 
 
 def test_saved_model_has_centred_effects_and_scores_without_refitting(spark, odd, expected, tmp_path):
@@ -109,68 +142,68 @@ def test_saved_model_has_centred_effects_and_scores_without_refitting(spark, odd
     assert_frame(predicted.select(*KEY, "prediction"), rows)
 
 
-def test_linear_predict(spark, odd, expected, as_if_large):
+def test_linear_predict(on_odd, expected):
     wanted = expected.predicted("year >= 2015")
     wanted["split"] = wanted["year"].map({2015: "test", 2016: "score"})
-    assert_frame(models.linear_predict(spark, odd), wanted)
+    assert_frame(on_odd(models.linear_predict), wanted)
 
 
-def test_holdout_scores(spark, odd, expected):
+def test_holdout_scores(on_odd, expected):
     by_type = expected.predicted("year == 2015").dropna().groupby("information")
     wanted = [(kind, len(rows), *scores(rows.response, rows.prediction)) for kind, rows in by_type]
-    assert_rows(models.holdout_scores(spark, odd), wanted, tolerance=1e-7)
+    assert_rows(on_odd(models.holdout_scores), wanted, tolerance=1e-7)
 
 
-def test_worst_errors_are_the_hundred_greatest(spark, sample):
+def test_worst_errors_are_the_hundred_greatest(on_sample, sample):
     errors = Expected.of(sample).predicted("year == 2015").dropna().eval("residual = response - prediction")
     assert len(errors) > 100
-    assert_frame(models.worst_forecast_errors(spark, sample), errors.sort_values("residual", key=abs).tail(100))
+    assert_frame(on_sample(models.worst_forecast_errors), errors.sort_values("residual", key=abs).tail(100))
 
 
-def test_backtest_equals_a_fresh_fit_per_year(spark, sample):
+def test_backtest_equals_a_fresh_fit_per_year(on_sample, sample):
     expected, wanted = Expected.of(sample), []
     for year in range(2011, 2016):
         test = expected.predicted(f"year == {year}", before=year).dropna()
         errors = *scores(test.response, test.prediction)[:2], scores(test.response, test[PRICE])[0]
         wanted.append((year, len(expected.examples(f"year < {year}")), len(test), *errors))
-    assert_rows(models.rolling_backtest(spark, sample), wanted, tolerance=1e-7)
+    assert_rows(on_sample(models.rolling_backtest), wanted, tolerance=1e-7)
 
 
-def test_multi_year_forecast_feeds_predictions_back(spark, odd, expected):
+def test_multi_year_forecast_feeds_predictions_back(on_odd, expected):
     model, rows, years = expected.model(), expected.filled.query("year == 2016").dropna(subset=expected.features), []
     for year in range(2017, 2022):
         rows = rows.assign(**{PRICE: model.predict(rows), "year": year})
         years.append(rows.assign(forecast_price=rows[PRICE]))
-    assert_frame(forecasts.multi_year_forecast(spark, odd), pd.concat(years))
+    assert_frame(on_odd(forecasts.multi_year_forecast), pd.concat(years))
 
 
-def test_national_forecast(spark, odd, expected):
+def test_national_forecast(on_odd, expected):
     groups = expected.published().groupby(["year", "information"])
     means, sums = groups[[PRICE, "avg_size_of_family"]].mean(), groups[[SALES, "num_of_families"]].sum(min_count=1)
     wanted = means.join(sums).assign(area=NATIONAL_AREA, n_priced=groups[PRICE].count()).reset_index()
-    assert_frame(forecasts.national_forecast(spark, odd), wanted)
+    assert_frame(on_odd(forecasts.national_forecast), wanted)
 
 
-def test_forecast_vs_actual(spark, sample):
+def test_forecast_vs_actual(on_sample, sample):
     actuals = run_sql(updates_sql.STREAM_LATEST_PRICES, sample).to_pandas().rename(columns={PRICE: "actual"})
     pairs = Expected.of(sample).forecast().merge(actuals, on=list(KEY)).dropna(subset=[PRICE, "actual"])
     wanted = [
         (kind, len(rows), rows[PRICE].mean(), rows.actual.mean(), *scores(rows.actual, rows[PRICE])[:2])
         for kind, rows in pairs.groupby("information")
     ]
-    assert_rows(forecasts.forecast_vs_actual(spark, sample), wanted, tolerance=1e-7)
+    assert_rows(on_sample(forecasts.forecast_vs_actual), wanted, tolerance=1e-7)
 
 
-def test_intervals_hold_nine_in_ten_held_out_prices(spark, odd, expected):
+def test_intervals_hold_nine_in_ten_held_out_prices(on_odd, expected):
     test = expected.predicted("year == 2015").dropna().eval("miss = abs(response - prediction)")
     margins = test.groupby("information").miss.agg(lambda misses: np.quantile(misses, 0.9, method="inverted_cdf"))
     rows = expected.forecast().dropna(subset=PRICE)
     price, margin = rows[PRICE], rows.information.map(margins)
     wanted = rows.assign(forecast_price=price, price_low=price - margin, price_high=price + margin)
-    assert_frame(forecasts.forecast_intervals(spark, odd), wanted)
+    assert_frame(on_odd(forecasts.forecast_intervals), wanted)
 
 
-def test_fallback_covers_the_series_that_the_model_cannot(spark, odd, expected):
+def test_fallback_covers_the_series_that_the_model_cannot(on_odd, odd, expected):
     known = run_sql(f"FROM {shared_sql.PRICES} WHERE year <= 2016", odd).to_pandas().dropna(subset=PRICE)
     latest = known.sort_values("year").drop_duplicates(list(SERIES), keep="last")
     rows = latest.merge(expected.predicted("year == 2016")[[*SERIES, "prediction"]], how="left")
@@ -181,14 +214,14 @@ def test_fallback_covers_the_series_that_the_model_cannot(spark, odd, expected):
         method=np.where(rows.prediction.isna(), "no_change", "model"),
     )
     assert wanted.method.nunique() == 2
-    assert_frame(forecasts.forecast_with_fallback(spark, odd), wanted)
+    assert_frame(on_odd(forecasts.forecast_with_fallback), wanted)
 
 
-def test_baseline_forecast(spark, odd):
+def test_baseline_forecast(on_odd, odd):
     history = run_sql(f"FROM {shared_sql.covered(shared_sql.DISTINCT_PRICES)}", odd).to_pandas().sort_values("year")
     known = history.assign(**{PRICE: history.groupby(list(SERIES))[PRICE].ffill()}).query("year == 2016")
     ahead = known.assign(year=2017, observations=float("nan"), is_forecast=True)
-    assert_frame(forecasts.baseline_forecast(spark, odd), pd.concat([history.assign(is_forecast=False), ahead]))
+    assert_frame(on_odd(forecasts.baseline_forecast), pd.concat([history.assign(is_forecast=False), ahead]))
 
 
 def test_release_resumes_from_a_complete_prediction_file_only(spark, odd, empty, expected, tmp_path):
@@ -216,15 +249,14 @@ def test_streamed_revisions_are_scored_once_without_refitting(spark, odd, expect
     assert_frame(updates.stream_forecast_scoring(spark, odd, str(tmp_path)), wanted)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
+def test_empty_tables_give_no_rows(spark, empty):
+    queries = [
         models.linear_fit,
         models.adaboost_fit,
         models.random_forest_fit,
         forecasts.forecast_table_compat,
+        forecasts.forecast_intervals,
         forecasts.multi_year_forecast,
-    ],
-)
-def test_empty_tables_give_no_rows(spark, empty, query):
-    assert_rows(query(spark, empty), [])
+    ]
+    with running_ahead(spark, empty, queries) as result_of:
+        assert [result_of(query).num_rows for query in queries] == [0] * len(queries)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 import pytest
 
 from hearthcast import plans
-from tests.support import AS_IF_LARGE, assert_matches_sql, running_ahead
+from tests.support import assert_matches_sql, large_scale_session, running_ahead
 
 
 def _statements() -> dict[Callable, str]:
@@ -32,10 +32,7 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def result_of(spark, data_dir, odd):
-    session = spark.newSession()
-    if data_dir == odd:
-        for key, value in AS_IF_LARGE.items():
-            session.conf.set(key, value)
+    session = large_scale_session(spark) if data_dir == odd else spark
     with running_ahead(session, data_dir, STATEMENTS) as result_of:
         yield result_of
 

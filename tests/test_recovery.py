@@ -1,5 +1,7 @@
 """Stored tables and streams under stops, repeats and batches that come in the wrong order."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -9,12 +11,21 @@ from hearthcast.operators.revisions import label_and_fill, release_periods
 from hearthcast.plans import updates, updates_sql
 from hearthcast.sources.tables import read_table
 from hearthcast.sources.versioned import VersionedTable
+from hearthcast.storage import new_edition, read_latest_edition, write_table
 from hearthcast.streaming.revisions import keep_latest_prices
 from hearthcast.streaming.runner import watch
-from tests.support import assert_matches_sql, assert_rows, frame, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, run_sql, running_ahead
 
 COLUMNS = {"key": "int", "value": "double"}
 
+STREAMS = {
+    updates.stream_latest_prices: updates_sql.STREAM_LATEST_PRICES,
+    updates.stream_national_rollup: updates_sql.STREAM_NATIONAL_ROLLUP,
+    updates.stream_series_coverage: updates_sql.STREAM_SERIES_COVERAGE,
+    updates.stream_indicator_totals: updates_sql.STREAM_INDICATOR_TOTALS,
+    updates.stream_selection_ranges: updates_sql.STREAM_SELECTION_RANGES,
+}
+
 
 def test_versions_overlay_each_other_across_compaction(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), COLUMNS, ("key",), compact_every=3)
@@ -41,6 +52,15 @@ def test_a_version_counts_only_when_complete_and_only_once(spark, tmp_path):
     assert_rows(table.read(), [(1, 1.0), (3, 3.0)])
 
 
+def test_readers_get_the_newest_edition_that_is_complete(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no complete edition"):
+        read_latest_edition(spark, str(tmp_path))
+    for key in range(3):
+        write_table(frame(spark, [(key, 1.0)], COLUMNS), new_edition(str(tmp_path)))
+    max(tmp_path.glob("*/_SUCCESS")).unlink()
+    assert_rows(read_latest_edition(spark, str(tmp_path)), [(1, 1.0)])
+
+
 def test_merging_ignores_order_repeats_and_a_failed_attempt(spark, odd, tmp_path):
     panel = open_panel(read_table(spark, odd, "housing_prices"), str(tmp_path))
     early, late = release_periods(read_table(spark, odd, "price_revisions"), 2)
@@ -67,32 +87,35 @@ def test_refreshed_labels_equal_a_full_rebuild(spark, odd, tmp_path):
     assert_rows(refresh_labels(labelled, revisions), [])
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        updates.stream_latest_prices,
-        updates.stream_national_rollup,
-        updates.stream_series_coverage,
-        updates.stream_indicator_totals,
-        updates.stream_selection_ranges,
-    ],
-)
-def test_stream_resumes_after_stops_on_either_side_of_a_write(spark, odd, tmp_path, monkeypatch, query):
-    commit, stops = VersionedTable.commit, ["before", "after"]
-
-    def stop_in_second_batch(table: VersionedTable, rows, number=None) -> None:
-        stop = stops.pop(0) if stops and number == 2 and table.folder.endswith("table") else None
+@pytest.fixture(scope="module")
+def after_stops(spark, odd, tmp_path_factory):
+    """Run each stream three times. It is stopped before it writes its second batch, then just after."""
+    commit, stops = VersionedTable.commit, {}
+
+    def commit_or_stop(table: VersionedTable, rows, number=None) -> None:
+        stop = stops.pop(table.folder, None) if number == 2 else None
         if stop != "before":
             commit(table, rows, number)
         if stop:
             raise RuntimeError(f"stopped {stop} the write")
 
-    monkeypatch.setattr(VersionedTable, "commit", stop_in_second_batch)
-    for stop in list(stops):
-        with pytest.raises(StreamingQueryException, match=f"stopped {stop}"):
-            query(spark, odd, str(tmp_path))
+    def interrupted(query, folder: str, spark, data_dir: str):
+        for stop in ("before", "after"):
+            stops[f"{folder}/table"] = stop
+            with pytest.raises(StreamingQueryException, match=f"stopped {stop}"):
+                query(spark.newSession(), data_dir, folder)
+        return query(spark.newSession(), data_dir, folder)
+
+    runs = {query: partial(interrupted, query, str(tmp_path_factory.mktemp("stream"))) for query in STREAMS}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTable, "commit", commit_or_stop)
+        with running_ahead(spark, odd, runs.values()) as result_of:
+            yield lambda query: result_of(runs[query])
+
 
-    assert_matches_sql(query(spark, odd, str(tmp_path)), getattr(updates_sql, query.__name__.upper()), odd)
+@pytest.mark.parametrize("query", STREAMS)
+def test_stream_resumes_after_stops_on_either_side_of_a_write(after_stops, odd, query):
+    assert_matches_sql(after_stops(query), STREAMS[query], odd)
 
 
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, odd, tmp_path):
