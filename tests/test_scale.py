@@ -90,6 +90,11 @@ def test_salted_join_spreads_the_hot_key(spark, skewed):
     assert max(partition_sizes(joined)) < N_ROWS / 5
 
 
+def test_row_ids_do_not_depend_on_the_order_in_which_rows_arrive(spark):
+    forwards, backwards = (spark.range(*ends, numPartitions=1) for ends in [(0, 99, 1), (98, -1, -1)])
+    assert_rows(*[skew.with_row_ids(rows.selectExpr("id DIV 3 AS key"), "row") for rows in (forwards, backwards)])
+
+
 def test_a_large_group_of_copies_is_expanded_by_many_tasks(skewed):
     expanded = skew.expand_copies(skew.count_copies(skewed))
     assert expanded.where("key = 0").count() == N_ROWS / 3
