@@ -123,8 +123,8 @@ class BinnedRows:
 
         Rows are sent down the guessed splits and counted for all levels at once. If the counts
         confirm the upper splits, the tree is complete. If not, at least one more level is settled
-        and the rest is a better guess. The more rows there are, the less resamples differ, so on
-        large data a single pass is the rule.
+        and the rest is a better guess. The more rows there are, the less resamples differ, and
+        the more often a single pass is enough.
         """
         max_depth = depth_limit(guess)
         _check_depth(max_depth, REGROW_DEPTH_LIMIT)

@@ -8,26 +8,27 @@ from pyspark.sql import functions as F
 from hearthcast.functions.area_keys import area_code, area_name
 from hearthcast.operators import compat, series
 from hearthcast.operators.reshape import unpivot_years, year_columns
-from hearthcast.operators.skew import COPIES, count_copies, lookup_join
-from hearthcast.schema import AREA, DWELLING_TYPES, INFORMATION, KEY, MEASURES, PRICE, RESPONSE, SALES, SERIES, YEAR
+from hearthcast.operators.skew import lookup_join
+from hearthcast.schema import AREA, DWELLING_TYPES, INFORMATION, KEY, PRICE, RESPONSE, SALES, SERIES, YEAR
 from hearthcast.settings import FIRST_YEAR, MIN_PRICES, SCORE_YEAR
 
 
 def find_breaches(prices: DataFrame, first_year: int = FIRST_YEAR, last_year: int = SCORE_YEAR) -> DataFrame:
     """One row per key of the panel and ``rule`` that it breaks. A missing price alone breaks none."""
-    year, next_year = F.col(YEAR), F.col("next_year")
-    rules = {
-        "repeated_row": F.col(COPIES) > 1,
+    year, next_year = F.col(YEAR), series.on_next_row(YEAR)
+    of_rows = {
+        "repeated_row": F.count("*") > 1,
+        "nonpositive_price": F.bool_or(F.col(PRICE) <= 0),
+        "price_without_sales": F.bool_or(F.col(PRICE).isNotNull() & (F.coalesce(SALES, F.lit(0)) <= 0)),
+    }
+    of_keys = {
         "unknown_type": ~F.col(INFORMATION).isin(*DWELLING_TYPES),
         "year_out_of_range": ~year.between(first_year, last_year),
-        "nonpositive_price": F.col(PRICE) <= 0,
-        "price_without_sales": F.col(PRICE).isNotNull() & (F.coalesce(SALES, F.lit(0)) <= 0),
         "year_gap": next_year - 1 > year,
         "ends_early": next_year.isNull() & (year < last_year),
     }
-    rows = count_copies(prices.select(*KEY, *MEASURES)).withColumn("next_year", series.on_next_row(YEAR))
-    checks = rows.unpivot(list(KEY), [broken.alias(rule) for rule, broken in rules.items()], "rule", "broken")
-    return checks.where("broken").drop("broken")
+    keys = prices.groupBy(*KEY).agg(*[broken.alias(rule) for rule, broken in of_rows.items()]).withColumns(of_keys)
+    return keys.unpivot(list(KEY), [*of_rows, *of_keys], "rule", "broken").where("broken").drop("broken")
 
 
 def _reported(wide: DataFrame, by: Sequence[str]) -> DataFrame:

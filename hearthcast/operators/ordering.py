@@ -26,7 +26,10 @@ POSITION = "_position"
 
 def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows, letting a long run of equal ones spread over neighbouring partitions."""
-    return with_row_ids(rows, "_tie").orderBy(*map(quoted, order), "_tie").drop("_tie")
+    keys = [*map(quoted, order), "_tie"]
+    # The number of partitions is fixed: copies compress so well that Spark would merge theirs again.
+    ranges = with_row_ids(rows, "_tie").repartitionByRange(shuffle_partitions(rows.sparkSession), *keys)
+    return ranges.sortWithinPartitions(*keys).drop("_tie")
 
 
 def number_runs(rows: DataFrame, run: Sequence[str], name: str, start: int = 0, within: str | None = None) -> DataFrame:

@@ -70,7 +70,9 @@ def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
     Rows may reach a retried task in another order. Sorting them first makes it hand out the same
     ids, so that no row is lost or doubled when only a part of the shuffle is redone.
     """
-    in_order = rows.sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns)))
+    columns = list(map(quoted, rows.columns))
+    # The hash settles nearly all comparisons cheaply, and the columns the rest.
+    in_order = rows.sortWithinPartitions(F.xxhash64(*columns), *columns)
     return in_order.withColumn(name, F.monotonically_increasing_id())
 
 

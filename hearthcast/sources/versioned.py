@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from hearthcast import storage
 from hearthcast.functions.columns import ddl, quoted
 
-_VERSION_FOLDER = re.compile(r"(?P<folder>.*/v(?P<number>[0-9]+)-(?P<kind>full|changes)-\w+)/_SUCCESS")
+# What a folder holds: one batch, all batches since the table was last written in full, or all rows.
+_BATCH, _MERGED, _FULL = "batch", "merged", "full"
+
+_MARKER = re.compile(r"(?P<folder>.*/v(?P<number>[0-9]+)-(?P<kind>[a-z]+)-\w+)/_SUCCESS")
 
 
 class _Version(NamedTuple):
     number: int
-    is_full: bool
+    kind: str
     folder: str
 
 
@@ -33,8 +36,7 @@ class VersionedTable:
     Attributes:
         columns: names and types.
         key: a later row replaces an earlier one with the same key. Without a key, rows are appended.
-        compact_every: of this many versions of a keyed table, one is written in full, which limits
-            how many a reader has to merge.
+        compact_every: a keyed table is compacted when a reader would have to merge this many changes.
     """
 
     spark: SparkSession
@@ -43,16 +45,27 @@ class VersionedTable:
     key: tuple[str, ...] = ()
     compact_every: int = 16
 
-    def _versions(self) -> list[_Version]:
+    def _in_force(self, as_of: int | None = None) -> list[_Version]:
+        """The complete folders that make up the table, oldest first."""
         markers = storage.glob(self.spark, f"{self.folder}/v*/{storage.SUCCESS_MARKER}")
-        found = filter(None, (_VERSION_FOLDER.fullmatch(marker.path) for marker in markers))
-        return sorted(_Version(int(each["number"]), each["kind"] == "full", each["folder"]) for each in found)
+        matches = filter(None, (_MARKER.fullmatch(marker.path) for marker in markers))
+        versions = [_Version(int(match["number"]), match["kind"], match["folder"]) for match in matches]
+        in_force = []
+        for version in sorted(versions, key=lambda version: (version.number, version.kind != _BATCH)):
+            if as_of is not None and version.number > as_of:
+                break
+            if version.kind != _BATCH:
+                in_force = in_force[:1] if version.kind == _MERGED else []
+            in_force.append(version)
+        return in_force
 
     def _scan(self, *versions: _Version) -> DataFrame:
         return self.spark.read.schema(ddl(self.columns)).parquet(*[version.folder for version in versions])
 
-    def _without(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
-        return rows.join(replaced, list(self.key), "left_anti").select(*map(quoted, self.columns))
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        folder = f"{self.folder}/v{number:010d}-{kind}-{uuid.uuid4().hex}"
+        typed = [f"CAST({quoted(name)} AS {type_name}) AS {quoted(name)}" for name, type_name in self.columns.items()]
+        storage.writer(rows.selectExpr(*typed), folder).parquet(folder)
 
     def _latest_changes(self, versions: list[_Version]) -> DataFrame:
         if len(versions) == 1:
@@ -61,32 +74,35 @@ class VersionedTable:
         values = [F.max_by(quoted(name), "_version").alias(name) for name in self.columns if name not in self.key]
         return reduce(DataFrame.unionByName, numbered).groupBy(*self.key).agg(*values)
 
+    def _compact(self) -> None:
+        """Merge the changes. The whole table is rewritten only once they have outgrown it."""
+        base, *changes = self._in_force()
+        base_bytes, *changed_bytes = (storage.folder_bytes(self.spark, each.folder) for each in (base, *changes))
+        if sum(changed_bytes) < base_bytes:
+            self._write(self._latest_changes(changes), changes[-1].number, _MERGED)
+        else:
+            self._write(self.read(), changes[-1].number, _FULL)
+
     def latest_version(self) -> int:
         """The number of the last complete version, or -1 if there is none."""
-        return max((version.number for version in self._versions()), default=-1)
+        return max((version.number for version in self._in_force()), default=-1)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows of the last complete version, or as they were at an earlier one."""
-        versions = [version for version in self._versions() if as_of is None or version.number <= as_of]
-        if not self.key or not versions:
+        versions = self._in_force(as_of)
+        if not self.key or len(versions) < 2:
             return self._scan(*versions)
-        last_full = max(at for at, version in enumerate(versions) if version.is_full)
-        base, *changes = versions[last_full:]
-        if not changes:
-            return self._scan(base)
-        return self._without(self._scan(base), self._scan(*changes)).unionByName(self._latest_changes(changes))
+        base, *changes = versions
+        unchanged = self._scan(base).join(self._scan(*changes), list(self.key), "left_anti")
+        return unchanged.select(*map(quoted, self.columns)).unionByName(self._latest_changes(changes))
 
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Upsert rows with distinct keys as the next version, or as ``number`` unless that exists."""
-        versions = self._versions()
+        versions = self._in_force()
         latest = versions[-1].number if versions else -1
         number = latest + 1 if number is None else number
         if number <= latest:
             return
-        rows = rows.selectExpr(*[f"CAST({quoted(n)} AS {kind}) AS {quoted(n)}" for n, kind in self.columns.items()])
-        since_full = number - max((version.number for version in versions if version.is_full), default=0)
-        in_full = bool(self.key) and (not versions or since_full >= self.compact_every)
-        if in_full and versions:
-            rows = self._without(self.read(), rows).unionByName(rows)
-        folder = f"{self.folder}/v{number:010d}-{'full' if in_full else 'changes'}-{uuid.uuid4().hex}"
-        storage.writer(rows, folder).parquet(folder)
+        self._write(rows, number, _BATCH if versions else _FULL)
+        if self.key and len(versions) >= self.compact_every:
+            self._compact()

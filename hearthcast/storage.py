@@ -76,6 +76,12 @@ def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     return [Entry(path, path.rsplit("/", 1)[-1], status.getLen(), status.isDirectory()) for path, status in found]
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in a folder."""
+    file_system, location = _hadoop(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return bool(glob(spark, f"{folder}/{SUCCESS_MARKER}"))

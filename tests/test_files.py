@@ -237,7 +237,8 @@ def test_land_areas_are_repaired_and_flagged(spark, tmp_path):
 
 def test_validation_counts_the_breaches_of_each_rule(spark, tmp_path):
     rows = [
-        *[("a", FLATS, 2010, 1.0, 1.0)] * 2,
+        ("a", FLATS, 2010, 1.0, 1.0),
+        ("a", FLATS, 2010, 2.0, 1.0),
         ("a", FLATS, 2012, 0.0, None),
         ("b", "tents", 2016, None, None),
         ("b", "tents", 2017, 1.0, 1.0),

@@ -27,15 +27,16 @@ STREAMS = {
 }
 
 
-def test_versions_overlay_each_other_across_compaction(spark, tmp_path):
+@pytest.mark.parametrize(("n_rows", "compacted_as"), [(2, "full"), (5000, "merged")])
+def test_versions_overlay_each_other_across_compaction(spark, tmp_path, n_rows, compacted_as):
     table = VersionedTable(spark, str(tmp_path), COLUMNS, ("key",), compact_every=3)
-    batches = [{1: 1.0, 2: 2.0}, {2: 5.0, 3: 3.0}, {2: None}, {}, {1: 7.0}]
+    batches = [{key: key / 7 for key in range(n_rows)}, {1: 5.0, -3: 3.0}, {1: None}, {}, {0: 7.0}, {-3: 8.0}]
     states = [{}]
     for batch in batches:
         table.commit(frame(spark, batch.items(), COLUMNS))
         states.append(states[-1] | batch)
 
-    assert len(list(tmp_path.glob("*-full-*"))) == 2
+    assert list(tmp_path.glob(f"v*3-{compacted_as}-*"))
     for version, state in enumerate(states, start=-1):
         assert_rows(table.read(as_of=version), state.items())
 
@@ -44,7 +45,7 @@ def test_a_version_counts_only_when_complete_and_only_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), COLUMNS)
     table.commit(frame(spark, [(1, 1.0)], COLUMNS), 0)
     table.commit(frame(spark, [(2, 2.0)], COLUMNS), 1)
-    next(tmp_path.glob("v*1-changes-*/_SUCCESS")).unlink()
+    next(tmp_path.glob("v*1-batch-*/_SUCCESS")).unlink()
     assert_rows(table.read(), [(1, 1.0)])
 
     for _ in range(2):

@@ -102,7 +102,8 @@ def test_a_large_group_of_copies_is_expanded_by_many_tasks(skewed):
     assert sum(sizes) == N_ROWS and max(sizes) < N_ROWS / 5
 
 
-def test_sorting_spreads_a_large_group_of_copies(skewed):
+def test_sorting_spreads_a_large_group_of_copies(skewed, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     assert max(partition_sizes(sort_evenly(skewed, ["key"]))) < N_ROWS / 5
 
 
