@@ -119,6 +119,15 @@ def test_stream_resumes_after_stops_on_either_side_of_a_write(after_stops, odd,
     assert_matches_sql(after_stops(query), STREAMS[query], odd)
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd, tmp_path):
+    read_table(spark, odd, "price_revisions").repartition(5).write.parquet(f"{tmp_path}/price_revisions.parquet")
+
+    latest = updates.stream_latest_prices(spark, str(tmp_path), f"{tmp_path}/job")
+
+    assert_matches_sql(latest, updates_sql.STREAM_LATEST_PRICES, odd)
+    assert len(list(tmp_path.glob("job/table/v*"))) == 3 and not (tmp_path / "job" / "inbox").exists()
+
+
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, odd, tmp_path):
     early, late = release_periods(read_table(spark, odd, "price_revisions"), 2)
     late.write.parquet(f"{tmp_path}/inbox")
