@@ -2,8 +2,7 @@
 
 The table is range-partitioned into consecutive blocks and stored, which pins every row to its
 block. Each block is then worked on alone, and learns what it needs about its neighbours from a
-summary with one row per block. That summary is bounded by the number of partitions, not by the
-data, so it can be fetched.
+summary with one row per block.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.columns import quoted, with_expressions
-from hearthcast.operators.skew import COPIES, join_summary, with_row_ids
+from hearthcast.operators.skew import COPIES, join_summary, measured_join, with_row_ids
 from hearthcast.session import shuffle_partitions
 from hearthcast.storage import materialize
 
@@ -39,18 +38,10 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str, start: int = 0,
     partition. Numbers restart with each value of ``within``, which is one of those columns.
     """
     stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-    runs = stored.groupBy(*run).agg(F.count("*").alias("size"), F.min(name).alias("first_id")).toArrow()
-    runs = runs.sort_by([(column, "ascending") for column in run])
-
-    shifts, next_number = [], {}
-    for summary in runs.to_pylist():
-        group = summary.get(within)
-        number = next_number.get(group, start)
-        shifts.append(number - summary["first_id"])
-        next_number[group] = number + summary["size"]
-
-    by_run = runs.select(list(run)).append_column("_shift", pa.array(shifts, pa.int64()))
-    shifted = join_summary(stored, by_run, run)
+    runs = stored.groupBy(*run).agg(F.count("*").alias("_size"), F.min(name).alias("_first_id"))
+    earlier = Window.partitionBy(*[within] if within else []).orderBy(*run).rowsBetween(Window.unboundedPreceding, -1)
+    shift = start + F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first_id")
+    shifted = measured_join(stored, runs.select(*run, shift.alias("_shift")), run)
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")
 
 

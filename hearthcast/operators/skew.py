@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hearthcast.functions.columns import quoted
 from hearthcast.schema import SchemaError
 from hearthcast.session import shuffle_partitions
+from hearthcast.storage import folder_bytes, scratch_folder, write_table
 
 COPIES = "_copies"
 
@@ -22,6 +23,9 @@ MAX_VOCABULARY = 2_000
 # A table is broadcast up to this measured size, and joined by shuffle beyond it.
 BROADCAST_BYTES = 32 << 20
 
+# What a stored table takes in a hash table: so much for each row, and so many times its size on disk.
+_BYTES_PER_ROW, _INFLATION = 48, 3
+
 _PROBE_FRACTION = 0.01
 
 
@@ -120,3 +124,18 @@ def sized_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], n
     if n_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), "left")
     return lookup_join(rows, lookup, keys, "left")
+
+
+def measured_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_keys: bool = True
+) -> DataFrame:
+    """Store a lookup table, measure it, and join it by broadcast if its size allows that.
+
+    A larger one is joined by shuffle, salted as in ``lookup_join`` unless ``hot_keys`` is false.
+    """
+    folder = f"{scratch_folder(rows.sparkSession)}/lookup"
+    stored = write_table(lookup, folder)
+    n_bytes = _INFLATION * folder_bytes(rows.sparkSession, folder)
+    if n_bytes <= BROADCAST_BYTES and n_bytes + _BYTES_PER_ROW * stored.count() <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return lookup_join(rows, stored, keys, how) if hot_keys else rows.join(stored, list(keys), how)

@@ -53,6 +53,12 @@ def _hadoop(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same to other libraries and on other machines."""
+    file_system, location = _hadoop(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a folder for intermediate data. It is removed when the application ends."""
     folder = _new_folder(spark, "scratch")
