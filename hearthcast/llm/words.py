@@ -97,3 +97,7 @@ class Words:
         edges = np.append(self._edges, len(self._data)).astype(np.int32)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(self._data)]
         return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers).take(2 * numbers)
+
+    def byte_starts(self) -> np.ndarray:
+        """Where each word starts, in the texts joined by one byte."""
+        return self._edges[::2] - 1
