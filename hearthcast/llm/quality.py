@@ -10,6 +10,7 @@ nothing in a group without outliers.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -24,9 +25,10 @@ from hearthcast.llm.words import Words
 from hearthcast.operators.skew import measured_join
 from hearthcast.storage import materialize
 
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
 
 _SYMBOLS = b"#*$%&|<>"
+_CAPITALS = ascii_uppercase.encode()
 # White space, and the bytes that continue a UTF-8 character.
 _NOT_COUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _REPEAT_WORDS = 3
@@ -68,6 +70,7 @@ class QualityRules:
     rules: tuple[Rule, ...] = (
         Rule("word_length", "word_chars", "n_words", 0.8, two_sided=True),
         Rule("symbols", "n_symbols", "n_words", 0.035),
+        Rule("capitals", "n_capitals", "word_chars", 0.15),
         Rule("repeated_lines", "n_dup_lines", "n_lines", 0.15),
         Rule("repeated_words", "n_repeat_words", "n_words", 0.14),
     )
@@ -101,6 +104,7 @@ def _count(texts: list[bytes]) -> dict[str, np.ndarray | list[int]]:
         "n_dup_lines": [len(own) - len(set(own)) for own in lines],
         "n_repeat_words": _count_repeated_words(words),
         "n_lines": [len(own) for own in lines],
+        "n_capitals": [len(text) - len(text.translate(None, _CAPITALS)) for text in texts],
     }
 
 
@@ -187,10 +191,10 @@ def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
         ``doc_id``; ``n_words``; ``word_chars``, the code points in words; ``n_symbols``;
         ``n_dup_lines``, the lines with a word that equal an earlier one; ``n_repeat_words``, the words
         in runs of three that occur more than once; ``base_failed``; ``kept``; ``n_lines``, those with
-        a word; and the names of the ``broken_rules``.
+        a word; ``n_capitals``, the letters A-Z; and the names of the ``broken_rules``.
     """
-    verdict = ["base_failed", "kept", "n_lines", "broken_rules"]
-    return _judge(docs, rules).select(f"{KEY}.doc_id", *COUNTS[:-1], *verdict)
+    columns = [*COUNTS[:5], "base_failed", "kept", *COUNTS[5:], "broken_rules"]
+    return _judge(docs, rules).select(f"{KEY}.doc_id", *columns)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
