@@ -7,10 +7,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.llm import decontamination, jaccard_join, mixing, quality, token_output
+from hearthcast.llm import (
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    licenses,
+    mixing,
+    quality,
+    secrets,
+    suffix_dedup,
+    token_output,
+)
 from hearthcast.llm.documents import read_corpus_table
 from hearthcast.storage import output_folder
 
@@ -18,11 +28,40 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
 
+def _listed(items: Column | str, *fields: str) -> Column:
+    """An array of structs as text, with colons between the fields and commas between the items."""
+    return F.array_join(F.transform(items, lambda item: F.concat_ws(":", *[item[name] for name in fields])), ",")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, for five-word shingles and a similarity of 0.8."""
     return jaccard_join.near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's passages of 50 words or more that occur twice, and its text without the later ones."""
+    found = suffix_dedup.remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    spans = [_listed(name, "start", "end").alias(f"{name}_spans") for name in ("repeated", "removed")]
+    has_repeat = (F.col("n_repeated_words") > 0).alias("has_repeat")
+    return found.select("doc_id", has_repeat, "n_repeated_words", "n_removed_words", *spans, "text")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those of a known shape, and the spans of all."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    fields, shaped = ("kind", "start", "end"), F.filter("spans", lambda span: span["kind"] != secrets.RANDOM)
+    return secrets.find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, secrets.PATTERNS),
+        F.sha2(_listed(shaped, *fields), 256).alias("base_sha256"),
+        _listed("spans", *fields).alias("spans"),
+        count(secrets.RANDOM),
+    )
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it is kept."""
     verdicts = quality.quality_verdicts(read_corpus_table(spark, data_dir, "documents"))
@@ -70,3 +109,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return html_extraction.extract_text(pages, html_extraction.starter_extractor(spark))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence, and the line, family and confirmation of each of its notices."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return licenses.scan_licenses(docs, licenses.starter_classifier(docs)).select(
+        "doc_id",
+        "license",
+        F.array_join("families", ",").alias("families"),
+        F.size("findings").cast("bigint").alias("n_notices"),
+        F.round(F.array_max("findings.probability"), 4).alias("probability"),
+        _listed("findings", "line", "family", "confirmed").alias("notices"),
+    )

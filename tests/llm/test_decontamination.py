@@ -55,8 +55,8 @@ def test_dense_overlaps_with_a_full_sieve_and_no_broadcast(spark, as_if_large, m
 
 def test_lower_containment_forgives_a_changed_word(spark):
     items = frame(spark, [(1, "a b c d e f g h i j")], ITEM_COLUMNS)
-    rows = [(1, "x a b c d ? e f g h i j"), (2, "x a b c d Q f g h i j x"), (3, "a b Q d e f g Q i j"), (4, "c d e f g h i j")]
-    found = benchmark_overlap(documents(spark, rows), items, Matching(percent=60))
+    texts = ["x a b c d ? e f g h i j", "x a b c d Q f g h i j x", "a b Q d e f g Q i j", "c d e f g h i j"]
+    found = benchmark_overlap(documents(spark, enumerate(texts, start=1)), items, Matching(percent=60))
     assert_rows(found.select("doc_id", "n_hit"), [(1, 10), (2, 10), (3, 0), (4, 0)])
 
 

@@ -24,7 +24,8 @@ def test_what_full_sources_cannot_take_is_shared_until_none_is_over(spark):
 
 def test_sample_sources_come_within_one_document_of_their_targets(spark, sample):
     plan = queries.source_mix(spark, sample).toPandas()
-    assert dict(zip(plan.doc_id, plan["size"])) == {row[0]: len(words_of(row[1])) for row in sample_rows(sample, "documents")}
+    sizes = {row[0]: len(words_of(row[1])) for row in sample_rows(sample, "documents")}
+    assert dict(zip(plan.doc_id, plan["size"])) == sizes
     assert plan.groupby("source").target.first().sum() == pytest.approx(plan["size"].sum())
     for _, own in plan.groupby("source"):
         target, expected = own.target.iloc[0], own.target.iloc[0] / own["size"].sum()
@@ -44,7 +45,8 @@ def test_plan_ignores_partitioning_but_not_the_seed(spark, as_if_large, monkeypa
 def test_named_weights_and_odd_rows(spark):
     wanted = [(number, text, None, None) for number, text in enumerate(ODD_TEXTS)] + [(None, "w " * 99_999, "en", None)]
     rows = [*wanted, wanted[3], (50, "left out", "en", "other"), (51, None, "en", "wordless")]
-    mixed = mix_sources(with_clashes(documents(spark, rows)), Mixture({None: 1, "wordless": 9}, budget=5, max_repeats=2))
+    mixture = Mixture({None: 1, "wordless": 9}, budget=5, max_repeats=2)
+    mixed = mix_sources(with_clashes(documents(spark, rows)), mixture)
     assert_rows(mixed, [(*row, *CLASHING) for row in wanted] * 2)
 
 

@@ -24,8 +24,9 @@ def counted_plainly(doc_id: int | None, text: str | None, *_) -> tuple:
 
 def test_counts_of_odd_texts(spark):
     half_repeated = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
-    texts = [*ODD_TEXTS, "a b c", "a b c", "a a a a", "x <b>\n\n \n \nx <b>\nx <b>\r\n#*$%&|", prose(0, 49), prose(0, 50)]
-    rows = [*enumerate([*texts, half_repeated, prose(3, 200_000)]), (None, "no id"), (3, "one")]
+    texts = [*ODD_TEXTS, "a b c", "a b c", "a a a a", "x <b>\n\n \n \nx <b>\nx <b>\r\n#*$%&|"]
+    texts += [prose(0, 49), prose(0, 50), half_repeated, prose(3, 200_000)]
+    rows = [*enumerate(texts), (None, "no id"), (3, "one")]
     verdicts = quality_verdicts(with_clashes(documents(spark, rows)))
     assert_rows(verdicts.select(BASE), [counted_plainly(*row) for row in rows])
 
