@@ -8,7 +8,6 @@ nothing in a group without outliers.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from string import ascii_uppercase
 from typing import NamedTuple
@@ -17,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hearthcast.llm import documents
-from hearthcast.llm.arrays import as_bytes, chunks, piece_sums, scramble
-from hearthcast.llm.documents import KEY, KEY_TYPE
+from hearthcast.llm.arrays import as_bytes, chunks, piece_sums, scramble, structs
 from hearthcast.llm.words import Words
 from hearthcast.operators.skew import measured_join
 from hearthcast.storage import materialize
@@ -113,17 +112,17 @@ def _group() -> Column:
     return F.struct(*[F.col(name).cast("string").alias(name) for name in ("lang", "source")]).alias("group")
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Each row's ``KEY``, its ``group`` of language and source, and the ``COUNTS`` of its whole text."""
+def measure(docs: DataFrame, *carried: Column) -> DataFrame:
+    """The ``carried`` columns, each row's ``group`` of language and source, and the ``COUNTS`` of its whole text."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            labels = {name: chunk[name] for name in (KEY, "group")}
-            yield pa.record_batch(labels | _count(as_bytes(chunk["text"])))
+    @F.arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
+    def counted(texts: pa.Array) -> pa.Array:
+        pieces = chunks([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([structs(**_count(as_bytes(chunk["text"]))) for chunk in pieces])
 
-    schema = [f"{KEY} {KEY_TYPE}", "group struct<lang: string, source: string>"]
-    texts = docs.select(documents.key(), _group(), documents.text())
-    return texts.mapInArrow(counted, ", ".join(schema + [f"{name} bigint" for name in COUNTS]))
+    # Otherwise Spark would count a second time for a filter that it pushes down.
+    counts = counted.asNondeterministic()(documents.text()).alias("counts")
+    return docs.select(*carried, _group(), counts).select("*", "counts.*").drop("counts")
 
 
 def sketch(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -167,14 +166,14 @@ def thresholds(sketches: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     return measured_join(own, wider, ["language"]).select(F.col("scope").alias("group"), chosen.alias("cutoffs"))
 
 
-def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    measured = materialize(measure(docs))
+def judge(measured: DataFrame, cutoffs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Join measured rows to their ``thresholds``, and add ``base_failed``, ``broken_rules`` and ``kept``."""
     breaches = []
     for number, rule in enumerate(rules.rules):
-        cutoffs = F.col("cutoffs")[number]
-        too_low = F.lit(rule.two_sided) & (rule.ratio() < cutoffs["low"])
-        breaches.append(F.when(too_low | (rule.ratio() > cutoffs["high"]), rule.name))
-    judged = measured_join(measured, thresholds(sketch(measured, rules), rules), ["group"], "left").withColumns(
+        own = F.col("cutoffs")[number]
+        too_low = F.lit(rule.two_sided) & (rule.ratio() < own["low"])
+        breaches.append(F.when(too_low | (rule.ratio() > own["high"]), rule.name))
+    judged = measured_join(measured, cutoffs, ["group"], "left").withColumns(
         {"base_failed": rules.base_failed(), "broken_rules": F.array_compact(F.array(*breaches))}
     )
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
@@ -193,12 +192,16 @@ def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
         in runs of three that occur more than once; ``base_failed``; ``kept``; ``n_lines``, those with
         a word; ``n_capitals``, the letters A-Z; and the names of the ``broken_rules``.
     """
-    columns = [*COUNTS[:5], "base_failed", "kept", *COUNTS[5:], "broken_rules"]
-    return _judge(docs, rules).select(f"{KEY}.doc_id", *columns)
+    measured = materialize(measure(docs, documents.doc_id()))
+    judged = judge(measured, thresholds(sketch(measured, rules), rules), rules)
+    return judged.select("doc_id", *COUNTS[:5], "base_failed", "kept", *COUNTS[5:], "broken_rules")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows, unchanged, that ``quality_verdicts`` keeps."""
-    keys = [KEY, "group"]
-    rejected = _judge(docs, rules).where(~F.col("kept")).select(*keys)
-    return measured_join(documents.boxed(docs, _group()), rejected, keys, "left_anti", hot_keys=False).select("row.*")
+    """The rows, unchanged, that ``quality_verdicts`` keeps.
+
+    Texts are measured twice, to learn the cutoffs and to apply them. Joining verdicts back by id would
+    shuffle the whole corpus instead.
+    """
+    cutoffs = thresholds(sketch(measure(docs), rules), rules)
+    return judge(measure(docs, F.struct("*").alias("row")), cutoffs, rules).where("kept").select("row.*")
