@@ -1,12 +1,8 @@
 """Ready-made reports of the corpus operators over a folder of Parquet tables."""
 
 import os
-import zlib
-from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,19 +69,10 @@ def export_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str
 
     ``tokenizer_dir`` holds ``TOKENIZER_FILE``, and defaults to the environment variable TOKENIZER_DIR.
     """
-
-    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["ids"].value_lengths().to_numpy().astype(np.int64)
-            pieces = np.split(batch["ids"].flatten().to_numpy().astype("<u4"), np.cumsum(sizes))[:-1]
-            sums = pa.array([zlib.crc32(ids) for ids in pieces], pa.int64())
-            yield batch.drop_columns("ids").append_column("n_tokens", pa.array(sizes)).append_column("ids_crc32", sums)
-
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
     folder = output_folder(docs.sparkSession, output, "tokens")
     token_output.write_tokens(docs, folder, token_output.Encoding.from_file(path, END_OF_DOCUMENT, by_word=True))
-    written = token_output.read_tokens(docs.sparkSession, folder)
-    return written.mapInArrow(checked, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return token_output.read_checksums(docs.sparkSession, folder)
 
 
 def packed_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

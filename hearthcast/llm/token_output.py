@@ -1,7 +1,9 @@
 """Tokenising a corpus into bit-packed shards in the order of its ids, and reading them back."""
 
+import os
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched, chain, groupby
 from pathlib import Path
@@ -26,6 +28,8 @@ REMEMBERED_WORDS = 1_000_000
 
 _CHUNK_BYTES = 4 << 20
 _IDS_PER_BATCH = 1 << 20
+_WORDS_PER_TEXT = 200
+_RARE_WORD = "^"
 _PROBE_TEXT = "It's  a Test:\tnaïve 12\n\nwords , 're-read. "
 
 
@@ -72,6 +76,16 @@ class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._words, self._ids = pa.array([], pa.binary()), _encode(tokenizer, [])
+        self._divider = _encode(tokenizer, [_RARE_WORD]).values.to_pylist()
+
+    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
+        """Encode words as one text with a divider after each, which costs half as much as one by one."""
+        text = f" {_RARE_WORD} ".encode().join([*words, b""])
+        ids = np.array(self._tokenizer.encode_batch_fast(_decoded([text]), add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(ids == self._divider[0]) if len(self._divider) == 1 else ()
+        if len(ends) != len(words):
+            return _encode(self._tokenizer, _decoded(words))
+        return lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
     def __call__(self, texts: list[bytes]) -> pa.ListArray:
         if len(self._words) > REMEMBERED_WORDS:
@@ -79,8 +93,8 @@ class _WordEncoder:
             self._words, self._ids = self._words[: REMEMBERED_WORDS // 2], self._ids[: REMEMBERED_WORDS // 2]
         words, n_known = Words(texts), len(self._words)
         coded = pa.concat_arrays([self._words, words.spelling(np.arange(len(words)))]).dictionary_encode()
-        new_ids = _encode(self._tokenizer, _decoded(coded.dictionary[n_known:].to_pylist()))
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
+        new_ids = map(self._encode_words, batched(coded.dictionary[n_known:].to_pylist(), _WORDS_PER_TEXT))
+        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
         per_word = self._ids.take(coded.indices[n_known:])
         return lists(per_word.values, np.diff(per_word.offsets.to_numpy()[words.bounds]))
 
@@ -97,6 +111,8 @@ def _tokenise(texts: DataFrame, encoding: Encoding, cuts: np.ndarray, id_type: n
     by_word, ending = encoding.by_word, np.array(encoding.end_id, id_type).tobytes()
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. More threads would only add their stacks and heaps.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition.value)
         encode = _WordEncoder(tokenizer) if by_word else lambda texts: _encode(tokenizer, _decoded(texts))
         for chunk in chunks(batches, _CHUNK_BYTES):
@@ -105,6 +121,7 @@ def _tokenise(texts: DataFrame, encoding: Encoding, cuts: np.ndarray, id_type: n
             shard = np.searchsorted(cuts, chunk["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy(), side="right")
             ids = [piece.tobytes() + ending for piece in pieces]
             yield pa.record_batch({"shard": shard.astype(np.int32), "doc_id": chunk["doc_id"], "ids": ids})
+            pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(tokenised, "shard int, doc_id bigint, ids binary")
 
@@ -154,8 +171,8 @@ def write_tokens(
     return write_table(shards.withColumn("start", start), f"{folder}/manifest")
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document of a token folder: ``doc_id``, its ``start`` among all token ids, and its ``ids``."""
+def _read(spark: SparkSession, folder: str, describe: Callable[..., dict], schema: str) -> DataFrame:
+    """Each document's ``doc_id`` and ``start``, and what ``describe`` makes of some documents' ids and sizes."""
     location = qualified(spark, folder)
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,11 +182,24 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 shard = Shard(file)
                 first = np.flatnonzero(run_starts(shard.bounds[:-1] // _IDS_PER_BATCH))
                 for low, high in zip(first, [*first[1:], len(shard.doc_ids)]):
-                    sizes, start = np.diff(shard.bounds[low : high + 1]), int(shard.bounds[low])
-                    ids = lists(shard.ids(start, int(shard.bounds[high])).view(np.int32), sizes)
-                    starts = entry["start"] + start + offsets(sizes)[:-1]
-                    yield pa.record_batch({"doc_id": shard.doc_ids[low:high], "start": starts, "ids": ids})
+                    bounds = shard.bounds[low : high + 1]
+                    places = {"doc_id": shard.doc_ids[low:high], "start": entry["start"] + bounds[:-1]}
+                    yield pa.record_batch(places | describe(shard.ids(*bounds[[0, -1]].tolist()), np.diff(bounds)))
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     entries = manifest.repartitionById(max(manifest.count(), 1), F.col("shard").cast("int"))
-    return entries.mapInArrow(unpacked, "doc_id bigint, start bigint, ids array<int>")
+    return entries.mapInArrow(unpacked, f"doc_id bigint, start bigint, {schema}")
+
+
+def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document of a token folder: ``doc_id``, its ``start`` among all token ids, and its ``ids``."""
+    return _read(spark, folder, lambda ids, sizes: {"ids": lists(ids.view(np.int32), sizes)}, "ids array<int>")
+
+
+def read_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_tokens`` with ``n_tokens`` and ``ids_crc32``, over little-endian 32-bit integers, in place of the ids."""
+
+    def summed(ids: np.ndarray, sizes: np.ndarray) -> dict:
+        return {"n_tokens": sizes, "ids_crc32": [zlib.crc32(own) for own in np.split(ids, offsets(sizes)[1:-1])]}
+
+    return _read(spark, folder, summed, "n_tokens bigint, ids_crc32 bigint")

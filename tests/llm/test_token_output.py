@@ -67,7 +67,7 @@ def test_any_document_can_be_read_alone(contents, block_ids):
 def test_round_trip_of_odd_rows(spark, tmp_path, monkeypatch, name, end_id, by_word, bits):
     monkeypatch.setattr(token_output, "REMEMBERED_WORDS", 100)
     monkeypatch.setattr(token_output, "_CHUNK_BYTES", 2_000)
-    texts = [*ODD_TEXTS, "e ́ é ΟΔΟΣ İ it 's a<|endoftext|>b", prose(0, 30_000)]
+    texts = [*ODD_TEXTS, "e ́ é ΟΔΟΣ İ it 's ^ x^2 a<|endoftext|>b", prose(0, 30_000)]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
     rows += [(-number, prose(number, number)) for number in range(1, 60)]
     encoding, folder = Encoding.from_file(tokenizer_path(name), end_id, by_word), str(tmp_path / "token ids")
