@@ -5,17 +5,19 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.jobs.explorer import fetch_charts, forecast_then_explore, publish_charts, publish_series_store
-from hearthcast.jobs.forecast import run_forecast
+from hearthcast.jobs import explorer
+from hearthcast.jobs.forecast import last_known_year, publish_forecast, report_later_rows
 from hearthcast.jobs.quality import ingest
+from hearthcast.jobs.scoring import save_models, score_rows
 from hearthcast.models.selection import LINEAR, MODEL_NAMES
 from hearthcast.operators.explorer import CHOICES
-from hearthcast.schema import AREA, BOTH_TYPES, INFORMATION, YEAR
+from hearthcast.operators.training import TrainingTable
+from hearthcast.schema import AREA, BOTH_TYPES, FAMILY_FIGURES, INFORMATION, YEAR
 from hearthcast.session import build_session
-from hearthcast.settings import FORECAST_YEAR, MIN_PRICES, SCORE_YEAR, ForecastSettings
+from hearthcast.settings import MIN_PRICES, ForecastSettings
 from hearthcast.sources import deliveries, text_files
 
 _CHECKS = {
@@ -25,33 +27,62 @@ _CHECKS = {
 }
 
 
-def _settings(args: argparse.Namespace) -> ForecastSettings:
-    test_year = args.score_year - 1 if args.test_year is None else args.test_year
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame, ForecastSettings]:
+    """The prices, the statistics, and the settings with any years that were not given taken from the data."""
+    prices = text_files.read_prices(spark, args.prices, args.separator, args.multi_line)
+    statistics = text_files.read_statistics(spark, args.statistics, args.separator, args.multi_line)
+    score_year = last_known_year(prices, statistics) if args.score_year is None else args.score_year
+    test_year = score_year - 1 if args.test_year is None else args.test_year
     indicators = tuple(args.indicators) if args.indicators else None
-    return ForecastSettings(args.min_prices, test_year, args.score_year, indicators, args.compat)
+    return prices, statistics, ForecastSettings(args.min_prices, test_year, score_year, indicators, args.compat)
+
+
+def _training_table(spark: SparkSession, args: argparse.Namespace) -> TrainingTable:
+    prices, statistics, settings = _inputs(spark, args)
+    report_later_rows(prices, statistics, settings.score_year)
+    return TrainingTable.build(prices, statistics, settings)
+
+
+def _publish_all_charts(predictions: DataFrame, output: str, forecast_year: int) -> None:
+    explorer.publish_charts(predictions, output, forecast_year)
+    if set(FAMILY_FIGURES) <= set(predictions.columns):
+        explorer.publish_family_chart(predictions, output)
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = _settings(args)
-    run = run_forecast(spark, args.prices, args.statistics, args.output, settings, args.models, args.separator)
-    run.scores.show(truncate=False)
+    prices, statistics, settings = _inputs(spark, args)
+    publish_forecast(prices, statistics, args.output, settings, args.models).scores.show(truncate=False)
+
+
+def _fit(spark: SparkSession, args: argparse.Namespace) -> None:
+    save_models(_training_table(spark, args).stored(), args.output, args.models)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"{score_rows(_training_table(spark, args).latest(), args.saved, args.output).count()} rows scored")
 
 
 def _explorer(spark: SparkSession, args: argparse.Namespace) -> None:
-    publish_series_store(spark, args.predictions, f"{args.output}/series", args.forecast_year, args.compat)
-    publish_charts(spark, args.predictions, args.output, args.forecast_year)
+    predictions = text_files.read_predictions(spark, args.predictions, multi_line=args.multi_line)
+    forecast_year = predictions.agg(F.max(YEAR)).first()[0] if args.forecast_year is None else args.forecast_year
+    explorer.publish_series_store(predictions, f"{args.output}/series", forecast_year, args.compat)
+    _publish_all_charts(predictions, args.output, forecast_year)
 
 
 def _release(spark: SparkSession, args: argparse.Namespace) -> None:
-    prices = text_files.read_prices(spark, args.prices, args.separator)
-    statistics = text_files.read_statistics(spark, args.statistics, args.separator)
-    forecast_then_explore(prices, statistics, args.output, _settings(args))
-    publish_charts(spark, f"{args.output}/prediction", args.output, args.score_year + 1)
+    prices, statistics, settings = _inputs(spark, args)
+    explorer.forecast_then_explore(prices, statistics, args.output, settings)
+    predictions = text_files.read_predictions(spark, f"{args.output}/prediction", multi_line=True)
+    _publish_all_charts(predictions, args.output, settings.score_year + 1)
 
 
 def _charts(spark: SparkSession, args: argparse.Namespace) -> None:
-    points = fetch_charts(spark, args.explorer, args.area).where(F.col("house_type") == args.house_type)
-    table = points.drop(AREA, "house_type").toArrow().to_pandas().sort_values(["chart", INFORMATION, YEAR])
+    if args.family:
+        points, order = explorer.fetch_charts(spark, args.explorer, args.area, explorer.FAMILY_CHART), ["measure", YEAR]
+    else:
+        chosen = explorer.fetch_charts(spark, args.explorer, args.area).where(F.col("house_type") == args.house_type)
+        points, order = chosen.drop("house_type"), ["chart", INFORMATION, YEAR]
+    table = points.drop(AREA).toArrow().to_pandas().sort_values(order)
     print(f"no data for {args.area}" if table.empty else table.to_string(index=False, na_rep=""))
 
 
@@ -63,12 +94,15 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    sources = argparse.ArgumentParser(add_help=False)
+    text = argparse.ArgumentParser(add_help=False)
+    text.add_argument("--multi-line", action="store_true", help="quoted fields may span lines; files are not split")
+
+    sources = argparse.ArgumentParser(add_help=False, parents=[text])
     sources.add_argument("--prices", required=True, help="the price panel, as delimited text")
     sources.add_argument("--statistics", required=True, help="the indicators, as delimited text with a column per year")
     sources.add_argument("--separator", default=text_files.SOURCE_SEPARATOR, help="default: %(default)s")
     sources.add_argument("--min-prices", type=int, default=MIN_PRICES, help="per series; default: %(default)s")
-    sources.add_argument("--score-year", type=int, default=SCORE_YEAR, help="last known year; default: %(default)s")
+    sources.add_argument("--score-year", type=int, help="year to forecast from; default: the last in both files")
     sources.add_argument("--test-year", type=int, help="held-out year; default: the one before the score year")
     sources.add_argument("--indicators", nargs="+", metavar="NAME", help="default: all that have a value")
     sources.add_argument("--compat", action="store_true", help="label and fill down the whole table")
@@ -83,10 +117,20 @@ def _parser() -> argparse.ArgumentParser:
     )
     command.set_defaults(run=_forecast)
 
-    command = commands.add_parser("explorer", help="prepare series, charts and areas from a prediction file")
+    command = commands.add_parser("fit", parents=[sources], help="fit models and save them")
+    command.add_argument("--output", required=True, help="a new folder")
+    command.add_argument("--models", nargs="+", choices=MODEL_NAMES, default=MODEL_NAMES, help="default: all")
+    command.set_defaults(run=_fit)
+
+    command = commands.add_parser("score", parents=[sources], help="forecast with saved models, without refitting")
+    command.add_argument("--saved", required=True, help="output folder of the fit command")
+    command.add_argument("--output", required=True)
+    command.set_defaults(run=_score)
+
+    command = commands.add_parser("explorer", parents=[text], help="prepare the explorer's data from a prediction file")
     command.add_argument("--predictions", required=True)
     command.add_argument("--output", required=True)
-    command.add_argument("--forecast-year", type=int, default=FORECAST_YEAR, help="default: %(default)s")
+    command.add_argument("--forecast-year", type=int, help="default: the file's last year")
     command.add_argument("--compat", action="store_true", help="store series as a full grid with zeros for gaps")
     command.set_defaults(run=_explorer)
 
@@ -98,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--explorer", required=True, help="output folder of the explorer or release command")
     command.add_argument("--area", required=True)
     command.add_argument("--house-type", choices=CHOICES, default=BOTH_TYPES)
+    command.add_argument("--family", action="store_true", help="the family chart instead of prices and sales")
     command.set_defaults(run=_charts)
 
     command = commands.add_parser("ingest", help="check raw files and quarantine their bad lines")

@@ -1,14 +1,17 @@
-"""Preparing the explorer's data from a prediction file, and fetching one area of it."""
+"""Preparing the explorer's data from a prediction table, and fetching one area of it."""
 
+import json
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.functions.columns import require_columns
 from hearthcast.jobs.forecast import publish_forecast
 from hearthcast.operators import explorer
-from hearthcast.schema import AREA, INFORMATION, KEY, MEASURES, YEAR
+from hearthcast.schema import AREA, FAMILY_FIGURES, INFORMATION, KEY, MEASURES, YEAR
 from hearthcast.session import shuffle_partitions, side_by_side
 from hearthcast.settings import DEFAULT_SETTINGS, FORECAST_YEAR, ForecastSettings
 from hearthcast.sources.text_files import read_predictions
@@ -16,12 +19,15 @@ from hearthcast.storage import is_complete, materialize, new_edition, read_lates
 
 log = logging.getLogger(__name__)
 
-_BUCKET_COLUMNS = ("n_buckets", "bucket")
-
+# The published tables of points: those of the price and sales charts, and those of the family chart.
+CHARTS, FAMILY_CHART = "charts", "family_chart"
 
-def _parsed_once(spark: SparkSession, prediction_path: str) -> DataFrame:
-    """The prediction file's prices and sale counts, stored so that several passes parse the text once."""
-    return materialize(read_predictions(spark, prediction_path).select(*KEY, *MEASURES))
+_POINTS = {
+    CHARTS: "area string, house_type string, chart string, information string, year int, value double, "
+    "is_forecast boolean, axis_low double, axis_high double",
+    FAMILY_CHART: "area string, measure string, year int, value double, axis_low double, axis_high double",
+}
+_BUCKET_COLUMNS = ("n_buckets", "bucket")
 
 
 def _write_by_area(rows: DataFrame, folder: str, order: Sequence[str]) -> DataFrame:
@@ -32,11 +38,11 @@ def _write_by_area(rows: DataFrame, folder: str, order: Sequence[str]) -> DataFr
     return write_table(laid_out, folder, partition_by=_BUCKET_COLUMNS).drop(*_BUCKET_COLUMNS)
 
 
-def fetch_charts(spark: SparkSession, output_path: str, area: str) -> DataFrame:
-    """One area's chart points from the output of ``publish_charts``. Only its bucket is read."""
+def fetch_charts(spark: SparkSession, output_path: str, area: str, table: str = CHARTS) -> DataFrame:
+    """One area's points from the published ``CHARTS`` or ``FAMILY_CHART``. Only its bucket is read."""
     in_bucket = F.col("bucket") == F.pmod(F.hash(F.lit(area)), F.col("n_buckets"))
-    charts = read_latest_edition(spark, f"{output_path}/charts")
-    return charts.where(in_bucket & (F.col(AREA) == area)).drop(*_BUCKET_COLUMNS)
+    points = read_latest_edition(spark, f"{output_path}/{table}", f"{_POINTS[table]}, n_buckets int, bucket int")
+    return points.where(in_bucket & (F.col(AREA) == area)).drop(*_BUCKET_COLUMNS)
 
 
 def fetch_areas(spark: SparkSession, output_path: str) -> DataFrame:
@@ -45,36 +51,41 @@ def fetch_areas(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def publish_charts(
-    spark: SparkSession, prediction_path: str, output_path: str, forecast_year: int = FORECAST_YEAR
+    predictions: DataFrame, output_path: str, forecast_year: int = FORECAST_YEAR, with_country: bool = True
 ) -> DataFrame:
-    """Write new editions of ``charts`` and ``areas`` under the output path, and return the charts."""
-    panel = _parsed_once(spark, prediction_path)
+    """Write new editions of ``CHARTS`` and ``areas`` under the output path, and return the charts."""
+    # Stored, so that the several passes parse a text file once.
+    panel = materialize(predictions.select(*KEY, *MEASURES))
+    panel = explorer.with_country(panel) if with_country else panel
 
     def charts() -> DataFrame:
-        points = explorer.chart_points(panel, forecast_year)
-        return _write_by_area(points, new_edition(f"{output_path}/charts"), ["house_type", "chart", INFORMATION, YEAR])
+        points, folder = explorer.chart_points(panel, forecast_year), new_edition(f"{output_path}/{CHARTS}")
+        return _write_by_area(points, folder, ["house_type", "chart", INFORMATION, YEAR])
 
     def areas() -> DataFrame:
         return write_table(explorer.sorted_areas(panel).orderBy("ordinal"), new_edition(f"{output_path}/areas"))
 
-    return side_by_side(spark, charts, areas)[0]
+    return side_by_side(panel.sparkSession, charts, areas)[0]
+
+
+def publish_family_chart(predictions: DataFrame, output_path: str) -> DataFrame:
+    """Write a new edition of ``FAMILY_CHART`` under the output path, and return it."""
+    require_columns(predictions.columns, FAMILY_FIGURES, "the prediction table")
+    folder = new_edition(f"{output_path}/{FAMILY_CHART}")
+    return _write_by_area(explorer.family_points(predictions), folder, ["measure", YEAR])
 
 
 def publish_series_store(
-    spark: SparkSession,
-    prediction_path: str,
-    store_path: str,
-    forecast_year: int = FORECAST_YEAR,
-    compat: bool = False,
+    predictions: DataFrame, store_path: str, forecast_year: int = FORECAST_YEAR, compat: bool = False
 ) -> DataFrame:
     """Replace the series store and return it. It is sorted, so a filter on the area skips most of it.
 
     With ``compat`` it is the full grid of ``explorer.series_grid``.
     """
     if compat:
-        store = explorer.series_grid(_parsed_once(spark, prediction_path), forecast_year)
+        store = explorer.series_grid(materialize(predictions.select(*KEY, *MEASURES)), forecast_year)
     else:
-        store = explorer.series_store(read_predictions(spark, prediction_path), forecast_year)
+        store = explorer.series_store(predictions, forecast_year)
     return write_table(store.orderBy(AREA, "series", YEAR), store_path, replace=True)
 
 
@@ -84,12 +95,18 @@ def forecast_then_explore(
     """Write ``prediction`` and then, from that file alone, ``series`` under the output path.
 
     The output path stands for one release. Running again with the same path resumes it: a complete
-    prediction file is kept, and a half-written one is made anew. Returns the series store.
+    prediction file is kept, and a half-written one is made anew. Raises ValueError if the complete
+    one was made with other settings. Returns the series store.
     """
-    spark, prediction_path = prices.sparkSession, f"{output_path}/prediction"
+    spark, prediction_path, settings_path = prices.sparkSession, f"{output_path}/prediction", f"{output_path}/settings"
+    wanted = json.dumps(asdict(settings), sort_keys=True)
     if is_complete(spark, prediction_path):
+        (recorded,) = read_latest_edition(spark, settings_path).first()
+        if recorded != wanted:
+            raise ValueError(f"{prediction_path} was made with {recorded}; choose a new folder for {wanted}")
         log.info("resuming from %s", prediction_path)
     else:
+        write_table(spark.range(1, numPartitions=1).select(F.lit(wanted).alias("settings")), new_edition(settings_path))
         publish_forecast(prices, statistics, prediction_path, settings)
-    forecast_year = settings.score_year + 1
-    return publish_series_store(spark, prediction_path, f"{output_path}/series", forecast_year, settings.compat)
+    predictions = read_predictions(spark, prediction_path, multi_line=True)
+    return publish_series_store(predictions, f"{output_path}/series", settings.score_year + 1, settings.compat)

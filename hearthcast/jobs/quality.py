@@ -29,15 +29,13 @@ class Validated(NamedTuple):
 
 
 def ingest(checked: DataFrame, output_path: str) -> Ingested:
-    """Write checked lines as the new tables ``accepted`` and ``quarantine``, parsing each line once."""
-    checked = checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).persist()
-    try:
-        return Ingested(
-            write_table(deliveries.accepted(checked), f"{output_path}/accepted"),
-            write_table(deliveries.rejected(checked), f"{output_path}/quarantine"),
-        )
-    finally:
-        checked.unpersist()
+    """Write checked lines in one pass, as the new table ``lines``, partitioned by their ``verdict``."""
+    is_sound = F.col("reason").isNull()
+    verdict = F.when(is_sound, "accepted").otherwise("quarantine")
+    judged = checked.withColumns({"line": F.when(~is_sound, F.col("line")), "verdict": verdict})
+    stored = write_table(judged, f"{output_path}/lines", partition_by=["verdict"])
+    sound, faulty = (stored.where(F.col("verdict") == name).drop("verdict") for name in Ingested._fields)
+    return Ingested(deliveries.accepted(sound), deliveries.rejected(faulty))
 
 
 def validate_panel(

@@ -11,13 +11,13 @@ from hearthcast.storage import materialize
 # The version that holds the prices as first published.
 PUBLISHED = 0
 
-_PANEL_COLUMNS = {**PRICE_COLUMNS, "revision_id": "bigint", "released_at": "timestamp"}
-_LABELLED_COLUMNS = {**_PANEL_COLUMNS, **dict.fromkeys(revising.DERIVED, "double")}
+PANEL_COLUMNS = {**PRICE_COLUMNS, "revision_id": "bigint", "released_at": "timestamp"}
+_LABELLED_COLUMNS = {**PANEL_COLUMNS, **dict.fromkeys(revising.DERIVED, "double")}
 
 
 def open_panel(prices: DataFrame, folder: str) -> VersionedTable:
     """The stored price panel, which is started from the published prices if the folder is new."""
-    panel = VersionedTable(prices.sparkSession, folder, _PANEL_COLUMNS, KEY)
+    panel = VersionedTable(prices.sparkSession, folder, PANEL_COLUMNS, KEY)
     panel.commit(revising.unrevised(prices), PUBLISHED)
     return panel
 

@@ -10,12 +10,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthcast.models.binning import cached
 from hearthcast.models.ensemble import TreeEnsemble
-from hearthcast.models.tree_arrays import NOISE, empty_trees, predict
+from hearthcast.models.tree_arrays import NOISE, Block, empty_trees, predict
 from hearthcast.models.tree_growth import BinnedRows
 from hearthcast.storage import checkpoint, materialize
 
@@ -29,11 +30,13 @@ MAX_LOSS = 0.5
 _ROUNDS_PER_CHECKPOINT = 10
 
 
-def _beta(avg_loss: float) -> float:
-    return avg_loss / (1 - avg_loss) if avg_loss < 1 else math.inf
+def _beta(avg_loss: float) -> float | None:
+    return avg_loss / (1 - avg_loss) if avg_loss < MAX_LOSS else None
 
 
 def _tree_weight(avg_loss: float, learning_rate: float) -> float:
+    if avg_loss >= MAX_LOSS:
+        return 0.0
     return -learning_rate * math.log(_beta(avg_loss)) if avg_loss > 0 else 1.0
 
 
@@ -60,8 +63,8 @@ class BoostingRun:
 def _measure(blocks: RDD, tree: np.ndarray) -> tuple[float, float, float]:
     """The tree's greatest error, its weighted sum of errors and the total weight, over all rows."""
 
-    def of_block(item: tuple) -> tuple[float, float, float]:
-        _, (bins, labels, weights) = item
+    def of_block(parts: tuple) -> tuple[float, float, float]:
+        bins, labels, weights, _ = parts
         errors = np.abs(predict(tree, bins) - labels)
         return float(errors.max()), float(errors @ weights), float(weights.sum())
 
@@ -69,14 +72,19 @@ def _measure(blocks: RDD, tree: np.ndarray) -> tuple[float, float, float]:
 
 
 def _reweight(blocks: RDD, tree: np.ndarray, greatest_error: float, shrink: float, scale: float) -> RDD:
-    """Multiply each row's weight by ``scale * shrink ** (1 - loss)``."""
+    """Each block's next weights: those it has, times ``scale * shrink ** (1 - loss)``."""
 
-    def of_block(parts: tuple) -> tuple:
-        bins, labels, weights = parts
+    def of_block(parts: tuple) -> np.ndarray:
+        bins, labels, weights, _ = parts
         loss = np.abs(predict(tree, bins) - labels) / greatest_error
-        return bins, labels, weights * scale * shrink ** (1 - loss)
+        return weights * scale * shrink ** (1 - loss)
 
-    return blocks.mapValues(of_block).persist(StorageLevel.MEMORY_AND_DISK)
+    return cached(blocks.map(of_block))
+
+
+def _with_weights(blocks: RDD, weights: RDD) -> RDD:
+    """Pair the features, which are cached once, with the weights, which alone change and are checkpointed."""
+    return blocks.zip(weights).map(lambda pair: tuple(Block(*pair[0])._replace(weights=pair[1])))
 
 
 def fit_boosting(
@@ -86,15 +94,18 @@ def fit_boosting(
     max_depth: int = MAX_DEPTH,
     seed: int = 0,
 ) -> BoostingRun:
-    """Boost for ``n_rounds``, or until a tree is perfect or too poor. A poor tree stays only if it is the first."""
+    """Boost for ``n_rounds``, or until a tree is perfect or too poor.
+
+    A poor tree stays only if it is the first. It then has the weight 0 and predicts alone.
+    """
     trees, losses = [empty_trees(0, max_depth)], []
     rounding_error = NOISE * max(map(abs, rows.labels))
-    grown, blocks, cached = empty_trees(1, max_depth), rows.blocks, []
+    grown, blocks, row_weights = empty_trees(1, max_depth), rows.blocks, []
     try:
         while rows.n_rows and len(losses) < n_rounds:
             grown = replace(rows, blocks=blocks).regrow(grown, (seed, len(losses)))
-            while len(cached) > 1:
-                cached.pop(0).unpersist()
+            while len(row_weights) > 1:
+                row_weights.pop(0).unpersist()
 
             greatest, weighted_errors, total_weight = _measure(blocks, grown[0])
             avg_loss = weighted_errors / total_weight / greatest if greatest > rounding_error else 0.0
@@ -108,13 +119,13 @@ def fit_boosting(
             # is kept near the number of rows without spending a pass on measuring it.
             shrink = _beta(avg_loss) ** learning_rate
             scale = rows.n_rows / (total_weight * shrink ** (1 - avg_loss))
-            blocks = _reweight(blocks, grown[0], greatest, shrink, scale)
-            cached.append(blocks)
+            row_weights.append(_reweight(blocks, grown[0], greatest, shrink, scale))
             if len(losses) % _ROUNDS_PER_CHECKPOINT == 0:
-                checkpoint(rows.effects.spark, blocks)
+                checkpoint(rows.effects.spark, row_weights[-1])
+            blocks = _with_weights(rows.blocks, row_weights[-1])
     finally:
-        for weighted in cached:
-            weighted.unpersist()
+        for stale in row_weights:
+            stale.unpersist()
     weights = [_tree_weight(loss, learning_rate) for loss in losses]
     return BoostingRun(rows.to_model(np.concatenate(trees), weights), rows.n_rows, losses)
 

@@ -29,7 +29,7 @@ def terms_table(spark: SparkSession, kinds: dict[str, dict[str, float]]) -> Data
 
 def small_terms(terms: DataFrame, kind: str) -> dict[str, float]:
     """Fetch the coefficients of one kind, which must not be the areas', from a table of terms."""
-    return dict(collect_vocabulary(terms.where(F.col("kind") == kind).select("term", "coefficient"), f"{kind} terms"))
+    return dict(collect_vocabulary(terms.where(F.col("kind") == kind).select("term", "coefficient")))
 
 
 def type_effect(effects: dict[str, float]) -> Column:

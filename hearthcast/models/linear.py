@@ -4,8 +4,8 @@ A one-hot column per area would make the problem as wide as the country is large
 Frisch-Waugh-Lovell theorem the same slopes follow from the variation *within* areas, which is a
 problem of a few dozen columns however many areas there are:
 
-1. a window takes each area's level out of its rows;
-2. every task reduces its rows to a small triangular QR factor, and the factors are merged;
+1. every task takes each area's level out of its rows;
+2. it reduces them to a small triangular QR factor, and the factors are merged;
 3. the slopes are solved from the merged factor;
 4. an area's effect is its mean residual, which is one aggregation.
 
@@ -13,12 +13,14 @@ QR is used instead of the normal equations because the indicators are close to c
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,11 @@ class LinearModel:
     slopes: dict[str, float]
     effects: CategoryEffects
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The numeric columns that a row needs."""
+        return tuple(self.slopes)
+
     def formula(self) -> Column:
         """The prediction for rows that have their effects attached; null if a feature is."""
         return F.lit(self.intercept).cast("double") + _dot(self.slopes) + F.col(AREA_EFFECT) + F.col(TYPE_EFFECT)
@@ -71,6 +78,26 @@ class LinearModel:
         steps = predicted.select(*SERIES, YEAR, F.posexplode(F.array(*prices)).alias("step", "forecast_price"))
         return steps.select(*SERIES, (F.col(YEAR) + F.col("step") + 1).alias(YEAR), "forecast_price")
 
+    def explain(self, rows: DataFrame, fitted: DataFrame) -> DataFrame:
+        """Split each prediction into ``base_price``, the mean response of the ``fitted`` rows, and contributions.
+
+        A ``feature`` contributes what its term differs by from its mean over the fitted rows. Rows
+        without a prediction are left out.
+        """
+        factors = self.slopes | {AREA_EFFECT: 1.0, TYPE_EFFECT: 1.0}
+        weight = copies(fitted)
+        averages = [F.sum(F.col(quoted(name)) * weight) / F.sum(weight) for name in (RESPONSE, *factors)]
+        base_price, *means = (mean or 0.0 for mean in self.effects.attach(fitted).agg(*averages).first())
+        terms = [slope * (F.col(quoted(name)) - mean) for (name, slope), mean in zip(factors.items(), means)]
+        named = F.map_from_arrays(F.lit([*self.slopes, AREA, INFORMATION]), F.array(*terms))
+        predicted = self.effects.attach(rows).withColumn("forecast_price", self.formula())
+        return predicted.where(F.col("forecast_price").isNotNull()).select(
+            *SERIES,
+            F.explode(named).alias("feature", "contribution"),
+            F.lit(base_price).alias("base_price"),
+            "forecast_price",
+        )
+
     def terms(self) -> DataFrame:
         """All coefficients as a table of ``kind``, ``term`` and ``coefficient``."""
         intercept = {} if self.intercept is None else {"intercept": self.intercept}
@@ -93,43 +120,60 @@ class LinearModel:
         return cls(intercept, small_terms(terms, "slope"), CategoryEffects.from_terms(terms))
 
 
-def _within_area_deviations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each row's difference from the mean of its area's earlier rows, as the array ``row``.
+def _yearly_factors(rows: DataFrame, features: Sequence[str], types: Sequence[str]) -> dict[int, list[list[float]]]:
+    """Reduce each year's variation within areas to a triangular matrix with the same cross products.
 
-    Scaled as they are here (Helmert contrasts), these differences have the same cross products as
-    differences from the area's overall mean. Unlike those, they never look at a later year, so one
-    pass serves a fit for every cut-off year.
+    The columns are the features, one for each dwelling type, and the response. A row enters as its
+    difference from the mean of its area's earlier rows. Scaled as they are here (Helmert contrasts),
+    these differences have the same cross products as differences from the area's overall mean.
+    Unlike those, they never look at a later year, so one pass serves a fit for every cut-off year.
     """
-    earlier = f"OVER (PARTITION BY {AREA} ORDER BY {YEAR} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    running = rows.selectExpr(
-        YEAR,
-        COPIES,
-        f"sum({COPIES}) {earlier} AS n_earlier",
-        *[f"double({column}) AS value_{at}" for at, column in enumerate(columns)],
-        *[f"sum(double({column}) * {COPIES}) {earlier} AS sum_{at}" for at, column in enumerate(columns)],
-    )
-    scaled = running.where("n_earlier > 0").selectExpr("*", f"sqrt(n_earlier / (n_earlier / {COPIES} + 1)) AS scale")
-    deviations = [f"scale * (value_{at} - sum_{at} / n_earlier)" for at in range(len(columns))]
-    return scaled.selectExpr(YEAR, f"array({', '.join(deviations)}) AS row")
-
-
-def _yearly_factors(deviations: DataFrame) -> dict[int, list[list[float]]]:
-    """Reduce each year's rows to a triangular matrix with the same cross products."""
-
-    def triangularize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = {}
+    n_features, known_types = len(features), pa.array(types, pa.string())
+
+    def whole_areas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_area = []
         for batch in batches:
-            years = batch[YEAR].to_numpy()
-            matrix = batch["row"].flatten().to_numpy().reshape(len(years), -1)
+            batch = pa.concat_batches([*last_area, batch])
+            start = batch[AREA].index(batch[AREA][-1]).as_py()
+            last_area = [batch[start:]]
+            if start:
+                yield batch[:start]
+        yield from last_area
+
+    def contrasts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        figures = batch["row"].flatten().to_numpy().reshape(len(batch), -1)
+        is_type = pc.index_in(batch[INFORMATION], known_types).to_numpy()[:, None] == np.arange(len(known_types))
+        values = np.hstack([figures[:, :n_features], is_type, figures[:, n_features:]])
+        area = batch[AREA].dictionary_encode().indices.to_numpy()
+        first, weights = area.searchsorted(area), batch[COPIES].to_numpy()[:, None].astype(float)
+        # Starting each area from 0 keeps large levels out of the running sums.
+        values -= values[first]
+        n_earlier, sums = (np.cumsum(part, axis=0) - part for part in (weights, weights * values))
+        later = np.flatnonzero(first < np.arange(len(batch)))
+        n_earlier, sums = (part[later] - part[first[later]] for part in (n_earlier, sums))
+        scale = np.sqrt(n_earlier / (n_earlier / weights[later] + 1))
+        return batch[YEAR].to_numpy()[later], scale * (values[later] - sums / n_earlier)
+
+    def triangularize(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        factors = {}
+        for years, matrix in parts:
             for year in np.unique(years):
                 factors[year] = np.linalg.qr(np.vstack([*factors.get(year, ()), matrix[years == year]]), mode="r")
         for year, factor in factors.items():
-            yield pa.record_batch({YEAR: np.full(len(factor), year), "row": factor.tolist()})
+            yield pa.record_batch({YEAR: np.full(len(factor), year, np.int32), "row": factor.tolist()})
 
+    def unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return batch[YEAR].to_numpy(), batch["row"].flatten().to_numpy().reshape(len(batch), -1)
+
+    row = f"array({', '.join(f'double({quoted(name)})' for name in (*features, RESPONSE))}) AS row"
+    # The window is there to gather and sort each area. Unlike repartitioning, it spares a bucketed table the shuffle.
+    place = f"row_number() OVER (PARTITION BY {AREA} ORDER BY {YEAR}) AS place"
+    in_order, schema = rows.selectExpr(*SERIES, YEAR, COPIES, row, place), f"{YEAR} int, row array<double>"
+    per_task = in_order.mapInArrow(lambda batches: triangularize(map(contrasts, whole_areas(batches))), schema)
     # A factor's rows can stand in for the rows it came from, so the same step merges the factors.
-    per_task = deviations.mapInArrow(triangularize, deviations.schema)
+    per_year = per_task.repartition(YEAR).mapInArrow(lambda batches: triangularize(map(unpacked, batches)), schema)
     merged = {}
-    for year, row in per_task.repartition(YEAR).mapInArrow(triangularize, deviations.schema).collect():
+    for year, row in per_year.collect():
         merged.setdefault(year, []).append(row)
     return merged
 
@@ -143,13 +187,9 @@ class LeastSquares:
 
         squares = ", ".join(f"sum(double({quoted(name)}) * {quoted(name)} * {COPIES})" for name in features)
         cells = self._rows.groupBy(INFORMATION, YEAR).agg(F.sum(COPIES).alias("n"), F.expr(f"array({squares}) squares"))
-        self._cells = collect_vocabulary(cells, "combinations of dwelling type and year")
+        self._cells = collect_vocabulary(cells)
         self._types = sorted({cell[INFORMATION] for cell in self._cells})
-
-        type_no = F.array_position(F.lit(self._types).cast("array<string>"), F.col(INFORMATION))
-        dummies = [f"_type_no = {number}" for number, _ in enumerate(self._types, start=1)]
-        columns = [*map(quoted, features), *dummies, RESPONSE]
-        self._factors = _yearly_factors(_within_area_deviations(self._rows.withColumn("_type_no", type_no), columns))
+        self._factors = _yearly_factors(self._rows, features, self._types)
 
     def n_rows(self, before: float = math.inf) -> int:
         """The number of rows of the years before the given one."""
@@ -160,7 +200,10 @@ class LeastSquares:
         cells = [cell for cell in self._cells if cell[YEAR] < before]
         if not cells:
             return {}, {}
-        type_rows = [sum(cell["n"] for cell in cells if cell[INFORMATION] == name) for name in self._types]
+        per_type = Counter()
+        for cell in cells:
+            per_type[cell[INFORMATION]] += cell["n"]
+        type_rows = [per_type[name] for name in self._types]
         sizes = np.sqrt([*np.sum([cell["squares"] for cell in cells], axis=0), *type_rows])
         sizes[sizes == 0] = 1
 

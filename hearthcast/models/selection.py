@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.metrics import r2, regression_scores, rmse
+from hearthcast.models.binning import binned_rows
 from hearthcast.models.boosting import fit_boosting
 from hearthcast.models.ensemble import TreeEnsemble
 from hearthcast.models.forest import fit_forest
 from hearthcast.models.linear import LeastSquares, LinearModel, fit_linear
-from hearthcast.models.tree_growth import binned_rows
 from hearthcast.operators.skew import copies, expand_copies
 from hearthcast.operators.training import TrainingTable
 from hearthcast.schema import PREDICTION, PRICE, RESPONSE, SERIES, YEAR

@@ -6,6 +6,7 @@ A tree is an array of ``NODE`` in heap order: the root is 1, and node n has the
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +21,17 @@ NODE = np.dtype([("feature", "i2"), ("threshold", "f8"), ("n_rows", "i8"), ("pre
 # Relative differences below this are rounding error: they make no split and break no tie.
 NOISE = 1e-9
 
+# Above this mean, a Poisson count is drawn from the normal distribution that it approaches.
+_NORMAL_FROM = 50
+
 
 class Block(NamedTuple):
-    """Some training rows. ``bins`` has a row per feature and a column per training row."""
+    """Some training rows. ``bins`` has a row per feature, and ``keys`` holds a hash of each row's key."""
 
     bins: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
+    keys: np.ndarray
 
 
 def take(block: Block, rows: np.ndarray) -> Block:
@@ -35,9 +40,24 @@ def take(block: Block, rows: np.ndarray) -> Block:
 
 
 def resample(block: Block, seed: Sequence[int]) -> Block:
-    """Draw each row a Poisson number of times, with its weight as the mean; the counts are the new weights."""
-    counts = np.random.default_rng(seed).poisson(block.weights)
-    return take(block._replace(weights=counts.astype(float)), np.flatnonzero(counts))
+    """Draw each row a Poisson number of times, with its weight as the mean; the counts are the new weights.
+
+    A row's count follows from its key, its weight and the seed, whichever block it is in.
+    """
+    mixed = block.keys
+    for factor in np.random.SeedSequence(seed).generate_state(3, np.uint64) | 1:
+        mixed = (mixed ^ mixed >> 32) * factor
+    chance, means = ((mixed >> 12).view(np.int64) + 0.5) / 2**52, block.weights
+
+    counts, is_large = np.zeros(len(means)), means > _NORMAL_FROM
+    for row in np.flatnonzero(is_large):
+        counts[row] = max(round(NormalDist(means[row], means[row] ** 0.5).inv_cdf(chance[row])), 0)
+    rows = np.flatnonzero(~is_large)
+    count, term, left = 0, np.exp(-means[rows]), chance[rows]
+    while len(more := np.flatnonzero((left > term) & (term > 0))):
+        count, rows, left = count + 1, rows[more], (left - term)[more]
+        counts[rows], term = count, term[more] * means[rows] / count
+    return take(block._replace(weights=counts), np.flatnonzero(counts))
 
 
 def depth_limit(trees: np.ndarray) -> int:

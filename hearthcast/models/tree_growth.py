@@ -1,9 +1,8 @@
 """Growing regression trees as a sequence of Spark jobs (after Panda et al., PLANET, VLDB 2009).
 
 The rows are binned once and cached. Each level of all trees is then one aggregation: tasks build
-histograms for the open nodes, and the sums decide the splits. Once a node is small, its rows are
-shuffled to one task that finishes the branch, which is far cheaper than thousands of nearly empty
-histograms.
+histograms for the open nodes, and the sums decide the splits. Once a node is small, one task
+finishes the branch, which is far cheaper than thousands of nearly empty histograms.
 
 Spark ML's tree learners are several times slower here: they bin the data again for every fit,
 which boosting would pay fifty times, and they shuffle dense histograms down to the last level. The
@@ -12,20 +11,16 @@ cache is an RDD because its items are arrays that many short jobs read without a
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 from operator import add
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import RDD
 
-from hearthcast.models.effects import AREA_EFFECT, CategoryEffects
-from hearthcast.models.ensemble import TreeEnsemble, feature_array
+from hearthcast.models.effects import CategoryEffects
+from hearthcast.models.ensemble import TreeEnsemble
 from hearthcast.models.tree_arrays import (
     Block,
     depth_limit,
@@ -40,17 +35,6 @@ from hearthcast.models.tree_arrays import (
     split_totals,
     take,
 )
-from hearthcast.operators.skew import COPIES, collect_vocabulary, copies
-from hearthcast.schema import AREA, INFORMATION, KEY, PRICE, RESPONSE
-from hearthcast.session import shuffle_partitions
-from hearthcast.storage import materialize
-
-# This year's price carries most of the signal, so it gets the finest bins that fit a byte.
-PRICE_BINS = 255
-OTHER_BINS = 32
-
-# The edges of the bins are quantiles of about this many rows. All rows are binned and trained on.
-EDGE_SAMPLE_ROWS = 8_192
 
 # A node with at most this many rows is finished by one task.
 BRANCH_ROWS = 50_000
@@ -60,9 +44,7 @@ DEPTH_LIMIT = 16
 # Regrowing holds the histograms of all levels at once.
 REGROW_DEPTH_LIMIT = 10
 
-_LEAST_ROWS_PER_PARTITION = 25_000
 _BRANCH_ROWS_PER_TASK = 2_000_000
-_BATCHES_PER_BLOCK = 16
 # The most histogram memory that one task holds, and the most that is added up without a shuffle.
 _TASK_HISTOGRAM_BYTES = 128 << 20
 _DIRECT_HISTOGRAM_BYTES = 16 << 20
@@ -81,7 +63,7 @@ class BinnedRows:
     """Labelled rows, ready for growing trees.
 
     Attributes:
-        blocks: pairs of a block's identity, which seeds its resamples, and the parts of a ``Block``.
+        blocks: the rows, as plain tuples of the parts of a ``Block``.
         edges: per feature, the upper ends of all bins but the last.
         n_rows: the number of rows, copies included.
         labels: the least, the mean and the greatest label.
@@ -102,7 +84,7 @@ class BinnedRows:
     def grow(self, seeds: Sequence[Seed], max_depth: int, branch_rows: int = BRANCH_ROWS) -> np.ndarray:
         """Grow one tree per seed, each on its own resample by weight. Thresholds are bin numbers.
 
-        A resample is a function of its seed and block, so every pass and every retry sees the same.
+        A resample is a function of its seed and the rows' keys, so every pass and retry sees the same.
         """
         _check_depth(max_depth, DEPTH_LIMIT)
         trees = empty_trees(len(seeds) if self.n_rows else 0, max_depth)
@@ -170,9 +152,9 @@ class BinnedRows:
 
         def count(blocks: Iterable[tuple]) -> Iterator[tuple]:
             totals = {}
-            for identity, parts in blocks:
+            for parts in blocks:
                 for number, nodes in open_nodes.items():
-                    sample = resample(Block(*parts), seeds[number] + identity)
+                    sample = resample(Block(*parts), seeds[number])
                     reached = descend(trees[number], sample.bins)
                     rows = np.flatnonzero(np.isin(reached, nodes))
                     counted = histograms(take(sample, rows), nodes.searchsorted(reached[rows]), len(nodes), widths)
@@ -188,31 +170,39 @@ class BinnedRows:
         return {key: finish(total) for key, total in partial_sums.reduceByKeyLocally(add).items()}
 
     def _finish_branches(self, trees: np.ndarray, is_branch: np.ndarray, seeds: Sequence[Seed]) -> None:
-        """Shuffle the rows of each marked node to one task, and graft on the branch that it grows."""
-        widths, max_depth = self.widths, depth_limit(trees)
-        n_grown = trees["n_rows"].any(axis=0).nonzero()[0].max() + 1
-        tops, roots = trees[:, :n_grown], is_branch[:, :n_grown]
+        """Have one task grow the branch of each marked node, and graft the branches on.
 
-        def route(item: tuple) -> Iterator[tuple]:
-            identity, parts = item
-            for number in np.flatnonzero(roots.any(axis=1)).tolist():
-                sample = resample(Block(*parts), seeds[number] + identity)
+        Nodes of different trees that predict alike hold mostly the same rows. So they go to the same
+        task, which is sent each row once and draws the trees' resamples itself.
+        """
+        widths, max_depth = self.widths, depth_limit(trees)
+        tops = trees[:, : trees["n_rows"].any(axis=0).nonzero()[0].max() + 1]
+        branches = np.argwhere(is_branch)[trees["prediction"][is_branch].argsort()]
+        rows_so_far = trees["n_rows"][*branches.T].cumsum()
+        n_tasks = max(math.ceil(rows_so_far[-1] / _BRANCH_ROWS_PER_TASK), self.blocks.context.defaultParallelism)
+        task_of = np.full(tops.shape, -1)
+        task_of[*branches.T] = (rows_so_far - 1) // math.ceil(rows_so_far[-1] / n_tasks)
+
+        def route(parts: tuple) -> Iterator[tuple]:
+            block = Block(*parts)
+            tasks = np.sort([own[descend(top, block.bins)] for top, own in zip(tops, task_of)], axis=0)
+            places, rows = np.nonzero(np.diff(tasks, axis=0, prepend=-1))
+            by_task = tasks[places, rows].argsort(kind="stable")
+            targets, starts = np.unique(tasks[places, rows][by_task], return_index=True)
+            for task, own in zip(targets.tolist(), np.split(rows[by_task], starts[1:])):
+                yield task, tuple(take(block, own))
+
+        def finish(received: tuple) -> Iterator[tuple]:
+            task, pieces = received
+            block = Block(*(np.concatenate(part, axis=-1) for part in zip(*pieces)))
+            block = take(block, block.keys.argsort())
+            for number in np.flatnonzero((task_of == task).any(axis=1)).tolist():
+                sample = resample(block, seeds[number])
                 reached = descend(tops[number], sample.bins)
-                by_node = reached.argsort(kind="stable")
-                nodes, starts = np.unique(reached[by_node], return_index=True)
-                for node, rows in zip(nodes.tolist(), np.split(by_node, starts[1:])):
-                    if roots[number, node]:
-                        yield (number, node), (identity, tuple(take(sample, rows)))
-
-        def finish(branch: tuple) -> tuple:
-            (number, node), pieces = branch
-            in_order = [parts for _, parts in sorted(pieces, key=lambda piece: piece[0])]
-            rows = Block(*(np.concatenate(part, axis=-1) for part in zip(*in_order)))
-            return number, *grow_branch(rows, node, max_depth, widths)
-
-        by_volume = math.ceil(trees["n_rows"][is_branch].sum() / _BRANCH_ROWS_PER_TASK)
-        n_tasks = min(max(by_volume, self.blocks.context.defaultParallelism), int(is_branch.sum()))
-        for number, places, nodes in self.blocks.flatMap(route).groupByKey(n_tasks).map(finish).collect():
+                for node in np.flatnonzero(task_of[number] == task).tolist():
+                    yield number, *grow_branch(take(sample, np.flatnonzero(reached == node)), node, max_depth, widths)
+
+        for number, places, nodes in self.blocks.flatMap(route).groupByKey(n_tasks).flatMap(finish).collect():
             trees[number, places] = nodes
 
     def to_model(self, trees: np.ndarray, weights: Sequence[float] | None = None) -> TreeEnsemble:
@@ -222,75 +212,3 @@ class BinnedRows:
             splits = (trees["gain"] > 0) & (trees["feature"] == feature)
             trees["threshold"][splits] = edges[trees["threshold"][splits].astype(int)]
         return TreeEnsemble(self.features, self.effects, trees, weights)
-
-
-def _bin_edges(rows: DataFrame, n_rows: int, features: Sequence[str]) -> list[np.ndarray]:
-    """Quantiles of a sample that is chosen by key, so that they do not depend on the input's order."""
-    draw = F.xxhash64(*KEY) / 2.0**64 + 0.5
-    sample = rows.where(draw * n_rows < EDGE_SAMPLE_ROWS).select("values").toArrow()
-    names = (*features, AREA, INFORMATION)
-    columns = sample["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(names)).T
-    edges = []
-    for name, values in zip(names, columns):
-        n_bins = PRICE_BINS if name == PRICE else OTHER_BINS
-        if len(np.unique(values)) >= n_bins:
-            values = np.quantile(values, np.arange(1, n_bins) / n_bins, method="lower")
-        edges.append(np.unique(values))
-    return edges
-
-
-def _to_blocks(rows: DataFrame, edges: list[np.ndarray]) -> RDD:
-    """Bin rows and pack them, so that they cross into Python as a few byte strings."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(pa.concat_batches, batched(batches, _BATCHES_PER_BLOCK)):
-            columns = batch["values"].flatten().to_numpy().reshape(batch.num_rows, -1).T
-            bins = np.array([cuts.searchsorted(column) for cuts, column in zip(edges, columns)], np.uint8)
-            parts = bins, batch[RESPONSE].to_numpy(), batch[COPIES].to_numpy().astype(float)
-            yield pa.record_batch([[part.tobytes()] for part in parts], names=Block._fields)
-
-    def unpack(partition: int, packed: Iterable[tuple]) -> Iterator[tuple]:
-        for place, (bins, labels, weights) in enumerate(packed):
-            matrix = np.frombuffer(bins, np.uint8).reshape(len(edges), -1)
-            yield (partition, place), (matrix, np.frombuffer(labels), np.frombuffer(weights))
-
-    in_order = rows.sortWithinPartitions(*KEY, RESPONSE, COPIES).select("values", RESPONSE, COPIES)
-    return in_order.mapInArrow(pack, "bins binary, labels binary, weights binary").rdd.mapPartitionsWithIndex(unpack)
-
-
-@contextmanager
-def binned_rows(examples: DataFrame, features: Sequence[str]) -> Iterator[BinnedRows]:
-    """Bin and cache panel rows that have a response and all their features.
-
-    Area and dwelling type enter as their mean response. Under squared error the best way to part
-    categories in two is a cut along that order, and it needs one feature instead of one per area.
-    """
-    rows = examples.withColumn(COPIES, copies(examples))
-    count, total = F.sum(COPIES), F.sum(F.col(COPIES) * F.col(RESPONSE))
-    per_type = rows.groupBy(INFORMATION).agg(
-        F.count("*").alias("n_distinct"),
-        count.alias("n"),
-        total.alias("total"),
-        F.min(RESPONSE).alias("low"),
-        F.max(RESPONSE).alias("high"),
-    )
-    types = collect_vocabulary(per_type, "dwelling types")
-    n_distinct, n_rows = sum(each.n_distinct for each in types), sum(each.n for each in types)
-    mean = math.fsum(each.total for each in types) / max(n_rows, 1)
-    labels = min((each.low for each in types), default=mean), mean, max((each.high for each in types), default=mean)
-    effects = CategoryEffects(
-        areas=materialize(rows.groupBy(AREA).agg((total / count - mean).alias(AREA_EFFECT))),
-        types={each[INFORMATION]: each.total / each.n - mean for each in types},
-    )
-
-    def with_values(rows: DataFrame) -> DataFrame:
-        return effects.attach(rows).withColumn("values", feature_array(features))
-
-    edges = _bin_edges(with_values(rows), n_distinct, features)
-    n_partitions = min(math.ceil(n_distinct / _LEAST_ROWS_PER_PARTITION), shuffle_partitions(rows.sparkSession))
-    spread = with_values(rows.repartition(max(n_partitions, 2), AREA))
-    blocks = _to_blocks(spread, edges).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield BinnedRows(blocks, tuple(features), effects, edges, n_rows, labels)
-    finally:
-        blocks.unpersist()

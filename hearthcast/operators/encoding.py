@@ -85,6 +85,21 @@ class Vocabulary:
         }
         return self.label_encode(rows).withColumns(vector).drop(*codes)
 
+    def feature_names(self, numeric: Sequence[str] = ()) -> DataFrame:
+        """The ``position``, ``kind`` and ``name`` of each feature of a vector with these numeric columns in front.
+
+        The kind of a one-hot feature is its column, and its name is its category.
+        """
+        starts = F.lit(list(accumulate(self.sizes.values(), initial=len(numeric))))
+        column_no = F.col("column_no")
+        categories = self.codes.select(
+            (starts[column_no] + F.col("code")).alias("position"),
+            F.lit(list(self.sizes))[column_no].alias("kind"),
+            F.col("category").alias("name"),
+        )
+        names = F.posexplode(F.lit(list(numeric)).cast("array<string>")).alias("position", "name")
+        return categories.unionByName(self.codes.sparkSession.range(1).select(names, F.lit("numeric").alias("kind")))
+
     def assemble(self, rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
         """Add one sparse vector of the numeric columns, which must be non-null, and the one-hot blocks.
 

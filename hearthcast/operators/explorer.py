@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from hearthcast.operators.ordering import number_rows
 from hearthcast.operators.skew import collect_vocabulary, lookup_join
+from hearthcast.operators.summaries import national_rollup
 from hearthcast.schema import (
     AREA,
     BOTH_TYPES,
     DWELLING_TYPES,
+    FAMILY_COUNT,
     FAMILY_FIGURES,
+    FAMILY_SIZE,
     INFORMATION,
     KEY,
+    NATIONAL_AREA,
     PRICE,
     SALES,
     SERIES,
@@ -55,7 +59,7 @@ def _axis(least: Column, greatest: Column, deviation: Column) -> dict[str, Colum
 
 def year_axis(panel: DataFrame) -> list[int]:
     """The years that occur anywhere in the table, ascending. All series share this axis."""
-    return [year for (year,) in collect_vocabulary(panel.select(YEAR).distinct(), "years")]
+    return [year for (year,) in collect_vocabulary(panel.select(YEAR).distinct())]
 
 
 def yearly_totals(panel: DataFrame, forecast_year: int = FORECAST_YEAR) -> DataFrame:
@@ -80,7 +84,7 @@ def series_grid(panel: DataFrame, forecast_year: int = FORECAST_YEAR) -> DataFra
     missing figures sum to 0.
     """
     totals = yearly_totals(panel.fillna(0.0, [PRICE, SALES]), forecast_year)
-    # A series has one entry per year of the axis at most, and the length of that is checked.
+    # A series has one entry per year of the axis at most.
     by_year = F.map_from_entries(F.collect_list(F.struct(YEAR, F.struct(*CHARTS))))
     every_year = F.explode(F.lit(year_axis(panel)).cast("array<int>"))
     grid = totals.groupBy(*SERIES).agg(by_year.alias("by_year")).withColumn(YEAR, every_year)
@@ -152,6 +156,26 @@ def family_ranges(panel: DataFrame) -> DataFrame:
     return spread.withColumns(_axis(F.col("min_value"), F.col("max_value"), F.col("std_value")))
 
 
+def with_country(panel: DataFrame) -> DataFrame:
+    """The prices and sale counts, with the whole country as one more area. Rows that claim to be it are replaced."""
+    areas = panel.where(F.col(AREA) != NATIONAL_AREA).select(*KEY, PRICE, SALES)
+    return areas.unionByName(national_rollup(areas).drop("n_priced"))
+
+
+def family_points(panel: DataFrame) -> DataFrame:
+    """Every point of the family chart for every area and the whole country, with its measure's axis bounds.
+
+    In the country's figures each area counts once, however many dwelling types it has.
+    """
+    areas = family_matrix(panel.where(F.col(AREA) != NATIONAL_AREA))
+    country = areas.groupBy(YEAR).agg(F.avg(FAMILY_SIZE).alias(FAMILY_SIZE), F.sum(FAMILY_COUNT).alias(FAMILY_COUNT))
+    yearly = areas.unionByName(country.withColumn(AREA, F.lit(NATIONAL_AREA)))
+    points = yearly.unpivot([AREA, YEAR], list(FAMILY_FIGURES), "measure", "value")
+    line = Window.partitionBy(AREA, "measure")
+    axis = _axis(*[summary("value").over(line) for summary in (F.min, F.max, F.stddev_samp)])
+    return points.select(AREA, "measure", YEAR, "value").withColumns(axis)
+
+
 def forecast_segments(panel: DataFrame) -> DataFrame:
     """Mark the prices of the table's last year as forecast, and those of its last two as connected."""
     years = year_axis(panel)

@@ -27,7 +27,7 @@ def year_columns(wide: DataFrame) -> dict[int, str]:
 def indicator_names(wide: DataFrame) -> tuple[str, ...]:
     """The sorted names of the indicators that have at least one value."""
     reported = wide.where(F.coalesce(*year_columns(wide).values()).isNotNull())
-    return tuple(name for (name,) in collect_vocabulary(reported.select(INFORMATION).distinct(), "indicators"))
+    return tuple(name for (name,) in collect_vocabulary(reported.select(INFORMATION).distinct()))
 
 
 def unpivot_years(wide: DataFrame) -> DataFrame:

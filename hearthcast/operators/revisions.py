@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.metrics import r2, rmse
 from hearthcast.operators import series
-from hearthcast.schema import INFORMATION, KEY, MEASURES, PRICE, RESPONSE, SALES, SERIES
+from hearthcast.operators.reshape import year_columns
+from hearthcast.operators.skew import collect_vocabulary
+from hearthcast.schema import AREA, INFORMATION, KEY, MEASURES, PRICE, RESPONSE, SALES, SERIES, YEAR
 from hearthcast.settings import MIN_PRICES
+from hearthcast.sources.deliveries import ORIGIN
 
 PRECEDENCE = ("released_at", "revision_id")
 DERIVED = (RESPONSE, "filled_price", "filled_observations")
@@ -39,6 +42,29 @@ def newer_revisions(panel: DataFrame, revisions: DataFrame) -> DataFrame:
     return candidates.where(F.col("applied").isNull() | (F.struct(*PRECEDENCE) > F.col("applied"))).drop("applied")
 
 
+def current_prices(prices: DataFrame, revisions: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
+    """One row per key, in one shuffle: its winning revision, else its last delivered line, else as published."""
+    rows, order = prices.select(*KEY, *MEASURES).unionByName(revisions, allowMissingColumns=True), PRECEDENCE
+    if delivered is not None:
+        rows, order = rows.unionByName(delivered, allowMissingColumns=True), (*PRECEDENCE, *ORIGIN)
+    # What a row lacks of the order is null, which loses to any value.
+    winners = rows.groupBy(*KEY).agg(F.max(F.struct(*order, *MEASURES)).alias("winner"))
+    return winners.select(*KEY, *[f"winner.{name}" for name in MEASURES])
+
+
+def current_statistics(wide: DataFrame, delivered: DataFrame) -> DataFrame:
+    """One wide row of totals per indicator and area, in which each year's last delivered cell replaces the sum."""
+    stored = year_columns(wide)
+    years = sorted({*stored, *(year for (year,) in collect_vocabulary(delivered.select(YEAR).distinct()))})
+
+    def total(year: int) -> Column:
+        replacement = F.max(F.when(F.col(YEAR) == year, F.col("value")))
+        return (F.coalesce(replacement, F.sum(stored[year])) if year in stored else replacement).alias(f"y{year}")
+
+    cells = delivered.groupBy(INFORMATION, AREA, YEAR).agg(F.max_by("value", F.struct(*ORIGIN)).alias("value"))
+    return wide.unionByName(cells, allowMissingColumns=True).groupBy(INFORMATION, AREA).agg(*map(total, years))
+
+
 def release_periods(revisions: DataFrame, n_periods: int) -> list[DataFrame]:
     """Cut all revisions into batches that cover equal spans of release time."""
     released = F.unix_micros("released_at")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthcast.functions.columns import quoted
-from hearthcast.schema import SchemaError
 from hearthcast.session import shuffle_partitions
 from hearthcast.storage import folder_bytes, scratch_folder, write_table
 
@@ -17,9 +16,6 @@ COPIES = "_copies"
 # A group of at most this many rows is not worth splitting between tasks.
 ROWS_PER_PIECE = 10_000
 
-# Years, dwelling types and indicator names become columns or literals, so their number is checked.
-MAX_VOCABULARY = 2_000
-
 # A table is broadcast up to this measured size, and joined by shuffle beyond it.
 BROADCAST_BYTES = 32 << 20
 
@@ -35,12 +31,9 @@ def join_summary(rows: DataFrame, summary: pa.Table, keys: Sequence[str], how: s
     return rows.join(F.broadcast(side) if summary.nbytes <= BROADCAST_BYTES else side, list(keys), how)
 
 
-def collect_vocabulary(rows: DataFrame, what: str) -> list[Row]:
-    """Fetch a summary that has one row per year, dwelling type or indicator, or fail if it is large."""
-    found = rows.orderBy(quoted(rows.columns[0])).take(MAX_VOCABULARY + 1)
-    if len(found) > MAX_VOCABULARY:
-        raise SchemaError(f"more than {MAX_VOCABULARY} {what}; are two columns swapped?")
-    return found
+def collect_vocabulary(rows: DataFrame) -> list[Row]:
+    """Fetch a summary that has one row per year, dwelling type or indicator, in the order of its first column."""
+    return sorted(rows.collect(), key=lambda row: row[0])
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -93,6 +86,12 @@ def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     return {key: math.ceil(min(pieces, partitions / rank)) for rank, (key, pieces) in enumerate(largest, start=1)}
 
 
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    """Whether the size of the files behind a table lets Spark broadcast it, so that no key can be hot."""
+    n_bytes = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return n_bytes <= lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
 ) -> DataFrame:
@@ -103,7 +102,7 @@ def lookup_join(
     Hot keys are looked for in ``probe`` if given: a table with the rows' keys that is cheaper to read.
     """
     key_hash = F.xxhash64(*keys)
-    salts = _salts_of_hot_keys(rows if probe is None else probe, key_hash)
+    salts = {} if _will_be_broadcast(lookup) else _salts_of_hot_keys(rows if probe is None else probe, key_hash)
     if not salts:
         return rows.join(lookup, list(keys), how)
 

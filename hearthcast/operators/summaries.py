@@ -37,19 +37,29 @@ def national_rollup(panel: DataFrame, label: str = NATIONAL_AREA) -> DataFrame:
 
 
 def price_index(panel: DataFrame) -> DataFrame:
-    """A chained national price index per dwelling type, which stands at 100 before its first year.
+    """A chained national price index per dwelling type, for every year from its first price to its last.
 
-    The national mean moves whenever cheap or dear areas drop in and out. Here a year's ``growth``
-    compares only the ``n_series`` that have a positive price in both it and the year before,
-    weighted by the earlier year's sales. A year without such series counts as no change.
+    It starts at 100. The national mean moves whenever cheap or dear areas drop in and out. Here a
+    year's ``growth`` compares only the ``n_series`` that have a positive price in both it and the
+    year before, weighted by the earlier year's sales. Without such series it is null, and the index
+    carries on unchanged.
     """
-    pairs = label_next_year(panel).where((F.col(PRICE) > 0) & (F.col(RESPONSE) > 0) & (F.col(SALES) > 0))
-    ratio = F.sum(F.col(RESPONSE) * F.col(SALES)) / F.sum(F.col(PRICE) * F.col(SALES))
-    links = pairs.groupBy(INFORMATION, (F.col(YEAR) + 1).alias(YEAR)).agg(
-        F.count("*").alias("n_series"), (ratio - 1).alias("growth")
+    priced = label_next_year(panel).where(F.col(PRICE) > 0)
+    sales = F.when((F.col(RESPONSE) > 0) & (F.col(SALES) > 0), F.col(SALES))
+    ratio = F.sum(F.col(RESPONSE) * sales) / F.sum(F.col(PRICE) * sales)
+    to_next = F.struct(F.count(sales).alias("n"), ratio.alias("ratio"))
+    onward = priced.groupBy(INFORMATION, YEAR).agg(to_next.alias("to_next"))
+
+    per_type = onward.groupBy(INFORMATION).agg(
+        F.sequence(F.min(YEAR), F.max(YEAR)).alias("years"),
+        F.map_from_entries(F.collect_list(F.struct(YEAR, "to_next"))).alias("links"),
     )
-    chained = F.product(F.col("growth") + 1).over(Window.partitionBy(INFORMATION).orderBy(YEAR))
-    return links.withColumn("price_index", 100 * chained)
+    link = F.col("links")[F.col(YEAR) - 1]
+    yearly = per_type.withColumn(YEAR, F.explode("years")).select(
+        INFORMATION, YEAR, F.coalesce(link["n"], F.lit(0)).alias("n_series"), (link["ratio"] - 1).alias("growth")
+    )
+    chained = F.product(F.coalesce("growth", F.lit(0)) + 1).over(Window.partitionBy(INFORMATION).orderBy(YEAR))
+    return yearly.withColumn("price_index", 100 * chained)
 
 
 def weighted_quantile(rows: DataFrame, groups: Sequence[str], value: str, weight: str, share: float) -> DataFrame:

@@ -11,8 +11,9 @@ from hearthcast.operators import compat, series
 from hearthcast.operators.reshape import attach_indicators, indicator_names
 from hearthcast.operators.skew import COPIES, count_copies
 from hearthcast.schema import AREA, COMPLETE, KEY, MEASURES, RESPONSE, YEAR
+from hearthcast.session import shuffle_partitions
 from hearthcast.settings import DEFAULT_SETTINGS, ForecastSettings
-from hearthcast.storage import materialize
+from hearthcast.storage import materialize_by
 
 _WAS_MISSING = "_was_missing"
 
@@ -63,7 +64,9 @@ class TrainingTable:
 
     def stored(self, with_history: bool = False) -> Self:
         """The table computed once, for work that reads it several times. ``unfilled`` needs ``with_history``."""
-        return replace(self, rows=materialize(self.rows if with_history else self.filled()))
+        rows = self.rows if with_history else self.filled()
+        by_area = rows.repartition(AREA) if self.settings.compat else rows
+        return replace(self, rows=materialize_by(by_area, AREA, shuffle_partitions(rows.sparkSession)))
 
     @property
     def features(self) -> tuple[str, ...]:

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthcast.jobs.explorer import publish_charts, publish_series_store
+from hearthcast.jobs.explorer import fetch_charts, publish_charts, publish_family_chart, publish_series_store
 from hearthcast.operators import explorer
 from hearthcast.plans.files import export_explorer_panel
+from hearthcast.schema import NATIONAL_AREA
 from hearthcast.sources.tables import read_table
+from hearthcast.sources.text_files import read_predictions
 from hearthcast.storage import output_folder, scratch_folder
 
 
@@ -13,24 +15,38 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "explorer_panel")
 
 
-def _prediction_file(spark: SparkSession, data_dir: str) -> str:
-    return export_explorer_panel(spark, data_dir, f"{scratch_folder(spark)}/prediction")
+def _prediction_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = export_explorer_panel(spark, data_dir, f"{scratch_folder(spark)}/prediction")
+    return read_predictions(spark, path, multi_line=True)
 
 
 def series_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each area's named yearly series from the prediction file. Missing figures stay missing."""
-    return publish_series_store(spark, _prediction_file(spark, data_dir), output_folder(spark, output, "series"))
+    return publish_series_store(_prediction_file(spark, data_dir), output_folder(spark, output, "series"))
 
 
 def series_store_compat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the series as a full grid of years in which missing figures sum to zero."""
     folder = output_folder(spark, output, "series")
-    return publish_series_store(spark, _prediction_file(spark, data_dir), folder, compat=True)
+    return publish_series_store(_prediction_file(spark, data_dir), folder, compat=True)
 
 
 def explorer_charts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the area list, and the points and axis bounds of both charts for every area and choice."""
-    return publish_charts(spark, _prediction_file(spark, data_dir), output_folder(spark, output, "explorer"))
+    folder = output_folder(spark, output, "explorer")
+    return publish_charts(_prediction_file(spark, data_dir), folder, with_country=False)
+
+
+def national_charts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the charts with the whole country as one more area, and fetch the country's points."""
+    folder = output_folder(spark, output, "explorer")
+    publish_charts(_panel(spark, data_dir), folder)
+    return fetch_charts(spark, folder, NATIONAL_AREA)
+
+
+def family_chart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the points and axis bounds of the family chart for every area and the whole country."""
+    return publish_family_chart(_prediction_file(spark, data_dir), output_folder(spark, output, "explorer"))
 
 
 def price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the queries of ``plans.explorer`` return, in DuckDB SQL."""
 
 from hearthcast.plans.shared_sql import each, table
-from hearthcast.schema import DWELLING_TYPES
+from hearthcast.schema import DWELLING_TYPES, NATIONAL_AREA
 
 _PANEL = table("explorer_panel")
 
@@ -36,13 +36,25 @@ def _matrix(chart: str) -> str:
         FROM {_TOTALS} WHERE information IN {DWELLING_TYPES} GROUP BY area, year"""
 
 
-_RANGES = f"""(
-    SELECT area, house_type, chart, min(low) AS min_value, max(high) AS max_value, max(deviation) AS max_std,
-        min_value - 2 * max_std AS axis_low, max_value + 2 * max_std AS axis_high
-    FROM (
-        SELECT area, information, chart, min(value) AS low, max(value) AS high, stddev_samp(value) AS deviation
-        FROM {_per_chart(_TOTALS)} GROUP BY area, information, chart
-    ) JOIN {_CHOICES} USING (information) GROUP BY area, house_type, chart)"""
+def _ranges(totals: str) -> str:
+    return f"""(
+        SELECT area, house_type, chart, min(low) AS min_value, max(high) AS max_value, max(deviation) AS max_std,
+            min_value - 2 * max_std AS axis_low, max_value + 2 * max_std AS axis_high
+        FROM (
+            SELECT area, information, chart, min(value) AS low, max(value) AS high, stddev_samp(value) AS deviation
+            FROM {_per_chart(totals)} GROUP BY area, information, chart
+        ) JOIN {_CHOICES} USING (information) GROUP BY area, house_type, chart)"""
+
+
+def _charts(totals: str) -> str:
+    return f"""
+        SELECT area, house_type, chart, information, year, value,
+            chart = 'price' AND year = (SELECT max(year) FROM {totals}) AS is_forecast, axis_low, axis_high
+        FROM {_per_chart(totals)} JOIN {_CHOICES} USING (information)
+        JOIN {_ranges(totals)} USING (area, house_type, chart)"""
+
+
+_RANGES = _ranges(_TOTALS)
 
 SERIES_STORE = _named_series(_TOTALS)
 
@@ -54,10 +66,12 @@ SERIES_STORE_COMPAT = _named_series(f"""(
         FROM (SELECT DISTINCT area, information FROM explorer_panel)
     ) LEFT JOIN (SELECT *, true AS present FROM {_TOTALS}) USING (area, information, year))""")
 
-EXPLORER_CHARTS = f"""
-    SELECT area, house_type, chart, information, year, value,
-        chart = 'price' AND year = (SELECT max(year) FROM explorer_panel) AS is_forecast, axis_low, axis_high
-    FROM {_per_chart(_TOTALS)} JOIN {_CHOICES} USING (information) JOIN {_RANGES} USING (area, house_type, chart)"""
+EXPLORER_CHARTS = _charts(_TOTALS)
+
+NATIONAL_CHARTS = _charts(f"""(
+    SELECT '{NATIONAL_AREA}' AS area, information, year, avg(price_per_square_meter) AS price,
+        if(year = 2017, NULL, sum(observations)) AS observations
+    FROM {_PANEL} AS panel WHERE panel.area <> '{NATIONAL_AREA}' GROUP BY information, year)""")
 
 PRICE_MATRIX = _matrix("price")
 
@@ -84,6 +98,16 @@ FAMILY_RANGE = f"""
     FROM ({FAMILY_MATRIX}) UNPIVOT INCLUDE NULLS (value FOR measure IN (avg_size_of_family, num_of_families))
     GROUP BY area, measure"""
 
+FAMILY_CHART = f"""
+    WITH areas AS (FROM ({FAMILY_MATRIX}) WHERE area <> '{NATIONAL_AREA}')
+    SELECT area, measure, year, value, min(value) OVER line - 2 * stddev_samp(value) OVER line AS axis_low,
+        max(value) OVER line + 2 * stddev_samp(value) OVER line AS axis_high
+    FROM (
+        FROM areas UNION ALL
+        SELECT '{NATIONAL_AREA}', year, avg(avg_size_of_family), sum(num_of_families) FROM areas GROUP BY year
+    ) UNPIVOT INCLUDE NULLS (value FOR measure IN (avg_size_of_family, num_of_families))
+    WINDOW line AS (PARTITION BY area, measure)"""
+
 DISTINCT_AREAS = "SELECT area, row_number() OVER (ORDER BY area) - 1 AS ordinal FROM explorer_panel GROUP BY area"
 
 FORECAST_SEGMENTS = f"""

@@ -1,11 +1,13 @@
 """Encoded categories and the tables that models are fitted on."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthcast.operators.encoding import Vocabulary, categories_by_first_appearance
 from hearthcast.operators.skew import expand_copies
-from hearthcast.operators.training import TrainingTable
+from hearthcast.operators.training import TrainingTable, build_history
 from hearthcast.schema import KEY, MEASURES, RESPONSE, SERIES, SPLIT
+from hearthcast.session import side_by_side
 from hearthcast.settings import COMPAT_SETTINGS, DEFAULT_SETTINGS, ForecastSettings
 from hearthcast.sources.tables import read_table
 
@@ -54,3 +56,13 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     table = load_training_table(spark, data_dir)
     vectors = Vocabulary.fit(table.rows, SERIES).assemble(table.filled().where("complete"), table.features)
     return vectors.select(*KEY, SPLIT, RESPONSE, "n_features", "positions", "feature_values")
+
+
+def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each position means in the vectors of ``one_hot_encode`` and of ``feature_matrix``."""
+    prices = read_table(spark, data_dir, "housing_prices")
+    history = build_history(prices, read_table(spark, data_dir, "area_indicators"))
+    numeric = [name for name in history.columns if name not in SERIES]
+    one_hot, matrix = side_by_side(spark, lambda: Vocabulary.fit(prices), lambda: Vocabulary.fit(history, SERIES))
+    names = one_hot.feature_names().select(F.lit("one_hot_encode").alias("encoding"), "*")
+    return names.union(matrix.feature_names(numeric).select(F.lit("feature_matrix"), "*"))

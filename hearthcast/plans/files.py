@@ -37,14 +37,14 @@ def scan_family(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Export the family register as semicolon text and return what a recipient reads from it."""
     folder = output_folder(spark, output, "family-register")
     text_files.write_statistics(read_table(spark, data_dir, "family_stats"), folder)
-    return text_files.read_statistics(spark, folder)
+    return text_files.read_statistics(spark, folder, multi_line=True)
 
 
 def population_density(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the population table as semicolon text and load it with its density recomputed."""
     folder = output_folder(spark, output, "population")
     text_files.write_text(read_table(spark, data_dir, "area_population"), folder)
-    return recompute_density(text_files.read_population(spark, folder))
+    return recompute_density(text_files.read_population(spark, folder, multi_line=True))
 
 
 def export_explorer_panel(spark: SparkSession, data_dir: str, folder: str) -> str:
@@ -56,11 +56,11 @@ def export_explorer_panel(spark: SparkSession, data_dir: str, folder: str) -> st
 def scan_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the explorer's table as an indexed prediction file and read it without the index."""
     path = export_explorer_panel(spark, data_dir, output_folder(spark, output, "prediction"))
-    return text_files.read_predictions(spark, path)
+    return text_files.read_predictions(spark, path, multi_line=True)
 
 
 def sink_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the explorer's table as sorted text, and return its rows numbered as they were written."""
     folder = output_folder(spark, output, "prediction")
     text_files.write_predictions(read_table(spark, data_dir, "explorer_panel").drop("row_index"), folder)
-    return text_files.read_numbered_predictions(spark, folder)
+    return text_files.read_numbered_predictions(spark, folder, multi_line=True)

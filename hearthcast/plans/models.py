@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.metrics import regression_scores
+from hearthcast.jobs.scoring import run_scoring, save_models
 from hearthcast.models import selection
+from hearthcast.models.binning import binned_rows
 from hearthcast.models.boosting import fit_boosting, reweight_once
 from hearthcast.models.selection import BOOSTING, FOREST, LINEAR, Model
-from hearthcast.models.tree_growth import binned_rows
 from hearthcast.operators import series
+from hearthcast.operators.revisions import current_prices
 from hearthcast.operators.training import TrainingTable
 from hearthcast.plans.features import load_training_table
 from hearthcast.schema import INFORMATION, KEY, PREDICTION, PRICE, RESPONSE, SPLIT, YEAR
+from hearthcast.session import side_by_side
 from hearthcast.settings import COMPAT_SETTINGS, SCORE_YEAR, TEST_YEAR
 from hearthcast.sources.tables import read_table
-from hearthcast.storage import output_folder, write_table
+from hearthcast.storage import new_edition, output_folder, scratch_folder, write_table
 
 BACKTEST_YEARS = tuple(range(TEST_YEAR - 4, TEST_YEAR + 1))
 CANDIDATE_DEPTHS = (2, 5, 8, 11, 14)
@@ -77,6 +80,20 @@ def adaboost_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(load_training_table(spark, data_dir), BOOSTING)
 
 
+def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save all three models as fitted on the published prices, then score the revised panel from what was saved."""
+    folder = output_folder(spark, output, "scoring")
+    models_path, input_path = new_edition(f"{folder}/models"), f"{scratch_folder(spark)}/rows"
+
+    def write_revised_rows() -> None:
+        prices = current_prices(*(read_table(spark, data_dir, name) for name in ("housing_prices", "price_revisions")))
+        revised = TrainingTable.build(prices, read_table(spark, data_dir, "area_indicators")).stored()
+        write_table(revised.in_years(TEST_YEAR, SCORE_YEAR), input_path)
+
+    side_by_side(spark, lambda: save_models(load_training_table(spark, data_dir), models_path), write_revised_rows)
+    return run_scoring(spark, models_path, input_path, f"{folder}/scored")
+
+
 def adaboost_reweight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that boosting would stress after a forecast of unchanged prices."""
     errors = _no_change_pairs(spark, data_dir).select(*KEY, F.abs(F.col(RESPONSE) - F.col(PRICE)).alias("error"))

@@ -11,12 +11,17 @@ NATIONAL_ROLLUP = f"""
     FROM {history(DISTINCT_PRICES, "family_stats", FAMILY_FIGURES)} GROUP BY year, information"""
 
 PRICE_INDEX = f"""
-    SELECT *, 100 * product(1 + growth) OVER (PARTITION BY information ORDER BY year) AS price_index
+    SELECT information, year, coalesce(n_series, 0) AS n_series, growth,
+        100 * product(1 + coalesce(growth, 0)) OVER (PARTITION BY information ORDER BY year) AS price_index
     FROM (
+        SELECT information, unnest(generate_series(min(year), max(year)))::INT AS year
+        FROM {DISTINCT_PRICES} WHERE price_per_square_meter > 0 GROUP BY information
+    ) LEFT JOIN (
         SELECT information, year + 1 AS year, count(*) AS n_series,
             sum(response * observations) / sum(price_per_square_meter * observations) - 1 AS growth
         FROM {with_next_price(DISTINCT_PRICES)}
-        WHERE price_per_square_meter > 0 AND response > 0 AND observations > 0 GROUP BY ALL)"""
+        WHERE price_per_square_meter > 0 AND response > 0 AND observations > 0 GROUP BY ALL
+    ) USING (information, year)"""
 
 WEIGHTED_MEDIAN = f"""
     SELECT information, year, total_weight, min(price_per_square_meter) AS median_price

@@ -33,7 +33,8 @@ def incremental_label_refresh(spark: SparkSession, data_dir: str, output: str |
 def stream_latest_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current figures of every revised price row, after streaming all revisions."""
     folder = output_folder(spark, output, "latest-prices")
-    return revisions.keep_latest_prices(replay(spark, data_dir, "price_revisions", folder), folder).result()
+    latest = revisions.keep_latest_prices(replay(spark, data_dir, "price_revisions", folder), folder).result()
+    return latest.drop("released_at")
 
 
 def stream_national_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Spark session set-up, and running independent Spark jobs side by side."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -13,6 +14,8 @@ _CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Boosting runs many short Python tasks, which answer sooner over a Unix socket than over TCP.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

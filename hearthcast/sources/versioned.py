@@ -37,6 +37,7 @@ class VersionedTable:
         columns: names and types.
         key: a later row replaces an earlier one with the same key. Without a key, rows are appended.
         compact_every: a keyed table is compacted when a reader would have to merge this many changes.
+        partition_by: columns of the key that have a folder for each value, so that a filter on them prunes.
     """
 
     spark: SparkSession
@@ -44,6 +45,7 @@ class VersionedTable:
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     compact_every: int = 16
+    partition_by: tuple[str, ...] = ()
 
     def _in_force(self, as_of: int | None = None) -> list[_Version]:
         """The complete folders that make up the table, oldest first."""
@@ -60,12 +62,15 @@ class VersionedTable:
         return in_force
 
     def _scan(self, *versions: _Version) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns)).parquet(*[version.folder for version in versions])
+        reader = self.spark.read.schema(ddl(self.columns))
+        if self.partition_by and versions:
+            return reduce(DataFrame.unionByName, [reader.parquet(version.folder) for version in versions])
+        return reader.parquet(*[version.folder for version in versions])
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         folder = f"{self.folder}/v{number:010d}-{kind}-{uuid.uuid4().hex}"
         typed = [f"CAST({quoted(name)} AS {type_name}) AS {quoted(name)}" for name, type_name in self.columns.items()]
-        storage.writer(rows.selectExpr(*typed), folder).parquet(folder)
+        storage.writer(rows.selectExpr(*typed), folder).parquet(folder, partitionBy=self.partition_by)
 
     def _latest_changes(self, versions: list[_Version]) -> DataFrame:
         if len(versions) == 1:

@@ -104,12 +104,12 @@ def latest_edition(spark: SparkSession, folder: str) -> str | None:
     return max((marker.path.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers), default=None)
 
 
-def read_latest_edition(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of a table's newest complete edition."""
+def read_latest_edition(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """The rows of a table's newest complete edition. A partitioned table that may be empty needs its ``schema``."""
     edition = latest_edition(spark, folder)
     if edition is None:
         raise FileNotFoundError(f"{folder} has no complete edition")
-    return spark.read.parquet(edition)
+    return spark.read.load(edition, "parquet", schema)
 
 
 def writer(rows: DataFrame, folder: str, replace: bool = False) -> DataFrameWriter:
@@ -139,6 +139,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def materialize_by(rows: DataFrame, column: str, n_buckets: int) -> DataFrame:
+    """``materialize`` rows in hash buckets of a column, so that later steps on that column need no shuffle."""
+    spark, name = rows.sparkSession, f"hearthcast_{uuid.uuid4().hex}"
+    folder = f"{scratch_folder(spark)}/rows"
+    # Spark learns of buckets only from a catalog. The entry is not needed once the table has been resolved.
+    writer(rows, folder).bucketBy(n_buckets, column).saveAsTable(name, "parquet", path=folder)
+    try:
+        return spark.table(name).select("*")
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def checkpoint(spark: SparkSession, cached: RDD) -> None:
     """Cut a cached RDD's lineage with a checkpoint in the shared folder, kept until the application ends."""
     shared_root(spark)

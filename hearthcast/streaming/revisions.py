@@ -2,72 +2,104 @@
 
 Each job keeps its table, its checkpoint and whatever else it needs under one folder, and resumes
 when started with the same folder. A revision may be years late, so none of them has a watermark.
+A batch reads only the buckets of the stored panel that its areas lie in.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast import storage
-from hearthcast.jobs.revisions import PUBLISHED, merge_revisions, open_panel
+from hearthcast.jobs.revisions import PANEL_COLUMNS, PUBLISHED
 from hearthcast.models.linear import LinearModel, fit_linear
-from hearthcast.operators.revisions import coverage_changes, of_revised_series, winning_revision
+from hearthcast.operators.revisions import (
+    coverage_changes,
+    newer_revisions,
+    of_revised_series,
+    unrevised,
+    winning_revision,
+)
 from hearthcast.operators.skew import lookup_join
-from hearthcast.operators.summaries import national_rollup
 from hearthcast.operators.training import TrainingTable
-from hearthcast.schema import AREA, INFORMATION, KEY, MEASURES, PRICE, PRICE_COLUMNS, SALES, SERIES, YEAR
+from hearthcast.schema import AREA, INFORMATION, KEY, MEASURES, NATIONAL_AREA, PRICE, SALES, SERIES, YEAR
 from hearthcast.settings import DEFAULT_SETTINGS, MIN_PRICES, ForecastSettings
+from hearthcast.sources.bucketed import BUCKET, BucketedPanel
 from hearthcast.sources.versioned import VersionedTable
 from hearthcast.streaming.runner import StreamJob, first_deliveries, publish
 
 _SERIES_COLUMNS = {AREA: "string", INFORMATION: "string"}
-_LATEST_COLUMNS = {**PRICE_COLUMNS, "revision_id": "bigint", "n_revisions": "bigint"}
-_NATIONAL_COLUMNS = {YEAR: "int", **_SERIES_COLUMNS, "n_priced": "bigint", PRICE: "double", SALES: "double"}
+_LATEST_COLUMNS = {**PANEL_COLUMNS, "n_revisions": "bigint"}
+_TOTALS = {"n_priced": "bigint", PRICE: "double", SALES: "double"}
+_BUCKET_KEY = {BUCKET: "int", YEAR: "int", INFORMATION: "string"}
+_NATIONAL_COLUMNS = {YEAR: "int", **_SERIES_COLUMNS, **_TOTALS}
 _COVERAGE_COLUMNS = {**_SERIES_COLUMNS, "n_before": "bigint", "n_after": "bigint", "status": "string"}
 _FORECAST_COLUMNS = {"revision_id": "bigint", **_SERIES_COLUMNS, "forecast_price": "double"}
 
 
 def keep_latest_prices(revisions: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep each revised key's winning figures and its number of distinct revisions."""
-    current = (
-        first_deliveries(revisions, "revision_id")
-        .groupBy(*KEY)
-        .agg(winning_revision().alias("winner"), F.count("*").alias("n_revisions"))
-        .select(*KEY, "winner.*", "n_revisions")
-    )
-    table = VersionedTable(revisions.sparkSession, f"{folder}/table", _LATEST_COLUMNS, KEY)
-    return publish(current, table, f"{folder}/checkpoint", lambda changed, _: changed, interval)
+    table = BucketedPanel.open(revisions.sparkSession, f"{folder}/table", _LATEST_COLUMNS)
+
+    def updated(batch: DataFrame, _: int) -> DataFrame:
+        stored = table.read(table.touched_by(batch)).withColumn("is_new", F.lit(False))
+        rows = stored.unionByName(batch.withColumns({"n_revisions": F.lit(1), "is_new": F.lit(True)}))
+        per_key = rows.groupBy(*KEY).agg(
+            winning_revision().alias("winner"), F.sum("n_revisions").alias("n_revisions"), F.max("is_new").alias("new")
+        )
+        return per_key.where("new").select(*KEY, "winner.*", "n_revisions")
+
+    return publish(first_deliveries(revisions), table, f"{folder}/checkpoint", updated, interval, cache_batch=True)
+
+
+def _open_panel(prices: DataFrame, folder: str) -> BucketedPanel:
+    panel = BucketedPanel.open(prices.sparkSession, f"{folder}/panel", PANEL_COLUMNS)
+    panel.commit(unrevised(prices), PUBLISHED)
+    return panel
+
+
+def _merge(panel: BucketedPanel, batch: DataFrame, version: int) -> list[int]:
+    """Apply a batch to the panel, and return the buckets that it touched."""
+    buckets = panel.touched_by(batch)
+    panel.commit(newer_revisions(panel.read(buckets), batch), version)
+    return buckets
 
 
 def keep_national_rollup(
     revisions: DataFrame, prices: DataFrame, folder: str, interval: str | None = None
 ) -> StreamJob:
-    """Keep national mean prices and sale totals current.
+    """Keep national mean prices and sale totals current, from stored sums for each bucket.
 
-    The totals are summed anew from the merged panel. That takes the same scan that finding the
-    replaced figures would, and subtracting those would leave their rounding errors behind.
+    A touched bucket is summed anew. Subtracting the replaced figures would take the same scan, and
+    would leave their rounding errors behind.
     """
-    panel = open_panel(prices, f"{folder}/panel")
-    table = VersionedTable(prices.sparkSession, f"{folder}/table", _NATIONAL_COLUMNS, (YEAR, INFORMATION))
-    table.commit(national_rollup(panel.read(PUBLISHED)), PUBLISHED)
+    spark, panel = prices.sparkSession, _open_panel(prices, folder)
+    sums = VersionedTable(spark, f"{folder}/sums", _BUCKET_KEY | _TOTALS, tuple(_BUCKET_KEY))
+    table = VersionedTable(spark, f"{folder}/table", _NATIONAL_COLUMNS, (YEAR, INFORMATION))
+
+    def totals_after(rows: DataFrame, version: int) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in _TOTALS]
+        counted = rows.withColumn("n_priced", F.col(PRICE).isNotNull().cast("int"))
+        sums.commit(counted.groupBy(panel.bucket(), YEAR, INFORMATION).agg(*totals), version)
+        national = sums.read().groupBy(YEAR, INFORMATION).agg(*totals)
+        return national.withColumns({AREA: F.lit(NATIONAL_AREA), PRICE: F.try_divide(PRICE, "n_priced")})
 
-    def totals(batch: DataFrame, version: int) -> DataFrame:
-        merge_revisions(panel, batch, version)
-        return national_rollup(panel.read())
+    def revised_totals(batch: DataFrame, version: int) -> DataFrame:
+        return totals_after(panel.read(_merge(panel, batch, version)), version)
 
-    return publish(revisions, table, f"{folder}/checkpoint", totals, interval)
+    table.commit(totals_after(panel.read(as_of=PUBLISHED), PUBLISHED), PUBLISHED)
+    return publish(revisions, table, f"{folder}/checkpoint", revised_totals, interval, cache_batch=True)
 
 
 def keep_series_coverage(
     revisions: DataFrame, prices: DataFrame, folder: str, min_prices: int = MIN_PRICES, interval: str | None = None
 ) -> StreamJob:
     """Keep, for every revised series, whether it has gained or lost enough prices to be modelled."""
-    panel = open_panel(prices, f"{folder}/panel")
+    panel = _open_panel(prices, folder)
     table = VersionedTable(prices.sparkSession, f"{folder}/table", _COVERAGE_COLUMNS, SERIES)
 
     def recount(batch: DataFrame, version: int) -> DataFrame:
-        merge_revisions(panel, batch, version)
-        before, after = of_revised_series(panel.read(PUBLISHED), batch), of_revised_series(panel.read(), batch)
-        return coverage_changes(before, after, min_prices)
+        buckets = _merge(panel, batch, version)
+        changes = coverage_changes(panel.read(buckets, PUBLISHED), panel.read(buckets), min_prices)
+        return of_revised_series(changes, batch)
 
     return publish(revisions, table, f"{folder}/checkpoint", recount, interval, cache_batch=True)
 
@@ -101,6 +133,6 @@ def score_revisions(
         revised = rows.withColumns({name: F.coalesce(f"_revised_{name}", name) for name in MEASURES})
         return revised.withColumn("forecast_price", formula)
 
-    fresh = first_deliveries(revisions.where(F.col(YEAR) == settings.score_year), "revision_id")
+    fresh = first_deliveries(revisions.where(F.col(YEAR) == settings.score_year))
     table = VersionedTable(spark, f"{folder}/table", _FORECAST_COLUMNS)
     return publish(fresh, table, f"{folder}/checkpoint", forecasts, interval, cache_batch=True)

@@ -5,13 +5,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthcast import storage
 from hearthcast.functions.columns import ddl, nan_to_null
+from hearthcast.sources.bucketed import BucketedPanel
 from hearthcast.sources.tables import TABLES, read_table, table_path
 from hearthcast.sources.versioned import VersionedTable
 
@@ -30,7 +30,7 @@ class StreamJob(NamedTuple):
     """A running stream and the table that it keeps current."""
 
     query: StreamingQuery
-    table: VersionedTable
+    table: VersionedTable | BucketedPanel
 
     def result(self) -> DataFrame:
         """Wait for the stream to end, then read its table."""
@@ -62,18 +62,16 @@ def replay(spark: SparkSession, data_dir: str, name: str, folder: str, n_batches
     return watch(spark, source, name, math.ceil(n_files / n_batches))
 
 
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """Drop the rows whose numeric id has been seen before, in this or any earlier batch.
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Drop the copies of rows that have been seen before, in this or any earlier batch.
 
     On a stream, ``dropDuplicates`` does not combine before its shuffle, so a row that is delivered
-    over and over would pile up in one task. Each task therefore thins out its own copies first.
+    over and over would pile up in one task. An aggregate does. A row is new if the first and the last
+    batch that held it have the same time, which Spark records and repeats when it redoes a batch.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
 
 
 @contextmanager
@@ -91,7 +89,7 @@ def _state_outside_heap(spark: SparkSession) -> Iterator[None]:
 
 def publish(
     stream: DataFrame,
-    table: VersionedTable,
+    table: VersionedTable | BucketedPanel,
     checkpoint: str,
     to_rows: Callable[[DataFrame, int], DataFrame],
     interval: str | None = None,

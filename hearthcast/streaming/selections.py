@@ -30,5 +30,5 @@ def answer_selections(
         return selected_ranges(batch, ranges.join(batch.select(AREA).distinct(), AREA, "left_semi"))
 
     table = VersionedTable(panel.sparkSession, f"{folder}/table", _COLUMNS)
-    fresh = first_deliveries(selections, "selection_id")
+    fresh = first_deliveries(selections)
     return publish(fresh, table, f"{folder}/checkpoint", answers, interval, cache_batch=True)

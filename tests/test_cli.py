@@ -7,6 +7,7 @@ import pytest
 
 from hearthcast.cli import main
 from hearthcast.jobs.explorer import fetch_areas, fetch_charts
+from hearthcast.schema import NATIONAL_AREA
 from hearthcast.storage import read_latest_edition
 from tests.support import FLATS, HOUSES, assert_rows, plan_of, read_text_rows
 
@@ -33,10 +34,11 @@ def sources(spark, tmp_path: Path) -> list[str]:
     return ["--prices", f"{tmp_path}/prices.csv", "--statistics", f"{tmp_path}/statistics.csv"]
 
 
-def test_forecast_from_a_chosen_year_continues_the_trend(sources, tmp_path, capsys):
-    for score_year in (2020, 2018):
-        main(["forecast", *sources, "--score-year", str(score_year), "--output", f"{tmp_path}/prediction"])
+def test_forecast_from_the_last_or_a_chosen_year_continues_the_trend(sources, tmp_path, capsys, caplog):
+    for score_year, choice in ((2020, []), (2018, ["--score-year", "2018"])):
+        main(["forecast", *sources, *choice, "--output", f"{tmp_path}/prediction"])
 
+        assert ("80 price rows lie after the score year 2018" in caplog.text) == bool(choice)
         rows = read_text_rows(tmp_path / "prediction")
         assert len(rows) == 2 * len(AREAS) * (score_year + 2 - YEARS[0])
         assert list(rows[0])[-1] == "Tax rate, % (est.)"
@@ -49,17 +51,30 @@ def test_forecast_from_a_chosen_year_continues_the_trend(sources, tmp_path, caps
 
 def test_release_lets_one_area_be_fetched_alone(spark, sources, tmp_path, capsys):
     release, again = f"{tmp_path}/release", f"{tmp_path}/again"
-    main(["release", *sources, "--score-year", "2020", "--output", release])
-    main(["explorer", "--predictions", f"{release}/prediction", "--forecast-year", "2021", "--output", again])
+    main(["release", *sources, "--output", release])
+    main(["explorer", "--predictions", f"{release}/prediction", "--output", again])
     main(["charts", "--explorer", release, "--area", AREAS[3], "--house-type", FLATS])
 
     assert f"2021 {price(AREAS[3], FLATS, 2021)}.0 True" in " ".join(capsys.readouterr().out.split())
-    assert_rows(fetch_areas(spark, release), [(area, ordinal) for ordinal, area in enumerate(AREAS)])
+    assert_rows(fetch_areas(spark, release), [(area, ordinal) for ordinal, area in enumerate([NATIONAL_AREA, *AREAS])])
     assert_rows(spark.read.parquet(f"{again}/series"), spark.read.parquet(f"{release}/series"))
     points = fetch_charts(spark, release, AREAS[7])
-    assert points.count() * len(AREAS) == read_latest_edition(spark, f"{release}/charts").count()
+    assert points.count() * (len(AREAS) + 1) == read_latest_edition(spark, f"{release}/charts").count()
     assert "bucket" in plan_of(points).split("PartitionFilters: ")[1].split("]")[0]
 
+    main(["charts", "--explorer", again, "--area", NATIONAL_AREA, "--house-type", FLATS])
+    assert "2021 1915.0 True" in " ".join(capsys.readouterr().out.split())
+    with pytest.raises(SystemExit):
+        main(["release", *sources, "--score-year", "2018", "--output", release])
+    assert "choose a new folder" in capsys.readouterr().err
+
+
+def test_a_saved_model_scores_in_a_later_run(spark, sources, tmp_path):
+    main(["fit", *sources, "--models", "linear", "--output", f"{tmp_path}/models"])
+    main(["score", *sources, "--saved", f"{tmp_path}/models", "--output", f"{tmp_path}/scored"])
+    scored = read_latest_edition(spark, f"{tmp_path}/scored").select("area", "information", "linear_prediction")
+    assert_rows(scored, [(*key, float(price(*key, 2021))) for key in product(AREAS, (FLATS, HOUSES))])
+
 
 def test_ingest_reports_what_it_set_aside(sources, tmp_path, capsys):
     with (tmp_path / "prices.csv").open("a") as file:

@@ -37,20 +37,19 @@ def file_with(tmp_path):
 
 
 @pytest.fixture(params=["whole", "split"])
-def any_file_size(request, monkeypatch, configure):
+def any_file_size(request, configure):
     if request.param == "split":
-        monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", 0)
         configure({"spark.sql.files.maxPartitionBytes": "100"})
 
 
 @pytest.mark.parametrize("left_out", ["", "\r\n"], ids=["read whole", "read by line"])
-def test_any_text_and_number_survives_a_round_trip(spark, tmp_path, monkeypatch, left_out):
-    monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", 0)
+def test_any_text_and_number_survives_a_round_trip(spark, tmp_path, left_out):
     pairs = [pair for pair in TRICKY_PAIRS if set(left_out).isdisjoint("".join(pair))]
     numbers = cycle([0.1 + 0.2, -1e-300, 5e-324, 1.7976931348623157e308, 123456789.0, 1 / 3, None])
     rows = [(*texts, 2010, price) for texts, price in zip(pairs, numbers)]
     text_files.write_text(frame(spark, [(*row, math.nan) for row in rows], PRICE_COLUMNS), f"{tmp_path}/prices")
-    assert_rows(text_files.read_prices(spark, f"{tmp_path}/prices"), [(*row, None) for row in rows], tolerance=0)
+    read_back = text_files.read_prices(spark, f"{tmp_path}/prices", multi_line=not left_out)
+    assert_rows(read_back, [(*row, None) for row in rows], tolerance=0)
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
@@ -79,18 +78,33 @@ def test_columns_are_found_by_name_in_a_spreadsheet_export(spark, file_with, any
     assert_rows(text_files.read_prices(spark, file_with(content)), expected)
 
 
-@pytest.mark.parametrize(("name", "is_split"), [("one line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, file_with, monkeypatch, configure, name, is_split):
-    monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", 100)
+@pytest.mark.parametrize(("name", "multi_line"), [("one line", False), ("two\nlines", True)])
+def test_a_large_file_is_split_unless_fields_may_span_lines(spark, file_with, configure, name, multi_line):
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     path = file_with("\n".join([HEADER, *[f'"{name}";flats;{year};1;2' for year in range(40)]]))
 
-    prices = text_files.read_prices(spark, path)
+    prices = text_files.read_prices(spark, path, multi_line=multi_line)
 
-    assert (prices.rdd.getNumPartitions() > 1) == is_split
+    assert (prices.rdd.getNumPartitions() == 1) == multi_line
     assert_rows(prices, [(name, "flats", year, 1.0, 2.0) for year in range(40)])
 
 
+def test_a_field_that_spans_lines_unannounced_fails_the_job(spark, file_with):
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        text_files.read_prices(spark, file_with(f'{HEADER}\n"two\nlines";flats;2010;1;2\n')).collect()
+
+
+@pytest.mark.parametrize(
+    "endings",
+    [("\n", "\n", "\r\n", "\r\n"), ("\r\n", "\r\n", "\n", "\n"), ("\n", "\n   \n", "\n", "\n")],
+    ids=["LF then CRLF", "CRLF then LF", "a line of spaces"],
+)
+def test_line_ends_never_reach_the_keys(spark, file_with, any_file_size, endings):
+    lines = ["information;year;price_per_square_meter;observations;area", *[f"flats;{year};1;2;a" for year in range(3)]]
+    prices = text_files.read_prices(spark, file_with("".join(map(str.__add__, lines, endings))))
+    assert_rows(prices, [("a", "flats", year, 1.0, 2.0) for year in range(3)])
+
+
 def test_years_come_from_the_header(spark, file_with):
     wide = text_files.read_statistics(spark, file_with("2020;area;1999;information\n1;a;2;jobs\n"))
     assert wide.columns == ["information", "area", "y1999", "y2020"]

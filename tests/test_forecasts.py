@@ -75,6 +75,7 @@ def on_odd(spark, odd, compat_forecast):
         forecasts.forecast_intervals,
         forecasts.forecast_with_fallback,
         forecasts.baseline_forecast,
+        forecasts.forecast_drivers,
     ]
     with running_ahead(large_scale_session(spark), odd, queries) as result_of:
         yield result_of
@@ -98,7 +99,7 @@ def test_forecast_is_published_sorted_with_its_scores(spark, request, tables, tm
 
     assert_frame(forecasts.forecast_table(spark, expected.data_dir, str(tmp_path)), expected.published())
 
-    assert_frame(read_predictions(spark, f"{tmp_path}/prediction"), expected.published())
+    assert_frame(read_predictions(spark, f"{tmp_path}/prediction", multi_line=True), expected.published())
     keys = [(row["area"], row["information"], row["year"]) for row in read_text_rows(tmp_path / "prediction")]
     assert keys == sorted(keys)
     test = expected.predicted("year == 2015").dropna()
@@ -148,6 +149,22 @@ def test_linear_predict(on_odd, expected):
     assert_frame(on_odd(models.linear_predict), wanted)
 
 
+def test_drivers_are_each_terms_distance_from_its_training_mean(on_odd, expected):
+    dense, fitted = expected.model(), expected.examples("year < 2015")
+    rows = expected.predicted("year == 2016").dropna(subset="prediction")
+
+    def terms(table: pd.DataFrame) -> pd.DataFrame:
+        effects = {kind: table[kind].map(dense.effects[kind]).fillna(0) for kind in SERIES}
+        return (table[dense.features] * dense.slopes).assign(**effects)
+
+    explained = rows[list(SERIES)].assign(base_price=fitted.response.mean(), forecast_price=rows.prediction)
+    parts = terms(rows) - terms(fitted).mean()
+    assert list(explained.base_price + parts.sum(axis=1)) == pytest.approx(list(rows.prediction))
+    wanted = pd.concat(explained.assign(feature=name, contribution=parts[name]) for name in parts)
+    result = on_odd(forecasts.forecast_drivers)
+    assert_rows(result, records(wanted, result.schema.names), tolerance=1e-6)
+
+
 def test_holdout_scores(on_odd, expected):
     by_type = expected.predicted("year == 2015").dropna().groupby("information")
     wanted = [(kind, len(rows), *scores(rows.response, rows.prediction)) for kind, rows in by_type]
@@ -204,9 +221,10 @@ def test_intervals_hold_nine_in_ten_held_out_prices(on_odd, expected):
 
 
 def test_fallback_covers_the_series_that_the_model_cannot(on_odd, odd, expected):
-    known = run_sql(f"FROM {shared_sql.PRICES} WHERE year <= 2016", odd).to_pandas().dropna(subset=PRICE)
-    latest = known.sort_values("year").drop_duplicates(list(SERIES), keep="last")
-    rows = latest.merge(expected.predicted("year == 2016")[[*SERIES, "prediction"]], how="left")
+    known = run_sql(f"FROM {shared_sql.PRICES} WHERE {PRICE} > 0 ORDER BY year", odd).to_pandas()
+    by_preference = pd.concat([known.query("year <= 2016")[::-1], known.query("year > 2016")])
+    predicted = expected.predicted("year == 2016").query("prediction > 0")
+    rows = by_preference.drop_duplicates(list(SERIES)).merge(predicted[[*SERIES, "prediction"]], how="left")
     wanted = rows.assign(
         year=2017,
         priced_year=rows.year,
@@ -257,6 +275,9 @@ def test_empty_tables_give_no_rows(spark, empty):
         forecasts.forecast_table_compat,
         forecasts.forecast_intervals,
         forecasts.multi_year_forecast,
+        forecasts.forecast_drivers,
+        forecasts.forecast_refresh,
+        models.saved_model_scoring,
     ]
     with running_ahead(spark, empty, queries) as result_of:
         assert [result_of(query).num_rows for query in queries] == [0] * len(queries)

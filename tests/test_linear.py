@@ -58,3 +58,13 @@ def test_one_row_per_area_is_fitted_by_the_effects_alone(spark, rows):
     single = rows.drop_duplicates("area")
     predicted = fit_linear(as_spark(spark, single), ["year", "x"]).predict(as_spark(spark, single))
     assert_rows(predicted.select("area", "prediction"), records(single, ["area", "response"]))
+
+
+def test_hundreds_of_dwelling_types_and_areas_that_span_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"})
+    draw = np.random.default_rng(0)
+    keys = [(area, f"type {kind}", year) for area in "abc" for kind in range(300) for year in range(2008, 2015)]
+    rows = pd.DataFrame(keys, columns=list(KEY)).assign(x=draw.normal(size=len(keys)))
+    rows["response"] = 3 * rows.x + 40 * rows.year + rows.information.str[5:].astype(int) + draw.normal(size=len(rows))
+    model = fit_linear(as_spark(spark, rows), ["year", "x"])
+    assert_predicts_like(spark, model, DenseLeastSquares(rows, ["year", "x"]), rows)

@@ -1,5 +1,6 @@
 """Stored tables and streams under stops, repeats and batches that come in the wrong order."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 import pytest
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from hearthcast.jobs.revisions import merge_revisions, open_labelled_panel, open_panel, refresh_labels
 from hearthcast.operators.revisions import label_and_fill, release_periods
 from hearthcast.plans import updates, updates_sql
-from hearthcast.sources.tables import read_table
+from hearthcast.sources.tables import TABLES, read_table
 from hearthcast.sources.versioned import VersionedTable
 from hearthcast.storage import new_edition, read_latest_edition, write_table
-from hearthcast.streaming.revisions import keep_latest_prices
+from hearthcast.streaming.revisions import keep_latest_prices, keep_national_rollup, keep_series_coverage
 from hearthcast.streaming.runner import watch
 from tests.support import assert_matches_sql, assert_rows, frame, run_sql, running_ahead
 
@@ -94,7 +95,7 @@ def after_stops(spark, odd, tmp_path_factory):
     commit, stops = VersionedTable.commit, {}
 
     def commit_or_stop(table: VersionedTable, rows, number=None) -> None:
-        stop = stops.pop(table.folder, None) if number == 2 else None
+        stop = stops.pop(table.folder.split("/buckets-")[0], None) if number == 2 else None
         if stop != "before":
             commit(table, rows, number)
         if stop:
@@ -125,7 +126,7 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd, tmp_path):
     latest = updates.stream_latest_prices(spark, str(tmp_path), f"{tmp_path}/job")
 
     assert_matches_sql(latest, updates_sql.STREAM_LATEST_PRICES, odd)
-    assert len(list(tmp_path.glob("job/table/v*"))) == 3 and not (tmp_path / "job" / "inbox").exists()
+    assert len(list(tmp_path.glob("job/table/*/v*"))) == 3 and not (tmp_path / "job" / "inbox").exists()
 
 
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, odd, tmp_path):
@@ -140,4 +141,30 @@ def test_a_running_stream_takes_up_files_as_they_arrive(spark, odd, tmp_path):
         assert any("rocksdb" in metric for metric in job.query.recentProgress[0].stateOperators[0].customMetrics)
     finally:
         job.query.stop()
-    assert_matches_sql(job.table.read(), updates_sql.STREAM_LATEST_PRICES, odd)
+    assert_matches_sql(job.table.read().drop("released_at"), updates_sql.STREAM_LATEST_PRICES, odd)
+
+
+@pytest.mark.parametrize(
+    ("keep", "expected"),
+    [
+        (keep_national_rollup, [(2016, "000_Finland", "flats", 39, 10.0, 39.0)]),
+        (keep_series_coverage, [("area 7", "flats", 1, 0, "sparse")]),
+    ],
+)
+def test_a_batch_of_one_revision_reads_one_bucket_of_the_panel(spark, tmp_path, configure, keep, expected):
+    prices = frame(spark, [(f"area {n}", "flats", 2016, 10.0, 1.0) for n in range(40)], TABLES["housing_prices"])
+    withdrawal = (1, datetime(2017, 1, 1, tzinfo=UTC), "area 7", "flats", 2016, None, None)
+    (tmp_path / "inbox").mkdir()
+    keep(watch(spark, f"{tmp_path}/inbox", "price_revisions"), prices, f"{tmp_path}/job").result()
+
+    # The other buckets are corrupted for the test, so reading any of them fails the stream.
+    own = spark.range(1).select(F.pmod(F.hash(F.lit("area 7")), 4)).first()[0]
+    others = [file for file in tmp_path.glob("job/panel/*/*/*/part-*") if file.parent.name != f"bucket={own}"]
+    for file in others:
+        file.write_bytes(b"unreadable")
+    frame(spark, [withdrawal], TABLES["price_revisions"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+    configure({"spark.sql.shuffle.partitions": "3"})
+
+    job = keep(watch(spark, f"{tmp_path}/inbox", "price_revisions"), prices, f"{tmp_path}/job")
+    assert len(others) == 3
+    assert_rows(job.result(), expected)

@@ -11,7 +11,6 @@ from hearthcast.operators import skew
 from hearthcast.operators.ordering import sort_evenly
 from hearthcast.operators.training import TrainingTable
 from hearthcast.plans import audits, explorer, features, forecasts, panel, summaries
-from hearthcast.schema import SchemaError
 from hearthcast.sources.tables import read_table
 from tests.support import assert_rows, partition_sizes, plan_of
 
@@ -107,9 +106,23 @@ def test_sorting_spreads_a_large_group_of_copies(skewed, configure):
     assert max(partition_sizes(sort_evenly(skewed, ["key"]))) < N_ROWS / 5
 
 
-def test_a_vocabulary_that_is_not_small_is_refused_rather_than_cut(spark):
-    with pytest.raises(SchemaError, match="dwelling types"):
-        skew.collect_vocabulary(spark.range(skew.MAX_VOCABULARY + 1), "dwelling types")
+def test_no_hot_keys_are_looked_for_when_the_lookup_is_small(spark, skewed, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    monkeypatch.delattr(skew, "_salts_of_hot_keys")
+    lookup = storage.materialize(spark.range(5).toDF("key"))
+    assert "BroadcastHashJoin" in plan_of(skew.lookup_join(skewed, lookup, ["key"]))
+
+
+@pytest.mark.parametrize(("n_keys", "join"), [(100, "BroadcastHashJoin"), (5_000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, skewed, monkeypatch, n_keys, join):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 200_000)
+    joined = skew.measured_join(skewed, spark.range(n_keys).toDF("key"), ["key"], hot_keys=False)
+    assert re.findall(r"\w+Join", plan_of(joined)) == [join]
+
+
+def test_the_stored_training_table_stays_partitioned_by_area(spark, sample):
+    assert shuffles(features.load_training_table(spark, sample).train().groupBy("area").count()) == []
+    assert not spark.catalog.listTables()
 
 
 def session_stub(master: str, settings: dict[str, str]) -> SimpleNamespace:
