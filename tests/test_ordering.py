@@ -12,7 +12,7 @@ from hearthcast.operators.skew import count_copies, expand_copies
 from hearthcast.plans import shared_sql
 from hearthcast.plans.summaries import approx_indicator_profile, approx_price_quantiles
 from tests.odd_tables import AWKWARD_NAMES
-from tests.support import assert_rows, frame, plan_of, rows_of, run_sql, sample_dir
+from tests.support import assert_rows, frame, plan_of, rows_of, run_sql, sample_dir, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -84,9 +84,15 @@ def assert_quantiles(values: list[float], found: dict[float, float]) -> None:
         assert first - slack <= share * len(values) <= first + values.count(quantile) - 1 + slack
 
 
-@pytest.fixture(params=["sample", "odd"])
-def data_dir(request, odd) -> str:
-    return odd if request.param == "odd" else sample_dir("sf0.01")
+@pytest.fixture(params=["sample", "odd", "large groups"])
+def data_dir(request, odd, tmp_path) -> str:
+    if request.param != "large groups":
+        return odd if request.param == "odd" else sample_dir("sf0.01")
+    # Thirty times what a sketch holds exactly.
+    values = [(f"area {number}", float(number * 7_919 % 60_000) ** 2) for number in range(60_000)]
+    prices = [(area, "flats", 2010, value, 1.0) for area, value in values]
+    statistics = [("jobs", area, value, *[None] * 8) for area, value in values]
+    return write_tables(tmp_path, housing_prices=prices, area_indicators=statistics)
 
 
 def test_approximate_price_quantiles_lie_near_their_ranks(spark, data_dir):
