@@ -86,7 +86,9 @@ def _to_blocks(rows: DataFrame, edges: list[np.ndarray]) -> RDD:
         bins, *rest = map(np.frombuffer, packed, kinds)
         return bins.reshape(len(edges), -1), *rest
 
-    return rows.mapInArrow(pack, ", ".join(f"{name} binary" for name in Block._fields)).rdd.map(unpack)
+    # A block that is lost must come back in the same order, to match the weights that boosting has saved.
+    in_order = rows.sortWithinPartitions("key")
+    return in_order.mapInArrow(pack, ", ".join(f"{name} binary" for name in Block._fields)).rdd.map(unpack)
 
 
 @contextmanager
