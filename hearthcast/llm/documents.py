@@ -45,3 +45,12 @@ def boxed(docs: DataFrame, *beside: Column) -> DataFrame:
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows, unchanged, whose ``KEY`` is not in ``unwanted``."""
     return with_facts(boxed(docs), unwanted.select(KEY), "left_anti").select("row.*")
+
+
+def bounded_sample(rows: DataFrame, n_rows: int) -> DataFrame:
+    """At most ``n_rows`` rows, chosen by a hash of their content, or all of them if there are no more.
+
+    Only about twice as many are candidates, so however many tasks there are, little is gathered.
+    """
+    draw = F.xxhash64(*rows.columns)
+    return rows.where((draw / 2.0**64 + 0.5) * rows.count() <= 2 * n_rows).orderBy(draw).limit(n_rows)

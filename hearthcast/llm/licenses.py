@@ -154,8 +154,8 @@ def train_classifier(
     At most ``max_paragraphs`` are used, chosen by a hash of their text. Rows with a null are left out.
     A fifth of the different texts is held out for calibration.
     """
-    usable = labelled.select("text", "family").dropna().withColumn("draw", F.xxhash64("text"))
-    sample = usable.orderBy("draw", "family").limit(max_paragraphs).toArrow()
+    chosen = documents.bounded_sample(labelled.select("text", "family").dropna(), max_paragraphs)
+    sample = chosen.withColumn("draw", F.xxhash64("text")).toArrow()
     classes, labels = np.unique(sample["family"].to_pylist(), return_inverse=True)
     held_out = sample["draw"].to_numpy() % _HELD_OUT_EVERY == 0
     if NO_LICENSE not in classes.tolist() or len(classes) < 2 or held_out.all() or not held_out.any():
@@ -180,7 +180,7 @@ def starter_classifier(docs: DataFrame, background_documents: int = BACKGROUND_D
 
     The prose is a few lines from each of at most ``background_documents`` documents, chosen by hash.
     """
-    chosen = docs.select(documents.text()).orderBy(F.xxhash64("text")).limit(background_documents)
+    chosen = documents.bounded_sample(docs.select(documents.text()), background_documents)
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(line).between(1, 1_000) & ~line.rlike(_SUSPECT))
     background = chosen.select(F.explode(F.slice(lines, 1, _BACKGROUND_LINES))).toArrow()[0].to_pylist()
     text, family = zip(*license_texts.starter_paragraphs(sorted(background)))
