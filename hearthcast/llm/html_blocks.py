@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import pairwise
+from operator import attrgetter
 from typing import NamedTuple, Self
 
 # Elements that start a new block. Of them, those that have no content, and those that a sibling closes.
@@ -16,6 +18,9 @@ _EMPTY_TAGS = frozenset(["hr"])
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _CLOSED_BY |= {"tr": {"tr"}, "p": _BLOCK_TAGS - {"button", "label"}}
 
+# Containers that structure a text rather than hold one.
+_PARTS_OF_TEXT = frozenset("blockquote dl figure ol section table tbody tr ul".split())
+
 # Words in tag names, classes, ids and roles that hint at what an element is for.
 _HINT_WORDS = {
     "article": "article main",
@@ -47,13 +52,20 @@ _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^
 _HIDING = re.compile(r"""\shidden(?=[\s=]|$)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden=["']?true""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# How a block stands to the one before it: under the same element, within the same hinted one, or apart.
-N_RELATIONS = 3
+# Wording that is common in short boilerplate and rare in articles.
+_STOCK_PHRASE = re.compile(
+    r"©|cookie|privacy|rights reserved|copyright|subscri|newsletter|sign (?:up|in)|log in|advert|sponsor"
+    r"|comment|repl(?:y|ies)|says:|wrote:|posted |share |follow us|read more|related"
+)
+_STOCK_PHRASE_CHARS = 200
+
+# How a block stands to the one before it: beside it, one or more levels apart, or under other hints.
+N_RELATIONS = 4
 
 _BLOCKS_PER_FORM = 5
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """An open element, with what it inherits from its ancestors.
 
@@ -63,7 +75,9 @@ class Element:
     """
 
     tag: str
+    attributes: str
     parent: Self | None
+    depth: int
     hints: frozenset[str]
     nearest: frozenset[str]
     region: Self | None
@@ -76,12 +90,23 @@ class Element:
             own.update(_HINTS[name] for name in names if name in _HINTS)
             if _HIDING.search(attributes):
                 own.add("notice")
-        if not own:
-            return Element(tag, self, self.hints, self.nearest, self.region)
-        element = Element(tag, self, self.hints | own, frozenset(own), None)
-        element.region = element
+        element = Element(tag, attributes, self, self.depth + 1, self.hints, self.nearest, self.region)
+        if own:
+            element.hints, element.nearest, element.region = self.hints | own, frozenset(own), element
         return element
 
+    def common_ancestor(self, other: Self) -> Self:
+        own = self
+        while own is not other:
+            own, other = (own.parent, other) if own.depth > other.depth else (own, other.parent)
+        return own
+
+    def lies_in(self, container: Self | None, levels: int) -> bool:
+        ancestor = self
+        while levels and ancestor is not container:
+            ancestor, levels = ancestor.parent, levels - 1
+        return ancestor is container
+
 
 class Block(NamedTuple):
     """A stretch of text that no block element interrupts."""
@@ -93,7 +118,7 @@ class Block(NamedTuple):
 
 def leaf_blocks(html: str) -> list[Block]:
     """A page's blocks in order, with references decoded and white space collapsed. Broken markup is forgiven."""
-    element = root = Element("", None, frozenset(), frozenset(), None)
+    element = root = Element("", "", None, 0, frozenset(), frozenset(), None)
     root.parent = root
     blocks, pieces, link_chars, in_link, open_tags = [], [], 0, False, Counter()
     parts = _MARKUP.split(html.removeprefix("\ufeff")) + [None, "", "hr", ""]
@@ -128,59 +153,67 @@ def leaf_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _holder(element: Element) -> Element:
-    """The container that an element's text flows in."""
-    return element if element.region is element else element.parent
+def _body(blocks: list[Block], joints: list[Element]) -> Element | None:
+    """The container with most plain text outside anything hinted to be boilerplate.
 
-
-def _lies_in(element: Element, container: Element | None, levels: int = 5) -> bool:
-    for _ in range(levels):
-        if element is container:
-            return True
-        element = element.parent
-    return False
-
-
-def describe(blocks: list[Block]) -> tuple[list[tuple], list[int]]:
-    """Each block's traits, which ``features`` spells out, and its relation to the block before."""
+    ``joints`` has the common ancestor of each two neighbouring blocks. Text counts for more within an
+    article element, and where it is the first after a main heading.
+    """
     # Some frameworks put the whole page into one form.
     all_in_form = len(blocks) > _BLOCKS_PER_FORM and all("form" in block.element.hints for block in blocks)
     excluding = BOILERPLATE_HINTS - {"form"} if all_in_form else BOILERPLATE_HINTS
-    # The page's body is the container with most plain text outside anything hinted to be boilerplate.
-    mass = Counter()
-    for text, link_chars, element in blocks:
+    mass, titled, after_title = Counter(), set(), False
+    for number, (text, link_chars, element) in enumerate(blocks):
         if excluding.isdisjoint(element.nearest) and "comment" not in element.hints:
-            mass[_holder(element)] += (len(text) - link_chars) * (4 if "article" in element.hints else 1)
-    body = max(mass, key=mass.get, default=None)
+            shared = [*joints[max(number - 1, 0) : number + 1], *filter(None, [element.region])]
+            holder = max(shared, key=attrgetter("depth"), default=element)
+            while holder.tag in _PARTS_OF_TEXT and holder.region is not holder and holder.parent.tag != "body":
+                holder = holder.parent
+            mass[holder] += max(len(text) - link_chars, 0) * (4 if "article" in element.hints else 1)
+            if after_title and element.tag != "h1":
+                titled.add(holder)
+            after_title = element.tag == "h1"
+    return max(mass, key=lambda holder: mass[holder] * (5 if holder in titled else 1), default=None)
+
+
+def describe(blocks: list[Block]) -> tuple[list[tuple], list[int]]:
+    """Each block's traits, which ``features`` spells out, and its relation to the block before."""
+    neighbours = list(pairwise(block.element for block in blocks))
+    joints, relations = [before.common_ancestor(after) for before, after in neighbours], [0] * bool(blocks)
+    for (before, after), joint in zip(neighbours, joints):
+        distance = max(before.depth + after.depth - 2 * joint.depth - 2, 0)
+        relations.append(min(distance, 2) if before.region is after.region else 3)
+
+    body = _body(blocks, joints)
     # Hints that the body itself inherits come from a wrapper around the whole page.
     wrapping = body.hints & BOILERPLATE_HINTS if body else frozenset()
-    has_article = any("article" in element.hints for element in mass)
-
-    traits, relations, before = [], [], None
+    has_article, traits, side = any("article" in block.element.hints for block in blocks), [], "above"
     for text, link_chars, element in blocks:
-        place = "body" if _lies_in(element, body) else "beside" if body and _lies_in(element, body.parent, 3) else "far"
-        shape = (min(len(text).bit_length(), 9), min(3 * link_chars // len(text), 2), text[-1] in ".!?", "©" in text)
+        if element.lies_in(body, 5):
+            place, side = "body", "below"
+        else:
+            place = side if body and element.lies_in(body.parent, 2) else "far"
+        stock = len(text) <= _STOCK_PHRASE_CHARS and bool(_STOCK_PHRASE.search(text.lower()))
+        shape = (min(len(text).bit_length(), 9), min(3 * link_chars // len(text), 2), text[-1] in ".!?", stock)
         traits.append((element.tag, element.parent.tag, element.hints - wrapping, has_article, place, *shape))
-        same_region = before is not None and before.region is element.region
-        relations.append(int(before.parent is not element.parent) if same_region else 2)
-        before = element
     return traits, relations
 
 
 def features(traits: tuple) -> list[str]:
     """The names of the features that a block with these traits has."""
-    tag, parent_tag, hints, has_article, place, length, links, ends_sentence, has_copyright = traits
+    tag, parent_tag, hints, has_article, place, length, links, ends_sentence, has_stock_phrase = traits
     zone = "inside" if "article" in hints else "outside" if has_article else "unmarked"
     setting = f"{zone},{'plain' if BOILERPLATE_HINTS.isdisjoint(hints) else 'hinted'}"
     return [
         *(f"under={hint}" for hint in sorted(hints)),
-        *(f"under={hint},{zone},{tag}" for hint in sorted(hints & {"header"})),
+        *(f"under={hint},{zone},{tag}" for hint in hints & {"header"}),
         f"setting={setting}",
         f"tag={tag}",
+        f"tag={tag},{place}",
         f"parent={parent_tag}",
         f"place={place},{setting}",
         f"length={length},{setting}",
         f"links={links}",
         f"sentence={ends_sentence},{zone}",
-        f"copyright={has_copyright},{zone}",
+        f"stock={has_stock_phrase},{place}",
     ]

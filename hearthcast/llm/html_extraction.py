@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm.arrays import as_bytes, chunks
 from hearthcast.llm.crf import Chain, ChainModel
+from hearthcast.llm.documents import bounded_sample
 from hearthcast.llm.html_blocks import N_RELATIONS, describe, features, leaf_blocks
 from hearthcast.llm.html_layouts import starter_pages
 
@@ -39,7 +40,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
             if rows := [chain._asdict() for chain in chains if chain.labels]:
                 yield pa.RecordBatch.from_pylist(rows)
 
-    chosen = labelled.select("html", "text").dropna().orderBy(F.xxhash64("html", "text")).limit(max_pages)
+    chosen = bounded_sample(labelled.select("html", "text").dropna(), max_pages)
     chains = chosen.mapInArrow(chained, "features array<array<string>>, links array<bigint>, labels array<boolean>")
     return ChainModel.fit([Chain(**row) for row in chains.toArrow().to_pylist()], N_RELATIONS)
 

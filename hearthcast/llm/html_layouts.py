@@ -16,6 +16,7 @@ _WRAPPERS = {
     "article": ["article", "article", "main", 'div role="main"', 'div class="post"', 'div id="content"', "div", "td"],
     "page": ["div", "div", "section", "main", 'div class="content"', 'div class="with-sidebar"'],
 }
+_STOCK_WORDS = ["We use cookies ", "Subscribe ", "Advertisement ", "Sign up ", "Share "]
 
 
 def _wrap(opening: str, *inner: str) -> str:
@@ -28,14 +29,22 @@ class _Page:
     def __init__(self, seed: int):
         self._random = random.Random(seed)
         self._pick = self._random.choice
+        self._anonymous = self._random.random() < 0.3
         self.main_text = []
 
+    def _opening(self, part: str) -> str:
+        """A start tag for a part of the page. On some pages, none says what it is for."""
+        if self._anonymous and part != "form":
+            return self._pick(["div", f'div class="c{self._random.randrange(99)}"'])
+        return self._pick(_WRAPPERS[part])
+
     def _words(self, least: int, most: int) -> str:
         lengths = self._random.choices(range(2, 9), k=self._random.randint(least, most))
         return " ".join("".join(self._random.choices("aeioulnrst", k=length)) for length in lengths)
 
-    def _sentences(self) -> str:
-        return self._words(*self._pick([(2, 8), (8, 30), (30, 90)])) + self._pick([*"....?", ""])
+    def _sentences(self, stock_chance: float = 0.03) -> str:
+        stock = self._pick(_STOCK_WORDS) if self._random.random() < stock_chance else ""
+        return stock + self._words(*self._pick([(2, 8), (8, 30), (30, 90)])) + self._pick([*"....?", ""])
 
     def _link(self) -> str:
         return _wrap('a href="/"', self._words(1, 5))
@@ -52,13 +61,13 @@ class _Page:
         return _wrap("ul", self._some(lambda: _wrap("li", self._link()), 2, 6))
 
     def _comment(self) -> str:
-        opening = self._pick(['div class="comment"', "article", "li", "div"])
+        opening = self._pick(["li", "div"] if self._anonymous else ['div class="comment"', "article", "li", "div"])
         text = _wrap(self._pick(["p", 'div class="text"']), self._sentences())
-        return _wrap(opening, self._some(lambda: _wrap("h4", self._words(1, 3)), 0, 1), text)
+        return _wrap(opening, self._some(lambda: _wrap(self._pick(["h4", "div", "p"]), self._words(1, 3)), 0, 1), text)
 
     def _boilerplate(self, part: str) -> str:
         heading = self._some(lambda: _wrap(self._pick(["h2", "h3"]), self._words(1, 4)), 0, 1)
-        prose = self._pick([self._sentences(), self._some(lambda: _wrap("p", self._sentences()), 1, 3)])
+        prose = self._pick([self._sentences(0.4), self._some(lambda: _wrap("p", self._sentences(0.4)), 1, 3)])
         inner = {
             "header": lambda: _wrap(self._pick(["h1", "div"]), self._words(1, 4)) + self._some(lambda: prose, 0, 1),
             "menu": self._links,
@@ -67,13 +76,15 @@ class _Page:
             "comments": lambda: heading + self._some(self._comment, 1, 5),
             "footer": lambda: self._pick(["&copy; ", ""]) + prose + self._some(self._links, 0, 1),
         }
-        return _wrap(self._pick(_WRAPPERS[part]), inner[part]() if part in inner else prose)
+        return _wrap(self._opening(part), inner[part]() if part in inner else prose)
 
-    def _kept(self, tag: str, text: str) -> str:
+    def _kept(self, tags: str, text: str) -> str:
         self.main_text.append(text)
         first, _, rest = text.partition(" ")
-        linked = len(rest) > len(first) and self._random.random() < 0.2
-        return _wrap(tag, f'<a href="/">{first}</a> {rest}' if linked else text)
+        markup = f'<a href="/">{first}</a> {rest}' if len(rest) > len(first) and self._random.random() < 0.2 else text
+        for tag in reversed(tags.split()):
+            markup = _wrap(tag, markup)
+        return markup
 
     def _passage(self, paragraph: str) -> str:
         def row() -> str:
@@ -83,36 +94,37 @@ class _Page:
             lambda: self._kept(paragraph, self._sentences()),
             lambda: self._kept(self._pick(["h2", "h3", "h4"]), self._words(1, 7)),
             lambda: self._kept(self._pick(["pre", "blockquote", "figcaption"]), self._sentences()),
-            lambda: _wrap(self._pick(["blockquote", "section"]), self._kept("p", self._sentences())),
+            lambda: _wrap(self._pick(["blockquote", "div"]), self._kept("p", self._sentences())),
+            lambda: _wrap("section", self._kept("h2", self._words(1, 7)), self._kept("p", self._sentences())),
             lambda: _wrap(self._pick(["ul", "ol"]), self._some(lambda: self._kept("li", self._words(1, 12)), 2, 4)),
             lambda: _wrap("table", self._some(row, 1, 2)),
             lambda: self._boilerplate(self._pick(["advert", "aside", "form", "notice", "menu"])),
         ]
-        return self._random.choices(kinds, [14, 2, 1, 1, 1, 0.6, 2.5])[0]()
+        return self._random.choices(kinds, [14, 2, 1, 1, 1, 1, 0.6, 0 if self._anonymous else 2.5])[0]()
 
     def _article(self) -> str:
-        opening = self._pick(_WRAPPERS["article"])
+        opening = self._opening("article")
         title = self._kept(self._pick(["h1", "h1", "h1", "h2"]), self._words(1, 12))
         title += self._pick([_wrap('p class="byline"', self._words(2, 5)), "", "", ""])
         if opening in ("article", "main") and self._random.random() < 0.3:
             title = _wrap("header", title)
-        paragraph = self._pick(["p", "p", "p", "div"])
+        paragraph = self._pick(["p", "p", "p", "p", "div", "div p"])
         body = self._kept(paragraph, self._words(20, 80) + ".") + self._some(lambda: self._passage(paragraph), 1, 10)
         if self._random.random() < 0.3:
             body = _wrap(self._pick(['div class="entry-content"', "div", "section"]), body)
-        return _wrap(opening, title, body, self._maybe(0.15, "footer", "comments"))
+        return _wrap(opening, title, body, self._maybe(0 if self._anonymous else 0.15, "footer", "comments"))
 
     def html(self) -> str:
         above = self._maybe(0.6, "header", "menu") + self._maybe(0.3, "notice", "advert")
         middle = self._maybe(0.2, "aside", "advert") + self._article() + self._maybe(0.4, "comments", "aside", "form")
         if self._random.random() < 0.5:
-            middle = _wrap(self._pick(_WRAPPERS["page"]), middle)
+            middle = _wrap(self._opening("page"), middle)
         last_words = _wrap("div", _wrap("p", self._pick(["&copy; ", ""]), self._words(2, 14)))
         below = self._pick([last_words, "", ""]) + self._maybe(0.7, "footer") + self._maybe(0.2, "notice")
         return _wrap("html", _wrap("body", above, middle, below))
 
 
-def starter_pages(count: int = 400, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
     """Labelled pages as pairs of HTML and main text."""
     pages = [_Page(seed * count + number) for number in range(count)]
     return [(page.html(), "\n".join(page.main_text)) for page in pages]

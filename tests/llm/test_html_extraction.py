@@ -78,6 +78,10 @@ def test_layouts_written_by_hand(spark, model):
         f"<article><h1>Title</h1><div class='ad-slot'>{NOISE}</div>{BODY}"
         f"<form><p>{NOISE}</form><p hidden>Unseen.</article>",
         f"<div class=x1>{MENU}</div><div class=x2><h1>Title</h1>{BODY}</div><div class=x3><h3>More</h3>{MENU}</div>",
+        f"<div><div>This site uses cookies.</div>{MENU}</div><div><div><h1>Title</h1><div>{BODY}</div></div>"
+        f"<div><h3>2 comments</h3><div><b>Reader</b><p>{NOISE}</div><div><b>Guest</b><p>{NOISE}</div></div></div>",
+        f"<div>{MENU}</div><div><div><h1>Title</h1></div><div><p>{FIRST}</div><div><p>Yes.</div><section>"
+        f"<h2>Part two</h2><ol><li>one<li>two</ol><div><p>{SECOND}</div></section></div><div><p>{NOISE}</div>",
     ]
     assert extracted(spark, model, pages) == [f"Title\n{FIRST}\nYes.\nPart two\none\ntwo\n{SECOND}"] * len(pages)
 
