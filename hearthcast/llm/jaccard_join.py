@@ -80,7 +80,13 @@ def _neighbourhoods(texts: DataFrame, n_shingles: int, scheme: PartEnum) -> Data
     # Partners share at least `value` signatures, so the rarest of those is not among the commonest `value - 1`.
     commonest_first = Window.partitionBy("owner").orderBy(F.desc("holders"), "leader")
     rarest = shared.withColumn("place", F.row_number().over(commonest_first)).where("place >= value")
-    return rarest.groupBy(F.shiftright("owner", BAND_BITS).alias("tag")).agg(F.collect_set("leader").alias("leaders"))
+    tag, leader = (F.shiftright(name, BAND_BITS) for name in ("owner", "leader"))
+    own = materialize(rarest.groupBy(tag.alias("tag")).agg(F.collect_set(leader).alias("leaders")))
+
+    # Near copies share several neighbourhoods. Merging each into its leader's least saves comparing them repeatedly.
+    onward = own.select(F.col("tag").alias("leader"), F.array_min("leaders").alias("merged"))
+    seats = measured_join(own.select("tag", F.explode("leaders").alias("leader")), onward, ["leader"], "left")
+    return seats.groupBy("tag").agg(F.collect_set(F.coalesce("merged", "leader")).alias("leaders"))
 
 
 def _seats(candidates: DataFrame) -> DataFrame:
