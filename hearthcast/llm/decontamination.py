@@ -146,6 +146,7 @@ def _probe(texts: DataFrame, widths: list[int], sieve: Broadcast, reach: int) ->
 
 def _occurrences(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
     """Every row's number of words, and the ``item_id``, ``start`` and ``end`` of every occurrence of a window."""
+    documents.use_small_batches(docs.sparkSession)
     texts = docs.select(documents.key(), documents.text())
     windows = _windows(benchmark, matching)
     shingles = windows.select("item_id", "words", "width", F.posexplode("tokens").alias("offset", "token"))

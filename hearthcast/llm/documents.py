@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.llm.arrays import CHUNK_BYTES
 from hearthcast.operators.skew import measured_join
 from hearthcast.sources.tables import table_path
 
@@ -11,6 +12,18 @@ from hearthcast.sources.tables import table_path
 KEY = "key"
 KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a few chunks at a time, unless it has its own limit.
+
+    Spark's default lets a batch of texts grow to 64 MB, of which every task holds several copies
+    outside the heap. The setting stays, because results are computed only when they are read.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``benchmark`` and ``pages`` of a data folder."""

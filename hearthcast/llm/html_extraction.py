@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm.arrays import as_bytes, chunks
 from hearthcast.llm.crf import Chain, ChainModel
-from hearthcast.llm.documents import bounded_sample
+from hearthcast.llm.documents import bounded_sample, use_small_batches
 from hearthcast.llm.html_blocks import N_RELATIONS, describe, features, leaf_blocks
 from hearthcast.llm.html_layouts import starter_pages
 
@@ -73,5 +73,6 @@ def extract_text(pages: DataFrame, model: ChainModel) -> DataFrame:
                 texts.append("\n".join(block.text for block, keep in zip(blocks, kept) if keep))
             yield chunk.drop_columns("text").append_column("text", pa.array(texts, pa.string()))
 
+    use_small_batches(pages.sparkSession)
     rows = pages.select("page_id", "url", F.col("html").cast("string").alias("text"))
     return rows.mapInArrow(extracted, rows.schema).withColumn("n_chars", F.length("text").cast("bigint"))

@@ -177,6 +177,7 @@ def _verify(tiles: DataFrame, scheme: PartEnum) -> DataFrame:
 
 def _classes(docs: DataFrame, scheme: PartEnum) -> DataFrame:
     """``near_duplicate_classes``, with each document's ``KEY`` and ``n_rows`` in place of its id."""
+    documents.use_small_batches(docs.sparkSession)
     texts = docs.where(documents.doc_id().isNotNull()).select(documents.key(), documents.text())
     described = _describe(texts, scheme)
     equal = described.where("n_shingles > 0").groupBy(*_SET, "n_shingles")

@@ -208,6 +208,7 @@ def scan_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
             yield pa.record_batch({"doc_id": chunk["doc_id"], "findings": pa.array(found, pa.list_(_FINDING))})
 
     finding = "line: int, family: string, probability: double, similarity: double, confirmed: boolean"
+    documents.use_small_batches(docs.sparkSession)
     texts = docs.select(documents.doc_id(), documents.text())
     rows = texts.mapInArrow(scanned, f"doc_id bigint, findings array<struct<{finding}>>")
     confirmed = F.filter("findings", lambda own: own["confirmed"])

@@ -120,6 +120,7 @@ def measure(docs: DataFrame, *carried: Column) -> DataFrame:
         pieces = chunks([pa.record_batch({"text": texts})])
         return pa.concat_arrays([structs(**_count(as_bytes(chunk["text"]))) for chunk in pieces])
 
+    documents.use_small_batches(docs.sparkSession)
     # Otherwise Spark would count a second time for a filter that it pushes down.
     counts = counted.asNondeterministic()(documents.text()).alias("counts")
     return docs.select(*carried, _group(), counts).select("*", "counts.*").drop("counts")

@@ -279,6 +279,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
             left = pa.array([_cut_out(text, spans) if spans else text for text, spans in pairs], pa.binary())
             yield chunk.drop_columns("text").append_column("text", left.view(pa.string()))
 
+    documents.use_small_batches(docs.sparkSession)
     texts = docs.select(documents.key(), F.col("text").cast("string"))
     spans = _spans(_marks(_suffix_array(texts, _shared_seeds(texts, passages), passages), passages), passages)
     rows = documents.with_facts(texts, spans, "left").selectExpr(

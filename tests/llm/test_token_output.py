@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from hearthcast.llm import queries, token_output
 from hearthcast.llm.token_output import Encoding, read_tokens, write_tokens
 from hearthcast.llm.token_shards import Shard, bits_for, pack, unpack, write_shard
+from hearthcast.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 from tests.support import assert_rows
 
@@ -85,6 +86,13 @@ def test_sample_documents_and_leftovers_of_a_lost_task(spark, sample, tmp_path):
     assert_rows(report, checksums(sample_rows(sample, "documents")))
 
 
+def test_words_that_share_a_hash_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(Words, "hashes", property(lambda words: np.zeros(len(words), np.uint64)))
+    texts, encode = ["Two words,\nor Three.", ""], token_output._encoder(Tokenizer.from_file(tokenizer_path()), True)
+    expected = [ids[:-1] for _, _, ids in encoded_plainly(list(enumerate(texts)), tokenizer_path())]
+    assert encode([text.encode() for text in texts]).to_pylist() == expected
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_word():
     with pytest.raises(ValueError, match="white space"):
         Encoding.from_file(tokenizer_path("byte_bpe_50k.json"), 1, by_word=True)
