@@ -18,6 +18,7 @@ from hearthcast.llm import (
     token_output,
 )
 from hearthcast.llm.documents import read_corpus_table
+from hearthcast.llm.tokenising import Encoding
 from hearthcast.storage import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -71,7 +72,7 @@ def export_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str
     """
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
     folder = output_folder(docs.sparkSession, output, "tokens")
-    token_output.write_tokens(docs, folder, token_output.Encoding.from_file(path, END_OF_DOCUMENT, by_word=True))
+    token_output.write_tokens(docs, folder, Encoding.from_file(path, END_OF_DOCUMENT, by_word=True))
     return token_output.read_checksums(docs.sparkSession, folder)
 
 

@@ -1,160 +1,26 @@
 """Tokenising a corpus into bit-packed shards in the order of its ids, and reading them back."""
 
-import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import batched, chain, groupby
-from pathlib import Path
-from string import ascii_lowercase
-from typing import Self
+from dataclasses import asdict
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from hearthcast.llm import documents
 from hearthcast.llm.arrays import as_bytes, chunks, lists, offsets, run_starts
-from hearthcast.llm.token_shards import BLOCK_IDS, Shard, bits_for, write_shard
-from hearthcast.llm.words import Words
+from hearthcast.llm.token_shards import BLOCK_IDS, Shard, write_shard
+from hearthcast.llm.tokenising import Encoding
 from hearthcast.session import shuffle_partitions
 from hearthcast.storage import glob, qualified, write_table
 
-# A task remembers the token ids of about this many different words.
-REMEMBERED_WORDS = 1_000_000
-
 _CHUNK_BYTES = 1 << 20
 _IDS_PER_BATCH = 1 << 20
-_WORDS_PER_TEXT = 64
-_RARE_WORD = "^"
-_CLOSINGS = frozenset(f"{letter}{mark}".encode() for letter in ascii_lowercase for mark in "!,.:;?")
-_TRIAL_TEXT = "It's  a Test:\tnaïve 12\n\nwords , 're-read. Yes, Mr. Unheardofname; etc. Why? Oh! "
-
-# Turns texts into a list of token ids each.
-Encoder = Callable[[list[bytes]], pa.ListArray]
-
-
-@dataclass(frozen=True)
-class Encoding:
-    """A tokenizer of the ``tokenizers`` library, and the id that ends each document.
-
-    Attributes:
-        definition: the content of the tokenizer's JSON file, which executors so need not have.
-        by_word: encode each different word only once. This is many times faster, and gives the same
-            ids if the tokenizer drops white space and never looks across it.
-    """
-
-    definition: str
-    end_id: int
-    bits: int
-    by_word: bool
-
-    @classmethod
-    def from_file(cls, path: str | Path, end_id: int, by_word: bool = False) -> Self:
-        """Load a tokenizer. Raises ValueError if ``by_word`` would change how it encodes a trial text."""
-        tokenizer = Tokenizer.from_file(str(path))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        if by_word and not _encodes_alike(tokenizer, list):
-            raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
-        greatest_id = max(end_id, *tokenizer.get_vocab().values())
-        return cls(tokenizer.to_str(), end_id, bits_for(greatest_id + 1), by_word)
-
-
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    encode = tokenizer.encode_batch_fast
-    ids = [found.ids for some in batched(texts, 256) for found in encode(some, add_special_tokens=False)]
-    return lists(np.fromiter(chain.from_iterable(ids), np.uint32), [len(own) for own in ids])
-
-
-def _decoded(texts: list[bytes]) -> list[str]:
-    return [text.decode(errors="replace") for text in texts]
-
-
-def _encodes_alike(tokenizer: Tokenizer, rewrite: Callable[[list[bytes]], list[bytes]]) -> bool:
-    """Whether a trial text gives the same ids as its rewritten words do, one by one."""
-    trial = " ".join([_TRIAL_TEXT, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
-    return _encode(tokenizer, [trial]).values == _encode(tokenizer, _decoded(rewrite(trial.encode().split()))).values
-
-
-def _plain_forms(texts: list[bytes]) -> list[bytes]:
-    """Each text without its opening capital, and with a space between a last letter and a closing mark."""
-    return [
-        text[:1].lower() + (text[1:-1] + b" " + text[-1:] if text[-2:] in _CLOSINGS else text[1:]) for text in texts
-    ]
-
-
-def _encode_joined(tokenizer: Tokenizer, words: list[bytes]) -> pa.ListArray:
-    """Encode words in texts of many, with a divider after each, which is cheaper than one by one."""
-    divider, ids, sizes = tokenizer.encode(_RARE_WORD, add_special_tokens=False).ids, [], []
-    for some in batched(words, _WORDS_PER_TEXT):
-        text = _decoded([f" {_RARE_WORD} ".encode().join([*some, b""])])
-        found = np.array(tokenizer.encode_batch_fast(text, add_special_tokens=False)[0].ids, np.uint32)
-        if len(divider) == 1 and len(ends := np.flatnonzero(found == divider[0]).tolist()) == len(some):
-            ids.append(found[found != divider[0]])
-            sizes += [end - start - 1 for start, end in zip([-1, *ends], ends)]
-        else:
-            apart = _encode(tokenizer, _decoded(some))
-            ids.append(apart.values.to_numpy())
-            sizes += apart.value_lengths().to_pylist()
-    return lists(np.concatenate([np.empty(0, np.uint32), *ids]), sizes)
-
-
-class _WordEncoder:
-    """Encodes texts word by word, and passes on to ``encode_new`` only the words that it has not met."""
-
-    def __init__(self, encode_new: Encoder):
-        self._encode_new = encode_new
-        self._words, self._ids = pa.array([], pa.binary()), encode_new([])
-        # The remembered words' hashes in ascending order, and each one's place among the words.
-        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
-
-    def _forget_latest(self) -> None:
-        """Frequent words are met early, so those are kept."""
-        n_kept = REMEMBERED_WORDS // 2
-        self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
-        self._hashes, self._places = self._hashes[self._places < n_kept], self._places[self._places < n_kept]
-
-    def _look_up(self, words: Words) -> np.ndarray:
-        """Learn the new ones of the words, and return the places of all."""
-        hashes, kind = np.unique(words.hashes, return_inverse=True)
-        example = np.empty(len(hashes), np.int64)
-        example[kind] = np.arange(len(words))
-        slot = self._hashes.searchsorted(hashes)
-        new = np.flatnonzero(slot == self._hashes.searchsorted(hashes, side="right"))
-        self._hashes = np.insert(self._hashes, slot[new], hashes[new])
-        self._places = np.insert(self._places, slot[new], len(self._words) + np.arange(len(new)))
-
-        new_words = words.spelling(example[new])
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._encode_new(new_words.to_pylist())])
-        return self._places[self._hashes.searchsorted(hashes)][kind]
-
-    def __call__(self, texts: list[bytes]) -> pa.ListArray:
-        if len(self._words) > REMEMBERED_WORDS:
-            self._forget_latest()
-        words = Words(texts)
-        places = self._look_up(words)
-        if self._words.take(places) != words.spelling(np.arange(len(words))):
-            # Two words share a hash.
-            return self._encode_new(texts)
-        per_word = self._ids.take(places)
-        return lists(per_word.values, np.diff(per_word.offsets.to_numpy()[words.bounds]))
-
-
-def _encoder(tokenizer: Tokenizer, by_word: bool) -> Encoder:
-    if not by_word:
-        return lambda texts: _encode(tokenizer, _decoded(texts))
-    encode = _WordEncoder(partial(_encode_joined, tokenizer))
-    # A third of all different words are others with a capital or a closing mark.
-    if _encodes_alike(tokenizer, _plain_forms):
-        return _WordEncoder(lambda words: encode(_plain_forms(words)))
-    return encode
 
 
 def _first_ids_of_shards(texts: DataFrame, n_shards: int) -> np.ndarray:
@@ -165,20 +31,19 @@ def _first_ids_of_shards(texts: DataFrame, n_shards: int) -> np.ndarray:
 
 
 def _tokenise(texts: DataFrame, encoding: Encoding, cuts: np.ndarray, id_type: np.dtype) -> DataFrame:
-    definition = texts.sparkSession.sparkContext.broadcast(encoding.definition)
-    by_word, ending = encoding.by_word, np.array(encoding.end_id, id_type).tobytes()
+    shared = texts.sparkSession.sparkContext.broadcast({"encoding": asdict(encoding)})
+    ending = np.array(encoding.end_id, id_type).tobytes()
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core. More threads would only add their stacks and heaps.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = _encoder(Tokenizer.from_str(definition.value), by_word)
+        # A worker keeps its copy of a broadcast between tasks, and with it the words that it has learnt.
+        encode = shared.value.get("encoder") or Encoding(**shared.value["encoding"]).encoder()
+        shared.value["encoder"] = encode
         for chunk in chunks(batches, _CHUNK_BYTES):
             encoded = encode(as_bytes(chunk["text"]))
             pieces = np.split(encoded.values.to_numpy().astype(id_type), encoded.offsets.to_numpy()[1:-1])
             shard = np.searchsorted(cuts, chunk["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy(), side="right")
             ids = [piece.tobytes() + ending for piece in pieces]
             yield pa.record_batch({"shard": shard.astype(np.int32), "doc_id": chunk["doc_id"], "ids": ids})
-        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(tokenised, "shard int, doc_id bigint, ids binary")
 

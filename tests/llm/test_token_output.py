@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hearthcast.llm import queries, token_output
-from hearthcast.llm.token_output import Encoding, read_tokens, write_tokens
+from hearthcast.llm import queries, token_output, tokenising
+from hearthcast.llm.token_output import read_tokens, write_tokens
 from hearthcast.llm.token_shards import Shard, bits_for, pack, unpack, write_shard
+from hearthcast.llm.tokenising import Encoding
 from hearthcast.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 from tests.support import assert_rows
@@ -66,7 +67,7 @@ def test_any_document_can_be_read_alone(contents, block_ids):
     "name, end_id, by_word, bits", [(queries.TOKENIZER_FILE, 1, True, 16), ("byte_bpe_50k.json", 70_000, False, 17)]
 )
 def test_round_trip_of_odd_rows(spark, tmp_path, monkeypatch, name, end_id, by_word, bits):
-    monkeypatch.setattr(token_output, "REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(tokenising, "REMEMBERED_WORDS", 100)
     monkeypatch.setattr(token_output, "_CHUNK_BYTES", 2_000)
     texts = [*ODD_TEXTS, "e ́ é ΟΔΟΣ İ it 's ^ x^2 a<|endoftext|>b", prose(0, 30_000)]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
@@ -88,11 +89,23 @@ def test_sample_documents_and_leftovers_of_a_lost_task(spark, sample, tmp_path):
 
 def test_words_that_share_a_hash_keep_their_own_ids(monkeypatch):
     monkeypatch.setattr(Words, "hashes", property(lambda words: np.zeros(len(words), np.uint64)))
-    texts, encode = ["Two words,\nor Three.", ""], token_output._encoder(Tokenizer.from_file(tokenizer_path()), True)
+    texts, encode = ["Two words,\nor Three.", ""], Encoding.from_file(tokenizer_path(), 1, by_word=True).encoder()
     expected = [ids[:-1] for _, _, ids in encoded_plainly(list(enumerate(texts)), tokenizer_path())]
     assert encode([text.encode() for text in texts]).to_pylist() == expected
 
 
+def test_encoding_by_word_equals_encoding_whole_texts():
+    by_word, whole = (Encoding.from_file(tokenizer_path(), 1, choice).encoder() for choice in (True, False))
+    pieces = st.sampled_from([*"AaSs'.,?^1É \n\t\u00a0\u0301", "<|endoftext|>"])
+
+    @settings(deadline=None, max_examples=300)
+    @given(st.lists(st.lists(pieces, max_size=30).map(lambda parts: "".join(parts).encode()), min_size=1, max_size=4))
+    def check(texts):
+        assert by_word(texts) == whole(texts)
+
+    check()
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_word():
     with pytest.raises(ValueError, match="white space"):
         Encoding.from_file(tokenizer_path("byte_bpe_50k.json"), 1, by_word=True)
