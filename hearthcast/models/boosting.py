@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hearthcast.models.binning import cached
 from hearthcast.models.ensemble import TreeEnsemble
 from hearthcast.models.tree_arrays import NOISE, Block, empty_trees, predict
-from hearthcast.models.tree_growth import BinnedRows
+from hearthcast.models.tree_growth import BinnedRows, Seed
 from hearthcast.storage import checkpoint, materialize
 
 N_ROUNDS = 50
@@ -29,6 +29,9 @@ MAX_LOSS = 0.5
 
 _ROUNDS_PER_CHECKPOINT = 10
 
+# Up to so many rows, starting a pass costs more than making it, and one round's tree is a poor guess at the next.
+_FEW_ROWS = 1_000_000
+
 
 def _beta(avg_loss: float) -> float | None:
     return avg_loss / (1 - avg_loss) if avg_loss < MAX_LOSS else None
@@ -87,6 +90,14 @@ def _with_weights(blocks: RDD, weights: RDD) -> RDD:
     return blocks.zip(weights).map(lambda pair: tuple(Block(*pair[0])._replace(weights=pair[1])))
 
 
+def _guesses(rows: BinnedRows, seeds: list[Seed], max_depth: int) -> np.ndarray:
+    """The upper levels that every round's tree would have if no weight changed. They save passes, nothing else."""
+    guesses = empty_trees(len(seeds) if rows.n_rows <= _FEW_ROWS and max_depth > 1 else 0, max_depth)
+    if rows.n_rows and len(guesses):
+        guesses[:, : 2**max_depth] = rows.grow(seeds, max_depth - 1, branch_rows=0)
+    return guesses
+
+
 def fit_boosting(
     rows: BinnedRows,
     n_rounds: int = N_ROUNDS,
@@ -101,9 +112,11 @@ def fit_boosting(
     trees, losses = [empty_trees(0, max_depth)], []
     rounding_error = NOISE * max(map(abs, rows.labels))
     grown, blocks, row_weights = empty_trees(1, max_depth), rows.blocks, []
+    seeds = [(seed, round_no) for round_no in range(n_rounds)]
+    guesses = iter(_guesses(rows, seeds, max_depth)[:, None])
     try:
         while rows.n_rows and len(losses) < n_rounds:
-            grown = replace(rows, blocks=blocks).regrow(grown, (seed, len(losses)))
+            grown = replace(rows, blocks=blocks).regrow(next(guesses, grown), seeds[len(losses)])
             while len(row_weights) > 1:
                 row_weights.pop(0).unpersist()
 
