@@ -4,9 +4,11 @@
 2. Each set's PartEnum signatures meet their equals in one shuffle.
 3. A set keeps its rarest shared signatures, as few as still guarantee every link. Signatures with
    the same least holder form one neighbourhood, whose members are each other's candidates.
-4. Neighbourhoods are cut into tiles of bounded size, in which the true overlaps are counted.
+4. In a crowded neighbourhood, the sets near its centre form a clique. Their links are counted
+   without comparing them, so a large group of close copies costs only its size.
+5. The other candidates are cut into tiles of bounded size, in which the true overlaps are counted.
    A tile returns link counts and a spanning forest, never its pairs.
-5. The forests are merged into connected components.
+6. The cliques and the forests are merged into connected components.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -17,11 +19,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.llm import documents
 from hearthcast.llm.arrays import as_bytes, chunks, first_sightings, offsets, owners, run_starts
+from hearthcast.llm.cliques import find_cliques
 from hearthcast.llm.components import connected_components, least_reachable
 from hearthcast.llm.documents import KEY, KEY_TYPE
 from hearthcast.llm.partenum import BAND_BITS, PartEnum, ShingleSets
@@ -34,6 +37,9 @@ from hearthcast.storage import materialize
 SETS_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 500_000
 
+# About so many sets of a crowded neighbourhood, and no more than a block, choose its centre.
+_VOTERS = 32
+
 _MATRIX_CELLS = 4_000_000
 _ROWS_PER_BATCH = 10_000
 _SET = ["tag", "check"]
@@ -47,6 +53,7 @@ class _Member(NamedTuple):
     block: int
     node: int
     copies: int
+    clique: int
     leaders: list[int]
     shingles: bytes
 
@@ -89,17 +96,8 @@ def _neighbourhoods(texts: DataFrame, n_shingles: int, scheme: PartEnum) -> Data
     return seats.groupBy("tag").agg(F.collect_set(F.coalesce("merged", "leader")).alias("leaders"))
 
 
-def _seats(candidates: DataFrame) -> DataFrame:
-    """For each set, its neighbourhoods that have other members too, and into how many blocks each is cut."""
-    seats = candidates.select(KEY, "copies", "n_shingles", F.explode("leaders").alias("leader"))
-    n_blocks = F.ceil(F.greatest(F.count("*") / SETS_PER_BLOCK, F.sum("n_shingles") / SHINGLES_PER_BLOCK))
-    sizes = seats.groupBy("leader").agg(F.count("*").alias("members"), n_blocks.alias("n_blocks"))
-    seats = measured_join(seats, sizes.where("members > 1"), ["leader"])
-    return seats.groupBy(KEY, "copies").agg(F.collect_list(F.struct("leader", "n_blocks")).alias("seats"))
-
-
-def _tiles(texts: DataFrame, seats: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Each candidate set in every tile that its block is part of, with the rows of a tile adjacent."""
+def _with_shingles(texts: DataFrame, facts: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Facts about each ``node``, with its packed ``shingles`` in place of its ``KEY``."""
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -109,14 +107,67 @@ def _tiles(texts: DataFrame, seats: DataFrame, scheme: PartEnum) -> DataFrame:
             packed = [hashes.tobytes() for hashes in np.split(sets.hashes, offsets(sets.sizes))[1:-1]]
             yield chunk.drop_columns("text").append_column("shingles", pa.array(packed, pa.binary()))
 
-    members = documents.with_facts(texts, seats).select(F.col(f"{KEY}.doc_id").alias("node"), "copies", "seats", "text")
-    sets = members.mapInArrow(shingled, members.drop("text").schema.toDDL() + ", shingles binary")
-    seated = sets.select("node", "copies", "shingles", F.col("seats.leader").alias("leaders"), F.inline("seats"))
-    seated = seated.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-    paired = seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    members = documents.with_facts(texts, facts).select(*facts.drop(KEY).columns, "text")
+    return members.mapInArrow(shingled, members.drop("text").schema.toDDL() + ", shingles binary")
+
+
+def _n_blocks(n_sets: Column, n_shingles: Column) -> Column:
+    return F.ceil(F.greatest(n_sets / SETS_PER_BLOCK, n_shingles / SHINGLES_PER_BLOCK))
+
+
+def _crowds(candidates: DataFrame) -> DataFrame:
+    """The sets in neighbourhoods of several blocks: the largest as their ``crowd``, and whether each ``votes``."""
+    seats = candidates.withColumn("crowd", F.explode("leaders"))
+    sizes = seats.groupBy("crowd").agg(
+        F.count("*").alias("n_sets"), _n_blocks(F.count("*"), F.sum("n_shingles")).alias("n_blocks")
+    )
+    crowded = measured_join(seats, sizes.where("n_sets > 1 AND n_blocks > 1"), ["crowd"])
+    chosen = crowded.groupBy(KEY, "node", "copies").agg(F.max(F.struct("n_sets", "n_blocks", "crowd")).alias("largest"))
+    one_in = F.greatest("largest.n_blocks", F.ceil(F.col("largest.n_sets") / _VOTERS))
+    votes = F.pmod(F.xxhash64("node"), one_in) == 0
+    return chosen.select(KEY, "node", "copies", "largest.crowd", votes.alias("votes"))
+
+
+def _layouts(seats: DataFrame) -> DataFrame:
+    """How to cut each neighbourhood that has pairs to compare.
+
+    Its largest clique is its ``core`` and fills ``n_core`` blocks. Its other sets fill ``n_rim`` blocks.
+    """
+    amounts = ["n_sets", "n_shingles"]
+    parts = seats.groupBy("leader", "clique").agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("n_shingles"))
+    core = F.max(F.when(F.col("clique").isNotNull(), F.struct(*amounts, "clique")))
+    sizes = parts.groupBy("leader").agg(core.alias("core"), *[F.sum(name).alias(name) for name in amounts])
+    in_core = [F.coalesce(f"core.{name}", F.lit(0)) for name in amounts]
+    on_rim = [F.col(name) - inner for name, inner in zip(amounts, in_core)]
+    blocks = _n_blocks(*in_core).alias("n_core"), _n_blocks(*on_rim).alias("n_rim")
+    return sizes.where("n_sets > 1").select("leader", F.col("core.clique").alias("core"), *blocks).where("n_rim > 0")
+
+
+def _seats(candidates: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each set's ``clique``, or itself if it has none, and its block in each neighbourhood.
+
+    A block is compared with the first ``n_others``. The rim comes first, so no two blocks of a core meet.
+    """
+    marked = candidates.join(cliques.selectExpr("node", "root AS clique"), "node", "left")
+    seats = marked.withColumn("leader", F.explode("leaders"))
+    in_core, draw, n_rim = F.col("clique") == F.col("core"), F.xxhash64("node"), F.col("n_rim")
+    seat = F.struct(
+        "leader",
+        F.when(in_core, n_rim + F.pmod(draw, "n_core")).otherwise(F.pmod(draw, n_rim)).alias("block"),
+        F.when(in_core, n_rim).otherwise(n_rim + F.col("n_core")).alias("n_others"),
+    )
+    seated = measured_join(seats, _layouts(seats), ["leader"]).withColumn("seat", seat)
+    per_set = seated.groupBy(KEY, "node", "copies", F.coalesce("clique", "node").alias("clique"))
+    return per_set.agg(F.collect_list("seat").alias("seats"))
+
+
+def _tiles(sets: DataFrame) -> DataFrame:
+    """Each seated set in every tile that its block is part of, with the rows of a tile adjacent."""
+    seated = sets.select("*", F.col("seats.leader").alias("leaders"), F.inline("seats"))
+    paired = seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_others") - 1)))
     tiled = paired.withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
     rows = tiled.select(*_TILE, *_Member._fields[1:])
-    return rows.repartition(shuffle_partitions(texts.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "node")
+    return rows.repartition(shuffle_partitions(sets.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "node")
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -137,14 +188,15 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _verify_tile(members: list[_Member], scheme: PartEnum) -> np.ndarray:
-    """A row for each linked set: its node, its root in the tile and its number of linked documents."""
+    """A row for each linked set: its node, its root in the tile and its linked documents outside its clique."""
     leader, low_block, high_block = members[0].tile
     sets = [np.frombuffer(member.shingles, np.uint64) for member in members]
     sizes = np.array([len(hashes) for hashes in sets])
-    block, node, copies = np.array([(member.block, member.node, member.copies) for member in members]).T
+    block, node, copies, clique = np.array([(each.block, each.node, each.copies, each.clique) for each in members]).T
 
-    linked = scheme.links(_overlaps(sets), sizes[:, None], sizes)
-    linked &= node[:, None] != node if low_block == high_block else block[:, None] != block
+    linked = scheme.links(_overlaps(sets), sizes[:, None], sizes) & (clique[:, None] != clique)
+    if low_block != high_block:
+        linked &= block[:, None] != block
     if linked.any():
         # Two sets may meet in several neighbourhoods. They count in the one with the least leader.
         earlier = [np.array([other for other in member.leaders if other < leader], np.int64) for member in members]
@@ -182,16 +234,17 @@ def _classes(docs: DataFrame, scheme: PartEnum) -> DataFrame:
     described = _describe(texts, scheme)
     equal = described.where("n_shingles > 0").groupBy(*_SET, "n_shingles")
     sets = materialize(equal.agg(F.min(KEY).alias(KEY), F.count("*").alias("copies")))
+    sets = sets.withColumn("node", F.col(f"{KEY}.doc_id"))
 
     neighbourhoods = _neighbourhoods(texts, sets.agg(F.sum("n_shingles")).first()[0] or 0, scheme)
     candidates = materialize(sets.join(neighbourhoods, "tag"))
-    links = _verify(_tiles(texts, _seats(candidates), scheme), scheme)
+    cliques = find_cliques(materialize(_with_shingles(texts, _crowds(candidates), scheme)), scheme.percent)
+    links = _verify(_tiles(_with_shingles(texts, _seats(candidates, cliques), scheme)), scheme).unionByName(cliques)
 
     roots = connected_components(links.select("node", "root"))
     linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node", "left")
     shared_sets = (
-        sets.withColumn("node", F.col(f"{KEY}.doc_id"))
-        .join(linked, "node", "left")
+        sets.join(linked, "node", "left")
         .selectExpr(*_SET, "coalesce(root, node) AS root", "coalesce(n_links, 0) + copies - 1 AS n_links")
         .where("n_links > 0")
     )

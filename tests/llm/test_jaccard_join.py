@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hearthcast.llm import jaccard_join, postings, queries
+from hearthcast.llm.cliques import is_near
 from hearthcast.llm.components import connected_components
 from hearthcast.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from hearthcast.llm.partenum import BAND_BITS, PartEnum, ShingleSets
@@ -75,6 +76,33 @@ def test_splitting_hot_signatures_and_neighbourhoods_changes_nothing(spark, as_i
     assert_rows(near_duplicate_classes(documents(spark, rows)), all_pairs(rows))
 
 
+@pytest.mark.parametrize("percent", [30, 80, 100])
+def test_sets_near_a_centre_link_even_if_they_differ_in_other_places(percent):
+    centre, others = np.arange(60, dtype=np.uint64), np.arange(100, 300, dtype=np.uint64)
+
+    def near(kept: np.ndarray, added: np.ndarray) -> list[set]:
+        variants = [np.append(kept[missing:], added[:extra]) for missing in range(30) for extra in range(80)]
+        return [set(hashes.tolist()) for hashes in variants if is_near(hashes, centre, percent)]
+
+    left, right = near(centre, others), near(centre[::-1], others[::-1])
+    assert min(100 * len(a & b) - percent * len(a | b) for a in left for b in right) == 0
+
+
+def test_a_crowd_of_close_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    tile_rows, verify = [], jaccard_join._verify
+
+    def counting(tiles, scheme):
+        tile_rows.append(tiles.count())
+        return verify(tiles, scheme)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    monkeypatch.setattr(jaccard_join, "SETS_PER_BLOCK", 10)
+    texts = [edited(prose("hot", 200), copy, 1 if copy % 50 else 4) for copy in range(300)]
+    rows = list(enumerate(texts + texts[:20]))
+    assert_rows(near_duplicate_classes(documents(spark, rows + rows[:9])), all_pairs(rows))
+    assert tile_rows[0] < 3 * len(texts)
+
+
 def test_sample_documents(spark, sample):
     assert_rows(queries.near_duplicates(spark, sample), all_pairs(sample_rows(sample, "documents")))
 
