@@ -151,10 +151,12 @@ def _seats(candidates: DataFrame, cliques: DataFrame) -> DataFrame:
     marked = candidates.join(cliques.selectExpr("node", "root AS clique"), "node", "left")
     seats = marked.withColumn("leader", F.explode("leaders"))
     in_core, draw, n_rim = F.col("clique") == F.col("core"), F.xxhash64("node"), F.col("n_rim")
+    n_blocks = n_rim + F.col("n_core")
     seat = F.struct(
         "leader",
+        n_blocks.alias("n_blocks"),
         F.when(in_core, n_rim + F.pmod(draw, "n_core")).otherwise(F.pmod(draw, n_rim)).alias("block"),
-        F.when(in_core, n_rim).otherwise(n_rim + F.col("n_core")).alias("n_others"),
+        F.when(in_core, n_rim).otherwise(n_blocks).alias("n_others"),
     )
     seated = measured_join(seats, _layouts(seats), ["leader"]).withColumn("seat", seat)
     per_set = seated.groupBy(KEY, "node", "copies", F.coalesce("clique", "node").alias("clique"))
@@ -162,12 +164,17 @@ def _seats(candidates: DataFrame, cliques: DataFrame) -> DataFrame:
 
 
 def _tiles(sets: DataFrame) -> DataFrame:
-    """Each seated set in every tile that its block is part of, with the rows of a tile adjacent."""
+    """Each seated set in every tile that its block is part of, with the rows of a tile adjacent.
+
+    A neighbourhood's tiles are dealt to the tasks in turn. Hashing would give some tasks several and others none.
+    """
     seated = sets.select("*", F.col("seats.leader").alias("leaders"), F.inline("seats"))
     paired = seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_others") - 1)))
     tiled = paired.withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-    rows = tiled.select(*_TILE, *_Member._fields[1:])
-    return rows.repartition(shuffle_partitions(sets.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "node")
+    turn = F.hash("leader") + F.expr("low_block * n_blocks - low_block * (low_block + 1) div 2 + high_block")
+    n_tasks = shuffle_partitions(sets.sparkSession)
+    rows = tiled.select(*_TILE, *_Member._fields[1:], F.pmod(turn, n_tasks).cast("int").alias("task"))
+    return rows.repartitionById(n_tasks, "task").drop("task").sortWithinPartitions(*_TILE, "node")
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
