@@ -3,6 +3,9 @@
 A posting says that an owner, such as a document, holds a key, such as a signature. There is
 about one for each word of a corpus, so they cross the shuffle as packed arrays, a row for each
 chunk and bucket. Only the few whose key is shared become rows of their own.
+
+A very large corpus has more buckets than a chunk has postings, which would leave one in each row.
+Its postings are therefore first gathered by ranges of buckets and packed again there, as in a radix sort.
 """
 
 import math
@@ -11,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,9 @@ from hearthcast.session import shuffle_partitions
 
 POSTINGS_PER_BUCKET = 500_000
 
+# With more buckets, a chunk's rows hold so few postings that a second shuffle of full rows costs less.
+MAX_DIRECT_BUCKETS = 40_000
+
 # A key with about this many postings is spread over all buckets instead of being sent to one.
 HOT_KEY_POSTINGS = 1_000
 
@@ -28,6 +35,7 @@ MAX_HOT_KEYS = 500_000
 PROBE_FRACTION = 0.01
 
 _PACKED = {"marks": np.uint32, "owners": np.int64, "values": np.int32}
+_RELAYED = _PACKED | {"buckets": np.uint32}
 
 
 class Postings(NamedTuple):
@@ -61,26 +69,57 @@ def _probe_hot_keys(rows: DataFrame, source: PostingSource) -> _HotKeys:
     return _HotKeys(*(column.to_numpy() for column in hot.toArrow().sort_by("key").columns))
 
 
-def _pack(postings: Postings, hot_keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """A row per bucket. A key travels as its bucket and a 32-bit mark; a hot one as its place in ``hot_keys``."""
+def _address(postings: Postings, hot_keys: np.ndarray, n_buckets: int) -> dict[str, np.ndarray]:
+    """A key travels as its bucket and a 32-bit mark; a hot one as its place in ``hot_keys``."""
     bucket = ((postings.key >> 32) * n_buckets >> 32).astype(np.min_scalar_type(2 * n_buckets))
     mark = postings.key.astype(np.uint32)
     if len(hot_keys):
         place = np.searchsorted(hot_keys[:-1], postings.key.view(np.int64))
         hot = np.flatnonzero(hot_keys[place] == postings.key.view(np.int64))
         bucket[hot], mark[hot] = n_buckets + scramble(postings.owner[hot]) % n_buckets, place[hot]
+    return {"marks": mark, "owners": postings.owner, "values": postings.value, "buckets": bucket}
 
+
+def _pack(postings: dict[str, np.ndarray], fields: dict[str, type], span: int = 1) -> pa.RecordBatch:
+    """A row for each range of ``span`` buckets, with the ``fields`` of its postings as packed arrays."""
+    bucket = postings["buckets"] // span
     order = np.argsort(bucket, kind="stable")
     first = np.flatnonzero(run_starts(bucket[order]))
     columns = {"bucket": bucket[order[first]].astype(np.int64)}
-    for (name, kind), values in zip(_PACKED.items(), (mark, postings.owner, postings.value)):
-        columns[name] = [piece.tobytes() for piece in np.split(values[order].astype(kind), first[1:])]
+    for name, kind in fields.items():
+        values = postings[name][order].astype(kind, copy=False)
+        bounds = (np.append(first, len(values)) * values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values)]
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(first), buffers)
     return pa.record_batch(columns)
 
 
+def _unpack(packed: pa.Table | pa.RecordBatch, fields: dict[str, type]) -> dict[str, np.ndarray]:
+    return {name: np.frombuffer(b"".join(packed[name].to_pylist()), kind) for name, kind in fields.items()}
+
+
+def _by_bucket(rows: DataFrame, source: PostingSource, hot: Broadcast, n_buckets: int) -> DataFrame:
+    """All postings, packed into rows of one ``bucket`` each."""
+    relayed = n_buckets > MAX_DIRECT_BUCKETS
+    fields, span = (_RELAYED, math.isqrt(n_buckets)) if relayed else (_PACKED, 1)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hot_keys = _HotKeys(*hot.value).key
+        return (_pack(_address(some, hot_keys, n_buckets), fields, span) for some in source(batches) if len(some.key))
+
+    def repacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pack(_unpack(batch, _RELAYED), _PACKED) for batch in batches)
+
+    ranges = rows.mapInArrow(packed, "bucket bigint, " + ", ".join(f"{name} binary" for name in fields))
+    if not relayed:
+        return ranges
+    gathered = ranges.repartition("bucket").sortWithinPartitions("bucket")
+    return gathered.mapInArrow(repacked, ranges.drop("buckets").schema)
+
+
 def _shared_in_bucket(packed: pa.Table, hot: _HotKeys, n_buckets: int) -> pa.Table:
     bucket = packed["bucket"][0].as_py()
-    mark, owner, value = (np.frombuffer(b"".join(packed[name].to_pylist()), kind) for name, kind in _PACKED.items())
+    mark, owner, value = _unpack(packed, _PACKED).values()
     if bucket < n_buckets:
         # Sorting marks with their row numbers attached is several times faster than an indirect sort.
         ranked = np.sort(mark.astype(np.uint64) << 32 | np.arange(len(mark), dtype=np.uint64))
@@ -114,12 +153,8 @@ def shared_postings(rows: DataFrame, source: PostingSource, n_postings: int) ->
     n_buckets = max(shuffle_partitions(spark), math.ceil(n_postings / POSTINGS_PER_BUCKET))
     hot = spark.sparkContext.broadcast(tuple(_probe_hot_keys(rows, source)))
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hot_keys = _HotKeys(*hot.value).key
-        return (_pack(postings, hot_keys, n_buckets) for postings in source(batches) if len(postings.key))
-
     def shared(bucket: pa.Table) -> pa.Table:
         return _shared_in_bucket(bucket, _HotKeys(*hot.value), n_buckets)
 
-    buckets = rows.mapInArrow(packed, "bucket bigint, marks binary, owners binary, values binary").groupBy("bucket")
+    buckets = _by_bucket(rows, source, hot, n_buckets).groupBy("bucket")
     return buckets.applyInArrow(shared, "key bigint, owner bigint, value int, holders bigint, leader bigint")
