@@ -1,5 +1,6 @@
 """Tokenising a corpus into bit-packed shards in the order of its ids, and reading them back."""
 
+import math
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -19,6 +20,9 @@ from hearthcast.llm.tokenising import Encoding
 from hearthcast.session import shuffle_partitions
 from hearthcast.storage import glob, qualified, write_table
 
+# Writers and readers hold a shard's index in memory, so by default a shard has about this many documents at most.
+DOCUMENTS_PER_SHARD = 250_000
+
 _CHUNK_BYTES = 1 << 20
 _IDS_PER_BATCH = 1 << 20
 
@@ -56,7 +60,7 @@ def write_tokens(
     ``folder`` must be new or empty, on a file system that both Spark and PyArrow reach. Each attempt of
     a task writes a file of its own, and only those in the Parquet table ``manifest`` count. That table
     is committed last, so a lost executor leaves no half-written corpus. ``n_shards`` defaults to the
-    number of shuffle partitions.
+    number of shuffle partitions, or as many more as ``DOCUMENTS_PER_SHARD`` takes.
 
     A null text is empty and gives just the end id. Rows without an id come last. Repeated rows are
     each written, and rows with the same id are ordered by their tokens. An empty table gives an
@@ -73,7 +77,8 @@ def write_tokens(
     id_type = np.min_scalar_type((1 << bits) - 1)
     documents.use_small_batches(docs.sparkSession)
     texts = docs.select(documents.doc_id(), documents.text())
-    cuts = _first_ids_of_shards(texts, n_shards or shuffle_partitions(spark))
+    n_shards = n_shards or max(shuffle_partitions(spark), math.ceil(texts.count() / DOCUMENTS_PER_SHARD))
+    cuts = _first_ids_of_shards(texts, n_shards)
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(location)

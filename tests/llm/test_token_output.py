@@ -87,6 +87,13 @@ def test_sample_documents_and_leftovers_of_a_lost_task(spark, sample, tmp_path):
     assert_rows(report, checksums(sample_rows(sample, "documents")))
 
 
+def test_more_documents_make_more_shards_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_output, "DOCUMENTS_PER_SHARD", 10)
+    rows = [(number, prose(number, 3)) for number in range(90)]
+    assert_rows(queries.export_tokens(documents(spark, rows), str(tmp_path)), checksums(rows))
+    assert_rows(spark.read.parquet(f"{tmp_path}/manifest").select("n_documents"), [(10,)] * 9)
+
+
 def test_words_that_share_a_hash_keep_their_own_ids(monkeypatch):
     monkeypatch.setattr(Words, "hashes", property(lambda words: np.zeros(len(words), np.uint64)))
     texts, encode = ["Two words,\nor Three.", ""], Encoding.from_file(tokenizer_path(), 1, by_word=True).encoder()
