@@ -9,6 +9,7 @@ most of one of that family's templates.
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,9 @@ _HELD_OUT_EVERY = 5
 _MIN_PARAGRAPHS_PER_FEATURE = 5
 _SIEVE_SIZE = 1 << 20
 _BACKGROUND_LINES = 3
+# A line of such a length that stops within a sentence was probably broken at a margin.
+_WRAPPED_BYTES = range(40, 121)
+_SENTENCE_ENDS = (b".", b"!", b"?")
 # Lines of a corpus that might be notices, and so are no safe examples of plain prose.
 _SUSPECT = r"(?i)licen[cs]|copyright|rights|rechte|droits|derechos|public domain|permi|redistribut|\bcc\b|gpl|©"
 
@@ -187,22 +191,45 @@ def starter_classifier(docs: DataFrame, background_documents: int = BACKGROUND_D
     return train_classifier(docs.sparkSession.createDataFrame(pa.table({"text": text, "family": family})))
 
 
+def _wrapped_paragraphs(lines: list[bytes], bounds: np.ndarray) -> list[range]:
+    """The runs of lines that continue each other. None crosses the ``bounds`` between texts."""
+    is_last = np.array([len(line) not in _WRAPPED_BYTES or line.rstrip().endswith(_SENTENCE_ENDS) for line in lines])
+    is_last[bounds[1:] - 1] = True
+    return [range(start, end) for start, end in pairwise([0, *np.flatnonzero(is_last) + 1]) if end - start > 1]
+
+
+def _notices(lines: list[bytes], bounds: np.ndarray, classifier: LicenseClassifier) -> list[tuple[int, dict]]:
+    """Each notice's first line and what it is, in order."""
+    notices, wrapped = dict(classifier.findings(lines)), _wrapped_paragraphs(lines, bounds)
+    for number, finding in classifier.findings([b" ".join(lines[run.start : run.stop]) for run in wrapped]):
+        parts = [line for line in wrapped[number] if line in notices]
+        is_list = len({notices[line]["family"] for line in parts if notices[line]["confirmed"]}) > 1
+        if finding["confirmed"] and not is_list:
+            for line in parts:
+                del notices[line]
+            notices[wrapped[number].start] = finding
+    return sorted(notices.items())
+
+
 def scan_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
-    """Classify every paragraph, that is every line, of each row's whole text, without a shuffle.
+    """Classify every paragraph of each row's whole text, without a shuffle.
+
+    Every line is a paragraph. Lines that were broken at a margin, as in the header of a source file, are
+    also read together. If that confirms a family they are one notice, unless they confirm several apart.
 
     A null text is empty. Repeated rows each come back, ids may be null, and other columns are ignored.
 
     Returns:
         ``doc_id``; ``license``, the likeliest confirmed family (the last by name on a tie), else
         ``unknown`` if there is any notice, else ``none``; all confirmed ``families``; and the ``findings``:
-        each notice's ``line`` from 0, ``family``, ``probability``, template ``similarity`` and ``confirmed``.
+        each notice's first ``line`` from 0, ``family``, ``probability``, template ``similarity`` and ``confirmed``.
     """
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             lines = [text.split(b"\n") for text in as_bytes(chunk["text"])]
             bounds, found = offsets([len(own) for own in lines]), [[] for _ in lines]
-            for number, finding in classifier.findings([line for own in lines for line in own]):
+            for number, finding in _notices([line for own in lines for line in own], bounds, classifier):
                 row = np.searchsorted(bounds, number, side="right") - 1
                 found[row].append({"line": number - bounds[row]} | finding)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "findings": pa.array(found, pa.list_(_FINDING))})

@@ -38,6 +38,24 @@ def test_wordings_that_training_did_not_see(spark, classifier):
     assert dict(zip(cases, (row[1] for row in sorted(rows_of(found))))) == cases
 
 
+def test_notices_that_are_broken_at_a_margin(spark, classifier):
+    first_half = "This library may be redistributed under the terms of the GNU Lesser"
+    second_half = "General Public License as published by the Free Software Foundation."
+    texts = [
+        "import os\r\n# Permission is hereby granted, free of charge, to any person\r\n"
+        "# obtaining a copy of this software and associated documentation\r\n"
+        '# files (the "Software"), to deal in the Software without restriction.',
+        f"/*\n * {first_half}\n * {second_half}\n */",
+        "- The parser is released under the MIT License\n- The icons are licensed under CC BY-SA 4.0",
+        first_half,
+        second_half,
+    ]
+    found = scan_licenses(documents(spark, enumerate(texts), 1).sortWithinPartitions("doc_id"), classifier)
+    # The halves name no family where they stand in two documents.
+    expected = [(0, ["mit"], [1]), (1, ["lgpl"], [1]), (2, ["cc-by-sa", "mit"], [0, 1])]
+    assert_rows(found.where("size(families) > 0").select("doc_id", "families", "findings.line"), expected)
+
+
 def test_a_family_counts_only_if_likely_and_confirmed(spark, classifier):
     docs = documents(spark, [(1, "Released under the MIT License.")])
     for change, family in (({"min_probability": 1}, "unknown"), ({"templates": {}}, "mit")):
