@@ -1,39 +1,72 @@
-"""Finding near copies that are all linked with each other, without comparing their pairs.
+"""Finding the near copies of a crowd that need no comparing with each other, at a cost in proportion to its size.
 
 Take any set of n shingles as a centre. Two sets that lack m1 and m2 of them, and have e1 and e2
 others, share at least n - m1 - m2 shingles and hold at most n + e1 + e2 together. So they reach the
-similarity t if each has m + t e <= (1 - t) n / 2, which takes one comparison for each set.
+similarity t if each has m + t e <= (1 - t) n / 2. Such sets are a clique, whose links can be counted.
 
-This holds for every centre. A poor one only leaves more sets to be compared in pairs.
+Where only the classes matter, a star will do: the sets that link with one member, its hub. They are
+in one class whether or not they link with each other, and they reach about twice as far as a clique.
+
+Both hold for every centre. A poor one only leaves more sets to be compared in pairs.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthcast.llm.partenum import PartEnum
 from hearthcast.operators.skew import measured_join
 from hearthcast.storage import materialize
 
+_COUNTS = ["common", "size", "centre_size"]
+
 
-def _centre(voters: pa.Table) -> pa.Table:
-    """The shingles that most of a crowd's voters hold."""
+def _majority(voters: pa.Table) -> pa.Table:
     hashes, votes = np.unique(np.frombuffer(b"".join(voters["shingles"].to_pylist()), np.uint64), return_counts=True)
     centre = hashes[2 * votes > len(voters)].tobytes()
     return pa.table({"crowd": voters["crowd"][:1], "centre": pa.array([centre], pa.binary())})
 
 
-def is_near(hashes: np.ndarray, centre: np.ndarray, percent: int) -> bool:
+def _centres(sets: DataFrame) -> DataFrame:
+    """For each ``crowd``, the shingles that most of its voters hold."""
+    voters = sets.where("votes").select("crowd", "shingles")
+    return voters.groupBy("crowd").applyInArrow(_majority, "crowd bigint, centre binary")
+
+
+def _compared(sets: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each set's ``_COUNTS`` against the ``centre`` of its crowd, in place of its shingles."""
+
+    def counts(*packed: bytes) -> tuple[int, int, int]:
+        hashes, centre = (np.frombuffer(own, np.uint64) for own in packed)
+        return len(np.intersect1d(hashes, centre, assume_unique=True)), len(hashes), len(centre)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            columns = zip(*map(counts, batch["shingles"].to_pylist(), batch["centre"].to_pylist()))
+            own = {name: batch[name] for name in ("crowd", "node", "copies")}
+            yield pa.record_batch(own | dict(zip(_COUNTS, columns)))
+
+    schema = ", ".join(f"{name} bigint" for name in ("crowd", "node", "copies", *_COUNTS))
+    return measured_join(sets, centres, ["crowd"]).mapInArrow(counted, schema)
+
+
+def _cores(members: DataFrame) -> DataFrame:
+    core = materialize(members.select("crowd", "node", "copies").distinct())
+    totals = core.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return materialize(measured_join(core, totals, ["crowd"]).selectExpr("node", "root", "total - copies AS n_links"))
+
+
+def is_near(common: Column | int, size: Column | int, centre_size: Column | int, percent: int) -> Column | bool:
     """Whether a set is so near the centre that it links with every other set that is."""
-    common = len(np.intersect1d(hashes, centre, assume_unique=True))
-    missing, extra = len(centre) - common, len(hashes) - common
-    return 2 * (100 * missing + percent * extra) <= (100 - percent) * len(centre)
+    missing, extra = centre_size - common, size - common
+    return 2 * (100 * missing + percent * extra) <= (100 - percent) * centre_size
 
 
-def find_cliques(sets: DataFrame, percent: int) -> DataFrame:
-    """At most one clique in each crowd, at a cost in proportion to the number of sets.
+def find_cliques(sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """At most one clique in each crowd.
 
     ``sets`` is a stored table of ``node``, its number of ``copies``, its packed ``shingles``, its one
     ``crowd``, and whether it is among the bounded number that ``votes`` on that crowd's centre.
@@ -42,16 +75,16 @@ def find_cliques(sets: DataFrame, percent: int) -> DataFrame:
         For each ``node`` in a clique, the clique's least node as ``root``, and ``n_links``, the copies
         of its other nodes.
     """
+    return _cores(_compared(sets, _centres(sets)).where(is_near(*map(F.col, _COUNTS), scheme.percent)))
 
-    def near_their_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch["shingles"].to_pylist(), batch["centre"].to_pylist())
-            near = [is_near(*(np.frombuffer(packed, np.uint64) for packed in pair), percent) for pair in pairs]
-            yield batch.select(["crowd", "node", "copies"]).filter(pa.array(near, pa.bool_()))
 
-    voters = sets.where("votes").select("crowd", "shingles")
-    centres = voters.groupBy("crowd").applyInArrow(_centre, "crowd bigint, centre binary")
-    with_centre = measured_join(sets, centres, ["crowd"])
-    near = materialize(with_centre.mapInArrow(near_their_centre, "crowd bigint, node bigint, copies bigint").distinct())
-    totals = near.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
-    return materialize(measured_join(near, totals, ["crowd"]).selectExpr("node", "root", "total - copies AS n_links"))
+def find_stars(sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Like ``find_cliques``, for the star around the set that is most like each crowd's centre.
+
+    Here ``n_links`` also counts the documents that a node reaches only through the hub.
+    """
+    likeness = F.struct(F.expr("common / (size + centre_size - common)"), "node")
+    nearest = _compared(sets, _centres(sets)).groupBy("crowd").agg(F.max_by("node", likeness).alias("node"))
+    hubs = measured_join(sets, nearest.select("node"), ["node"], "left_semi", hot_keys=False)
+    centres = hubs.groupBy("crowd").agg(F.first("shingles").alias("centre"))
+    return _cores(_compared(sets, centres).where(scheme.links(*map(F.col, _COUNTS))))

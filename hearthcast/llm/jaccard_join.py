@@ -5,15 +5,16 @@
 3. A set keeps its rarest shared signatures, as few as still guarantee every link. Signatures with
    the same least holder form one neighbourhood, whose members are each other's candidates.
 4. In a crowded neighbourhood, the sets near its centre form a clique. Their links are counted
-   without comparing them, so a large group of close copies costs only its size.
+   without comparing them, so a large group of close copies costs only its size. The filter needs no
+   counts, and takes the wider star of all sets that link with the most central one.
 5. The other candidates are cut into tiles of bounded size, in which the true overlaps are counted.
    A tile returns link counts and a spanning forest, never its pairs.
-6. The cliques and the forests are merged into connected components.
+6. These cores and the forests are merged into connected components.
 
 Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm import documents
 from hearthcast.llm.arrays import as_bytes, chunks, first_sightings, offsets, owners, run_starts
-from hearthcast.llm.cliques import find_cliques
+from hearthcast.llm.cliques import find_cliques, find_stars
 from hearthcast.llm.components import connected_components, least_reachable
 from hearthcast.llm.documents import KEY, KEY_TYPE
 from hearthcast.llm.partenum import BAND_BITS, PartEnum, ShingleSets
@@ -234,8 +235,11 @@ def _verify(tiles: DataFrame, scheme: PartEnum) -> DataFrame:
     return materialize(tiles.mapInArrow(verified, ", ".join(f"{name} bigint" for name in names)))
 
 
-def _classes(docs: DataFrame, scheme: PartEnum) -> DataFrame:
-    """``near_duplicate_classes``, with each document's ``KEY`` and ``n_rows`` in place of its id."""
+def _classes(docs: DataFrame, scheme: PartEnum, find_cores: Callable[[DataFrame, PartEnum], DataFrame]) -> DataFrame:
+    """``near_duplicate_classes``, with each document's ``KEY`` and ``n_rows`` in place of its id.
+
+    What ``find_cores`` finds is treated as a clique, so ``n_links`` is exact only if it is one.
+    """
     documents.use_small_batches(docs.sparkSession)
     texts = docs.where(documents.doc_id().isNotNull()).select(documents.key(), documents.text())
     described = _describe(texts, scheme)
@@ -245,7 +249,7 @@ def _classes(docs: DataFrame, scheme: PartEnum) -> DataFrame:
 
     neighbourhoods = _neighbourhoods(texts, sets.agg(F.sum("n_shingles")).first()[0] or 0, scheme)
     candidates = materialize(sets.join(neighbourhoods, "tag"))
-    cliques = find_cliques(materialize(_with_shingles(texts, _crowds(candidates), scheme)), scheme.percent)
+    cliques = find_cores(materialize(_with_shingles(texts, _crowds(candidates), scheme)), scheme)
     links = _verify(_tiles(_with_shingles(texts, _seats(candidates, cliques), scheme)), scheme).unionByName(cliques)
 
     roots = connected_components(links.select("node", "root"))
@@ -271,7 +275,7 @@ def near_duplicate_classes(docs: DataFrame, scheme: PartEnum = PartEnum()) -> Da
         One row per document: ``doc_id``; ``n_shingles``; ``component_id``, the least id in its
         class; and ``n_links``, the number of other documents that it is directly linked with.
     """
-    return _classes(docs, scheme).select(f"{KEY}.doc_id", "n_shingles", "component_id", "n_links")
+    return _classes(docs, scheme, find_cliques).select(f"{KEY}.doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
@@ -279,7 +283,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> Data
 
     Rows without an id or without words link with nothing, and so they stay.
     """
-    classes = _classes(docs, scheme).withColumn("doc_id", F.col(f"{KEY}.doc_id"))
+    classes = _classes(docs, scheme, find_stars).withColumn("doc_id", F.col(f"{KEY}.doc_id"))
     affected = materialize(classes.where("component_id != doc_id OR n_rows > 1").select(KEY, "doc_id", "component_id"))
     rows = documents.boxed(docs, documents.doc_id())
     kept = measured_join(rows, affected.select("doc_id"), ["doc_id"], "left_anti", hot_keys=False).select("row")

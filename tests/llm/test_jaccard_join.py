@@ -82,27 +82,51 @@ def test_sets_near_a_centre_link_even_if_they_differ_in_other_places(percent):
 
     def near(kept: np.ndarray, added: np.ndarray) -> list[set]:
         variants = [np.append(kept[missing:], added[:extra]) for missing in range(30) for extra in range(80)]
-        return [set(hashes.tolist()) for hashes in variants if is_near(hashes, centre, percent)]
+        return [set(own.tolist()) for own in variants if is_near(np.isin(own, centre).sum(), len(own), 60, percent)]
 
     left, right = near(centre, others), near(centre[::-1], others[::-1])
     assert min(100 * len(a & b) - percent * len(a | b) for a in left for b in right) == 0
 
 
-def test_a_crowd_of_close_copies_is_not_compared_in_pairs(spark, monkeypatch):
-    tile_rows, verify = [], jaccard_join._verify
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """How many rows each join sends to its tiles, with ten sets in a block."""
+    counts, verify = [], jaccard_join._verify
 
     def counting(tiles, scheme):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return verify(tiles, scheme)
 
     monkeypatch.setattr(jaccard_join, "_verify", counting)
     monkeypatch.setattr(jaccard_join, "SETS_PER_BLOCK", 10)
+    return counts
+
+
+def least_of_each_class(rows: list[tuple]) -> list[tuple]:
+    return [(doc_id,) for doc_id, _, component_id, _ in all_pairs(rows) if doc_id == component_id]
+
+
+def test_a_crowd_of_close_copies_is_not_compared_in_pairs(spark, tile_rows):
     texts = [edited(prose("hot", 200), copy, 1 if copy % 50 else 4) for copy in range(300)]
     rows = list(enumerate(texts + texts[:20]))
     assert_rows(near_duplicate_classes(documents(spark, rows + rows[:9])), all_pairs(rows))
     assert tile_rows[0] < 3 * len(texts)
 
 
+def test_the_filter_does_not_pair_copies_that_link_only_through_their_original(spark, tile_rows):
+    original = prose("hot", 200)
+    rows = list(enumerate([*(edited(original, copy, 4 if copy % 50 else 8) for copy in range(300)), original]))
+    assert_rows(drop_near_duplicates(documents(spark, rows + rows[-9:])).select("doc_id"), least_of_each_class(rows))
+    assert tile_rows[0] < 3 * len(rows)
+
+
+def test_the_filter_follows_links_beyond_a_star(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SETS_PER_BLOCK", 4)
+    monkeypatch.setattr("hearthcast.operators.skew.BROADCAST_BYTES", 0)
+    rows = families() + [(10_000 + copy, edited(prose("hot", 90), copy % 20, copy // 20)) for copy in range(140)]
+    assert_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id"), least_of_each_class(rows))
+
+
 def test_sample_documents(spark, sample):
     assert_rows(queries.near_duplicates(spark, sample), all_pairs(sample_rows(sample, "documents")))
 
