@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 from operator import attrgetter
 from typing import NamedTuple, Self
 
@@ -18,6 +18,19 @@ _EMPTY_TAGS = frozenset(["hr"])
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _CLOSED_BY |= {"tr": {"tr"}, "p": _BLOCK_TAGS - {"button", "label"}}
 
+# A heading such as "3 comments" opens a section of its own, which the next heading of its rank or above closes.
+_HEADINGS = ["h1", "h2", "h3", "h4", "h5", "h6"]
+_CLOSED_BY |= {f"under {tag}": set(_HEADINGS[: rank + 1]) for rank, tag in enumerate(_HEADINGS)}
+_SECTION_TITLE = re.compile(
+    r"[\W\d]*+(?:(?P<comments>(?:(?:reader|user|no|one) )?(?:comments?|replies|kommentare|commentaires|comentarios)"
+    r"|leave a (?:reply|comment))|(?P<related>(?:related|more|popular|recent) (?:articles|posts|stories|news)"
+    r"|you m(?:ay|ight) also like))[\W\d]*",
+    re.IGNORECASE,
+)
+
+# Inline elements whose text is left out, without parting the block around them, if they are adverts or hidden.
+_INLINE_TAGS = frozenset("a b em font i ins small span strong sup".split())
+
 # Containers that structure a text rather than hold one.
 _PARTS_OF_TEXT = frozenset("blockquote dl figure ol section table tbody tr ul".split())
 
@@ -31,19 +44,27 @@ _HINT_WORDS = {
     "aside": "aside sidebar side rail widget complementary related recommended popular trending share social tags",
     "byline": "byline meta author",
     "notice": "cookie cookies consent gdpr notice alert banner modal popup dialog overlay disclaimer paywall",
-    "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion",
+    "advert": "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo promotion",
     "form": "form button label fieldset search login signup subscribe newsletter",
-    "comment": "comment comments commentlist reply replies respond responses discussion feedback",
+    "comment": "comment comments reply replies respond responses discussion disqus feedback",
 }
 _HINTS = {word: hint for hint, words in _HINT_WORDS.items() for word in words.split()}
 BOILERPLATE_HINTS = frozenset(_HINT_WORDS) - {"article", "content"}
 
+# A hint word, which may be written in one with a place or a container, as in "leftsidebar" and "adbox".
+_HINT_WORD = re.compile(
+    rf"(?:top|bottom|left|right|site|page|main|post|user|reader)??({'|'.join(_HINTS)})"
+    r"(?:area|bar|block|box|container|list|section|slot|unit|wrap|wrapper)?"
+)
+# Names that give a state or a topic and not a purpose, as "has-sidebar", "comments-open" and "tag-social" do.
+_STATE_NAME = re.compile(r"(?i)(?:has|no|is|with|without|tag|category)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # A comment; an element whose content is never shown as text; a tag; or a declaration.
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    rf"|(script|style|title|noscript|template|textarea|select|svg|iframe)(?=[\s>]){_ATTRIBUTES}(?<!/)>"
-    r".*?(?:</\1\s*>|\Z)"
+    r"|(script|style|title|noscript|template|textarea|select|svg|iframe|video|audio|canvas|object)"
+    rf"(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
     r"|[!?][^>]*+>?)",
     re.IGNORECASE | re.DOTALL,
@@ -63,6 +84,24 @@ _STOCK_PHRASE_CHARS = 200
 N_RELATIONS = 4
 
 _BLOCKS_PER_FORM = 5
+_PROSE_CHARS = 80
+_OPENING_BLOCKS = 10
+
+
+def _own_hints(tag: str, attributes: str) -> set[str]:
+    """What an element's tag and names say that it is for."""
+    if not attributes and "-" not in tag:
+        return {_HINTS[tag]} if tag in _HINTS else set()
+    names = [name.strip("\"'") for value in _NAMING.findall(attributes) for name in value.split()]
+    words = _NAME_WORD.findall(" ".join([tag, *filterfalse(_STATE_NAME.fullmatch, names)]))
+    hints = {_HINTS[found[1]] for word in words if (found := _HINT_WORD.fullmatch(word.lower()))}
+    return hints | {"notice"} if _HIDING.search(attributes) else hints
+
+
+def _is_muted(tag: str, attributes: str) -> bool:
+    if tag not in _INLINE_TAGS or not attributes or attributes.endswith("/"):
+        return False
+    return bool(_HIDING.search(attributes)) or "advert" in _own_hints(tag, attributes)
 
 
 @dataclass(eq=False, slots=True)
@@ -83,13 +122,8 @@ class Element:
     region: Self | None
 
     def child(self, tag: str, attributes: str) -> Self:
-        own = {_HINTS[tag]} if tag in _HINTS else set()
-        # The classes of a page's body describe its whole layout, as in "has-sidebar".
-        if attributes and tag != "body":
-            names = map(str.lower, _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))))
-            own.update(_HINTS[name] for name in names if name in _HINTS)
-            if _HIDING.search(attributes):
-                own.add("notice")
+        # The classes of a page's body describe its whole layout, as in "left-sidebar".
+        own = _own_hints(tag, attributes) if tag != "body" else set()
         element = Element(tag, attributes, self, self.depth + 1, self.hints, self.nearest, self.region)
         if own:
             element.hints, element.nearest, element.region = self.hints | own, frozenset(own), element
@@ -101,6 +135,20 @@ class Element:
             own, other = (own.parent, other) if own.depth > other.depth else (own, other.parent)
         return own
 
+    def regions(self) -> set[tuple[str, str]]:
+        """The tag and attributes of every element that it has a hint from."""
+        found, region = set(), self.region
+        while region:
+            found.add((region.tag, region.attributes))
+            region = region.parent.region
+        return found
+
+    def boilerplate_hints(self, wrappers: set[tuple[str, str]]) -> frozenset[str]:
+        """Those of its ``region``, unless that is marked up like one of the article's ``wrappers``."""
+        if self.region and (self.region.tag, self.region.attributes) in wrappers:
+            return frozenset()
+        return self.nearest & BOILERPLATE_HINTS
+
     def lies_in(self, container: Self | None, levels: int) -> bool:
         ancestor = self
         while levels and ancestor is not container:
@@ -116,15 +164,22 @@ class Block(NamedTuple):
     element: Element
 
 
+def _in_its_section(element: Element, text: str) -> Element:
+    """The element, moved into a section of its own if it is a heading that announces boilerplate."""
+    if element.tag in _HEADINGS[1:] and (title := _SECTION_TITLE.fullmatch(text)):
+        return element.parent.child(f"under {element.tag}", f"class={title.lastgroup}").child(element.tag, "")
+    return element
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """A page's blocks in order, with references decoded and white space collapsed. Broken markup is forgiven."""
-    element = root = Element("", "", None, 0, frozenset(), frozenset(), None)
+    element = root = Element("body", "", None, 0, frozenset(), frozenset(), None)
     root.parent = root
-    blocks, pieces, link_chars, in_link, open_tags = [], [], 0, False, Counter()
+    blocks, pieces, link_chars, in_link, open_tags, muted = [], [], 0, False, Counter(), []
     parts = _MARKUP.split(html.removeprefix("\ufeff")) + [None, "", "hr", ""]
 
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
-        if text:
+        if text and not muted:
             pieces.append(unescape(text))
             link_chars += in_link and len(text)
         tag = tag and tag.lower()
@@ -132,12 +187,18 @@ def leaf_blocks(html: str) -> list[Block]:
             in_link = not closing and "href" in attributes.lower()
         elif tag == "br":
             pieces.append(" ")
-        if tag not in _BLOCK_TAGS:
+        # A custom element is a block if its name tells its purpose, as that of <cookie-banner> does.
+        if tag not in _BLOCK_TAGS and not (tag and "-" in tag and _own_hints(tag, "") & BOILERPLATE_HINTS):
+            if muted and tag == muted[0]:
+                muted[-1:] = [] if closing else [tag, tag]
+            elif not muted and not closing and _is_muted(tag, attributes):
+                muted = [tag]
             continue
 
-        if pieces and (words := "".join(pieces).split()):
-            blocks.append(Block(" ".join(words), link_chars, element))
-        pieces, link_chars = [], 0
+        if pieces and (wording := " ".join("".join(pieces).split())):
+            element = _in_its_section(element, wording)
+            blocks.append(Block(wording, link_chars, element))
+        pieces, link_chars, muted = [], 0, []
         if closing and open_tags[tag]:
             in_link, n_left = False, open_tags[tag] - 1
             while open_tags[tag] > n_left:
@@ -153,27 +214,42 @@ def leaf_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _body(blocks: list[Block], joints: list[Element]) -> Element | None:
+def _wrappers(blocks: list[Block]) -> set[tuple[str, str]]:
+    """Regions that hold the article in spite of their hints, as page builders and some frameworks write them.
+
+    These are a form around the whole page and, where no main heading is free of hints, what holds the
+    first one together with two paragraphs of prose soon after it.
+    """
+    all_in_form = len(blocks) > _BLOCKS_PER_FORM and all("form" in block.element.hints for block in blocks)
+    wrappers = blocks[0].element.common_ancestor(blocks[-1].element).regions() if all_in_form else set()
+    openings = [blocks[at : at + _OPENING_BLOCKS] for at, block in enumerate(blocks) if block.element.tag == "h1"]
+    if all(title.element.hints & BOILERPLATE_HINTS for title, *_ in openings):
+        for title, *lead in openings:
+            prose = [block.element for block in lead if len(block.text) - block.link_chars >= _PROSE_CHARS]
+            holder = title.element.common_ancestor(prose[1]) if len(prose) > 1 else None
+            if holder and holder.region and "header" not in holder.hints:
+                return wrappers | holder.regions()
+    return wrappers
+
+
+def _body(blocks: list[Block], joints: list[Element], wrappers: set[tuple[str, str]]) -> Element | None:
     """The container with most plain text outside anything hinted to be boilerplate.
 
     ``joints`` has the common ancestor of each two neighbouring blocks. Text counts for more within an
-    article element, and where it is the first after a main heading.
+    article element, and where it is the first after the last main heading, as a site's name comes earlier.
     """
-    # Some frameworks put the whole page into one form.
-    all_in_form = len(blocks) > _BLOCKS_PER_FORM and all("form" in block.element.hints for block in blocks)
-    excluding = BOILERPLATE_HINTS - {"form"} if all_in_form else BOILERPLATE_HINTS
-    mass, titled, after_title = Counter(), set(), False
+    mass, titled, after_title = Counter(), None, False
     for number, (text, link_chars, element) in enumerate(blocks):
-        if excluding.isdisjoint(element.nearest) and "comment" not in element.hints:
+        if not element.boilerplate_hints(wrappers) and "comment" not in element.hints:
             shared = [*joints[max(number - 1, 0) : number + 1], *filter(None, [element.region])]
             holder = max(shared, key=attrgetter("depth"), default=element)
             while holder.tag in _PARTS_OF_TEXT and holder.region is not holder and holder.parent.tag != "body":
                 holder = holder.parent
             mass[holder] += max(len(text) - link_chars, 0) * (4 if "article" in element.hints else 1)
             if after_title and element.tag != "h1":
-                titled.add(holder)
+                titled = holder
             after_title = element.tag == "h1"
-    return max(mass, key=lambda holder: mass[holder] * (5 if holder in titled else 1), default=None)
+    return max(mass, key=lambda holder: mass[holder] * (5 if holder is titled else 1), default=None)
 
 
 def describe(blocks: list[Block]) -> tuple[list[tuple], list[int]]:
@@ -184,18 +260,23 @@ def describe(blocks: list[Block]) -> tuple[list[tuple], list[int]]:
         distance = max(before.depth + after.depth - 2 * joint.depth - 2, 0)
         relations.append(min(distance, 2) if before.region is after.region else 3)
 
-    body = _body(blocks, joints)
+    body = _body(blocks, joints, _wrappers(blocks))
     # Hints that the body itself inherits come from a wrapper around the whole page.
-    wrapping = body.hints & BOILERPLATE_HINTS if body else frozenset()
+    wrapping, wrappers = (body.hints & BOILERPLATE_HINTS, body.regions()) if body else (frozenset(), set())
+    # A body that holds the main heading is mostly the whole article. Another may well go on beside itself.
+    is_whole = any(block.element.tag == "h1" and block.element.lies_in(body, 5) for block in blocks)
     has_article, traits, side = any("article" in block.element.hints for block in blocks), [], "above"
     for text, link_chars, element in blocks:
         if element.lies_in(body, 5):
             place, side = "body", "below"
+        elif body and element.lies_in(body.parent, 2):
+            place = "beside" if is_whole else side
         else:
-            place = side if body and element.lies_in(body.parent, 2) else "far"
+            place = "far"
+        hints = element.hints - wrapping | element.boilerplate_hints(wrappers)
         stock = len(text) <= _STOCK_PHRASE_CHARS and bool(_STOCK_PHRASE.search(text.lower()))
         shape = (min(len(text).bit_length(), 9), min(3 * link_chars // len(text), 2), text[-1] in ".!?", stock)
-        traits.append((element.tag, element.parent.tag, element.hints - wrapping, has_article, place, *shape))
+        traits.append((element.tag, element.parent.tag, hints, has_article, place, *shape))
     return traits, relations
 
 
@@ -207,6 +288,7 @@ def features(traits: tuple) -> list[str]:
     return [
         *(f"under={hint}" for hint in sorted(hints)),
         *(f"under={hint},{zone},{tag}" for hint in hints & {"header"}),
+        *(f"under={hint},content={'content' in hints},{tag}" for hint in hints & {"header"}),
         f"setting={setting}",
         f"tag={tag}",
         f"tag={tag},{place}",

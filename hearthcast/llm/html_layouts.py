@@ -16,6 +16,7 @@ _WRAPPERS = {
     "article": ["article", "article", "main", 'div role="main"', 'div class="post"', 'div id="content"', "div", "td"],
     "page": ["div", "div", "section", "main", 'div class="content"', 'div class="with-sidebar"'],
 }
+_TITLES = {"comments": ["Comments", "3 replies"], "aside": ["Related posts", "More stories"]}
 _STOCK_WORDS = ["We use cookies ", "Subscribe ", "Advertisement ", "Sign up ", "Share "]
 
 
@@ -29,12 +30,15 @@ class _Page:
     def __init__(self, seed: int):
         self._random = random.Random(seed)
         self._pick = self._random.choice
-        self._anonymous = self._random.random() < 0.3
+        self._anonymous = self._random.random() < 0.25
+        self._partly_anonymous = self._random.random() < 0.3
+        self._in_article = False
         self.main_text = []
 
     def _opening(self, part: str) -> str:
-        """A start tag for a part of the page. On some pages, none says what it is for."""
-        if self._anonymous and part != "form":
+        """A start tag for a part of the page. On some pages, few or none say what they are for."""
+        by_chance = self._partly_anonymous and not self._in_article and self._random.random() < 0.5
+        if (self._anonymous or by_chance) and part != "form":
             return self._pick(["div", f'div class="c{self._random.randrange(99)}"'])
         return self._pick(_WRAPPERS[part])
 
@@ -66,7 +70,8 @@ class _Page:
         return _wrap(opening, self._some(lambda: _wrap(self._pick(["h4", "div", "p"]), self._words(1, 3)), 0, 1), text)
 
     def _boilerplate(self, part: str) -> str:
-        heading = self._some(lambda: _wrap(self._pick(["h2", "h3"]), self._words(1, 4)), 0, 1)
+        title = self._pick([self._words(1, 4), *_TITLES.get(part, [])])
+        heading = self._some(lambda: _wrap(self._pick(["h2", "h3"]), title), 0, 1)
         prose = self._pick([self._sentences(0.4), self._some(lambda: _wrap("p", self._sentences(0.4)), 1, 3)])
         inner = {
             "header": lambda: _wrap(self._pick(["h1", "div"]), self._words(1, 4)) + self._some(lambda: prose, 0, 1),
@@ -103,16 +108,23 @@ class _Page:
         return self._random.choices(kinds, [14, 2, 1, 1, 1, 1, 0.6, 0 if self._anonymous else 2.5])[0]()
 
     def _article(self) -> str:
+        self._in_article = True
         opening = self._opening("article")
         title = self._kept(self._pick(["h1", "h1", "h1", "h2"]), self._words(1, 12))
         title += self._pick([_wrap('p class="byline"', self._words(2, 5)), "", "", ""])
         if opening in ("article", "main") and self._random.random() < 0.3:
             title = _wrap("header", title)
+        elif not self._anonymous and self._random.random() < 0.2:
+            title = _wrap(self._pick(['div class="post-header"', 'header class="entry-header"']), title)
         paragraph = self._pick(["p", "p", "p", "p", "div", "div p"])
         body = self._kept(paragraph, self._words(20, 80) + ".") + self._some(lambda: self._passage(paragraph), 1, 10)
         if self._random.random() < 0.3:
             body = _wrap(self._pick(['div class="entry-content"', "div", "section"]), body)
-        return _wrap(opening, title, body, self._maybe(0 if self._anonymous else 0.15, "footer", "comments"))
+        article = title + body + self._maybe(0 if self._anonymous else 0.15, "footer", "comments")
+        self._in_article = False
+        # Where every other part is named, the article can do without an element of its own.
+        is_bare = not self._anonymous and not self._partly_anonymous and self._random.random() < 0.15
+        return article if is_bare else _wrap(opening, article)
 
     def html(self) -> str:
         above = self._maybe(0.6, "header", "menu") + self._maybe(0.3, "notice", "advert")

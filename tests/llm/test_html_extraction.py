@@ -39,8 +39,9 @@ def extracted(spark, model: ChainModel, pages: list[str | None]) -> list[str]:
         ("<div title='a > b' data-x=\"<p>\">1 < 2</div></p></table>3<svg/>4", ["1 < 2", "34"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<!-- never closed <p>e", ["a", "b", "c", "d"]),
         ("<div>" * 50_000 + "deep" + "<a " * 50_000, ["deep"]),
+        ("<p>a <span hidden>x<span>y</span>z</span>b<video>n</video><img class=ad> c<i class=ad>x<p>d", ["a b c", "d"]),
     ],
-    ids=["inline", "unseen", "brackets", "unclosed", "hostile"],
+    ids=["inline", "unseen", "brackets", "unclosed", "hostile", "muted"],
 )
 def test_leaf_blocks(markup, texts):
     assert [block.text for block in leaf_blocks(markup)] == texts
@@ -86,6 +87,28 @@ def test_layouts_written_by_hand(spark, model):
     assert extracted(spark, model, pages) == [f"Title\n{FIRST}\nYes.\nPart two\none\ntwo\n{SECOND}"] * len(pages)
 
 
+def test_names_that_mislead_and_parts_without_names(spark, model):
+    article, top, bottom = f"<h1>Title</h1>{BODY}", f"<nav>{MENU}</nav>", f"<footer><p>{NOISE}</footer>"
+    middles = [
+        article,
+        f"<article class='post category-social tag-search has-comments'>{article}</article>",
+        f"<div class='comments-open'><main class='no-sidebar'>{article}</main></div>",
+        f"<div class='content-sidebar-wrap'><div>{article}</div><div class='sidebar'><p>{NOISE}</div></div>",
+        f"<div class='post'><div class='post-header'><h1>Title</h1></div><div class='post-body'>{BODY}</div></div>",
+        f"<div id='maincontent'>{article}<div class='adbox'>{NOISE}</div></div><div id='leftsidebar'>{NOISE}</div>",
+        f"<cookie-bar>{NOISE}</cookie-bar><article>{article}<amp-ad>{NOISE}</amp-ad><ins class=ad>Go</ins></article>",
+        f"<article>{article}<h2>Comments (2)</h2><p>{NOISE}<h4>Guest</h4><p>{NOISE}</article>",
+        f"<main><article>{article}</article><div><p>{NOISE}<p>{NOISE}<p>{NOISE}</div></main>",
+    ]
+    found = extracted(spark, model, [top + middle + bottom for middle in middles])
+    assert found == [f"Title\n{FIRST}\nYes.\nPart two\none\ntwo\n{SECOND}"] * len(middles)
+
+
+def test_an_article_in_a_page_builders_widget(spark, model):
+    page = f"<nav>{MENU}</nav><main><div class='widget-container'><h1>Title</h1><p>{FIRST}<p>{SECOND}</div></main>"
+    assert extracted(spark, model, [page]) == [f"Title\n{FIRST}\n{SECOND}"]
+
+
 def test_labels_decide_what_is_learnt(spark):
     layout = "<article><p>{}</article><aside><p>{}</aside>"
     labelled = [(layout.format(prose(seed, 30), prose(-seed, 9)), prose(-seed, 9)) for seed in range(1, 9)]
