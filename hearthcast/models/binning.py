@@ -7,15 +7,14 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.serializers import BatchedSerializer, CPickleSerializer
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hearthcast.models.effects import AREA_EFFECT, TYPE_EFFECT, CategoryEffects, type_effect
 from hearthcast.models.ensemble import feature_array
 from hearthcast.models.tree_arrays import Block
-from hearthcast.models.tree_growth import BinnedRows
+from hearthcast.models.tree_growth import BinnedRows, cached, task_count
 from hearthcast.operators.skew import COPIES, collect_vocabulary, copies
 from hearthcast.schema import AREA, INFORMATION, KEY, PRICE, RESPONSE
 from hearthcast.session import side_by_side
@@ -35,11 +34,6 @@ _LEAST_ROWS_PER_PARTITION = 25_000
 _BATCHES_PER_BLOCK = 16
 
 
-def cached(items: RDD) -> RDD:
-    """Cache large items one by one. Two such caches can be zipped without being copied first."""
-    return items._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _mean_in_other_folds() -> Column:
     """The area's mean response without the row's own fold, and so without its own label."""
     area = Window.partitionBy(AREA)
@@ -70,7 +64,7 @@ def _bin_edges(rows: DataFrame, names: Sequence[str]) -> list[np.ndarray]:
     return [np.sort(edges.get(number, [])) for number in range(len(names))]
 
 
-def _to_blocks(rows: DataFrame, edges: list[np.ndarray]) -> RDD:
+def _to_blocks(rows: DataFrame, edges: list[np.ndarray], n_tasks: int) -> RDD:
     """Bin rows and pack them, so that they cross into Python as a few byte strings."""
     kinds = np.min_scalar_type(max(map(len, edges))), float, float, np.uint64
 
@@ -88,7 +82,9 @@ def _to_blocks(rows: DataFrame, edges: list[np.ndarray]) -> RDD:
 
     # A block that is lost must come back in the same order, to match the weights that boosting has saved.
     in_order = rows.sortWithinPartitions("key")
-    return in_order.mapInArrow(pack, ", ".join(f"{name} binary" for name in Block._fields)).rdd.map(unpack)
+    blocks = in_order.mapInArrow(pack, ", ".join(f"{name} binary" for name in Block._fields))
+    # Partitions merge only once they are packed, so that the sort of the wide rows stays small.
+    return blocks.coalesce(n_tasks).rdd.map(unpack)
 
 
 @contextmanager
@@ -123,7 +119,8 @@ def binned_rows(examples: DataFrame, features: Sequence[str]) -> Iterator[Binned
         lambda: [*_bin_edges(values, [*features, AREA]), np.unique(list(type_effects.values()))],
         lambda: materialize(rows.groupBy(AREA).agg((total / count - mean).alias(AREA_EFFECT))),
     )
-    blocks = cached(_to_blocks(values.coalesce(max(math.ceil(n_distinct / _LEAST_ROWS_PER_PARTITION), 2)), edges))
+    values = values.coalesce(max(math.ceil(n_distinct / _LEAST_ROWS_PER_PARTITION), 2))
+    blocks = cached(_to_blocks(values, edges, task_count(rows.sparkSession.sparkContext, n_distinct)))
     try:
         yield BinnedRows(blocks, tuple(features), CategoryEffects(areas, type_effects), edges, n_rows, labels)
     finally:

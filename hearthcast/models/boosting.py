@@ -14,10 +14,9 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.models.binning import cached
 from hearthcast.models.ensemble import TreeEnsemble
 from hearthcast.models.tree_arrays import NOISE, Block, empty_trees, predict
-from hearthcast.models.tree_growth import BinnedRows, Seed
+from hearthcast.models.tree_growth import BinnedRows, Seed, cached
 from hearthcast.storage import checkpoint, materialize
 
 N_ROUNDS = 50

@@ -23,6 +23,15 @@ NOISE = 1e-9
 
 # Above this mean, a Poisson count is drawn from the normal distribution that it approaches.
 _NORMAL_FROM = 50
+# Counts up to this are tested for in all rows at once; the few greater ones are followed up.
+_COMMON_COUNTS = 4
+
+# Trees whose splits all have lower numbers are applied split by split, on whole columns.
+_SHALLOW_NODES = 64
+
+# A node of so many rows takes its histogram as its parent's less its sibling's. In a smaller one,
+# the rounding error of that difference could break a tie.
+SUBTRACT_FROM = 1_000
 
 
 class Block(NamedTuple):
@@ -39,25 +48,46 @@ def take(block: Block, rows: np.ndarray) -> Block:
     return Block(*(part.take(rows, axis=-1) for part in block))
 
 
-def resample(block: Block, seed: Sequence[int]) -> Block:
-    """Draw each row a Poisson number of times, with its weight as the mean; the counts are the new weights.
+def joined(blocks: Iterable[tuple]) -> Block:
+    """The rows of several blocks as one."""
+    return Block(*(np.concatenate(part, axis=-1) for part in zip(*blocks)))
+
+
+def draws(block: Block, seeds: Iterable[Sequence[int]]) -> Iterator[Block]:
+    """Per seed, the block with a Poisson count in place of each weight, which is the count's mean.
 
     A row's count follows from its key, its weight and the seed, whichever block it is in.
     """
-    mixed = block.keys
-    for factor in np.random.SeedSequence(seed).generate_state(3, np.uint64) | 1:
-        mixed = (mixed ^ mixed >> 32) * factor
-    chance, means = ((mixed >> 12).view(np.int64) + 0.5) / 2**52, block.weights
-
-    counts, is_large = np.zeros(len(means)), means > _NORMAL_FROM
-    for row in np.flatnonzero(is_large):
-        counts[row] = max(round(NormalDist(means[row], means[row] ** 0.5).inv_cdf(chance[row])), 0)
-    rows = np.flatnonzero(~is_large)
-    count, term, left = 0, np.exp(-means[rows]), chance[rows]
-    while len(more := np.flatnonzero((left > term) & (term > 0))):
-        count, rows, left = count + 1, rows[more], (left - term)[more]
-        counts[rows], term = count, term[more] * means[rows] / count
-    return take(block._replace(weights=counts), np.flatnonzero(counts))
+    means, is_large = block.weights, block.weights > _NORMAL_FROM
+    last_term = np.exp(-means)
+    at_most = [last_term]
+    for count in range(1, _COMMON_COUNTS):
+        last_term = last_term * means / count
+        at_most.append(at_most[-1] + last_term)
+
+    for seed in seeds:
+        mixed = block.keys.copy()
+        for factor in np.random.SeedSequence(seed).generate_state(3, np.uint64) | 1:
+            mixed ^= mixed >> 32
+            mixed *= factor
+        chance = ((mixed >> 12).view(np.int64) + 0.5) * 2.0**-52
+
+        counts = sum((chance > bound).view(np.uint8) for bound in at_most).astype(float)
+        rows = np.flatnonzero((counts == _COMMON_COUNTS) & ~is_large)
+        count, left = _COMMON_COUNTS, chance[rows] - at_most[-1][rows]
+        term = last_term[rows] * means[rows] / count
+        while len(more := np.flatnonzero((left > term) & (term > 0))):
+            count, rows, left = count + 1, rows[more], (left - term)[more]
+            counts[rows], term = count, term[more] * means[rows] / count
+        for row in np.flatnonzero(is_large):
+            counts[row] = max(round(NormalDist(means[row], means[row] ** 0.5).inv_cdf(chance[row])), 0)
+        yield block._replace(weights=counts)
+
+
+def resample(block: Block, seed: Sequence[int]) -> Block:
+    """The rows that a seed draws at least once, with their counts as the weights."""
+    (drawn,) = draws(block, [seed])
+    return take(drawn, np.flatnonzero(drawn.weights > 0))
 
 
 def depth_limit(trees: np.ndarray) -> int:
@@ -84,17 +114,45 @@ def same_splits(trees: np.ndarray, others: np.ndarray) -> bool:
     return np.array_equal(trees["gain"] > 0, others["gain"] > 0) and np.array_equal(trees[rule], others[rule])
 
 
-def descend(tree: np.ndarray, values: np.ndarray, nodes: np.ndarray | None = None) -> np.ndarray:
-    """The leaf that each row reaches, starting from the root or from the given nodes."""
-    rows = np.arange(values.shape[1])
-    nodes = np.ones_like(rows) if nodes is None else nodes
+def descend(tree: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches."""
     is_split = tree["gain"] > 0
+    if not is_split[_SHALLOW_NODES:].any():
+        nodes = np.ones(values.shape[1], np.uint8)
+        for node in np.flatnonzero(is_split).tolist():
+            above = values[tree["feature"][node]] > values.dtype.type(tree["threshold"][node])
+            nodes += (nodes == node).view(np.uint8) * (above.view(np.uint8) + node)
+        return nodes.astype(np.intp)
+    rows = np.arange(values.shape[1])
+    nodes = np.ones_like(rows)
     while (moves := is_split[nodes]).any():
         above = values[tree["feature"][nodes], rows] > tree["threshold"][nodes]
         nodes = np.where(moves, 2 * nodes + above, nodes)
     return nodes
 
 
+def members(tree: np.ndarray, block: Block, nodes: np.ndarray) -> dict[int, np.ndarray]:
+    """The places of the rows with a weight in each of the nodes that has any. Other paths are not followed."""
+    wanted, on_path = set(nodes.tolist()), np.zeros(len(tree), bool)
+    while nodes.any():
+        on_path[nodes], nodes = True, nodes // 2
+    found, pending = {}, [(1, np.flatnonzero(block.weights > 0))]
+    while pending:
+        node, rows = pending.pop()
+        if len(rows) and node in wanted:
+            found[node] = rows
+        elif len(rows):
+            above = block.bins[tree["feature"][node]].take(rows) > int(tree["threshold"][node])
+            sides = (2 * node + 1, above), (2 * node, ~above)
+            pending += [(child, rows.compress(side)) for child, side in sides if on_path[child]]
+    return found
+
+
+def gather(block: Block, places: dict[int, np.ndarray]) -> tuple[Block, np.ndarray]:
+    """The rows that ``members`` found, and the node of each."""
+    return take(block, np.concatenate(list(places.values()))), np.repeat(list(places), list(map(len, places.values())))
+
+
 def predict(tree: np.ndarray, values: np.ndarray) -> np.ndarray:
     """One tree's prediction for each row."""
     return tree["prediction"][descend(tree, values)]
@@ -107,11 +165,25 @@ def histograms(block: Block, slots: np.ndarray, n_slots: int, widths: Sequence[i
     """
     amounts = block.weights, block.weights * block.labels
     for bins, width in zip(block.bins, widths):
-        cells = bins * np.intp(n_slots) + slots
+        cells = bins.astype(np.intp)
+        if n_slots > 1:
+            cells *= n_slots
+            cells += slots
         totals = np.stack([np.bincount(cells, amount, width * n_slots) for amount in amounts])
         yield totals.reshape(2, width, n_slots).cumsum(axis=1, dtype=float)
 
 
+def node_totals(block: Block, slots: np.ndarray, n_slots: int, widths: Sequence[int]) -> np.ndarray:
+    """``histograms`` with the features end to end in one array."""
+    return np.concatenate(list(histograms(block, slots, n_slots, widths)), axis=1)
+
+
+def larger_siblings(nodes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Mark the nodes that need no counting, given each node's size: large ones whose smaller sibling is there too."""
+    own, other = sizes[nodes], sizes[nodes ^ 1]
+    return (own >= SUBTRACT_FROM) & (own + nodes % 2 > other) & np.isin(nodes ^ 1, nodes)
+
+
 def best_splits(per_feature: Iterable[np.ndarray], n_slots: int) -> np.ndarray:
     """For each node, itself and its two children under the split that removes the most squared error."""
     families = np.zeros((n_slots, 3), NODE)
@@ -125,12 +197,14 @@ def best_splits(per_feature: Iterable[np.ndarray], n_slots: int) -> np.ndarray:
         gains = np.divide((total - count * mean) ** 2, pairs, out=np.zeros_like(pairs), where=pairs > 0)
         gain = gains.max(axis=0) * n
         won = np.flatnonzero(gain > np.maximum(parent["gain"] * (1 + NOISE), n * (NOISE * mean) ** 2))
+        if not len(won):
+            continue
 
         cut = gains[:, won].argmax(axis=0)
         n_left, sum_left = count[cut, won], total[cut, won]
         # Cut in the middle of the empty bins between the two sides.
-        empty_bins = (count[:, won] == n_left).sum(axis=0) - 1
-        parent["feature"][won], parent["threshold"][won] = feature, cut + empty_bins // 2
+        alike = count[:, won] == n_left
+        parent["feature"][won], parent["threshold"][won] = feature, alike.argmax(axis=0) + (alike.sum(axis=0) - 1) // 2
         parent["gain"][won] = gain[won]
         for child, rows, labels in ((left, n_left, sum_left), (right, n[won] - n_left, whole[won] - sum_left)):
             child["n_rows"][won], child["prediction"][won] = rows, labels / rows
@@ -149,22 +223,45 @@ def record(tree: np.ndarray, nodes: np.ndarray, families: np.ndarray) -> None:
     tree[nodes] = parents
 
 
-def grow_branch(block: Block, root: int, max_depth: int, widths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Split a node whose rows are all at hand down to the leaves. Returns node numbers and nodes."""
+def grow_branches(
+    block: Block, nodes: np.ndarray, max_depth: int, widths: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Split nodes whose rows are all at hand down to the leaves, given each row's. Returns node numbers and nodes."""
     (tree,) = empty_trees(1, max_depth)
-    nodes = np.full(len(block.labels), root)
-    for _ in range(root.bit_length() - 1, max_depth):
-        level, slots = np.unique(nodes, return_inverse=True)
-        record(tree, level, best_splits(histograms(block, slots, len(level), widths), len(level)))
-        children = descend(tree, block.bins, nodes)
-        goes_on = np.flatnonzero((children != nodes) & (np.bincount(children)[children] > 1))
-        if not len(goes_on):
-            break
-        block, nodes = take(block, goes_on), children[goes_on]
+    rows, parents, kept = np.arange(len(nodes)), nodes[:0], [np.zeros((2, width, 0)) for width in widths]
+
+    def completed(counted: Iterable[np.ndarray], level: np.ndarray, derived: np.ndarray, is_large: np.ndarray):
+        own, sibling = level.searchsorted([derived, derived ^ 1])
+        parent = parents.searchsorted(derived // 2)
+        for feature, totals in enumerate(counted):
+            totals[..., own] = kept[feature][..., parent] - totals[..., sibling]
+            kept[feature] = totals[..., is_large]
+            yield totals
+
+    while len(rows):
+        sizes = np.bincount(nodes, minlength=len(tree))
+        level, slots = np.flatnonzero(sizes), (np.cumsum(sizes > 0) - 1)[nodes]
+        is_derived = larger_siblings(level, sizes) & np.isin(level // 2, parents)
+        to_count, is_large = np.flatnonzero(~is_derived[slots]), sizes[level] >= SUBTRACT_FROM
+        counted = histograms(take(block, rows[to_count]), slots[to_count], len(level), widths)
+        record(tree, level, best_splits(completed(counted, level, level[is_derived], is_large), len(level)))
+
+        children = 2 * nodes + (block.bins[tree["feature"][nodes], rows] > tree["threshold"][nodes])
+        goes_on = (tree["gain"][nodes] > 0) & (children < 2**max_depth) & (np.bincount(children)[children] > 1)
+        rows, nodes, parents = rows[goes_on], children[goes_on], level[is_large]
     grown = np.flatnonzero(tree["n_rows"])
     return grown, tree[grown]
 
 
+def add_totals(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple:
+    """Add up two sets of histograms, each given with its ascending node numbers."""
+    nodes = np.union1d(one[0], other[0])
+    totals = np.zeros((*one[1].shape[:-1], len(nodes)))
+    for own, counted in (one, other):
+        totals[..., nodes.searchsorted(own)] += counted
+    return nodes, totals
+
+
 def weighted_median(predictions: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Per column, the least prediction at which the trees up to it hold half of the weight."""
     order = predictions.argsort(axis=0)

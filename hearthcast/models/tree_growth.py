@@ -4,6 +4,10 @@ The rows are binned once and cached. Each level of all trees is then one aggrega
 histograms for the open nodes, and the sums decide the splits. Once a node is small, one task
 finishes the branch, which is far cheaper than thousands of nearly empty histograms.
 
+Sending each branch its rows would copy a large table up to once per tree. So after the upper levels,
+such a table is shuffled just once, to put like rows together. A task then finishes the nodes whose
+rows it holds alone, and only the nodes that straddle tasks send anything.
+
 Spark ML's tree learners are several times slower here: they bin the data again for every fit,
 which boosting would pay fifty times, and they shuffle dense histograms down to the last level. The
 cache is an RDD because its items are arrays that many short jobs read without any planning.
@@ -12,25 +16,31 @@ cache is an RDD because its items are arrays that many short jobs read without a
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched
+from functools import partial, reduce
+from itertools import batched, groupby
 from operator import add
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, SparkContext, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 
 from hearthcast.models.effects import CategoryEffects
 from hearthcast.models.ensemble import TreeEnsemble
 from hearthcast.models.tree_arrays import (
     Block,
+    add_totals,
     depth_limit,
     descend,
+    draws,
     empty_trees,
-    grow_branch,
-    histograms,
+    gather,
+    grow_branches,
+    joined,
+    larger_siblings,
+    members,
+    node_totals,
     pruned,
     record,
-    resample,
     same_splits,
     split_totals,
     take,
@@ -44,15 +54,40 @@ DEPTH_LIMIT = 16
 # Regrowing holds the histograms of all levels at once.
 REGROW_DEPTH_LIMIT = 10
 
+_LEAST_TASKS = 6
+_ROWS_PER_TASK = 1_500_000
 _BRANCH_ROWS_PER_TASK = 2_000_000
 # The most histogram memory that one task holds, and the most that is added up without a shuffle.
 _TASK_HISTOGRAM_BYTES = 128 << 20
 _DIRECT_HISTOGRAM_BYTES = 16 << 20
 _NODES_PER_MESSAGE = 16
 
+# Branches are sent their rows only while the resamples of all trees together hold no more than this.
+_MOST_ROWS_SENT = 16_000_000
+# Otherwise the rows are regrouped after so many levels.
+_UPPER_LEVELS = 6
+# The rows of a node up to this size take less room than its histograms from two tasks.
+_ROWS_PER_HISTOGRAM = 1_000
+# Nodes that straddle tasks are split in groups of so many neighbours.
+_NEIGHBOURS = 256
+
 Seed = tuple[int, ...]
 
 
+def cached(items: RDD) -> RDD:
+    """Cache large items one by one. Two such caches can be zipped without being copied first."""
+    return items._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def task_count(context: SparkContext, n_rows: int) -> int:
+    """The fewest whole waves of tasks that leave each with a bounded share of the rows.
+
+    A task's histograms are as large for few rows as for many, so more tasks would only shuffle more.
+    """
+    n_cores = context.defaultParallelism
+    return n_cores * math.ceil(max(n_rows / _ROWS_PER_TASK, _LEAST_TASKS) / n_cores)
+
+
 def _check_depth(max_depth: int, limit: int) -> None:
     if not 1 <= max_depth <= limit:
         raise ValueError(f"the depth must be from 1 to {limit}, not {max_depth}")
@@ -88,6 +123,9 @@ class BinnedRows:
         """
         _check_depth(max_depth, DEPTH_LIMIT)
         trees = empty_trees(len(seeds) if self.n_rows else 0, max_depth)
+        if branch_rows and self.n_rows * len(seeds) > _MOST_ROWS_SENT:
+            self._grow_in_place(trees, seeds)
+            return self._within_labels(trees)
         is_branch = np.zeros(trees.shape, bool)
         for depth in range(max_depth):
             level = np.arange(2**depth, 2 ** (depth + 1))
@@ -153,12 +191,14 @@ class BinnedRows:
         def count(blocks: Iterable[tuple]) -> Iterator[tuple]:
             totals = {}
             for parts in blocks:
-                for number, nodes in open_nodes.items():
-                    sample = resample(Block(*parts), seeds[number])
-                    reached = descend(trees[number], sample.bins)
-                    rows = np.flatnonzero(np.isin(reached, nodes))
-                    counted = histograms(take(sample, rows), nodes.searchsorted(reached[rows]), len(nodes), widths)
-                    totals[number] = totals.get(number, 0) + np.concatenate(list(counted), axis=1)
+                samples = draws(Block(*parts), [seeds[number] for number in open_nodes])
+                for (number, nodes), sample in zip(open_nodes.items(), samples):
+                    slot_of = np.full(trees.shape[1], -1)
+                    slot_of[nodes] = np.arange(len(nodes))
+                    slots = slot_of[descend(trees[number], sample.bins)]
+                    rows = np.flatnonzero((slots >= 0) & (sample.weights > 0))
+                    counted = node_totals(take(sample, rows), slots[rows], len(nodes), widths)
+                    totals[number] = totals.get(number, 0) + counted
             for number, total in totals.items():
                 for first in range(0, total.shape[-1], _NODES_PER_MESSAGE):
                     yield (number, first), total[..., first : first + _NODES_PER_MESSAGE]
@@ -194,17 +234,126 @@ class BinnedRows:
 
         def finish(received: tuple) -> Iterator[tuple]:
             task, pieces = received
-            block = Block(*(np.concatenate(part, axis=-1) for part in zip(*pieces)))
+            block = joined(pieces)
             block = take(block, block.keys.argsort())
-            for number in np.flatnonzero((task_of == task).any(axis=1)).tolist():
-                sample = resample(block, seeds[number])
-                reached = descend(tops[number], sample.bins)
-                for node in np.flatnonzero(task_of[number] == task).tolist():
-                    yield number, *grow_branch(take(sample, np.flatnonzero(reached == node)), node, max_depth, widths)
+            numbers = np.flatnonzero((task_of == task).any(axis=1)).tolist()
+            for number, sample in zip(numbers, draws(block, [seeds[number] for number in numbers])):
+                places = members(tops[number], sample, np.flatnonzero(task_of[number] == task))
+                yield number, *grow_branches(*gather(sample, places), max_depth, widths)
 
         for number, places, nodes in self.blocks.flatMap(route).groupByKey(n_tasks).flatMap(finish).collect():
             trees[number, places] = nodes
 
+    def _grow_in_place(self, trees: np.ndarray, seeds: Sequence[Seed]) -> None:
+        """Grow trees on a large table, which is shuffled once however many they are."""
+        max_depth = depth_limit(trees)
+        overall = self._grow_upper_levels(trees[:, : 2 ** (_UPPER_LEVELS + 1)], seeds)
+        is_open = (trees["n_rows"] > 1) & (np.arange(trees.shape[1]) >= 2**_UPPER_LEVELS)
+        if max_depth <= _UPPER_LEVELS or not is_open.any():
+            return
+        feature = np.bincount(trees["feature"].ravel(), trees["gain"].ravel()).argmax()
+        blocks = self._regrouped(feature, np.split(overall, np.cumsum(self.widths))[feature])
+        try:
+            for depth in range(_UPPER_LEVELS, max_depth):
+                if is_open.any():
+                    is_open = self._advance(blocks, trees, is_open[:, : 2 ** (depth + 1)], seeds)
+        finally:
+            blocks.unpersist()
+
+    def _grow_upper_levels(self, tops: np.ndarray, seeds: Sequence[Seed]) -> np.ndarray:
+        """Fill shallow trees, counting only the smaller of two siblings. Returns the rows drawn up to each bin."""
+        n_levels, overall = depth_limit(tops), 0
+        at_once = max(1, _TASK_HISTOGRAM_BYTES // self._histogram_bytes(2**n_levels))
+        for numbers in batched(range(len(tops)), at_once):
+            totals = {number: np.zeros((2, sum(self.widths), 2**n_levels)) for number in numbers}
+            open_nodes = {number: np.array([1]) for number in numbers}
+            for depth in range(1, n_levels + 1):
+                to_count = {at: own[~larger_siblings(own, tops["n_rows"][at])] for at, own in open_nodes.items()}
+                for (number, first), counted in self._count(tops, to_count, seeds, lambda total: total).items():
+                    totals[number][..., to_count[number][first : first + _NODES_PER_MESSAGE]] = counted
+                for number, nodes in open_nodes.items():
+                    own, derived = totals[number], np.setdiff1d(nodes, to_count[number])
+                    own[..., derived] = own[..., derived // 2] - own[..., derived ^ 1]
+                    record(tops[number], nodes, split_totals(own[..., nodes], self.widths))
+                level = np.arange(2**depth, 2 ** (depth + 1))
+                open_nodes = {at: own for at in numbers if len(own := level[tops["n_rows"][at, level] > 1])}
+                if not open_nodes:
+                    break
+            overall = overall + sum(own[0, :, 1] for own in totals.values())
+        return overall
+
+    def _regrouped(self, feature: int, rows_so_far: np.ndarray) -> RDD:
+        """Cache the rows as equal ranges of a feature, one block to a task. A crowded bin is spread by key."""
+        n_tasks = task_count(self.blocks.context, self.n_rows)
+        starts = np.append(0, rows_so_far) / rows_so_far[-1] * n_tasks
+
+        def route(parts: tuple) -> Iterator[tuple]:
+            block = Block(*parts)
+            bins = block.bins[feature]
+            tasks = (starts[bins] + np.diff(starts)[bins] * (block.keys / 2.0**64)).astype(int).clip(max=n_tasks - 1)
+            by_task = tasks.argsort(kind="stable")
+            targets, firsts = np.unique(tasks[by_task], return_index=True)
+            for task, own in zip(targets.tolist(), np.split(by_task, firsts[1:])):
+                yield task, tuple(take(block, own))
+
+        def merge(received: Iterable[tuple]) -> Iterator[tuple]:
+            if pieces := [piece for _, piece in received]:
+                block = joined(pieces)
+                pieces.clear()
+                yield tuple(take(block, np.lexsort((block.keys, block.bins[feature]))))
+
+        return cached(self.blocks.flatMap(route).partitionBy(n_tasks, int).mapPartitions(merge))
+
+    def _advance(self, blocks: RDD, trees: np.ndarray, is_open: np.ndarray, seeds: Sequence[Seed]) -> np.ndarray:
+        """Split the marked nodes of one level in one pass over regrouped blocks, and mark those open after it.
+
+        A node that lies in one task is grown to its leaves there. Any other sends its histograms or,
+        if it is tiny, its rows, and is then finished by their receiver.
+        """
+        widths, max_depth = self.widths, depth_limit(trees)
+        numbers = np.flatnonzero(is_open.any(axis=1)).tolist()
+        shared = blocks.context.broadcast((trees[:, : is_open.shape[1]], is_open))
+
+        def send(parts: tuple) -> Iterator[tuple]:
+            tops, marks = shared.value
+            for number, sample in zip(numbers, draws(Block(*parts), [seeds[number] for number in numbers])):
+                sizes, whole, tiny, large = tops[number]["n_rows"], {}, {}, {}
+                for node, rows in sorted(members(tops[number], sample, np.flatnonzero(marks[number])).items()):
+                    straddling = tiny if sizes[node] <= _ROWS_PER_HISTOGRAM else large
+                    (whole if sample.weights[rows].sum() == sizes[node] else straddling)[node] = rows
+                if whole:
+                    yield ("grown", number, 0), grow_branches(*gather(sample, whole), max_depth, widths)
+                for kind, places in (("rows", tiny), ("totals", large)):
+                    for group, own in groupby(places.items(), lambda item: item[0] // _NEIGHBOURS):
+                        own = dict(own)
+                        (block, nodes), level = gather(sample, own), np.array(list(own))
+                        if kind == "rows":
+                            yield (kind, number, group), (tuple(block), nodes)
+                        else:
+                            counted = node_totals(block, level.searchsorted(nodes), len(level), widths)
+                            yield (kind, number, group), (level, counted)
+
+        def receive(message: tuple) -> Iterator[tuple]:
+            (kind, number, _), parts = message
+            if kind == "totals":
+                level, totals = reduce(add_totals, parts)
+                yield number, level, split_totals(totals, widths), True
+            elif kind == "rows":
+                pieces, nodes = zip(*parts)
+                yield number, *grow_branches(joined(pieces), np.concatenate(nodes), max_depth, widths), False
+            else:
+                yield from ((number, *branches, False) for branches in parts)
+
+        messages, still_open = blocks.flatMap(send).groupByKey(blocks.getNumPartitions()), np.zeros(trees.shape, bool)
+        for number, places, nodes, goes_on in messages.flatMap(receive).collect():
+            if goes_on:
+                record(trees[number], places, nodes)
+                still_open[number, [2 * places, 2 * places + 1]] = True
+            else:
+                trees[number, places] = nodes
+        shared.destroy()
+        return still_open & (trees["n_rows"] > 1)
+
     def to_model(self, trees: np.ndarray, weights: Sequence[float] | None = None) -> TreeEnsemble:
         """Turn grown trees into a model that scores unbinned rows."""
         trees = trees.copy()

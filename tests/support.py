@@ -153,3 +153,15 @@ def plan_of(result: DataFrame) -> str:
 def partition_sizes(result: DataFrame) -> list[int]:
     """The number of rows in each partition that has any."""
     return [size for _, size in result.select(F.spark_partition_id().alias("at")).groupBy("at").count().collect()]
+
+
+def bytes_moved(spark: SparkSession, action: Callable) -> tuple[object, int]:
+    """An action's result, and the bytes that it shuffled."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    return action(), so_far() - before
