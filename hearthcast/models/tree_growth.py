@@ -15,7 +15,7 @@ cache is an RDD because its items are arrays that many short jobs read without a
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import batched, groupby
 from operator import add
@@ -27,6 +27,7 @@ from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from hearthcast.models.effects import CategoryEffects
 from hearthcast.models.ensemble import TreeEnsemble
 from hearthcast.models.tree_arrays import (
+    SUBTRACT_FROM,
     Block,
     add_totals,
     depth_limit,
@@ -93,6 +94,12 @@ def _check_depth(max_depth: int, limit: int) -> None:
         raise ValueError(f"the depth must be from 1 to {limit}, not {max_depth}")
 
 
+def _all_large(totals: np.ndarray) -> bool:
+    """Whether every node that has rows has enough for its histograms to come from differences."""
+    sizes = totals[0, -1]
+    return bool((sizes[sizes > 0] >= SUBTRACT_FROM).all())
+
+
 @dataclass(frozen=True)
 class BinnedRows:
     """Labelled rows, ready for growing trees.
@@ -144,15 +151,20 @@ class BinnedRows:
         Rows are sent down the guessed splits and counted for all levels at once. If the counts
         confirm the upper splits, the tree is complete. If not, at least one more level is settled
         and the rest is a better guess. The more rows there are, the less resamples differ, and
-        the more often a single pass is enough.
+        the more often a single pass is enough. A further pass counts only the rows that change leaf.
         """
         max_depth = depth_limit(guess)
         _check_depth(max_depth, REGROW_DEPTH_LIMIT)
         trees, inner = guess.copy(), np.arange(2**max_depth)
+        upper = at_leaves = None
         for settled in range(max_depth):
-            upper = pruned(trees, max_depth - 1)
-            parts = self._count(upper, {0: inner}, [seed], finish=lambda total: total)
-            totals = np.concatenate([parts[key] for key in sorted(parts)], axis=-1)
+            earlier, upper = upper, pruned(trees, max_depth - 1)
+            if settled and _all_large(at_leaves):
+                at_leaves += self._count_moves(earlier, upper, seed)
+                at_leaves *= at_leaves[0, -1] > 0
+            if not settled or not _all_large(at_leaves):
+                (at_leaves,) = self._count_leaves(upper, seed)
+            totals = at_leaves.copy()
             for node in inner[:1:-1]:
                 totals[..., node // 2] += totals[..., node]
             unsettled = inner[2**settled :]
@@ -161,6 +173,23 @@ class BinnedRows:
                 break
         return self._within_labels(trees)
 
+    def _count_leaves(self, trees: np.ndarray, seed: Seed) -> list[np.ndarray]:
+        """Per tree, the histograms of one resample by the node in which its rows end."""
+        nodes = dict.fromkeys(range(len(trees)), np.arange(trees.shape[1]))
+        parts = self._count(trees, nodes, [seed] * len(trees), finish=lambda total: total)
+        return np.split(np.concatenate([parts[key] for key in sorted(parts)], axis=-1), len(trees), axis=-1)
+
+    def _count_moves(self, earlier: np.ndarray, later: np.ndarray, seed: Seed) -> np.ndarray:
+        """How ``_count_leaves`` differs between two trees, from the rows alone that they send different ways."""
+
+        def moved(parts: tuple) -> tuple:
+            block = Block(*parts)
+            return tuple(take(block, np.flatnonzero(descend(earlier[0], block.bins) != descend(later[0], block.bins))))
+
+        moves = replace(self, blocks=self.blocks.map(moved))
+        lost, gained = moves._count_leaves(np.concatenate([earlier, later]), seed)
+        return gained - lost
+
     def _within_labels(self, trees: np.ndarray) -> np.ndarray:
         """Give the mean to a tree whose resample was empty, and undo rounding beyond the extreme labels."""
         least, mean, greatest = self.labels
