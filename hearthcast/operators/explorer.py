@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.operators.ordering import number_rows
-from hearthcast.operators.skew import collect_vocabulary, lookup_join
+from hearthcast.operators.skew import collect_vocabulary, lookup_join, sum_within
 from hearthcast.operators.summaries import national_rollup
 from hearthcast.schema import (
     AREA,
@@ -74,7 +74,8 @@ def _named_series(totals: DataFrame) -> DataFrame:
 
 def series_store(panel: DataFrame, forecast_year: int = FORECAST_YEAR) -> DataFrame:
     """Each area's yearly values under the names ``<type>_price`` and ``<type>_observations``."""
-    return _named_series(yearly_totals(panel, forecast_year))
+    # An area's rows stay together, so they compress well in this shuffle and in a sort that follows.
+    return _named_series(sum_within(_charted(panel, forecast_year), AREA, KEY))
 
 
 def series_grid(panel: DataFrame, forecast_year: int = FORECAST_YEAR) -> DataFrame:

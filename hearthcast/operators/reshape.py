@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.columns import quoted
-from hearthcast.operators.skew import collect_vocabulary
+from hearthcast.operators.skew import collect_vocabulary, sum_within
 from hearthcast.schema import AREA, INFORMATION, RESERVED_NAMES, YEAR, SchemaError
 
 
@@ -42,17 +42,18 @@ def unpivot_years(wide: DataFrame) -> DataFrame:
 def _area_profiles(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per area. Its array ``_yearly`` holds, for each year, a struct of the indicators' totals.
 
-    The years stay side by side through both shuffles, which move a ninth of the rows that
-    unpivoting first would. A city's many rows add up before the first, so the second gathers
-    at most one entry per name for an area.
+    The years stay side by side through the one shuffle, which moves a ninth of the rows that
+    unpivoting first would. A city's many rows add up before it.
     """
     if not names:
         raise SchemaError("there is no indicator to work with")
-    totals = F.expr(f"array({', '.join(f'sum({column})' for column in year_columns(wide).values())}) AS totals")
-    per_indicator = wide.where(F.col(INFORMATION).isin(*names)).groupBy(AREA, INFORMATION).agg(totals)
-    entries = F.collect_list(F.struct(INFORMATION, "totals"))
-    per_area = per_indicator.repartition(AREA).groupBy(AREA).agg(F.map_from_entries(entries).alias("by_name"))
-    in_order = F.transform(F.lit(list(names)), lambda name: F.coalesce(F.col("by_name")[name], F.array()))
+    years = list(year_columns(wide).values())
+    number = F.array_position(F.lit(list(names)), F.col(INFORMATION)).alias("number")
+    wanted = wide.where(F.col(INFORMATION).isin(*names)).select(AREA, number, *years)
+    entries = F.map_from_entries(F.collect_list(F.struct("number", F.array(*years))))
+    per_area = sum_within(wanted, AREA, [AREA, "number"]).groupBy(AREA).agg(entries.alias("by_number"))
+    numbers = F.lit([names.index(name) + 1 for name in names])
+    in_order = F.transform(numbers, lambda at: F.coalesce(F.col("by_number")[at], F.array()))
     columns = ", ".join(f"get(totals, {at})" for at in range(len(names)))
     return per_area.select(AREA, in_order.alias("totals")).selectExpr(AREA, f"arrays_zip({columns}) AS _yearly")
 

@@ -1,7 +1,8 @@
 """Keeping a hot key, or a large group of identical rows, out of any single task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -23,6 +24,7 @@ BROADCAST_BYTES = 32 << 20
 _BYTES_PER_ROW, _INFLATION = 48, 3
 
 _PROBE_FRACTION = 0.01
+_BATCHES_PER_SUM = 16
 
 
 def join_summary(rows: DataFrame, summary: pa.Table, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,6 +38,23 @@ def collect_vocabulary(rows: DataFrame) -> list[Row]:
     return sorted(rows.collect(), key=lambda row: row[0])
 
 
+def sum_within(rows: DataFrame, partition_by: str, keys: Sequence[str]) -> DataFrame:
+    """Sum the other columns, doubles or bigints, by keys in one shuffle that partitions by just one of the keys.
+
+    ``groupBy`` would partition by all of them and leave the next step to shuffle again. Tasks add
+    up their own rows first, so a frequent key sends no more than a rare one.
+    """
+    amounts = [name for name in rows.columns if name not in keys]
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_SUM)):
+            sums = table.group_by(list(keys), use_threads=False).aggregate([(name, "sum") for name in amounts])
+            yield from sums.rename_columns([*keys, *amounts]).select(table.column_names).to_batches()
+
+    gathered = rows.mapInArrow(partial_sums, rows.schema).repartition(partition_by)
+    return gathered.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Collapse identical rows into one that carries their number. Copies merge before the shuffle."""
     return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(COPIES))

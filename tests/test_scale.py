@@ -12,7 +12,7 @@ from hearthcast.operators.ordering import sort_evenly
 from hearthcast.operators.training import TrainingTable
 from hearthcast.plans import audits, explorer, features, forecasts, panel, summaries
 from hearthcast.sources.tables import read_table
-from tests.support import assert_rows, partition_sizes, plan_of
+from tests.support import assert_rows, bytes_moved, partition_sizes, plan_of
 
 N_ROWS = 300_000
 
@@ -45,10 +45,10 @@ def shuffles(result) -> list[str]:
         (panel.forward_fill_compat, 1),
         (forecasts.baseline_forecast, 1),
         (explorer.price_matrix, 1),
-        (panel.pivot_indicators, 2),
+        (panel.pivot_indicators, 1),
         (explorer.price_range, 2),
         (audits.series_attrition, 2),
-        (panel.enrich_panel, 3),
+        (panel.enrich_panel, 2),
     ],
 )
 def test_number_of_shuffles_in_the_final_plan(spark, sample, query, n_shuffles):
@@ -89,6 +89,16 @@ def test_salted_join_spreads_the_hot_key(spark, skewed):
     assert max(partition_sizes(joined)) < N_ROWS / 5
 
 
+def test_sums_within_a_key_take_one_shuffle_that_a_frequent_key_does_not_fill(spark):
+    columns = "IF(id % 5 = 0, NULL, id % 2) AS key", "id % 3 AS part", "IF(id % 3 = 0, NULL, double(id)) AS amount"
+    rows = spark.range(0, N_ROWS, numPartitions=3).selectExpr(*columns)
+    sums = skew.sum_within(rows, "key", ["key", "part"])
+    assert len(shuffles(sums.groupBy("key").agg(F.max("amount")))) == 1
+    found, n_bytes = bytes_moved(spark, sums.toArrow)
+    assert_rows(found, rows.groupBy("key", "part").sum("amount"))
+    assert n_bytes < 10_000
+
+
 def test_row_ids_do_not_depend_on_the_order_in_which_rows_arrive(spark):
     forwards, backwards = (spark.range(*ends, numPartitions=1) for ends in [(0, 99, 1), (98, -1, -1)])
     assert_rows(*[skew.with_row_ids(rows.selectExpr("id DIV 3 AS key"), "row") for rows in (forwards, backwards)])
