@@ -1,5 +1,6 @@
 """What decides whether a plan holds up on a cluster: shuffles, pruning, hot keys and shared storage."""
 
+import gzip
 import re
 from types import SimpleNamespace
 
@@ -135,6 +136,17 @@ def test_the_stored_training_table_stays_partitioned_by_area(spark, sample):
     assert not spark.catalog.listTables()
 
 
+def test_the_source_files_laid_out_for_a_forecast_are_compressed(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(forecasts, "scratch_folder", lambda _: str(tmp_path / "sources"))
+    forecasts.forecast_table(spark, sample, str(tmp_path / "release"))
+    for source in ("prices", "statistics"):
+        packed = [path.read_bytes() for path in (tmp_path / "sources" / source).glob("part-*")]
+        texts = list(map(gzip.decompress, packed))
+        assert all(b"area" in text.splitlines()[0].split(b";") for text in texts)
+        assert 0 < sum(map(len, packed)) < sum(map(len, texts)) / 2
+    assert {path.suffix for path in (tmp_path / "release" / "prediction").glob("part-*")} == {".csv"}
+
+
 def session_stub(master: str, settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
