@@ -6,30 +6,78 @@ reproduce figures published that way; ``operators.series`` has the sound version
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthcast.operators.ordering import SortedTable
-from hearthcast.schema import KEY, MEASURES, PRICE, RESPONSE, YEAR
+from hearthcast.functions.columns import quoted, with_expressions
+from hearthcast.operators.ordering import POSITION, SortedTable, split_off_last_copy
+from hearthcast.operators.skew import COPIES
+from hearthcast.schema import AREA, KEY, MEASURES, PRICE, RESPONSE, YEAR
+from hearthcast.session import shuffle_partitions
 from hearthcast.settings import SCORE_YEAR
+from hearthcast.storage import materialize_by
+
+_ENDS_AREA, _FIRST_PRICE, _NEXT_PRICE, _NEXT_AREA = "_ends_area", "_first_price", "_next_price", "_next_area"
+
+
+def _order(panel: DataFrame) -> list[str]:
+    return [*KEY, *(name for name in MEASURES if name in panel.columns)]
 
 
 def sort_panel(panel: DataFrame) -> SortedTable:
     """Order a panel whose repeats are dropped or counted by area, dwelling type and year."""
-    return SortedTable.of(panel, [*KEY, *(name for name in MEASURES if name in panel.columns)])
+    return SortedTable.of(panel, _order(panel))
 
 
-def _shift_up(panel: SortedTable, score_year: int) -> SortedTable:
-    return panel.shift_up(RESPONSE).with_column(RESPONSE, F.when(F.col(YEAR) != score_year, F.col(RESPONSE)))
+def _label(next_price: Column, score_year: int) -> Column:
+    return F.when(F.col(YEAR) != score_year, next_price)
 
 
 def label_next_row(panel: SortedTable, score_year: int = SCORE_YEAR) -> SortedTable:
     """Add ``response``: the price on the next row, whatever its series. It is withheld in ``score_year``."""
-    return _shift_up(panel.with_column(RESPONSE, F.col(PRICE)), score_year)
+    shifted = panel.with_column(RESPONSE, F.col(PRICE)).shift_up(RESPONSE)
+    return shifted.with_column(RESPONSE, _label(F.col(RESPONSE), score_year))
+
+
+def _within_areas(panel: DataFrame, columns: Sequence[str], score_year: int) -> DataFrame:
+    """Label and fill each area as if it were the whole table, and note its first price and its last row."""
+    area = Window.partitionBy(AREA).orderBy(*_order(panel)[1:])
+    places = {
+        RESPONSE: F.lead(PRICE).over(area),
+        POSITION: F.row_number().over(area),
+        _ENDS_AREA: F.lead(F.lit(False), default=True).over(area),
+        _FIRST_PRICE: F.first(PRICE).over(area.rowsBetween(Window.unboundedPreceding, 0)),
+    }
+    rows = panel.withColumns(places)
+    if COPIES in rows.columns:
+        rows = split_off_last_copy(rows, PRICE, RESPONSE)
+        rows = rows.withColumn(_ENDS_AREA, F.col(_ENDS_AREA) & (F.col(POSITION) % 2 == 1))
+    so_far = f"PARTITION BY {AREA} ORDER BY {POSITION} ROWS UNBOUNDED PRECEDING"
+    filled = {name: f"last({quoted(name)}, true) OVER ({so_far})" for name in (*columns, RESPONSE)}
+    return with_expressions(rows.withColumn(RESPONSE, _label(F.col(RESPONSE), score_year)), filled).drop(POSITION)
 
 
 def label_and_fill(panel: DataFrame, columns: Sequence[str], score_year: int = SCORE_YEAR) -> DataFrame:
-    """Label with the next row's unfilled price, then fill the columns and the label down the table."""
-    figures_filled = sort_panel(panel).with_column(RESPONSE, F.col(PRICE)).fill_down(columns)
-    # The label is filled separately so that its block summaries shuffle one column rather than all.
-    return _shift_up(figures_filled, score_year).fill_down([RESPONSE]).rows
+    """Label with the next row's unfilled price, then fill the columns and the label down the table.
+
+    An area's rows are adjacent in the table's order, so only each area's last row is sorted, to
+    pass values between neighbours. The other rows stay partitioned by area.
+    """
+    rows = materialize_by(_within_areas(panel, columns, score_year), AREA, shuffle_partitions(panel.sparkSession))
+    carried = {name: f"_above_{number}" for number, name in enumerate((*columns, RESPONSE))}
+
+    def response(next_price: Column) -> Column:
+        return F.coalesce(F.when(F.col(_ENDS_AREA), _label(next_price, score_year)), RESPONSE)
+
+    last_rows = rows.where(_ENDS_AREA).withColumnRenamed(_FIRST_PRICE, _NEXT_PRICE).withColumn(_NEXT_AREA, F.col(AREA))
+    ends = SortedTable.of(last_rows, [AREA]).shift_up(_NEXT_PRICE)
+    filled = ends.shift_up(_NEXT_AREA).with_column(RESPONSE, response(F.col(_NEXT_PRICE))).fill_down(list(carried))
+    from_above = filled.rows.select(_NEXT_AREA, *map(quoted, carried)).toDF(AREA, *carried.values())
+    joined = rows.join(from_above, AREA, "left").join(ends.rows.select(AREA, _NEXT_PRICE), AREA, "left")
+
+    # Rows without an area come first, and no join finds them their successor.
+    after_unnamed = last_rows.agg(F.min_by(_NEXT_PRICE, AREA)).first()[0]
+    next_price = F.when(F.col(AREA).isNull(), F.lit(after_unnamed)).otherwise(F.col(_NEXT_PRICE))
+    completed = {name: f"coalesce({quoted(name)}, {above})" for name, above in carried.items()}
+    result = with_expressions(joined.withColumn(RESPONSE, response(next_price)), completed)
+    return result.select(*[quoted(name) for name in rows.columns if name not in (_ENDS_AREA, _FIRST_PRICE)])

@@ -60,7 +60,7 @@ def _from_earlier_blocks(values: pa.Array) -> pa.Array:
     return pc.fill_null_forward(pa.concat_arrays([pa.nulls(1, values.type), values]))[:-1]
 
 
-def _split_off_last_copy(blocks: DataFrame, column: str, name: str) -> DataFrame:
+def split_off_last_copy(blocks: DataFrame, column: str, name: str) -> DataFrame:
     """Only the last of several copies is followed by another row; the rest are followed by themselves."""
     is_last = F.col("_is_last")
     parts = F.when(F.col(COPIES) > 1, F.lit([False, True])).otherwise(F.lit([True]))
@@ -119,7 +119,7 @@ class SortedTable:
         blocks = self._with_edges({"_next": f"min_by({quoted(column)}, {POSITION})"}, _from_next_block)
         blocks = blocks.withColumn("_next", following)
         if COPIES in blocks.columns:
-            blocks = _split_off_last_copy(blocks, column, "_next")
+            blocks = split_off_last_copy(blocks, column, "_next")
         return type(self)(blocks.withColumn(column, F.col("_next")).drop("_next"), gathered=True)
 
     def fill_down(self, columns: Sequence[str]) -> Self:

@@ -65,8 +65,7 @@ class TrainingTable:
     def stored(self, with_history: bool = False) -> Self:
         """The table computed once, for work that reads it several times. ``unfilled`` needs ``with_history``."""
         rows = self.rows if with_history else self.filled()
-        by_area = rows.repartition(AREA) if self.settings.compat else rows
-        return replace(self, rows=materialize_by(by_area, AREA, shuffle_partitions(rows.sparkSession)))
+        return replace(self, rows=materialize_by(rows, AREA, shuffle_partitions(rows.sparkSession)))
 
     @property
     def features(self) -> tuple[str, ...]:

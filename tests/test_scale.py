@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthcast import storage
-from hearthcast.operators import skew
+from hearthcast.operators import compat, skew
 from hearthcast.operators.ordering import sort_evenly
 from hearthcast.operators.training import TrainingTable
 from hearthcast.plans import audits, explorer, features, forecasts, panel, summaries
+from hearthcast.schema import PRICE
 from hearthcast.sources.tables import read_table
 from tests.support import assert_rows, bytes_moved, partition_sizes, plan_of
 
@@ -136,6 +137,23 @@ def test_the_stored_training_table_stays_partitioned_by_area(spark, sample):
     assert not spark.catalog.listTables()
 
 
+def test_labelling_and_filling_down_the_whole_table_shuffle_less_than_the_table(spark):
+    key = "string(id DIV 36) AS area", "string(id DIV 9 % 4) AS information", "int(2008 + id % 9) AS year"
+    figures = [PRICE, *(f"figure_{number}" for number in range(10))]
+    rows = spark.range(72_000).selectExpr(*key, *[f"double(xxhash64(id, '{name}')) AS {name}" for name in figures])
+    rows, one_shuffle = bytes_moved(spark, lambda: storage.materialize_by(rows.repartition("area"), "area", 16))
+    _, n_bytes = bytes_moved(spark, lambda: storage.materialize(compat.label_and_fill(rows, figures)))
+    assert n_bytes < one_shuffle / 2
+
+
+def test_labels_and_fills_cross_areas_as_in_the_sorted_table(spark):
+    key = "nullif(string(id DIV 4), '0') AS area", "'flats' AS information", "int(2012 + id % 4 + id DIV 4 % 2) AS year"
+    figures = f"IF(id = 4 OR pmod(hash(id), 4) = 0, double(id), NULL) AS {PRICE}", "IF(id % 97 = 1, id, NULL) AS rare"
+    rows = spark.range(400).selectExpr(*key, *figures, f"1 + id % 3 AS {skew.COPIES}")
+    expected = compat.label_next_row(compat.sort_panel(rows)).fill_down([PRICE, "rare", "response"]).rows
+    assert_rows(compat.label_and_fill(rows, [PRICE, "rare"]), expected)
+
+
 def test_the_source_files_laid_out_for_a_forecast_are_compressed(spark, sample, tmp_path, monkeypatch):
     monkeypatch.setattr(forecasts, "scratch_folder", lambda _: str(tmp_path / "sources"))
     forecasts.forecast_table(spark, sample, str(tmp_path / "release"))
