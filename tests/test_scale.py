@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from hearthcast import storage
 from hearthcast.operators import compat, skew
 from hearthcast.operators.ordering import sort_evenly
-from hearthcast.operators.training import TrainingTable
+from hearthcast.operators.training import TrainingTable, build_history
 from hearthcast.plans import audits, explorer, features, forecasts, panel, summaries
 from hearthcast.schema import PRICE
+from hearthcast.settings import COMPAT_SETTINGS
 from hearthcast.sources.tables import read_table
 from tests.support import assert_rows, bytes_moved, partition_sizes, plan_of
 
@@ -63,6 +64,11 @@ def test_labelling_and_filling_add_no_shuffle_to_the_join(spark, sample):
     assert shuffles(TrainingTable.build(prices, statistics).rows) == shuffles(panel.enrich_panel(spark, sample))
 
 
+def test_counting_repeated_prices_takes_no_more_shuffles_than_dropping_them(spark, sample):
+    prices, statistics = read_table(spark, sample, "housing_prices"), read_table(spark, sample, "area_indicators")
+    assert shuffles(build_history(prices, statistics, COMPAT_SETTINGS)) == shuffles(build_history(prices, statistics))
+
+
 @pytest.mark.parametrize("query", [audits.area_key_mismatches, summaries.weighted_median, explorer.area_series])
 def test_no_pairing_of_all_rows_and_no_single_task(spark, sample, query):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan_of(query(spark, sample)))
