@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from hearthcast.jobs.forecast import ForecastRun, publish_forecast
 from hearthcast.jobs.quality import ingest
 from hearthcast.operators.revisions import current_prices, current_statistics
-from hearthcast.session import side_by_side
+from hearthcast.schema import AREA
+from hearthcast.session import shuffle_partitions, side_by_side
 from hearthcast.settings import DEFAULT_SETTINGS, ForecastSettings
 from hearthcast.sources import deliveries
-from hearthcast.storage import new_edition, write_table
+from hearthcast.storage import new_edition, write_table_by
 
 
 class Arrivals(NamedTuple):
@@ -38,13 +39,17 @@ def refresh_forecast(
     def edition(name: str) -> str:
         return new_edition(f"{output_path}/{name}")
 
+    def by_area(rows: DataFrame, name: str) -> DataFrame:
+        """Store a table so that the forecast need not shuffle it again."""
+        return write_table_by(rows, edition(name), AREA, shuffle_partitions(rows.sparkSession))
+
     def stored_prices() -> DataFrame:
         rows = ingest(deliveries.check_prices(arrivals.price_lines), edition("price_lines")).accepted
-        return write_table(current_prices(prices, arrivals.revisions, rows), edition("prices"))
+        return by_area(current_prices(prices, arrivals.revisions, rows).repartition(AREA), "prices")
 
     def stored_statistics() -> DataFrame:
         cells = ingest(deliveries.check_indicators(arrivals.indicator_lines), edition("indicator_lines")).accepted
-        return write_table(current_statistics(statistics, cells), edition("statistics"))
+        return by_area(current_statistics(statistics, cells), "statistics")
 
     current = side_by_side(prices.sparkSession, stored_prices, stored_statistics)
     return publish_forecast(*current, edition("prediction"), settings)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthcast.functions.metrics import r2, rmse
 from hearthcast.operators import series
 from hearthcast.operators.reshape import year_columns
-from hearthcast.operators.skew import collect_vocabulary
+from hearthcast.operators.skew import collect_vocabulary, sum_within
 from hearthcast.schema import AREA, INFORMATION, KEY, MEASURES, PRICE, RESPONSE, SALES, SERIES, YEAR
 from hearthcast.settings import MIN_PRICES
 from hearthcast.sources.deliveries import ORIGIN
@@ -57,12 +57,16 @@ def current_statistics(wide: DataFrame, delivered: DataFrame) -> DataFrame:
     stored = year_columns(wide)
     years = sorted({*stored, *(year for (year,) in collect_vocabulary(delivered.select(YEAR).distinct()))})
 
+    def replacement(year: int) -> Column:
+        return F.max_by("value", F.when(F.col(YEAR) == year, F.struct(*ORIGIN))).alias(f"_new_{year}")
+
     def total(year: int) -> Column:
-        replacement = F.max(F.when(F.col(YEAR) == year, F.col("value")))
-        return (F.coalesce(replacement, F.sum(stored[year])) if year in stored else replacement).alias(f"y{year}")
+        return F.coalesce(f"_new_{year}", *([stored[year]] if year in stored else [])).alias(f"y{year}")
 
-    cells = delivered.groupBy(INFORMATION, AREA, YEAR).agg(F.max_by("value", F.struct(*ORIGIN)).alias("value"))
-    return wide.unionByName(cells, allowMissingColumns=True).groupBy(INFORMATION, AREA).agg(*map(total, years))
+    replacements = delivered.groupBy(INFORMATION, AREA).agg(*map(replacement, years))
+    parts = wide.select(INFORMATION, AREA, *stored.values()).unionByName(replacements, allowMissingColumns=True)
+    # A key has one row of replacements at most, which the sum leaves as it is.
+    return sum_within(parts, AREA, [INFORMATION, AREA]).select(INFORMATION, AREA, *map(total, years))
 
 
 def release_periods(revisions: DataFrame, n_periods: int) -> list[DataFrame]:

@@ -38,11 +38,17 @@ def collect_vocabulary(rows: DataFrame) -> list[Row]:
     return sorted(rows.collect(), key=lambda row: row[0])
 
 
+def _is_stored_by(rows: DataFrame, key: str) -> bool:
+    """Whether the rows can be grouped by the key without any shuffle, as those of a bucketed table can."""
+    return "Exchange" not in rows.groupBy(key).count()._jdf.queryExecution().executedPlan().toString()
+
+
 def sum_within(rows: DataFrame, partition_by: str, keys: Sequence[str]) -> DataFrame:
     """Sum the other columns, doubles or bigints, by keys in one shuffle that partitions by just one of the keys.
 
     ``groupBy`` would partition by all of them and leave the next step to shuffle again. Tasks add
-    up their own rows first, so a frequent key sends no more than a rare one.
+    up their own rows first, so a frequent key sends no more than a rare one. A table that is stored
+    in buckets of that key is not shuffled at all.
     """
     amounts = [name for name in rows.columns if name not in keys]
 
@@ -51,8 +57,9 @@ def sum_within(rows: DataFrame, partition_by: str, keys: Sequence[str]) -> DataF
             sums = table.group_by(list(keys), use_threads=False).aggregate([(name, "sum") for name in amounts])
             yield from sums.rename_columns([*keys, *amounts]).select(table.column_names).to_batches()
 
-    gathered = rows.mapInArrow(partial_sums, rows.schema).repartition(partition_by)
-    return gathered.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
+    if not _is_stored_by(rows, partition_by):
+        rows = rows.mapInArrow(partial_sums, rows.schema).repartition(partition_by)
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
 
 
 def count_copies(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

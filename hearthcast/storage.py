@@ -139,10 +139,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
-def materialize_by(rows: DataFrame, column: str, n_buckets: int) -> DataFrame:
-    """``materialize`` rows in hash buckets of a column, so that later steps on that column need no shuffle."""
+def write_table_by(rows: DataFrame, folder: str, column: str, n_buckets: int) -> DataFrame:
+    """``write_table`` in hash buckets of a column, so that later steps on that column need no shuffle."""
     spark, name = rows.sparkSession, f"hearthcast_{uuid.uuid4().hex}"
-    folder = f"{scratch_folder(spark)}/rows"
     # Spark learns of buckets only from a catalog. The entry is not needed once the table has been resolved.
     writer(rows, folder).bucketBy(n_buckets, column).saveAsTable(name, "parquet", path=folder)
     try:
@@ -151,6 +150,11 @@ def materialize_by(rows: DataFrame, column: str, n_buckets: int) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
+def materialize_by(rows: DataFrame, column: str, n_buckets: int) -> DataFrame:
+    """``materialize`` rows in the buckets of ``write_table_by``."""
+    return write_table_by(rows, f"{scratch_folder(rows.sparkSession)}/rows", column, n_buckets)
+
+
 def checkpoint(spark: SparkSession, cached: RDD) -> None:
     """Cut a cached RDD's lineage with a checkpoint in the shared folder, kept until the application ends."""
     shared_root(spark)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthcast import storage
+from hearthcast.jobs import refresh
 from hearthcast.operators import compat, skew
 from hearthcast.operators.ordering import sort_evenly
 from hearthcast.operators.training import TrainingTable, build_history
@@ -69,6 +70,13 @@ def test_counting_repeated_prices_takes_no_more_shuffles_than_dropping_them(spar
     assert shuffles(build_history(prices, statistics, COMPAT_SETTINGS)) == shuffles(build_history(prices, statistics))
 
 
+def test_a_refresh_does_not_shuffle_the_tables_that_it_has_just_stored(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "publish_forecast", lambda prices, statistics, *_: build_history(prices, statistics))
+    names = "housing_prices", "area_indicators", "price_lines", "indicator_lines", "price_revisions"
+    prices, statistics, *arrived = (read_table(spark, sample, name) for name in names)
+    assert shuffles(refresh.refresh_forecast(prices, statistics, refresh.Arrivals(*arrived), str(tmp_path))) == []
+
+
 @pytest.mark.parametrize("query", [audits.area_key_mismatches, summaries.weighted_median, explorer.area_series])
 def test_no_pairing_of_all_rows_and_no_single_task(spark, sample, query):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan_of(query(spark, sample)))
