@@ -80,6 +80,14 @@ def cached(items: RDD) -> RDD:
     return items._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _collect_once(results: RDD) -> list:
+    """Fetch what a shuffle gives, and free its files now instead of whenever the JVM next collects garbage."""
+    try:
+        return results.collect()
+    finally:
+        results.cleanShuffleDependencies()
+
+
 def task_count(context: SparkContext, n_rows: int) -> int:
     """The fewest whole waves of tasks that leave each with a bounded share of the rows.
 
@@ -235,7 +243,7 @@ class BinnedRows:
         partial_sums = self.blocks.mapPartitions(count)
         n_bytes = self._histogram_bytes(sum(map(len, open_nodes.values()))) * self.blocks.getNumPartitions()
         if n_bytes > _DIRECT_HISTOGRAM_BYTES:
-            return partial_sums.reduceByKey(add).mapValues(finish).collectAsMap()
+            return dict(_collect_once(partial_sums.reduceByKey(add).mapValues(finish)))
         return {key: finish(total) for key, total in partial_sums.reduceByKeyLocally(add).items()}
 
     def _finish_branches(self, trees: np.ndarray, is_branch: np.ndarray, seeds: Sequence[Seed]) -> None:
@@ -270,7 +278,7 @@ class BinnedRows:
                 places = members(tops[number], sample, np.flatnonzero(task_of[number] == task))
                 yield number, *grow_branches(*gather(sample, places), max_depth, widths)
 
-        for number, places, nodes in self.blocks.flatMap(route).groupByKey(n_tasks).flatMap(finish).collect():
+        for number, places, nodes in _collect_once(self.blocks.flatMap(route).groupByKey(n_tasks).flatMap(finish)):
             trees[number, places] = nodes
 
     def _grow_in_place(self, trees: np.ndarray, seeds: Sequence[Seed]) -> None:
@@ -288,6 +296,7 @@ class BinnedRows:
                     is_open = self._advance(blocks, trees, is_open[:, : 2 ** (depth + 1)], seeds)
         finally:
             blocks.unpersist()
+            blocks.cleanShuffleDependencies()
 
     def _grow_upper_levels(self, tops: np.ndarray, seeds: Sequence[Seed]) -> np.ndarray:
         """Fill shallow trees, counting only the smaller of two siblings. Returns the rows drawn up to each bin."""
@@ -374,7 +383,7 @@ class BinnedRows:
                 yield from ((number, *branches, False) for branches in parts)
 
         messages, still_open = blocks.flatMap(send).groupByKey(blocks.getNumPartitions()), np.zeros(trees.shape, bool)
-        for number, places, nodes, goes_on in messages.flatMap(receive).collect():
+        for number, places, nodes, goes_on in _collect_once(messages.flatMap(receive)):
             if goes_on:
                 record(trees[number], places, nodes)
                 still_open[number, [2 * places, 2 * places + 1]] = True
