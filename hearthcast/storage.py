@@ -18,6 +18,9 @@ SUCCESS_MARKER = "_SUCCESS"
 # What a Spark write leaves in its folder: data files, bookkeeping and partition folders.
 _SPARK_OUTPUT = re.compile(r"part-\d+.*|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*|\w+=.*")
 
+# Measurements seldom repeat outside their area, so dictionaries of them are slow to build and save little.
+_COMPACT = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
 
 class Entry(NamedTuple):
     """A file or folder."""
@@ -139,11 +142,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
-def write_table_by(rows: DataFrame, folder: str, column: str, n_buckets: int) -> DataFrame:
+def write_table_by(rows: DataFrame, folder: str, column: str, n_buckets: int, **options: str) -> DataFrame:
     """``write_table`` in hash buckets of a column, so that later steps on that column need no shuffle."""
     spark, name = rows.sparkSession, f"hearthcast_{uuid.uuid4().hex}"
     # Spark learns of buckets only from a catalog. The entry is not needed once the table has been resolved.
-    writer(rows, folder).bucketBy(n_buckets, column).saveAsTable(name, "parquet", path=folder)
+    writer(rows, folder).bucketBy(n_buckets, column).saveAsTable(name, "parquet", path=folder, **options)
     try:
         return spark.table(name).select("*")
     finally:
@@ -152,7 +155,7 @@ def write_table_by(rows: DataFrame, folder: str, column: str, n_buckets: int) ->
 
 def materialize_by(rows: DataFrame, column: str, n_buckets: int) -> DataFrame:
     """``materialize`` rows in the buckets of ``write_table_by``."""
-    return write_table_by(rows, f"{scratch_folder(rows.sparkSession)}/rows", column, n_buckets)
+    return write_table_by(rows, f"{scratch_folder(rows.sparkSession)}/rows", column, n_buckets, **_COMPACT)
 
 
 def checkpoint(spark: SparkSession, cached: RDD) -> None:

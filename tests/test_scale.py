@@ -190,6 +190,15 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_root(session_stub("yarn", {}))
 
 
+def test_intermediate_tables_in_buckets_are_smaller_than_ordinary_ones(spark):
+    figures = [f"pmod(xxhash64(id DIV 3, {number}), 100000) / 10 AS figure_{number}" for number in range(10)]
+    rows = spark.range(0, 30_000, numPartitions=1).selectExpr("string(id DIV 27) AS area", *figures)
+    tables = storage.materialize_by(rows, "area", 1), storage.materialize(rows)
+    compact, ordinary = (sum(storage.folder_bytes(spark, path) for path in table.inputFiles()) for table in tables)
+    assert_rows(*tables)
+    assert compact < 0.9 * ordinary
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = storage.materialize(spark.range(3)).inputFiles()
     assert files and all(storage.shared_root(spark).removeprefix("file:") in path for path in files)
