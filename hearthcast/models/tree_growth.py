@@ -71,6 +71,8 @@ _UPPER_LEVELS = 6
 _ROWS_PER_HISTOGRAM = 1_000
 # Nodes that straddle tasks are split in groups of so many neighbours.
 _NEIGHBOURS = 256
+# A bin is parted between tasks only if it holds more than this share of a task's rows.
+_CROWDED_BIN = 0.5
 
 Seed = tuple[int, ...]
 
@@ -321,14 +323,20 @@ class BinnedRows:
         return overall
 
     def _regrouped(self, feature: int, rows_so_far: np.ndarray) -> RDD:
-        """Cache the rows as equal ranges of a feature, one block to a task. A crowded bin is spread by key."""
+        """Cache the rows as equal ranges of a feature, one block to a task.
+
+        A crowded bin is spread by key. Any other stays whole, or all nodes within it would straddle tasks.
+        """
         n_tasks = task_count(self.blocks.context, self.n_rows)
-        starts = np.append(0, rows_so_far) / rows_so_far[-1] * n_tasks
+        bounds = np.append(0, rows_so_far) / rows_so_far[-1] * n_tasks
+        shares = np.diff(bounds)
+        spreads = np.where(shares > _CROWDED_BIN, shares, 0)
+        starts = bounds[:-1] + (shares - spreads) / 2
 
         def route(parts: tuple) -> Iterator[tuple]:
             block = Block(*parts)
             bins = block.bins[feature]
-            tasks = (starts[bins] + np.diff(starts)[bins] * (block.keys / 2.0**64)).astype(int).clip(max=n_tasks - 1)
+            tasks = (starts[bins] + spreads[bins] * (block.keys / 2.0**64)).astype(int).clip(max=n_tasks - 1)
             by_task = tasks.argsort(kind="stable")
             targets, firsts = np.unique(tasks[by_task], return_index=True)
             for task, own in zip(targets.tolist(), np.split(by_task, firsts[1:])):
