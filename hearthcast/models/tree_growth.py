@@ -374,7 +374,8 @@ class BinnedRows:
                         own = dict(own)
                         (block, nodes), level = gather(sample, own), np.array(list(own))
                         if kind == "rows":
-                            yield (kind, number, group), (tuple(block), nodes)
+                            # The keys have served for the draw and would not compress, so the nodes take their place.
+                            yield (kind, number, group), tuple(block._replace(keys=nodes))
                         else:
                             counted = node_totals(block, level.searchsorted(nodes), len(level), widths)
                             yield (kind, number, group), (level, counted)
@@ -385,8 +386,8 @@ class BinnedRows:
                 level, totals = reduce(add_totals, parts)
                 yield number, level, split_totals(totals, widths), True
             elif kind == "rows":
-                pieces, nodes = zip(*parts)
-                yield number, *grow_branches(joined(pieces), np.concatenate(nodes), max_depth, widths), False
+                block = joined(parts)
+                yield number, *grow_branches(block, block.keys, max_depth, widths), False
             else:
                 yield from ((number, *branches, False) for branches in parts)
 
