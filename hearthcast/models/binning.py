@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.models.effects import AREA_EFFECT, TYPE_EFFECT, CategoryEffects, type_effect
 from hearthcast.models.ensemble import feature_array
-from hearthcast.models.tree_arrays import Block
+from hearthcast.models.tree_arrays import Block, by_feature
 from hearthcast.models.tree_growth import BinnedRows, cached, task_count
 from hearthcast.operators.skew import COPIES, collect_vocabulary, copies
 from hearthcast.schema import AREA, INFORMATION, KEY, PRICE, RESPONSE
@@ -69,10 +69,10 @@ def _to_blocks(rows: DataFrame, edges: list[np.ndarray], n_tasks: int) -> RDD:
     kinds = np.min_scalar_type(max(map(len, edges))), float, float, np.uint64
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(pa.concat_batches, batched(batches, _BATCHES_PER_BLOCK)):
-            columns = batch["values"].flatten().to_numpy().reshape(batch.num_rows, -1).T
-            bins = np.array([cuts.searchsorted(column) for cuts, column in zip(edges, columns)])
-            parts = bins, *(batch[name].to_numpy() for name in (RESPONSE, COPIES, "key"))
+        for group in batched(batches, _BATCHES_PER_BLOCK):
+            columns, table = by_feature(batch["values"] for batch in group), pa.Table.from_batches(group)
+            bins = np.array([cuts.searchsorted(column).astype(kinds[0]) for cuts, column in zip(edges, columns)])
+            parts = bins, *(table[name].to_numpy() for name in (RESPONSE, COPIES, "key"))
             packed = [[part.astype(kind).tobytes()] for part, kind in zip(parts, kinds)]
             yield pa.record_batch(packed, names=Block._fields)
 

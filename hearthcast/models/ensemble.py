@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.columns import quoted
 from hearthcast.models.effects import AREA_EFFECT, TYPE_EFFECT, CategoryEffects
-from hearthcast.models.tree_arrays import NODE, depth_limit, empty_trees, predict, pruned, weighted_median
+from hearthcast.models.tree_arrays import NODE, by_feature, depth_limit, empty_trees, predict, pruned, weighted_median
 from hearthcast.schema import AREA, INFORMATION, PREDICTION
 from hearthcast.storage import write_table
 
@@ -63,7 +63,7 @@ class TreeEnsemble:
 
         @F.arrow_udf("double")
         def score(rows: pa.Array) -> pa.Array:
-            values = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1).T
+            values = by_feature([rows])
             votes = np.array([predict(tree, values) for tree in trees.value])
             combined = votes.mean(axis=0) if weights is None else weighted_median(votes, weights)
             return pa.array(combined.clip(votes.min(axis=0), votes.max(axis=0)), mask=np.isnan(values).any(axis=0))

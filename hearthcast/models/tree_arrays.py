@@ -10,6 +10,7 @@ from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks carry these functions with them, so executors need not have the library installed.
@@ -43,6 +44,12 @@ class Block(NamedTuple):
     keys: np.ndarray
 
 
+def by_feature(batches: Iterable[pa.Array]) -> np.ndarray:
+    """Batches of one list of values per row, as a matrix in which each feature's values lie side by side."""
+    matrices = [rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1) for rows in batches]
+    return np.hstack([matrix.T.copy() for matrix in matrices])
+
+
 def take(block: Block, rows: np.ndarray) -> Block:
     """The block's rows at the given places."""
     return Block(*(part.take(rows, axis=-1) for part in block))

@@ -40,7 +40,7 @@ def unpivot_years(wide: DataFrame) -> DataFrame:
 
 
 def _area_profiles(wide: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per area. Its array ``_yearly`` holds, for each year, a struct of the indicators' totals.
+    """One row per area. Its array ``_yearly`` holds, for each indicator, the years' totals.
 
     The years stay side by side through the one shuffle, which moves a ninth of the rows that
     unpivoting first would. A city's many rows add up before it.
@@ -50,26 +50,24 @@ def _area_profiles(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     years = list(year_columns(wide).values())
     number = F.array_position(F.lit(list(names)), F.col(INFORMATION)).alias("number")
     wanted = wide.where(F.col(INFORMATION).isin(*names)).select(AREA, number, *years)
-    entries = F.map_from_entries(F.collect_list(F.struct("number", F.array(*years))))
-    per_area = sum_within(wanted, AREA, [AREA, "number"]).groupBy(AREA).agg(entries.alias("by_number"))
-    numbers = F.lit([names.index(name) + 1 for name in names])
-    in_order = F.transform(numbers, lambda at: F.coalesce(F.col("by_number")[at], F.array()))
-    columns = ", ".join(f"get(totals, {at})" for at in range(len(names)))
-    return per_area.select(AREA, in_order.alias("totals")).selectExpr(AREA, f"arrays_zip({columns}) AS _yearly")
+    entries = F.collect_list(F.struct("number", F.array(*years).alias("totals"))).alias("entries")
+    per_area = sum_within(wanted, AREA, [AREA, "number"]).groupBy(AREA).agg(entries)
+    places = [f"int(array_position(numbers, {names.index(name) + 1}L)) - 1" for name in names]
+    in_order = ", ".join(f"get(entries, {place}).totals" for place in places)
+    return per_area.withColumn("numbers", F.col("entries.number")).selectExpr(AREA, f"array({in_order}) AS _yearly")
 
 
 def _unpack(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn the struct ``_totals`` into columns, and drop the rows in which all of them are null."""
-    others = [name for name in rows.columns if name != "_totals"]
-    unpacked = rows.select(*map(quoted, others), "_totals.*").toDF(*others, *names)
-    return unpacked.where(f"coalesce({', '.join(map(quoted, names))}) IS NOT NULL")
+    """Turn the totals at the place ``_year_at`` into columns, and drop the rows in which all of them are null."""
+    others = [quoted(name) for name in rows.columns if name not in ("_yearly", "_year_at")]
+    totals = [f"get(get(_yearly, {at}), _year_at) AS {quoted(name)}" for at, name in enumerate(names)]
+    return rows.selectExpr(*others, *totals).where(f"coalesce({', '.join(map(quoted, names))}) IS NOT NULL")
 
 
 def pivot_indicators(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per area and year that has a value, with one column of totals per named indicator."""
-    years = F.lit(list(year_columns(wide)))
-    yearly = _area_profiles(wide, names).select(AREA, F.posexplode("_yearly").alias(YEAR, "_totals"))
-    return _unpack(yearly.withColumn(YEAR, F.get(years, YEAR)), names)
+    years = F.posexplode(F.lit(list(year_columns(wide)))).alias("_year_at", YEAR)
+    return _unpack(_area_profiles(wide, names).select("*", years), names)
 
 
 def attach_indicators(panel: DataFrame, wide: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -83,7 +81,5 @@ def attach_indicators(panel: DataFrame, wide: DataFrame, names: Sequence[str]) -
     if clashing:
         raise SchemaError(f"the indicators {clashing} would share a name with another column")
     year_at = F.array_position(F.lit(list(year_columns(wide))), F.col(YEAR)).cast("int") - 1
-    # As a generator the lookup runs once per row. As a column it would be inlined for every indicator.
-    totals = F.explode(F.array(F.get("_yearly", year_at))).alias("_totals")
-    joined = panel.join(_area_profiles(wide, names), AREA)
-    return _unpack(joined.select(*map(quoted, panel.columns), totals), names)
+    joined = panel.withColumn("_year_at", year_at).join(_area_profiles(wide, names), AREA)
+    return _unpack(joined.select(*map(quoted, panel.columns), "_yearly", "_year_at"), names)

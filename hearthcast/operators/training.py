@@ -11,7 +11,7 @@ from hearthcast.operators import compat, series
 from hearthcast.operators.reshape import attach_indicators, indicator_names
 from hearthcast.operators.skew import COPIES, count_copies
 from hearthcast.schema import AREA, COMPLETE, KEY, MEASURES, RESPONSE, YEAR
-from hearthcast.session import shuffle_partitions
+from hearthcast.session import keep_wide_plans_compiled, shuffle_partitions
 from hearthcast.settings import DEFAULT_SETTINGS, ForecastSettings
 from hearthcast.storage import materialize_by
 
@@ -65,6 +65,7 @@ class TrainingTable:
     def stored(self, with_history: bool = False) -> Self:
         """The table computed once, for work that reads it several times. ``unfilled`` needs ``with_history``."""
         rows = self.rows if with_history else self.filled()
+        keep_wide_plans_compiled(rows.sparkSession)
         return replace(self, rows=materialize_by(rows, AREA, shuffle_partitions(rows.sparkSession)))
 
     @property

@@ -20,6 +20,9 @@ _CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_LONGEST_COMPILED_METHOD = 8_000
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Any other classic session works too."""
@@ -32,6 +35,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def keep_wide_plans_compiled(spark: SparkSession) -> None:
+    """Have Spark split up generated code that is too long for the JVM to compile, unless the session set a limit.
+
+    A few dozen columns are enough for that, and the JVM would then interpret the code for every row.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, _LONGEST_COMPILED_METHOD)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run the actions at once, so that one's short stages fill the cores another leaves idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -11,6 +11,7 @@ from hearthcast import storage
 from hearthcast.jobs import refresh
 from hearthcast.operators import compat, skew
 from hearthcast.operators.ordering import sort_evenly
+from hearthcast.operators.reshape import attach_indicators
 from hearthcast.operators.training import TrainingTable, build_history
 from hearthcast.plans import audits, explorer, features, forecasts, panel, summaries
 from hearthcast.schema import PRICE
@@ -65,6 +66,23 @@ def test_labelling_and_filling_add_no_shuffle_to_the_join(spark, sample):
     assert shuffles(TrainingTable.build(prices, statistics).rows) == shuffles(panel.enrich_panel(spark, sample))
 
 
+def test_attaching_indicators_needs_no_interpreted_expression(spark):
+    prices = spark.sql("SELECT string(id) AS area, 2008 AS year FROM range(3)")
+    wide = spark.sql("SELECT 'births' AS information, string(id % 2) AS area, double(id) AS y2008 FROM range(4)")
+    attached = attach_indicators(prices, wide, ["deaths", "births"])
+    assert "lambdafunction" not in attached._jdf.queryExecution().optimizedPlan().toString()
+    assert_rows(attached, [("0", 2008, None, 2.0), ("1", 2008, None, 4.0)])
+
+
+@pytest.mark.parametrize(("own_limit", "limit"), [(None, "8000"), ("30000", "30000")])
+def test_the_training_table_is_built_by_code_short_enough_to_compile(spark, own_limit, limit):
+    session, setting = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    if own_limit:
+        session.conf.set(setting, own_limit)
+    TrainingTable(session.sql("SELECT 'north' AS area"), (), COMPAT_SETTINGS).stored()
+    assert session.conf.get(setting) == limit
+
+
 def test_counting_repeated_prices_takes_no_more_shuffles_than_dropping_them(spark, sample):
     prices, statistics = read_table(spark, sample, "housing_prices"), read_table(spark, sample, "area_indicators")
     assert shuffles(build_history(prices, statistics, COMPAT_SETTINGS)) == shuffles(build_history(prices, statistics))
