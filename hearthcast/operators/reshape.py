@@ -39,8 +39,8 @@ def unpivot_years(wide: DataFrame) -> DataFrame:
     return long.where(F.col("value").isNotNull()).withColumn(YEAR, F.col(YEAR).cast("int"))
 
 
-def _area_profiles(wide: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per area. Its array ``_yearly`` holds, for each indicator, the years' totals.
+def _numbered_totals(wide: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One wide row of totals per area and indicator, whose ``number`` is its place among the names.
 
     The years stay side by side through the one shuffle, which moves a ninth of the rows that
     unpivoting first would. A city's many rows add up before it.
@@ -50,8 +50,19 @@ def _area_profiles(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     years = list(year_columns(wide).values())
     number = F.array_position(F.lit(list(names)), F.col(INFORMATION)).alias("number")
     wanted = wide.where(F.col(INFORMATION).isin(*names)).select(AREA, number, *years)
-    entries = F.collect_list(F.struct("number", F.array(*years).alias("totals"))).alias("entries")
-    per_area = sum_within(wanted, AREA, [AREA, "number"]).groupBy(AREA).agg(entries)
+    return sum_within(wanted, AREA, [AREA, "number"])
+
+
+def indicator_totals(wide: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named indicators as a wide table with the parts of each total added up, partitioned by area."""
+    name = F.element_at(F.lit(list(names)), F.col("number").cast("int")).alias(INFORMATION)
+    return _numbered_totals(wide, names).select(name, AREA, *year_columns(wide).values())
+
+
+def _area_profiles(wide: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per area. Its array ``_yearly`` holds, for each indicator, the years' totals."""
+    entries = F.collect_list(F.struct("number", F.array(*year_columns(wide).values()).alias("totals"))).alias("entries")
+    per_area = _numbered_totals(wide, names).groupBy(AREA).agg(entries)
     places = [f"int(array_position(numbers, {names.index(name) + 1}L)) - 1" for name in names]
     in_order = ", ".join(f"get(entries, {place}).totals" for place in places)
     return per_area.withColumn("numbers", F.col("entries.number")).selectExpr(AREA, f"array({in_order}) AS _yearly")

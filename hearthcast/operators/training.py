@@ -62,11 +62,11 @@ class TrainingTable:
         complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in figures)
         return cls(rows.withColumn(COMPLETE, F.expr(complete)), figures, settings)
 
-    def stored(self, with_history: bool = False) -> Self:
+    def stored(self, with_history: bool = False, path: str | None = None) -> Self:
         """The table computed once, for work that reads it several times. ``unfilled`` needs ``with_history``."""
         rows = self.rows if with_history else self.filled()
         keep_wide_plans_compiled(rows.sparkSession)
-        return replace(self, rows=materialize_by(rows, AREA, shuffle_partitions(rows.sparkSession)))
+        return replace(self, rows=materialize_by(rows, AREA, shuffle_partitions(rows.sparkSession), path))
 
     @property
     def features(self) -> tuple[str, ...]:

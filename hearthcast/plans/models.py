@@ -10,14 +10,15 @@ from hearthcast.models.binning import binned_rows
 from hearthcast.models.boosting import fit_boosting, reweight_once
 from hearthcast.models.selection import BOOSTING, FOREST, LINEAR, Model
 from hearthcast.operators import series
+from hearthcast.operators.reshape import indicator_totals
 from hearthcast.operators.revisions import current_prices
 from hearthcast.operators.training import TrainingTable
 from hearthcast.plans.features import load_training_table
-from hearthcast.schema import INFORMATION, KEY, PREDICTION, PRICE, RESPONSE, SPLIT, YEAR
-from hearthcast.session import side_by_side
+from hearthcast.schema import AREA, INDICATORS, INFORMATION, KEY, PREDICTION, PRICE, RESPONSE, SPLIT, YEAR
+from hearthcast.session import freeing_shuffles, shuffle_partitions
 from hearthcast.settings import COMPAT_SETTINGS, SCORE_YEAR, TEST_YEAR
 from hearthcast.sources.tables import read_table
-from hearthcast.storage import new_edition, output_folder, scratch_folder, write_table
+from hearthcast.storage import materialize_by, new_edition, output_folder, scratch_folder, temporary_path, write_table
 
 BACKTEST_YEARS = tuple(range(TEST_YEAR - 4, TEST_YEAR + 1))
 CANDIDATE_DEPTHS = (2, 5, 8, 11, 14)
@@ -84,13 +85,21 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None =
     """Save all three models as fitted on the published prices, then score the revised panel from what was saved."""
     folder = output_folder(spark, output, "scoring")
     models_path, input_path = new_edition(f"{folder}/models"), f"{scratch_folder(spark)}/rows"
-
-    def write_revised_rows() -> None:
-        prices = current_prices(*(read_table(spark, data_dir, name) for name in ("housing_prices", "price_revisions")))
-        revised = TrainingTable.build(prices, read_table(spark, data_dir, "area_indicators")).stored()
-        write_table(revised.in_years(TEST_YEAR, SCORE_YEAR), input_path)
-
-    side_by_side(spark, lambda: save_models(load_training_table(spark, data_dir), models_path), write_revised_rows)
+    prices, statistics = read_table(spark, data_dir, "housing_prices"), read_table(spark, data_dir, "area_indicators")
+
+    def write_revised_rows(totals: DataFrame) -> None:
+        with freeing_shuffles(spark), temporary_path(spark) as prices_path, temporary_path(spark) as revised_path:
+            current = write_table(current_prices(prices, read_table(spark, data_dir, "price_revisions")), prices_path)
+            revised = TrainingTable.build(current, totals).stored(path=revised_path)
+            write_table(revised.in_years(TEST_YEAR, SCORE_YEAR), input_path)
+
+    # The steps run in turn, so that each has the disk space that the one before gave back.
+    with temporary_path(spark) as table_path:
+        with temporary_path(spark) as path:
+            totals = materialize_by(indicator_totals(statistics, INDICATORS), AREA, shuffle_partitions(spark), path)
+            write_revised_rows(totals)
+            published = TrainingTable.build(prices, totals).stored(path=table_path)
+        save_models(published, models_path)
     return run_scoring(spark, models_path, input_path, f"{folder}/scored")
 
 

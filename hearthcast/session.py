@@ -1,8 +1,10 @@
 """Spark session set-up, and running independent Spark jobs side by side."""
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,11 @@ _CONFIG = {
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 _LONGEST_COMPILED_METHOD = 8_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Threads share their session's settings, so each open block is listed and only the last one resets them.
+_freeing: list[SparkSession] = []
+_freeing_lock = Lock()
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Any other classic session works too."""
@@ -44,6 +51,27 @@ def keep_wide_plans_compiled(spark: SparkSession) -> None:
         spark.conf.set(_METHOD_LIMIT, _LONGEST_COMPILED_METHOD)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each write in this block delete its shuffle files as it ends, unless the session has set that itself.
+
+    Otherwise they stay until the JVM next collects garbage, and take several times the room of what was written.
+    """
+    with _freeing_lock:
+        is_ours = spark in _freeing or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            spark.conf.set(_SHUFFLE_CLEANUP, True)
+            _freeing.append(spark)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _freeing_lock:
+                _freeing.remove(spark)
+                if spark not in _freeing:
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run the actions at once, so that one's short stages fill the cores another leaves idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -5,12 +5,15 @@ import re
 import tempfile
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from hearthcast.session import freeing_shuffles
+
 log = logging.getLogger(__name__)
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -71,6 +74,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def temporary_path(spark: SparkSession) -> Iterator[str]:
+    """A place for a table that is needed only within this block, in a new folder that is removed after it."""
+    folder = scratch_folder(spark)
+    file_system, just_made = _hadoop(spark, folder)
+    try:
+        yield f"{folder}/rows"
+    finally:
+        file_system.delete(just_made, True)
+
+
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     """The caller's output folder or, failing that, a new shared one that outlives the application."""
     folder = chosen or _new_folder(spark, purpose)
@@ -146,16 +160,17 @@ def write_table_by(rows: DataFrame, folder: str, column: str, n_buckets: int, **
     """``write_table`` in hash buckets of a column, so that later steps on that column need no shuffle."""
     spark, name = rows.sparkSession, f"hearthcast_{uuid.uuid4().hex}"
     # Spark learns of buckets only from a catalog. The entry is not needed once the table has been resolved.
-    writer(rows, folder).bucketBy(n_buckets, column).saveAsTable(name, "parquet", path=folder, **options)
+    with freeing_shuffles(spark):
+        writer(rows, folder).bucketBy(n_buckets, column).saveAsTable(name, "parquet", path=folder, **options)
     try:
         return spark.table(name).select("*")
     finally:
         spark.sql(f"DROP TABLE {name}")
 
 
-def materialize_by(rows: DataFrame, column: str, n_buckets: int) -> DataFrame:
-    """``materialize`` rows in the buckets of ``write_table_by``."""
-    return write_table_by(rows, f"{scratch_folder(rows.sparkSession)}/rows", column, n_buckets, **_COMPACT)
+def materialize_by(rows: DataFrame, column: str, n_buckets: int, path: str | None = None) -> DataFrame:
+    """``materialize`` rows in the buckets of ``write_table_by``, at the given path if there is one."""
+    return write_table_by(rows, path or f"{scratch_folder(rows.sparkSession)}/rows", column, n_buckets, **_COMPACT)
 
 
 def checkpoint(spark: SparkSession, cached: RDD) -> None:

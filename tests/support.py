@@ -5,6 +5,7 @@ import csv
 import io
 import math
 import os
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -165,3 +166,19 @@ def bytes_moved(spark: SparkSession, action: Callable) -> tuple[object, int]:
 
     before = so_far()
     return action(), so_far() - before
+
+
+def shuffle_files_left(spark: SparkSession, action: Callable) -> tuple[object, list[str]]:
+    """An action's result, and the names of its shuffle files that are still on disk soon after."""
+    context = spark.sparkContext._jsc.sc()
+    first, result, last = context.newShuffleId(), action(), context.newShuffleId()
+    prefixes = tuple(f"shuffle_{number}_" for number in range(first + 1, last))
+    assert prefixes, "the action shuffled nothing"
+    folders = list(context.env().blockManager().diskBlockManager().localDirsString())
+    # Spark deletes in the background.
+    for _ in range(100):
+        names = [name for folder in folders for _, _, files in os.walk(folder) for name in files]
+        if not (left := [name for name in names if name.startswith(prefixes)]):
+            break
+        time.sleep(0.05)
+    return result, left

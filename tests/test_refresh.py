@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from hearthcast import storage
 from hearthcast.jobs import scoring
 from hearthcast.operators.forecast import with_fallback
 from hearthcast.plans import features, forecasts, models
@@ -11,7 +12,7 @@ from hearthcast.schema import INDICATORS, KEY, PRICE_COLUMNS, SchemaError
 from hearthcast.sources import text_files
 from hearthcast.storage import read_latest_edition
 from tests.odd_tables import as_lines
-from tests.support import FLATS, assert_rows, frame, write_tables
+from tests.support import FLATS, assert_rows, frame, shuffle_files_left, write_tables
 
 HEADER = "area;information;year;price_per_square_meter;observations"
 LEVELS = {"a": 1000, "b": 2000, "c": 3000}
@@ -85,6 +86,19 @@ def test_saved_models_score_the_revised_panel_as_they_did_the_published_one(spar
         scoring.score_rows(rows.drop("jobs"), saved, f"{tmp_path}/refused")
 
 
+def test_scoring_keeps_on_disk_only_what_a_later_step_reads(spark, data_dir, tmp_path, monkeypatch):
+    def years_stored(*_) -> list[int]:
+        tables = [spark.read.parquet(str(path)) for path in tmp_path.glob("shared/hearthcast/scratch-*/rows")]
+        return sorted(len({row.year for row in table.collect()}) for table in tables)
+
+    while_fitting = []
+    monkeypatch.setattr(storage, "shared_root", lambda _: str(tmp_path / "shared"))
+    monkeypatch.setattr(models, "save_models", lambda *_: while_fitting.extend(years_stored()))
+    monkeypatch.setattr(models, "run_scoring", years_stored)
+    while_scoring, left = shuffle_files_left(spark, lambda: models.saved_model_scoring(spark, data_dir, str(tmp_path)))
+    assert (while_fitting, while_scoring, left) == ([2, 9], [2], [])
+
+
 def test_fallback_prices_are_positive_and_cover_series_that_start_late(spark):
     prices = [("a", 2015, 100.0), ("a", 2016, -1.0), ("b", 2016, 200.0), ("c", 2016, 300.0), ("c", 2017, 330.0)]
     prices += [("late", 2017, 400.0), ("late", 2018, 440.0), ("never", 2016, 0.0)]

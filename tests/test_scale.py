@@ -2,6 +2,7 @@
 
 import gzip
 import re
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -15,9 +16,10 @@ from hearthcast.operators.reshape import attach_indicators
 from hearthcast.operators.training import TrainingTable, build_history
 from hearthcast.plans import audits, explorer, features, forecasts, panel, summaries
 from hearthcast.schema import PRICE
+from hearthcast.session import freeing_shuffles
 from hearthcast.settings import COMPAT_SETTINGS
 from hearthcast.sources.tables import read_table
-from tests.support import assert_rows, bytes_moved, partition_sizes, plan_of
+from tests.support import assert_rows, bytes_moved, partition_sizes, plan_of, shuffle_files_left
 
 N_ROWS = 300_000
 
@@ -169,6 +171,26 @@ def test_the_stored_training_table_stays_partitioned_by_area(spark, sample):
     assert not spark.catalog.listTables()
 
 
+def test_a_table_stored_in_buckets_leaves_no_shuffle_files_behind(spark):
+    rows = spark.range(1_000).groupBy(F.expr("string(id % 50) AS area")).count()
+    stored, left = shuffle_files_left(spark, lambda: storage.materialize_by(rows, "area", 16))
+    assert left == []
+    assert_rows(stored, [(str(area), 20) for area in range(50)])
+
+
+@pytest.mark.parametrize("chosen", [None, "false", "true"])
+def test_overlapping_writes_leave_the_cleanup_setting_as_the_session_had_it(spark, chosen):
+    session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if chosen:
+        session.conf.set(setting, chosen)
+    earlier = ExitStack()
+    earlier.enter_context(freeing_shuffles(session))
+    with freeing_shuffles(session):
+        earlier.close()
+        assert session.conf.get(setting) == (chosen or "true")
+    assert session.conf.get(setting, None) == chosen
+
+
 def test_labelling_and_filling_down_the_whole_table_shuffle_less_than_the_table(spark):
     key = "string(id DIV 36) AS area", "string(id DIV 9 % 4) AS information", "int(2008 + id % 9) AS year"
     figures = [PRICE, *(f"figure_{number}" for number in range(10))]
