@@ -15,9 +15,9 @@ from hearthcast.operators.skew import COPIES
 from hearthcast.schema import AREA, KEY, MEASURES, PRICE, RESPONSE, YEAR
 from hearthcast.session import shuffle_partitions
 from hearthcast.settings import SCORE_YEAR
-from hearthcast.storage import materialize_by
+from hearthcast.storage import materialize, materialize_by
 
-_ENDS_AREA, _FIRST_PRICE, _NEXT_PRICE, _NEXT_AREA = "_ends_area", "_first_price", "_next_price", "_next_area"
+_ENDS_AREA, _FIRST_PRICE, _NEXT_PRICE = "_ends_area", "_first_price", "_next_price"
 
 
 def _order(panel: DataFrame) -> list[str]:
@@ -69,11 +69,12 @@ def label_and_fill(panel: DataFrame, columns: Sequence[str], score_year: int = S
     def response(next_price: Column) -> Column:
         return F.coalesce(F.when(F.col(_ENDS_AREA), _label(next_price, score_year)), RESPONSE)
 
-    last_rows = rows.where(_ENDS_AREA).withColumnRenamed(_FIRST_PRICE, _NEXT_PRICE).withColumn(_NEXT_AREA, F.col(AREA))
-    ends = SortedTable.of(last_rows, [AREA]).shift_up(_NEXT_PRICE)
-    filled = ends.shift_up(_NEXT_AREA).with_column(RESPONSE, response(F.col(_NEXT_PRICE))).fill_down(list(carried))
-    from_above = filled.rows.select(_NEXT_AREA, *map(quoted, carried)).toDF(AREA, *carried.values())
-    joined = rows.join(from_above, AREA, "left").join(ends.rows.select(AREA, _NEXT_PRICE), AREA, "left")
+    # The last rows are read three times, so they are picked out of the whole table once.
+    needed = AREA, YEAR, _ENDS_AREA, F.col(_FIRST_PRICE).alias(_NEXT_PRICE), *map(quoted, carried)
+    last_rows = materialize(rows.where(_ENDS_AREA).select(*needed))
+    ends = SortedTable.of(last_rows, [AREA]).shift_up(_NEXT_PRICE).with_column(RESPONSE, response(F.col(_NEXT_PRICE)))
+    from_above = ends.fill_down(list(carried), keep_own=False).rows.select(AREA, _NEXT_PRICE, *map(quoted, carried))
+    joined = rows.join(from_above.toDF(AREA, _NEXT_PRICE, *carried.values()), AREA, "left")
 
     # Rows without an area come first, and no join finds them their successor.
     after_unnamed = last_rows.agg(F.min_by(_NEXT_PRICE, AREA)).first()[0]

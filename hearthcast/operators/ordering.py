@@ -122,9 +122,13 @@ class SortedTable:
             blocks = split_off_last_copy(blocks, column, "_next")
         return type(self)(blocks.withColumn(column, F.col("_next")).drop("_next"), gathered=True)
 
-    def fill_down(self, columns: Sequence[str]) -> Self:
-        """Give each null the nearest earlier value of its column, however far up the table."""
-        so_far = f"PARTITION BY {BLOCK} ORDER BY {POSITION} ROWS UNBOUNDED PRECEDING"
+    def fill_down(self, columns: Sequence[str], keep_own: bool = True) -> Self:
+        """Give each null the nearest earlier value of its column, however far up the table.
+
+        Without ``keep_own`` every row gets that earlier value, even if it has one of its own.
+        """
+        up_to = "CURRENT ROW" if keep_own else "1 PRECEDING"
+        so_far = f"PARTITION BY {BLOCK} ORDER BY {POSITION} ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"
         last_known, filled = {}, {}
         for number, name in enumerate(columns):
             column, carried = quoted(name), f"_carried_{number}"

@@ -81,7 +81,8 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     """Undo ``count_copies``. Large groups are cut into pieces that different tasks expand."""
     if COPIES not in rows.columns:
         return rows
-    if (rows.agg(F.max(COPIES)).first()[0] or 0) > ROWS_PER_PIECE:
+    # On a stored table, the filter lets Parquet's statistics answer without a row being read.
+    if rows.where(F.col(COPIES) > ROWS_PER_PIECE).agg(F.max(COPIES)).first()[0]:
         starts = F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(ROWS_PER_PIECE))
         pieces = rows.withColumn("_start", F.explode(starts))
         rows = (

@@ -6,6 +6,7 @@ import io
 import math
 import os
 import time
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -168,6 +169,20 @@ def bytes_moved(spark: SparkSession, action: Callable) -> tuple[object, int]:
     return action(), so_far() - before
 
 
+def rows_read(spark: SparkSession, action: Callable) -> tuple[object, int]:
+    """An action's result, and the number of rows that it read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return result, sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def shuffle_files_left(spark: SparkSession, action: Callable) -> tuple[object, list[str]]:
     """An action's result, and the names of its shuffle files that are still on disk soon after."""
     context = spark.sparkContext._jsc.sc()

@@ -15,11 +15,11 @@ from hearthcast.operators.ordering import sort_evenly
 from hearthcast.operators.reshape import attach_indicators
 from hearthcast.operators.training import TrainingTable, build_history
 from hearthcast.plans import audits, explorer, features, forecasts, panel, summaries
-from hearthcast.schema import PRICE
+from hearthcast.schema import KEY, PRICE, PRICE_COLUMNS
 from hearthcast.session import freeing_shuffles
 from hearthcast.settings import COMPAT_SETTINGS
 from hearthcast.sources.tables import read_table
-from tests.support import assert_rows, bytes_moved, partition_sizes, plan_of, shuffle_files_left
+from tests.support import assert_rows, bytes_moved, frame, partition_sizes, plan_of, rows_read, shuffle_files_left
 
 N_ROWS = 300_000
 
@@ -147,6 +147,12 @@ def test_a_large_group_of_copies_is_expanded_by_many_tasks(skewed):
     assert sum(sizes) == N_ROWS and max(sizes) < N_ROWS / 5
 
 
+def test_stored_rows_are_not_read_to_learn_that_none_has_many_copies(spark):
+    counted = storage.materialize(spark.range(1_000).selectExpr("id", f"1 + id % 3 AS {skew.COPIES}"))
+    expanded, n_rows = rows_read(spark, lambda: skew.expand_copies(counted))
+    assert n_rows == 0 and expanded.count() == 1_999
+
+
 def test_sorting_spreads_a_large_group_of_copies(skewed, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     assert max(partition_sizes(sort_evenly(skewed, ["key"]))) < N_ROWS / 5
@@ -208,6 +214,31 @@ def test_labels_and_fills_cross_areas_as_in_the_sorted_table(spark):
     assert_rows(compat.label_and_fill(rows, [PRICE, "rare"]), expected)
 
 
+def test_labelling_and_filling_read_the_whole_table_twice_and_join_it_once(spark):
+    key = "string(id DIV 90) AS area", "string(id DIV 9 % 10) AS information", "int(2008 + id % 9) AS year"
+    rows = storage.materialize(spark.range(18_000).selectExpr(*key, f"double(id) AS {PRICE}"))
+    filled, to_plan = rows_read(spark, lambda: compat.label_and_fill(rows, [PRICE]))
+    assert plan_of(filled).count("SortMergeJoin") == 1
+    _, to_finish = rows_read(spark, filled.toArrow)
+    assert 18_000 < to_plan + to_finish < 18_000 + 2.2 * 18_000
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 3, 6])
+def test_labels_and_fills_cross_null_keys_copies_and_areas_without_a_price(spark, n_rows):
+    rows = [
+        (None, "flats", 2015, 1.0, 2),
+        ("", None, None, None, 1),
+        ("a", "flats", 2014, None, 3),
+        ("b", "flats", None, 4.0, 1),
+        ("c", None, 2016, None, 1),
+        ("d", "flats", 2010, 6.0, 2),
+    ]
+    columns = {name: PRICE_COLUMNS[name] for name in (*KEY, PRICE)} | {skew.COPIES: "bigint"}
+    table = frame(spark, rows[:n_rows], columns)
+    expected = compat.label_next_row(compat.sort_panel(table)).fill_down([PRICE, "response"]).rows
+    assert_rows(compat.label_and_fill(table, [PRICE]), expected)
+
+
 def test_the_source_files_laid_out_for_a_forecast_are_compressed(spark, sample, tmp_path, monkeypatch):
     monkeypatch.setattr(forecasts, "scratch_folder", lambda _: str(tmp_path / "sources"))
     forecasts.forecast_table(spark, sample, str(tmp_path / "release"))
