@@ -20,6 +20,8 @@ from hearthcast.schema import SchemaError
 # The room that a row of codes takes beside its text.
 _BYTES_PER_CODE = 32
 
+_NO_POSITION = -1
+
 
 def text_columns(rows: DataFrame) -> list[str]:
     """The columns that count as categorical."""
@@ -79,9 +81,11 @@ class Vocabulary:
         """
         codes = [f"{name}_code" for name in self.sizes]
         starts = accumulate(self.sizes.values(), initial=first_position)
+        # Dropping nulls with ``array_compact`` would have Spark interpret this projection for every row.
+        positions = [F.coalesce(F.col(quoted(code)) + at, F.lit(_NO_POSITION)) for code, at in zip(codes, starts)]
         vector = {
             "n_features": F.lit(first_position + self.n_categories).cast("bigint"),
-            "positions": F.array_compact(F.array(*[F.col(quoted(code)) + at for code, at in zip(codes, starts)])),
+            "positions": F.array_remove(F.array(*positions), _NO_POSITION),
         }
         return self.label_encode(rows).withColumns(vector).drop(*codes)
 

@@ -58,6 +58,19 @@ def test_a_vocabulary_too_large_to_broadcast_is_joined_by_shuffle(spark, monkeyp
     assert_rows(encoded.select("number", "n_features", "positions"), expected)
 
 
+def test_one_hot_positions_skip_nulls_and_unseen_values_without_an_interpreted_expression(spark):
+    columns = {"name": "string", "kind": "string"}
+    rows = [("a", "a"), ("a", "a"), ("", None), (None, "b"), (None, None)]
+    vocabulary = encoding.Vocabulary.fit(frame(spark, rows, columns))
+
+    encoded = vocabulary.one_hot_encode(frame(spark, [*rows, ("unseen", "a")], columns))
+
+    positions = [[1, 2], [1, 2], [0], [3], [], [2]]
+    assert "lambdafunction" not in plan_of(encoded)
+    assert_rows(encoded, [(*row, 4, ones) for row, ones in zip([*rows, ("unseen", "a")], positions)])
+    assert_rows(vocabulary.one_hot_encode(frame(spark, [], columns)), [])
+
+
 def test_weighted_median_of_a_group_that_spans_blocks(spark):
     draw = random.Random(0)
     groups = {
