stream_series_coverage: recount series without shuffling the published rows

Symptom: The stream shuffled 532 MB for 16 MB of input.
Evidence: Recounting took 352 MB of that. Each batch shuffled all published rows of its buckets for an anti-join with the revisions, and then again to count them, since the join had scattered each series.
Fix: Read the stored revisions apart from the published rows and match them within one aggregate, with a count for each revised year. Published rows now cross the shuffle as one row per series. Merging a batch, also in the national rollup, reads just those revisions too. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1347 -> 858 s, shuffle 5.48 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.41 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 445 -> 235 MB; at 6 GB of input CPU 4500 -> 2779 s, shuffle 35.08 -> 14.71 GB, spill 0.48 -> 0.48 GB, read 9.78 -> 7.63 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1300 -> 999 s, shuffle 4.34 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.32 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -115,12 +115,24 @@ def refreshed_rows(labelled: DataFrame, revisions: DataFrame) -> DataFrame:
     return rows.where(differs).drop("before", "applied_id")
 
 
-def coverage_changes(before: DataFrame, after: DataFrame, min_prices: int = MIN_PRICES) -> DataFrame:
-    """Per series, its number of prices in two panels, and whether it gained or lost enough of them."""
-    prices = before.select(*SERIES, F.col(PRICE).alias("before")).unionByName(
-        after.select(*SERIES, F.col(PRICE).alias("after")), allowMissingColumns=True
+def coverage_changes(published: DataFrame, revised: DataFrame, min_prices: int = MIN_PRICES) -> DataFrame:
+    """Per series, its number of prices before and after revisions, and whether it gained or lost enough of them.
+
+    A ``revised`` row replaces the published rows of its key. Each revised year has its own count, so
+    the published panel is not joined, and crosses the shuffle as one row per series.
+    """
+    years = [year for (year,) in collect_vocabulary(revised.select(YEAR).dropna().distinct())]
+
+    def n_replaced(year: int) -> Column:
+        n_published = F.count(F.when(F.col(YEAR) == year, F.col("before")))
+        return F.when(F.bool_or(F.col("revised_year") == year), n_published).otherwise(0)
+
+    prices = published.select(*KEY, F.col(PRICE).alias("before")).unionByName(
+        revised.select(*SERIES, F.col(YEAR).alias("revised_year"), F.col(PRICE).alias("after")),
+        allowMissingColumns=True,
     )
-    counts = prices.groupBy(*SERIES).agg(F.count("before").alias("n_before"), F.count("after").alias("n_after"))
+    n_after = F.count("before") - sum(map(n_replaced, years)) + F.count("after")
+    counts = prices.groupBy(*SERIES).agg(F.count("before").alias("n_before"), n_after.alias("n_after"))
     had, has = F.col("n_before") >= min_prices, F.col("n_after") >= min_prices
     status = F.when(had & has, "kept").when(has, "gained").when(had, "lost").otherwise("sparse")
     return counts.withColumn("status", status)

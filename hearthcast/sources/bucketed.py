@@ -50,6 +50,11 @@ class BucketedPanel:
         rows = self.versions.read(as_of)
         return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).drop(BUCKET)
 
+    def changes_since(self, number: int, buckets: Sequence[int]) -> DataFrame | None:
+        """``VersionedTable.changes_since`` in some buckets."""
+        rows = self.versions.changes_since(number)
+        return None if rows is None else rows.where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Upsert rows as ``VersionedTable.commit`` does, with one file for each bucket that they touch."""
         self.versions.commit(rows.repartition(self.n_buckets, AREA).select("*", self.bucket()), number)

@@ -101,6 +101,16 @@ class VersionedTable:
         unchanged = self._scan(base).join(self._scan(*changes), list(self.key), "left_anti")
         return unchanged.select(*map(quoted, self.columns)).unionByName(self._latest_changes(changes))
 
+    def changes_since(self, number: int) -> DataFrame | None:
+        """The latest row of each key that was upserted after a version, without reading that version.
+
+        None unless that version is the last one written in full, since only then are its changes stored apart.
+        """
+        versions = self._in_force()
+        if not versions or versions[0].number != number:
+            return None
+        return self._latest_changes(versions[1:]) if versions[1:] else self._scan()
+
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Upsert rows with distinct keys as the next version, or as ``number`` unless that exists."""
         versions = self._in_force()

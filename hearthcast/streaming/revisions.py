@@ -12,6 +12,7 @@ from hearthcast import storage
 from hearthcast.jobs.revisions import PANEL_COLUMNS, PUBLISHED
 from hearthcast.models.linear import LinearModel, fit_linear
 from hearthcast.operators.revisions import (
+    PRECEDENCE,
     coverage_changes,
     newer_revisions,
     of_revised_series,
@@ -56,10 +57,18 @@ def _open_panel(prices: DataFrame, folder: str) -> BucketedPanel:
     return panel
 
 
+def _revised_rows(panel: BucketedPanel, buckets: list[int]) -> DataFrame:
+    """The rows of some buckets that a revision has set."""
+    changes = panel.changes_since(PUBLISHED, buckets)
+    if changes is None:
+        return panel.read(buckets).dropna("all", subset=PRECEDENCE)
+    return changes
+
+
 def _merge(panel: BucketedPanel, batch: DataFrame, version: int) -> list[int]:
     """Apply a batch to the panel, and return the buckets that it touched."""
     buckets = panel.touched_by(batch)
-    panel.commit(newer_revisions(panel.read(buckets), batch), version)
+    panel.commit(newer_revisions(_revised_rows(panel, buckets), batch), version)
     return buckets
 
 
@@ -98,7 +107,7 @@ def keep_series_coverage(
 
     def recount(batch: DataFrame, version: int) -> DataFrame:
         buckets = _merge(panel, batch, version)
-        changes = coverage_changes(panel.read(buckets, PUBLISHED), panel.read(buckets), min_prices)
+        changes = coverage_changes(panel.read(buckets, PUBLISHED), _revised_rows(panel, buckets), min_prices)
         return of_revised_series(changes, batch)
 
     return publish(revisions, table, f"{folder}/checkpoint", recount, interval, cache_batch=True)

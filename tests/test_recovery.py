@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from hearthcast.jobs.revisions import merge_revisions, open_labelled_panel, open_panel, refresh_labels
 from hearthcast.operators.revisions import label_and_fill, release_periods
 from hearthcast.plans import updates, updates_sql
+from hearthcast.schema import PRICE
+from hearthcast.sources import bucketed
 from hearthcast.sources.tables import TABLES, read_table
 from hearthcast.sources.versioned import VersionedTable
 from hearthcast.storage import new_edition, read_latest_edition, write_table
 from hearthcast.streaming.revisions import keep_latest_prices, keep_national_rollup, keep_series_coverage
 from hearthcast.streaming.runner import watch
-from tests.support import assert_matches_sql, assert_rows, frame, run_sql, running_ahead
+from tests.support import assert_matches_sql, assert_rows, bytes_moved, frame, run_sql, running_ahead
 
 COLUMNS = {"key": "int", "value": "double"}
 
@@ -168,3 +170,52 @@ def test_a_batch_of_one_revision_reads_one_bucket_of_the_panel(spark, tmp_path,
     job = keep(watch(spark, f"{tmp_path}/inbox", "price_revisions"), prices, f"{tmp_path}/job")
     assert len(others) == 3
     assert_rows(job.result(), expected)
+
+
+def test_a_batch_does_not_shuffle_the_published_rows_to_recount_their_series(spark, tmp_path, as_if_large):
+    key = "md5(string(id DIV 20)) AS area", "'flats' AS information", "int(1997 + id % 20) AS year"
+    prices = spark.range(100_000).selectExpr(*key, f"double(xxhash64(id)) AS {PRICE}", "1D AS observations")
+    release = "1L AS revision_id", "TIMESTAMP '2017-01-01' AS released_at"
+    withdrawals = prices.where("year = 2016 AND area LIKE '00%'").withColumn(PRICE, F.lit(None).cast("double"))
+
+    def catch_up():
+        stream = watch(spark, f"{tmp_path}/inbox", "price_revisions")
+        return keep_series_coverage(stream, prices, f"{tmp_path}/job").result()
+
+    (tmp_path / "inbox").mkdir()
+    _, to_open = bytes_moved(spark, catch_up)
+    withdrawals.selectExpr(*release, "*").coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+    coverage, to_recount = bytes_moved(spark, catch_up)
+
+    assert to_recount < to_open / 8
+    assert_rows(coverage, [(area, "flats", 20, 19, "kept") for (area,) in withdrawals.select("area").collect()])
+
+
+@pytest.mark.parametrize(("n_others", "compact_every", "kinds"), [(0, 16, []), (0, 2, ["full"]), (5000, 2, ["merged"])])
+def test_coverage_of_null_keys_and_repeats_across_compaction(
+    spark, tmp_path, monkeypatch, n_others, compact_every, kinds
+):
+    monkeypatch.setattr(bucketed, "VersionedTable", partial(VersionedTable, compact_every=compact_every))
+    published = [
+        *[("a", "flats", year, price) for year, price in [(2014, 1.0), (2014, 1.0), (2014, 2.0), (2015, 3.0)]],
+        *[("b", "flats", year, price) for year, price in [(None, 1.0), (2015, None), (2016, 2.0)]],
+        (None, "flats", 2016, 1.0),
+        *[(f"other {number}", "flats", 2016, number / 7) for number in range(n_others)],
+    ]
+    batches = [
+        [(5, "a", "flats", 2014, None), (5, "a", "flats", 2014, None), (2, "b", "flats", None, 4.0)],
+        [(3, None, "flats", 2016, None), (4, "c", None, 2016, 1.0), (None, "b", "flats", 2015, 5.0)],
+        [(1, "a", "flats", 2014, 6.0), (6, "b", "flats", 2016, 7.0), (7, "new", "flats", 2016, None)],
+        [],
+    ]
+    prices = frame(spark, [(*row, 1.0) for row in published], TABLES["housing_prices"])
+    for batch in batches:
+        rows = [(number, datetime(2017, 1, 1, tzinfo=UTC), *row, 1.0) for number, *row in batch]
+        frame(spark, rows, TABLES["price_revisions"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+
+    job = keep_series_coverage(watch(spark, f"{tmp_path}/inbox", "price_revisions"), prices, f"{tmp_path}/job")
+
+    expected = [("a", "flats", 3, 1, "lost"), ("b", "flats", 2, 4, "gained"), ("new", "flats", 0, 0, "sparse")]
+    assert_rows(job.result(), expected)
+    compacted = [path.name.split("-")[1] for path in tmp_path.glob("job/panel/*/v0000000002-*")]
+    assert [kind for kind in compacted if kind != "batch"] == kinds
